@@ -1,8 +1,7 @@
 """Grouping customers by order size, changes and time of day."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +31,11 @@ def customer_habits(items: DataFrame) -> DataFrame:
 def customer_segments(items: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """`customer_habits` with a ``segment`` from k-means over the habits scaled to variance 1."""
     habits = materialize(customer_habits(items), "customer-habits")
-    if habits.isEmpty():
+    deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in HABITS]
+    spreads = zip(HABITS, habits.agg(*deviations).first())
+    scaled = [F.col(name) / spread for name, spread in spreads if spread]
+    if not scaled:
         return habits.withColumn("segment", F.lit(0))
-    stages = [
-        VectorAssembler(inputCols=list(HABITS), outputCol="habits"),
-        StandardScaler(inputCol="habits", outputCol="features"),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment"),
-    ]
-    return Pipeline(stages=stages).fit(habits).transform(habits).select(*habits.columns, "segment")
+    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
