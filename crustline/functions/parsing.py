@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crustline.functions.missing import is_filled
+
 DIGITS = r"\d+"
 INTEGER = r"[+-]?\d+"
 DECIMAL = r"[+-]?\d+(?:\.\d+)?"
@@ -52,16 +54,21 @@ def parse_id_list(text: Column) -> Column:
 
     Tokens are trimmed and read as by `parse_rounded`. Those that cannot be read are skipped.
     """
-    return F.array_compact(_numeric_tokens(text))
+    return _empty_if_missing(text, F.array_compact(_numeric_tokens(text)))
 
 
 def parse_id_set(text: Column) -> Column:
     """The distinct ids of `parse_id_list`, ascending."""
-    return F.sort_array(F.array_except(_numeric_tokens(text), F.array(F.lit(None))))
+    distinct = F.array_except(_numeric_tokens(text), F.array(F.lit(None)))
+    return _empty_if_missing(text, F.sort_array(distinct))
 
 
 def _numeric_tokens(text: Column) -> Column:
     """The list's decimal tokens as integers, with a null for each that is too large."""
-    token = rf"(?:\A|,) *({DECIMAL}) *(?=,|\z)"
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token))
+    tokens = F.regexp_extract_all(text, F.lit(rf"(?:\A|,) *({DECIMAL}) *(?=,|\z)"))
     return tokens.try_cast("array<decimal(19,0)>").try_cast("array<bigint>")
+
+
+def _empty_if_missing(text: Column, ids: Column) -> Column:
+    """Most lists are missing, and this spares them the parsing."""
+    return F.when(is_filled(text), ids).otherwise(F.array())

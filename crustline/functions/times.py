@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+def minutes(count: Column | int) -> Column:
+    """A length of time that can be added to a time."""
+    return F.make_dt_interval(mins=F.lit(count))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, cut toward zero."""
     return (end - start).cast("bigint")
@@ -43,14 +48,14 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def week_label(time: Column, anchor: date | None = None) -> Column:
-    """The first day of the time's week as ``yyyy-MM-dd`` text.
+def week_start(time: Column, anchor: date | None = None) -> Column:
+    """The first day of the time's week.
 
     Weeks start on Monday, or run in steps of seven days both ways from ``anchor``.
     """
     day = time.cast("date")
     days_in = F.weekday(day) if anchor is None else F.pmod(F.datediff(day, F.lit(anchor)), 7)
-    return F.date_sub(day, days_in).cast("string")
+    return F.date_sub(day, days_in)
 
 
 def weekday_number(time: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crustline.operators.joins import skew_join
+from crustline.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class AdditiveModel:
         model = cls(intercept, {})
         for factor, estimator in estimators.items():
             effects = model.score(rows).groupBy(factor).agg(estimator.alias("effect"))
-            model = cls(intercept, {**model.effects, factor: effects})
+            model = cls(intercept, {**model.effects, factor: materialize(effects, "effects")})
         return model
 
     def score(self, rows: DataFrame) -> DataFrame:

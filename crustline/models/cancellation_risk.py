@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crustline.functions.terms import is_delivered
 from crustline.models.additive import AdditiveModel
 from crustline.models.holdout import split_at
-from crustline.operators.joins import skew_join
+from crustline.operators.joins import never_broadcast, skew_join
 from crustline.sources.scratch import materialize
 
 # Each value starts with this many attempts at the base rate, which steadies thin histories.
@@ -22,7 +22,7 @@ PRIOR_ATTEMPTS = {"hour": 100, "runner_id": 25, "customer_id": 20}
 def assigned_attempts(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each attempt with its order's customer, time and hour, and whether it was ``cancelled``."""
     attempts = deliveries.select("order_id", "runner_id", (~is_delivered()).alias("cancelled"))
-    known = orders.select("order_id", "customer_id", "order_time")
+    known = never_broadcast(orders.select("order_id", "customer_id", "order_time"))
     return skew_join(attempts, known, "order_id").withColumn("hour", F.hour("order_time"))
 
 
@@ -52,7 +52,8 @@ def backtest_risk(orders: DataFrame, deliveries: DataFrame, cutoff: date) -> Dat
     """Learn from the orders before the cut-off and score the attempts of the later ones."""
     attempts = materialize(assigned_attempts(orders, deliveries), "attempts")
     earlier, later = split_at(attempts, "order_time", cutoff)
-    return predict_risk(fit_risk(earlier), later).select("order_id", "runner_id", "cancelled", "risk")
+    scored = predict_risk(fit_risk(earlier), later)
+    return scored.select("order_id", "runner_id", "cancelled", "risk")
 
 
 def _probability() -> Column:

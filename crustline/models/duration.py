@@ -28,7 +28,8 @@ def fit_durations(trips: DataFrame) -> AdditiveModel:
         factor: residual * F.count("*") / (F.count("*") + prior)
         for factor, prior in PRIOR_TRIPS.items()
     }
-    return AdditiveModel.fit(_with_factors(trips), trips.agg(F.avg(log_pace)).first()[0], estimators)
+    mean_log_pace = trips.agg(F.avg(log_pace)).first()[0]
+    return AdditiveModel.fit(_with_factors(trips), mean_log_pace, estimators)
 
 
 def predict_durations(model: AdditiveModel, trips: DataFrame) -> DataFrame:

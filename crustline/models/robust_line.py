@@ -51,7 +51,9 @@ def _minimise(cells: DataFrame, threshold: float) -> tuple[float | None, float |
     return float(line[0]), float(line[1])
 
 
-def _probe(cells: DataFrame, line: np.ndarray, direction: np.ndarray, threshold: float) -> list[Row]:
+def _probe(
+    cells: DataFrame, line: np.ndarray, direction: np.ndarray, threshold: float
+) -> list[Row]:
     """The loss's downhill gradient and its curvature at each step size, smallest step first."""
     size, step = F.col("size").cast("double"), F.col("step")
     exponents = F.explode(F.sequence(*map(F.lit, STEP_EXPONENTS)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_delivered, is_measured, speed_kmh
 from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import skew_join
+from crustline.operators.joins import broadcast_if_few, never_broadcast, skew_join
 from crustline.sources.scratch import materialize
 
 # The effects are written out after this many sweeps, which keeps plans and recovery short.
@@ -24,7 +24,11 @@ def runner_customer_speed_effects(
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     links = materialize(_links(items, deliveries), "runner-customer-links")
-    mean_speed = links.agg(F.sum("speed_sum") / F.sum("trips")).first()[0] or 0.0
+    census = links.agg(
+        F.zeroifnull(F.sum("speed_sum") / F.sum("trips")).alias("mean_speed"),
+        *[F.count_distinct(side).alias(side) for side in ("runner_id", "customer_id")],
+    ).first()
+    mean_speed = census.mean_speed
     unexplained = F.col("speed_sum") - F.col("trips") * (mean_speed + F.col("effect"))
     estimates = [
         F.sum("trips").alias("deliveries"),
@@ -32,8 +36,8 @@ def runner_customer_speed_effects(
     ]
 
     def refit(own: str, partner: str, partner_effects: DataFrame) -> DataFrame:
-        known = skew_join(links, partner_effects.select(partner, "effect"), partner)
-        return known.groupBy(own).agg(*estimates)
+        effects = broadcast_if_few(partner_effects.drop("deliveries"), census[partner])
+        return skew_join(links, effects, partner).groupBy(own).agg(*estimates)
 
     runners = links.withColumn("effect", F.lit(0.0)).groupBy("runner_id").agg(*estimates)
     for sweep in range(1, sweeps):
@@ -63,7 +67,10 @@ def _links(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = deliveries.where(is_delivered() & F.isnotnull("runner_id"))
     trips = where_parsed(delivered, is_measured()).withColumn("speed", speed_kmh())
     return (
-        skew_join(trips, customers, "order_id")
+        skew_join(trips, never_broadcast(customers), "order_id")
         .groupBy("runner_id", "customer_id")
         .agg(F.count("*").alias("trips"), F.sum("speed").alias("speed_sum"))
+        # With a customer's links side by side, every sweep can sum them before it shuffles.
+        .hint("rebalance", "customer_id")
+        .sortWithinPartitions("customer_id")
     )

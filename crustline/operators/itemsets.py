@@ -22,6 +22,7 @@ def pair_lifts(baskets: DataFrame) -> DataFrame:
         .groupBy(F.col("id").alias("a"), "rest")
         .agg(F.count("*").alias("weight"))
     )
+    tails = materialize(tails, "basket-tails")
     pairs = (
         tails.select("a", F.explode("rest").alias("b"), "weight")
         .groupBy("a", "b")

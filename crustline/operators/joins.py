@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About 50 MB in memory, for rows of an id and a number or two.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", match_nulls: bool = False
@@ -23,6 +26,19 @@ def skew_join(
     return rows.join(lookup.withColumnRenamed(key, lookup_key), same_id, how).drop(lookup_key)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the orders, so that it is shuffled and can spill.
+
+    Spark estimates a side from its compressed files, and would broadcast millions of narrow rows.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a join side of ``count`` narrow rows to be broadcast, or shuffled if too many."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate of the whole table as a value that any row can use, without a join."""
     return rows.agg(aggregate).scalar()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_changed, is_delivered
-from crustline.operators.joins import skew_join
+from crustline.operators.joins import never_broadcast, skew_join
 
 
 def attempts_per_order(deliveries: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def order_lines(items: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
         F.count("pizza_id").alias("pizzas"),
         F.count_if(is_changed()).alias("changed"),
     )
-    attempts = attempts_per_order(deliveries)
+    attempts = never_broadcast(attempts_per_order(deliveries))
     if not by:
         return lines.join(attempts, "order_id", "left")
     return skew_join(lines, attempts, "order_id", "left")
@@ -44,4 +44,4 @@ def delivered_lines(lines: DataFrame) -> DataFrame:
 def delivered_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The rows whose order was delivered, each once however often that was recorded."""
     delivered = deliveries.where(is_delivered()).select("order_id").distinct()
-    return skew_join(rows, delivered, "order_id", "left_semi")
+    return skew_join(rows, never_broadcast(delivered), "order_id", "left_semi")

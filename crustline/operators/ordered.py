@@ -29,7 +29,8 @@ def with_running_total(
         *keys, (F.sum("total").over(across_blocks) - F.col("total")).alias("carried")
     )
     total = F.col("carried") + F.sum(value).over(within_block)
-    return rows.join(carried, keys).withColumn(name, total).drop("carried")
+    # An inner join would add null checks to one side only, and the rows be computed twice.
+    return rows.join(carried, keys, "left").withColumn(name, total).drop("carried")
 
 
 def with_trailing_total(days: DataFrame, name: str, value: str, day: str, span: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import prep_minutes
-from crustline.operators.joins import skew_join
+from crustline.operators.joins import never_broadcast, skew_join
 from crustline.operators.ordered import with_running_total
 from crustline.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def pickup_waits(
 
 def _waits_by_join(placed: DataFrame, attempts: DataFrame) -> DataFrame:
     timed = F.isnotnull("order_time") & F.isnotnull("pickup_time")
-    return skew_join(placed, attempts, "order_id").select(
+    return skew_join(placed, never_broadcast(attempts), "order_id").select(
         *attempts.columns,
         "pizzas",
         F.when(timed, F.col("item_rows")).alias("waits"),

@@ -35,6 +35,11 @@ def unit_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unit_format_profile(Inputs(spark, data_dir).raw("runner_orders"))
 
 
+def delivery_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a readable spelling for each pickup, distance and duration that cleaning loses."""
+    return quality.delivery_value_repairs(Inputs(spark, data_dir).raw("runner_orders"))
+
+
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the broken links and repeated ids that silently drop or multiply rows in reports."""
     tables = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes")

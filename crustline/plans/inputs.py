@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crustline.operators import cleaning
 from crustline.operators.order_lines import order_lines
+from crustline.reports.operations import order_facts
 from crustline.sources.raw import read_table
 
 
@@ -39,3 +40,7 @@ class Inputs:
     def lines(self, *by: str) -> DataFrame:
         """`items` counted per order and ``by`` columns, with the order's attempts."""
         return order_lines(self.items(), self.deliveries(), *by)
+
+    def order_facts(self) -> DataFrame:
+        """One row per order, with its pizzas and its outcome."""
+        return order_facts(self.lossless_items(), self.deliveries())

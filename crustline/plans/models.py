@@ -14,13 +14,12 @@ from crustline.models.duration import backtest_durations
 from crustline.models.holdout import DEFAULT_CUTOFF, split_at
 from crustline.models.kitchen import backtest_prep_times
 from crustline.plans.inputs import Inputs
-from crustline.reports.operations import order_facts, placed_orders
+from crustline.reports.operations import placed_orders
 
 
 def prep_time_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Predict later orders' preparation time from what is known when they are placed."""
-    inputs = Inputs(spark, data_dir)
-    return backtest_prep_times(order_facts(inputs.lossless_items(), inputs.deliveries()), cutoff)
+    return backtest_prep_times(Inputs(spark, data_dir).order_facts(), cutoff)
 
 
 def delivery_duration_model(
@@ -60,7 +59,9 @@ def customer_segments(spark: SparkSession, data_dir: str, count: int = 6) -> Dat
     return segments.customer_segments(Inputs(spark, data_dir).lossless_items(), count)
 
 
-def runner_customer_speed_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
+def runner_customer_speed_effects(
+    spark: SparkSession, data_dir: str, sweeps: int = 10
+) -> DataFrame:
     """Separate how much of delivery speed is owed to the runner and how much to the customer."""
     inputs = Inputs(spark, data_dir)
     return speed_effects.runner_customer_speed_effects(

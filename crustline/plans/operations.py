@@ -1,4 +1,4 @@
-"""The table of order facts, and the daily summary built on the same rows."""
+"""The table of order facts, and the summaries built on the same rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +11,16 @@ def build_order_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one row per order with its pizzas and its outcome, in one folder per order date."""
-    inputs = Inputs(spark, data_dir)
-    facts = operations.order_facts(inputs.lossless_items(), inputs.deliveries())
     # Rebalancing gives a quiet day one file and divides a busy day among several tasks.
-    by_day = facts.hint("rebalance", "order_date")
+    by_day = Inputs(spark, data_dir).order_facts().hint("rebalance", "order_date")
     return Database(spark, output_dir).replace("order_facts", by_day, partition_by=["order_date"])
 
 
 def daily_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each day's demand, outcomes and preparation time, with a seven-day total."""
-    inputs = Inputs(spark, data_dir)
-    facts = operations.order_facts(inputs.lossless_items(), inputs.deliveries())
-    return operations.daily_operations_summary(facts)
+    return operations.daily_operations_summary(Inputs(spark, data_dir).order_facts())
+
+
+def door_time_by_hour(spark: SparkSession, data_dir: str, promised_minutes: int = 45) -> DataFrame:
+    """Show the time from order to door at each hour, and how often the promise is kept."""
+    return operations.door_time_by_hour(Inputs(spark, data_dir).order_facts(), promised_minutes)

@@ -120,3 +120,8 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each customer in one row: orders, deliveries, favourite product and changes."""
     inputs = Inputs(spark, data_dir)
     return customers.customer_profile(inputs.lossless_items(), inputs.deliveries())
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new customers over time: how many of them order again."""
+    return customers.customer_retention(Inputs(spark, data_dir).raw("customer_orders"))

@@ -45,13 +45,14 @@ def full_refresh(
     database = Database(spark, output_dir)
     stages = _Stages(database, fingerprint(spark, data_dir, BASE_TABLES), resume)
 
-    def store_pack(stage: str) -> Mapping[str, DataFrame]:
+    def run_pack(stage: str) -> None:
         build, lookup = REPORT_STAGES[stage]
-        return database.replace_all(build(*database.read_all(ITEMS, DELIVERIES, lookup).values()))
+        tables = database.read_all(ITEMS, DELIVERIES, lookup).values()
+        stages.run(stage, lambda: database.replace_all(build(*tables)))
 
     stages.run("load", lambda: store_raw_tables(database, data_dir))
     stages.run("clean", lambda: store_clean_tables(database, database.read_all(*DIRTY_TABLES)))
-    map_concurrently(spark, lambda stage: stages.run(stage, lambda: store_pack(stage)), REPORT_STAGES)
+    map_concurrently(spark, run_pack, REPORT_STAGES)
     return _headline_figures(database)
 
 

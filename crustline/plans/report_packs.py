@@ -31,7 +31,9 @@ DIMENSIONS = (
 )
 
 
-def order_reports(items: DataFrame, deliveries: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
+def order_reports(
+    items: DataFrame, deliveries: DataFrame, names: DataFrame
+) -> dict[str, DataFrame]:
     """The order reports by name."""
     lines = order_lines(items, deliveries, "customer_id", "pizza_id", "order_time")
     lines = materialize(lines, "order-lines")
@@ -88,7 +90,7 @@ def order_metrics_report(
 def runner_metrics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the thirteen runner reports; give the rows, values, total and maximum of each measure."""
+    """Store the thirteen runner reports; give the counts, total and maximum of each measure."""
     inputs = Inputs(spark, data_dir)
     deliveries = materialize(inputs.deliveries(), "deliveries")
     reports = runner_reports(inputs.items(), deliveries, inputs.raw("runners"))
@@ -98,7 +100,7 @@ def runner_metrics_report(
 
 def _summarise(reports: Mapping[str, DataFrame], kind: str, statistics: Statistics) -> DataFrame:
     measures = {
-        report: rows.select([rows[name].cast(kind) for name in rows.columns if name not in DIMENSIONS])
+        report: rows.select([rows[c].cast(kind) for c in rows.columns if c not in DIMENSIONS])
         for report, rows in reports.items()
     }
     summary = profile_columns(measures, {"row_count": lambda _: F.count("*"), **statistics})

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crustline.plans.inputs import Inputs
-from crustline.reports import cancellations, runners, trips
+from crustline.reports import cancellations, runners, traffic, trips
 
 DEFAULT_WEEK_ANCHOR = date(2021, 1, 1)
 
@@ -104,7 +104,12 @@ def speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> D
 
 def peak_concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's greatest number of deliveries on the road at once, to size the fleet."""
-    return trips.peak_concurrent_deliveries(Inputs(spark, data_dir).deliveries())
+    return traffic.peak_concurrent_deliveries(Inputs(spark, data_dir).deliveries())
+
+
+def runner_trip_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each runner's overlapping trips, which reveal shared accounts and double bookings."""
+    return traffic.runner_trip_overlaps(Inputs(spark, data_dir).deliveries())
 
 
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH waits AS (
     FROM item_attempt_pairs
     GROUP BY runner_id, order_id
 )
-SELECT runner_id, count(*) AS orders, round(100 * sum(waited) / count(*)) / 100 AS avg_time_to_pickup
+SELECT
+    runner_id, count(*) AS orders, round(100 * sum(waited) / count(*)) / 100 AS avg_time_to_pickup
 FROM waits
 WHERE runner_id IS NOT NULL AND waited IS NOT NULL
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Products that share an order, and their lift.
 WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY pizza_id) AS holding, count(DISTINCT order_id) OVER () AS n
+    SELECT
+        *, count(*) OVER (PARTITION BY pizza_id) AS holding, count(DISTINCT order_id) OVER () AS n
     FROM (SELECT DISTINCT order_id, pizza_id FROM customer_orders)
     WHERE order_id IS NOT NULL AND pizza_id IS NOT NULL
 )

@@ -3,7 +3,8 @@ WITH registered AS (
     SELECT runner_id, min(registration_date) AS registration_date FROM runners GROUP BY ALL
 ),
 worked AS (
-    SELECT runner_id, count(order_id) AS given, count(order_id) FILTER (cancellation IS NULL) AS done
+    SELECT
+        runner_id, count(order_id) AS given, count(order_id) FILTER (cancellation IS NULL) AS done
     FROM deliveries
     GROUP BY ALL
 )

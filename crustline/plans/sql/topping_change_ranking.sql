@@ -1,6 +1,7 @@
 -- Toppings ranked by the pizzas on which they were added or left off.
 WITH changes AS (
-    SELECT customer_id, 'exclusion' AS change_type, unnest(list_distinct(excluded_ids)) AS topping_id
+    SELECT
+        customer_id, 'exclusion' AS change_type, unnest(list_distinct(excluded_ids)) AS topping_id
     FROM items_with_ids
     UNION ALL SELECT customer_id, 'extra', unnest(list_distinct(extra_ids)) FROM items_with_ids
 )

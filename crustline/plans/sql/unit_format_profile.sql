@@ -4,7 +4,8 @@ WITH cells AS (
     UNION ALL SELECT 'duration', duration, ['minutes', 'mins', 'minute'] FROM runner_orders
 ),
 stripped AS (
-    SELECT *, trim(list_reduce(units, lambda rest, unit: replace(rest, unit, ''), text), ' ') AS number
+    SELECT
+        *, trim(list_reduce(units, lambda rest, unit: replace(rest, unit, ''), text), ' ') AS number
     FROM cells
     WHERE text IS NOT NULL
 )

@@ -42,19 +42,23 @@ def topping_change_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exclusions_not_in_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find toppings that customers leave off a product whose recipe lacks them: stale recipes."""
+    tables = ("customer_orders", "pizza_recipes", "pizza_toppings")
+    return toppings.exclusions_not_in_recipe(*map(Inputs(spark, data_dir).raw, tables))
+
+
 def ordered_pizza_toppings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what goes on each ordered pizza: its recipe, less exclusions, plus extras."""
     inputs = Inputs(spark, data_dir)
-    return toppings.ordered_pizza_toppings(
-        inputs.raw("customer_orders"), inputs.raw("pizza_recipes")
-    )
+    return toppings.ordered_pizza_toppings(inputs.lossless_items(), inputs.raw("pizza_recipes"))
 
 
 def weekly_topping_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the portions of each topping on delivered pizzas per week, for stock planning."""
     inputs = Inputs(spark, data_dir)
     return toppings.weekly_topping_usage(
-        inputs.raw("customer_orders"),
+        inputs.lossless_items(),
         inputs.deliveries(),
         inputs.raw("pizza_recipes"),
         inputs.raw("pizza_toppings"),

@@ -65,7 +65,7 @@ def open_deliveries(database: Database, opening_rows: DataFrame) -> KeyedTable:
 
 
 def merge_updates(database: Database, deliveries: KeyedTable, updates: DataFrame) -> None:
-    """Apply the raw updates that are newer than what is stored; set aside those without an order."""
+    """Apply the raw updates that are newer than what is stored; set aside any without an order."""
     set_aside = BatchLog(database.spark, database.path("updates_without_order"), updates.schema)
     set_aside.append_unseen(updates.where(F.isnull("order_id")).distinct(), "update_id")
 

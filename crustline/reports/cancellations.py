@@ -77,8 +77,8 @@ def cancellation_cause_groups(deliveries: DataFrame, phrases: Phrases = CAUSE_PH
 
 def runner_fair_success_rate(deliveries: DataFrame, phrases: Phrases = CAUSE_PHRASES) -> DataFrame:
     """Each runner's cancellations by cause, and a success rate that only their own ones lower."""
-    attempts = deliveries.where(F.isnotnull("runner_id") & F.isnotnull("order_id")).select(
-        "runner_id", F.when(~is_delivered(), cause_of(F.col("cancellation"), phrases)).alias("cause")
+    attempts = deliveries.where(F.isnotnull("runner_id") & F.isnotnull("order_id")).withColumn(
+        "cause", F.when(~is_delivered(), cause_of(F.col("cancellation"), phrases))
     )
     delivered = F.count_if(F.isnull("cause"))
     own_failures = F.count_if(F.col("cause") == "runner")

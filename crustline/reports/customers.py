@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_changed
-from crustline.operators.joins import skew_join
+from crustline.functions.times import month_start
+from crustline.operators.joins import never_broadcast, skew_join
 from crustline.operators.order_lines import attempts_per_order, delivered_lines, order_lines
 
 # Output column to product name, for the meat and the vegetarian flagship.
@@ -110,7 +111,7 @@ def customer_profile(items: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.max("order_time").alias("last"),
     )
     totals = (
-        skew_join(orders, attempts_per_order(deliveries), "order_id", "left")
+        skew_join(orders, never_broadcast(attempts_per_order(deliveries)), "order_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("orders"),
@@ -121,7 +122,8 @@ def customer_profile(items: DataFrame, deliveries: DataFrame) -> DataFrame:
             (F.sum("changed") / F.sum("item_rows")).alias("changed_share"),
         )
     )
-    return totals.join(_favourite_products(items), "customer_id", "left").select(
+    favourites = never_broadcast(_favourite_products(items))
+    return totals.join(favourites, "customer_id", "left").select(
         "customer_id",
         "orders",
         "delivered_orders",
@@ -133,6 +135,23 @@ def customer_profile(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(items: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in one month, how many order in each later month."""
+    # Both windows hold at most one row for each calendar month.
+    first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        items.where(F.isnotnull("customer_id") & F.isnotnull("order_time"))
+        .select("customer_id", month_start(F.col("order_time")).alias("order_month"))
+        .distinct()
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retained_share", F.col("active_customers") / F.col("cohort_size"))
+    )
+
+
 def _changes() -> Column:
     return F.sum(F.col("changed") * F.col("successes"))
 

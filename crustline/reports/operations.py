@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crustline.functions.rounding import percentage
 from crustline.functions.terms import is_changed, is_delivered, prep_minutes
-from crustline.operators.ordered import with_trailing_total
+from crustline.operators.joins import never_broadcast
+from crustline.operators.ordered import median_from_histogram, with_trailing_total
 
 # An order is described by its greatest attempt in this order, after preferring delivered ones.
 ATTEMPT_PREFERENCE = ("pickup_time", "runner_id", "distance_km", "duration_min")
@@ -28,9 +30,11 @@ def placed_orders(items: DataFrame) -> DataFrame:
 def order_facts(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """`placed_orders` with the number of attempts and the attempt that best tells the outcome."""
     best = F.max(F.struct(is_delivered().alias("delivered"), *ATTEMPT_PREFERENCE))
-    outcomes = deliveries.groupBy("order_id").agg(F.count("*").alias("attempts"), best.alias("best"))
+    outcomes = deliveries.groupBy("order_id").agg(
+        F.count("*").alias("attempts"), best.alias("best")
+    )
     orders = placed_orders(items)
-    facts = orders.join(outcomes, "order_id", "left").select(
+    facts = orders.join(never_broadcast(outcomes), "order_id", "left").select(
         *orders.columns,
         F.zeroifnull("attempts").alias("attempts"),
         F.coalesce("best.delivered", F.lit(False)).alias("delivered"),
@@ -58,3 +62,22 @@ def daily_operations_summary(facts: DataFrame) -> DataFrame:
         )
     )
     return with_trailing_total(days, "orders_last_7_days", "orders", "order_date", span=7)
+
+
+def door_time_by_hour(facts: DataFrame, promised_minutes: int) -> DataFrame:
+    """For each hour of ordering: the median minutes until the door, and how often that is in time.
+
+    Only delivered orders count, and only if picked up after ordering and some time on the road.
+    """
+    plausible = F.col("delivered") & (F.col("prep_minutes") >= 0) & (F.col("duration_min") > 0)
+    minutes = (F.col("prep_minutes") + F.col("duration_min")).alias("minutes")
+    hour = F.hour("order_time").alias("hour_of_day")
+    in_time = F.sum(F.when(F.col("minutes") <= promised_minutes, F.col("count")).otherwise(0))
+    return median_from_histogram(
+        facts.where(plausible).groupBy(hour, minutes).count(),
+        ["hour_of_day"],
+        "minutes",
+        "count",
+        F.sum("count").alias("orders"),
+        percentage(in_time, F.sum("count")).alias("on_time_perc"),
+    ).withColumnRenamed("median", "median_minutes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.rounding import round_float, round_ratio
 from crustline.functions.terms import prep_minutes
-from crustline.operators.joins import overall, skew_join
+from crustline.operators.joins import never_broadcast, overall, skew_join
 
 
 def avg_pickup_minutes(waits: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def avg_pickup_minutes_per_order(items: DataFrame, deliveries: DataFrame) -> Dat
     )
     mean = round_ratio(F.sum(prep_minutes()), F.count("*"))
     return (
-        skew_join(pickups, placed, "order_id")
+        skew_join(pickups, never_broadcast(placed), "order_id")
         .where(F.isnotnull("order_time") & F.isnotnull("pickup_time"))
         .groupBy("runner_id")
         .agg(F.count("*").alias("orders"), mean.alias("avg_time_to_pickup"))
@@ -78,7 +78,7 @@ def timed_orders(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     pickups = deliveries.groupBy("order_id").agg(F.min("pickup_time").alias("pickup_time"))
     return (
-        placed.join(pickups, "order_id")
+        placed.join(never_broadcast(pickups), "order_id")
         .where(F.isnotnull("order_time") & F.isnotnull("pickup_time"))
         .select("order_id", "size", prep_minutes().alias("minutes"))
     )

@@ -2,31 +2,39 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crustline.functions.missing import is_blank, is_placeholder
 from crustline.functions.parsing import DIGITS
-from crustline.operators.cleaning import parse_distance, parse_duration
+from crustline.functions.repairs import repair_distance, repair_duration, repair_pickup_time
+from crustline.operators.cleaning import parse_distance, parse_duration, unreadable_deliveries
 from crustline.operators.profiling import profile_columns, union_all
 
+REPAIRS = {
+    "pickup_time": repair_pickup_time,
+    "distance": repair_distance,
+    "duration": repair_duration,
+}
+
 
 def describe_columns(spark: SparkSession, schemas: Mapping[str, StructType]) -> DataFrame:
     """One row for each column of each table, with the name of its Spark SQL type."""
     columns = [
-        (table, field.name, field.dataType.simpleString())
+        {"table_name": table, "column_name": field.name, "data_type": field.dataType.simpleString()}
         for table, schema in schemas.items()
         for field in schema
     ]
-    return spark.createDataFrame(columns, "table_name string, column_name string, data_type string")
+    return spark.createDataFrame(pa.Table.from_pylist(columns))
 
 
 def missing_value_profile(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """How often each dirty text column is null, a placeholder, blank or something else."""
     texts = {
         "customer_orders": customer_orders.select("exclusions", "extras"),
-        "runner_orders": runner_orders.select("pickup_time", "distance", "duration", "cancellation"),
+        "runner_orders": runner_orders.drop("order_id", "runner_id"),
     }
     statistics = {
         "real_nulls": lambda text: F.count_if(F.isnull(text)),
@@ -59,6 +67,22 @@ def unit_format_profile(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def delivery_value_repairs(runner_orders: DataFrame) -> DataFrame:
+    """Each value that cleaning cannot read, with a ``suggestion`` that it could, or null."""
+    values = F.create_map(*[part for name in REPAIRS for part in (F.lit(name), F.col(name))])
+    suggestions = [
+        F.when(F.col("column_name") == name, repair(F.col("raw_value")))
+        for name, repair in REPAIRS.items()
+    ]
+    return (
+        unreadable_deliveries(runner_orders)
+        .withColumn("column_name", F.explode(F.split("unreadable_columns", ",")))
+        .withColumn("raw_value", values[F.col("column_name")])
+        .select("order_id", "runner_id", "column_name", "raw_value")
+        .withColumn("suggestion", F.coalesce(*suggestions))
+    )
+
+
 def integrity_audit(
     customer_orders: DataFrame,
     runner_orders: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.rounding import percentage
 from crustline.functions.terms import is_delivered, is_measured
-from crustline.functions.times import month_start, week_label
+from crustline.functions.times import month_start, week_start
 from crustline.operators.cleaning import where_parsed
 from crustline.operators.ordered import median_from_histogram, with_count_rank
 from crustline.sources.scratch import materialize
@@ -15,7 +15,7 @@ from crustline.sources.scratch import materialize
 
 def weekly_signups(runners: DataFrame, anchor: date | None = None) -> DataFrame:
     """Distinct runners who signed up in each week; weeks start on Monday or follow ``anchor``."""
-    week = week_label(F.col("registration_date"), anchor).alias("week")
+    week = week_start(F.col("registration_date"), anchor).cast("string").alias("week")
     return runners.groupBy(week).agg(F.count_distinct("runner_id").alias("signup_count"))
 
 
@@ -84,7 +84,7 @@ def runner_cohort_activity(runners: DataFrame, deliveries: DataFrame) -> DataFra
     members = (
         runners.where(F.isnotnull("runner_id") & F.isnotnull("registration_date"))
         .groupBy("runner_id")
-        .agg(week_label(F.min("registration_date")).alias("cohort_week"))
+        .agg(week_start(F.min("registration_date")).cast("string").alias("cohort_week"))
     )
     sizes = members.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     activity = (

@@ -1,14 +1,15 @@
 """Recipes, and the toppings that customers add and leave off.
 
-Each list is read on its own from the raw order rows; placeholders and blanks simply hold no ids.
+Each list is read on its own, so ``items`` here are the losslessly cleaned ones. Raw order rows give
+the same results, as placeholders and blanks hold no ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.parsing import parse_id_list, parse_id_set
-from crustline.functions.times import week_label
-from crustline.operators.cleaning import clean_items_lossless
+from crustline.functions.terms import is_changed
+from crustline.functions.times import week_start
 from crustline.operators.id_lists import explode_id_list, ids_by_position
 from crustline.operators.joins import skew_join
 from crustline.operators.order_lines import delivered_rows
@@ -23,7 +24,9 @@ def topping_junction(recipes: DataFrame) -> DataFrame:
 
 def tokens_by_position(recipes: DataFrame, customer_orders: DataFrame) -> DataFrame:
     """The all-digit ids of all three kinds of list, each with its owner and its position."""
-    recipe_lists = recipes.unpivot(F.col("pizza_id").alias("owner_id"), "toppings", "list_name", "ids")
+    recipe_lists = recipes.unpivot(
+        F.col("pizza_id").alias("owner_id"), ["toppings"], "list_name", "ids"
+    )
     order_lists = customer_orders.unpivot(
         F.col("order_id").alias("owner_id"), ["exclusions", "extras"], "list_name", "ids"
     )
@@ -76,34 +79,49 @@ def topping_change_ranking(customer_orders: DataFrame, toppings: DataFrame) -> D
     )
 
 
-def with_portions(rows: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Add ``topping_ids``: the recipe less the exclusions plus the extras, one entry per portion."""
-    standard = (
-        topping_junction(recipes).groupBy("pizza_id").agg(F.collect_set("topping_id").alias("recipe"))
+def exclusions_not_in_recipe(
+    customer_orders: DataFrame, recipes: DataFrame, toppings: DataFrame
+) -> DataFrame:
+    """How many pizzas of a product were ordered without a topping that its recipe does not have."""
+    unwanted = (
+        customer_orders.where(F.isnotnull("pizza_id"))
+        .select("pizza_id", F.explode(parse_id_set(F.col("exclusions"))).alias("topping_id"))
+        .groupBy("pizza_id", "topping_id")
+        .agg(F.count("*").alias("pizzas"))
+        .join(topping_junction(recipes), ["pizza_id", "topping_id"], "left_anti")
     )
-    kept = F.array_except(F.coalesce("recipe", F.array()), parse_id_set(F.col("exclusions")))
-    portions = F.sort_array(F.concat(kept, parse_id_list(F.col("extras"))))
-    with_recipe = skew_join(rows, standard, "pizza_id", "left")
+    return _with_topping_name(unwanted, toppings)
+
+
+def with_portions(items: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Add ``topping_ids``: the recipe less exclusions plus extras, one entry per portion."""
+    recipe = F.sort_array(F.collect_set("topping_id")).alias("recipe")
+    standard = topping_junction(recipes).groupBy("pizza_id").agg(recipe)
+    unchanged = F.coalesce("recipe", F.array())
+    kept = F.array_except(unchanged, parse_id_list(F.col("exclusions")))
+    changed = F.sort_array(F.concat(kept, parse_id_list(F.col("extras"))))
+    portions = F.when(is_changed(), changed).otherwise(unchanged)
+    with_recipe = skew_join(items, standard, "pizza_id", "left")
     return with_recipe.withColumn("topping_ids", portions).drop("recipe")
 
 
-def ordered_pizza_toppings(customer_orders: DataFrame, recipes: DataFrame) -> DataFrame:
+def ordered_pizza_toppings(items: DataFrame, recipes: DataFrame) -> DataFrame:
     """What goes on each ordered pizza."""
-    return with_portions(customer_orders, recipes).select(
-        "order_id", "customer_id", "pizza_id", "topping_ids", F.size("topping_ids").alias("portions")
-    )
+    portions = F.size("topping_ids").alias("portions")
+    pizzas = with_portions(items, recipes)
+    return pizzas.select("order_id", "customer_id", "pizza_id", "topping_ids", portions)
 
 
 def weekly_topping_usage(
-    customer_orders: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
+    items: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Portions of each topping on delivered pizzas per week.
 
     Pizzas made the same way are counted together before their portions are worked out.
     """
-    make = ["week", "pizza_id", "exclusions", "extras"]
-    items = clean_items_lossless(customer_orders).withColumn("week", week_label(F.col("order_time")))
-    makes = delivered_rows(items, deliveries).groupBy(make).count()
+    dated = items.withColumn("week", week_start(F.col("order_time")))
+    delivered = delivered_rows(dated, deliveries)
+    makes = delivered.groupBy("week", "pizza_id", "exclusions", "extras").count()
     usage = (
         with_portions(makes, recipes)
         .select("week", F.explode("topping_ids").alias("topping_id"), "count")
@@ -111,7 +129,7 @@ def weekly_topping_usage(
         .agg(F.sum("count").alias("portions"))
     )
     named = _with_topping_name(usage, toppings)
-    return named.select("week", "topping_id", "topping_name", "portions")
+    return named.select(F.col("week").cast("string"), "topping_id", "topping_name", "portions")
 
 
 def _change_lists(customer_orders: DataFrame, *keep: str) -> DataFrame:

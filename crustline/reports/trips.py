@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from crustline.functions.rounding import ratio_in_hundredths, round_float, round_ratio
 from crustline.functions.terms import is_delivered, is_measured, speed_fraction, speed_kmh
 from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import skew_join
-from crustline.operators.ordered import median_from_histogram, with_running_total
+from crustline.operators.joins import never_broadcast, skew_join
+from crustline.operators.ordered import median_from_histogram
 from crustline.sources.scratch import materialize
 
 DURATION_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def timed_trips(deliveries: DataFrame) -> DataFrame:
+    """The successful attempts with a pickup time and a positive duration."""
+    timed = F.isnotnull("pickup_time") & (F.col("duration_min") > 0)
+    return where_parsed(deliveries.where(is_delivered()), timed)
+
+
 def avg_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean whole kilometres over a customer's pairs of pizza and attempt, cancelled or not."""
     lines = items.groupBy("order_id", "customer_id").agg(F.count("*").cast("double").alias("rows"))
@@ -20,7 +26,7 @@ def avg_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataFr
         F.sum("distance_km").alias("km"), F.count("distance_km").alias("trips")
     )
     mean = round_ratio(F.sum(F.col("rows") * F.col("km")), F.sum(F.col("rows") * F.col("trips")))
-    joined = skew_join(lines, distances, "order_id")
+    joined = skew_join(lines, never_broadcast(distances), "order_id")
     return joined.groupBy("customer_id").agg(mean.alias("avg_distance"))
 
 
@@ -34,7 +40,7 @@ def avg_distance_per_trip(items: DataFrame, exact_deliveries: DataFrame) -> Data
     )
     mean = round_ratio(F.sum("km"), F.sum("trips"))
     return (
-        skew_join(served, distances, "order_id")
+        skew_join(served, never_broadcast(distances), "order_id")
         .groupBy("customer_id")
         .agg(F.sum("trips").alias("trips"), mean.alias("avg_distance"))
     )
@@ -47,12 +53,12 @@ def duration_range(deliveries: DataFrame) -> DataFrame:
 
 
 def approx_duration_percentiles(deliveries: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Typical and slow durations for each pickup hour, to within ``rank_error`` of the true rank."""
+    """Typical and slow durations per pickup hour, to within ``rank_error`` of the true rank."""
     shares = list(DURATION_QUANTILES.values())
     estimates = F.percentile_approx("duration_min", shares, round(1 / rank_error))
     quantiles = [estimates[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)]
     return (
-        _timed_trips(deliveries)
+        timed_trips(deliveries)
         .groupBy(F.hour("pickup_time").alias("hour_of_day"))
         .agg(F.count("*").alias("deliveries"), *quantiles)
     )
@@ -86,7 +92,8 @@ def delivery_speed_by_customer(items: DataFrame, deliveries: DataFrame) -> DataF
     )
     keys = ["runner_id", "order_id", "customer_id"]
     served = items.select("order_id", "customer_id").distinct()
-    return served.join(speeds, "order_id").select(*keys, "speed").orderBy(keys)
+    joined = served.join(never_broadcast(speeds), "order_id")
+    return joined.select(*keys, "speed").orderBy(keys)
 
 
 def runner_speed_trend(deliveries: DataFrame) -> DataFrame:
@@ -130,44 +137,3 @@ def speed_outliers(deliveries: DataFrame, factor: float = 3) -> DataFrame:
         )
         .where(F.isnotnull("direction"))
     )
-
-
-def peak_concurrent_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each day's greatest number of trips under way at once, and when it was first reached.
-
-    Starts and ends are counted per second and summed along the calendar, so a trip costs the same
-    however long it lasts.
-    """
-    start = F.col("pickup_time")
-    end = start + F.make_dt_interval(mins=F.col("duration_min"))
-    instants = (
-        _timed_trips(deliveries)
-        .select(F.posexplode(F.array(start, end)).alias("is_end", "time"))
-        .groupBy("time")
-        .agg(F.count("*").alias("events"), F.sum("is_end").alias("ends"))
-        .select(
-            "time",
-            F.col("time").cast("date").alias("pickup_date"),
-            (F.col("events") - F.col("ends")).alias("starts"),
-            (F.col("events") - F.col("ends") * 2).alias("change"),
-        )
-    )
-    traffic = with_running_total(
-        instants, "under_way", "change", blocks=["pickup_date"], order=["time"]
-    )
-    peak = F.min(F.struct(-F.col("under_way"), "time", "under_way"))
-    return (
-        traffic.where("starts > 0")
-        .groupBy("pickup_date")
-        .agg(
-            F.sum("starts").alias("trips"),
-            peak["under_way"].alias("peak_trips"),
-            peak["time"].alias("peak_time"),
-        )
-    )
-
-
-def _timed_trips(deliveries: DataFrame) -> DataFrame:
-    """The successful attempts with a pickup time and a positive duration."""
-    timed = F.isnotnull("pickup_time") & (F.col("duration_min") > 0)
-    return where_parsed(deliveries.where(is_delivered()), timed)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_delivered
-from crustline.functions.times import week_label, weekday_name, weekday_number
+from crustline.functions.times import week_start, weekday_name, weekday_number
 from crustline.operators.joins import overall
 from crustline.operators.order_lines import delivered_lines
 from crustline.operators.sketches import estimate_distinct
@@ -91,12 +91,13 @@ def approx_weekly_reach(items: DataFrame) -> DataFrame:
     """Each week's exact number of rows, and its estimated distinct customers and orders."""
     return (
         items.where(F.isnotnull("order_time"))
-        .groupBy(week_label(F.col("order_time")).alias("week"))
+        .groupBy(week_start(F.col("order_time")).alias("week"))
         .agg(
             F.count("*").alias("row_count"),
             estimate_distinct("customer_id").alias("customers"),
             estimate_distinct("order_id").alias("orders"),
         )
+        .withColumn("week", F.col("week").cast("string"))
     )
 
 

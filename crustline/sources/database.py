@@ -17,7 +17,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = str(location or scratch.new_folder(spark, "tables")).rstrip("/")
+        self.location = files.qualify(spark, str(location or scratch.new_folder(spark, "tables")))
 
     @property
     def catalog_name(self) -> str:
@@ -37,7 +37,7 @@ class Database:
         """Scan a table, refusing one that a stopped job left half written."""
         if not self.has(table):
             raise FileNotFoundError(f"{self.path(table)} is missing or incomplete")
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(files.literal_pattern(self.path(table)))
 
     def read_all(self, *tables: str) -> dict[str, DataFrame]:
         """`read` several tables, fetching their schemas side by side."""
@@ -54,7 +54,10 @@ class Database:
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """As `replace_all`, and list the tables for SQL users in a catalog database."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_name} {self._location_clause}")
+        self.spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+            {"name": self.catalog_name, "location": self.location},
+        )
 
         def save(name: str) -> DataFrame:
             writer = files.parquet_writer(tables[name], "overwrite")
@@ -63,9 +66,6 @@ class Database:
 
         return map_concurrently(self.spark, save, tables)
 
-    @property
-    def _location_clause(self) -> str:
-        return "LOCATION '{}'".format(re.sub(r"['\\]", r"\\\g<0>", self.location))
-
     def _stored(self, table: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path(table)).select(like.columns)
+        reader = self.spark.read.schema(like.schema)
+        return reader.parquet(files.literal_pattern(self.path(table))).select(like.columns)

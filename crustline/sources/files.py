@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -21,12 +23,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if it does not exist."""
+def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders for which `is_complete` holds, from a single listing."""
+    file_system, pattern = _resolve(spark, f"{literal_pattern(folder)}/*/{SUCCESS_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    return file_system.getContentSummary(path).getLength()
+
+
+def qualify(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its file system's scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def literal_pattern(location: str) -> str:
+    """Escape a location for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
 
 
 def read_note(spark: SparkSession, file: str) -> str | None:

@@ -2,20 +2,24 @@
 
 Each batch goes to a folder of its own and counts only when that write has finished. Writing a
 batch again replaces its folder, so a job that is stopped and replayed neither loses nor doubles
-rows, and a batch costs what it holds rather than what the table holds. A table has one writer.
+rows, and a write costs what the batch holds rather than what the table holds. A table must have
+one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from crustline.sources import files
 
 BATCH = "batch"
 DELETED = "deleted"
 
+# Changes smaller than this share of their snapshot are not worth rewriting it for.
+COMPACTION_SHARE = 0.1
+
 
 class BatchLog:
     """An append-only table, stored as ``<path>/batch=<number>``."""
@@ -25,21 +29,17 @@ class BatchLog:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        names = files.list_names(self.spark, self.path)
-        numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{BATCH}="))
-        return [
-            number
-            for number in numbers
-            if (before is None or number < before)
-            and files.is_complete(self.spark, self.folder(number))
-        ]
+        names = files.complete_subfolders(self.spark, self.path)
+        numbers = sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
+        return [number for number in numbers if before is None or number < before]
 
     def folder(self, batch: int) -> str:
         """Where a batch lies."""
         return f"{self.path}/{BATCH}={batch}"
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch, matching columns by name, in place of an earlier try at it."""
+        """Store the newest batch, matching columns by name, in place of an earlier try at it."""
+        _refuse_rewind(self.path, batch, max(self.batches(), default=None))
         files.parquet_writer(rows.select(self.schema.names), "overwrite").save(self.folder(batch))
 
     def append_unseen(self, rows: DataFrame, id_column: str, batch: int | None = None) -> None:
@@ -55,23 +55,28 @@ class BatchLog:
             rows = rows.join(seen, id_column, "left_anti")
         self.write(max(earlier, default=-1) + 1 if batch is None else batch, rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before the given one."""
-        return self.scan(self.batches(before)).drop(BATCH)
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.scan(self.batches()).drop(BATCH)
 
     def scan(self, batches: Iterable[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``batch``."""
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        reader = self.spark.read.schema(schema)
-        folders = [self.folder(batch) for batch in batches]
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        reader = self.spark.read.schema(StructType([*self.schema]).add(BATCH, "long"))
+        folders = [files.literal_pattern(self.folder(batch)) for batch in batches]
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*folders)
+
+    def size_in_bytes(self, batches: Iterable[int]) -> int:
+        """The stored size of the given batches."""
+        return sum(files.size_in_bytes(self.spark, self.folder(batch)) for batch in batches)
 
 
 class KeyedTable:
     """A table that is kept current by upserts: a snapshot, and the changes made since.
 
-    A change replaces every earlier row of its key; null is a key like any other. Once
-    ``compact_after`` batches of changes have gathered, they are folded into a new snapshot.
+    A change replaces every earlier row of its key; null is a key like any other. Every
+    ``compact_every`` batches, changes that have grown large are folded into a new snapshot.
     """
 
     def __init__(
@@ -80,9 +85,9 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        compact_after: int = 50,
+        compact_every: int = 25,
     ):
-        self.path, self.key, self.compact_after = path, list(key), compact_after
+        self.path, self.key, self.compact_every = path, list(key), compact_every
         self.columns = schema.names
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._changes = BatchLog(
@@ -96,6 +101,7 @@ class KeyedTable:
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the table's whole content as of ``batch``. Their keys may repeat."""
+        _refuse_rewind(self.path, batch, self.last_batch())
         self._snapshots.write(batch, rows)
 
     def upsert(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
@@ -106,8 +112,9 @@ class KeyedTable:
             self.replace(batch, rows.where(~F.col(DELETED)))
             return
         self._changes.write(batch, rows)
-        if len(changes) + 1 >= self.compact_after:
-            self.replace(batch, self._combine(snapshot, [*changes, batch]))
+        changes.append(batch)
+        if len(changes) % self.compact_every == 0 and self._is_worth_compacting(snapshot, changes):
+            self.replace(batch, self._combine(snapshot, changes))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given batch."""
@@ -123,12 +130,23 @@ class KeyedTable:
         start = max(snapshot, default=-1)
         return snapshot, [batch for batch in self._changes.batches(before) if batch > start]
 
+    def _is_worth_compacting(self, snapshot: list[int], changes: list[int]) -> bool:
+        threshold = COMPACTION_SHARE * self._snapshots.size_in_bytes(snapshot)
+        return self._changes.size_in_bytes(changes) >= threshold
+
     def _combine(self, snapshot: list[int], batches: list[int]) -> DataFrame:
         base = self._snapshots.scan(snapshot).drop(BATCH)
         if not batches:
             return base
         changes = self._changes.scan(batches)
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
-        newest = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), BATCH).alias("row"))
-        current = newest.select("row.*").where(~F.col(DELETED)).select(self.columns)
-        return base.join(changes, same_key, "left_anti").unionByName(current)
+        untouched = base.join(changes, [base[k].eqNullSafe(changes[k]) for k in self.key], "anti")
+        if len(batches) > 1:
+            newest = F.max_by(F.struct("*"), BATCH).alias("newest")
+            changes = changes.groupBy(self.key).agg(newest).select("newest.*")
+        return untouched.unionByName(changes.where(~F.col(DELETED)).select(self.columns))
+
+
+def _refuse_rewind(path: str, batch: int, newest: int | None) -> None:
+    """A stream that lost its checkpoint counts from 0 again, and would mix two histories."""
+    if newest is not None and batch < newest:
+        raise ValueError(f"{path} already holds batch {newest} and cannot take batch {batch}")

@@ -1,6 +1,5 @@
 """The raw tables: ``<data_dir>/<table>.parquet``, each a Parquet file or a folder of them."""
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,31 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crustline.sources.concurrency import map_concurrently
+from crustline.sources.files import literal_pattern
 from crustline.sources.schemas import SCHEMAS, check_schema
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a raw table lies."""
-    return f"{data_dir}/{table}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a raw table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(_table_path(data_dir, table))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
     """Follow a raw table as a stream of its files, under its declared schema."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
         # By default a file that is a week older than the newest one would be skipped.
         .option("maxFileAge", "36500d")
-        .parquet(f"{folder}/{{{table}.parquet}}")
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        .parquet(literal_pattern(data_dir) + "/{" + table + ".parquet}")
     )
 
 
@@ -41,7 +35,7 @@ def actual_schemas(
 ) -> dict[str, StructType]:
     """The schemas that the tables' files really have. Only footers are read."""
     return map_concurrently(
-        spark, lambda table: spark.read.parquet(table_path(data_dir, table)).schema, tables
+        spark, lambda table: spark.read.parquet(_table_path(data_dir, table)).schema, tables
     )
 
 
@@ -57,7 +51,11 @@ def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> st
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load([table_path(data_dir, table) for table in tables])
+        .load([_table_path(data_dir, table) for table in tables])
     )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
+
+def _table_path(data_dir: str, table: str) -> str:
+    return literal_pattern(f"{data_dir}/{table}.parquet")

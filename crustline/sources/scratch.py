@@ -32,8 +32,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    files.parquet_writer(rows, "append").save(folder)
+    return spark.read.schema(rows.schema).parquet(files.literal_pattern(folder))
 
 
 def keep_as_view(rows: DataFrame, name: str) -> DataFrame:

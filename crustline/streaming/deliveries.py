@@ -10,7 +10,7 @@ from crustline.reports.runners import runner_totals, with_success_rate
 from crustline.sources.database import Database
 from crustline.sources.incremental import KeyedTable
 from crustline.sources.raw import stream_table
-from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream
+from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream, time_span
 
 
 def stream_latest_deliveries(
@@ -52,8 +52,11 @@ def stream_runner_shifts(
     table = KeyedTable(spark, database.path("runner_shifts"), schema, ["runner_id", "shift_start"])
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
-        spells = pickup_spells(arrived, gap_seconds)
-        changes = shift_changes(table.read(before=batch), spells, gap_seconds)
+        known = table.read(before=batch)
+        if batch > 0:
+            start, end = time_span(arrived, F.col("pickup_time"), gap_minutes)
+            known = known.where((F.col("last_pickup") >= start) & (F.col("shift_start") <= end))
+        changes = shift_changes(known, pickup_spells(arrived, gap_seconds), gap_seconds)
         table.upsert(batch, changes, deleted=F.col("absorbed"))
 
     pickups = deliveries.select("runner_id", "pickup_time", "distance_km")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crustline.functions.terms import is_delivered, prep_minutes
-from crustline.functions.times import time_slot
+from crustline.functions.terms import is_delivered
+from crustline.functions.times import minutes
 from crustline.operators.cleaning import clean_deliveries, where_parsed
+from crustline.operators.pickup_matches import match_pickups
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog
 from crustline.sources.raw import stream_table
-from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream
+from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream, time_span
 
 
 def stream_pickup_minutes(
@@ -37,7 +38,9 @@ def stream_pickup_minutes(
         new = history.scan([batch])
         matches = match_pickups(new, new, horizon_minutes)
         if earlier := history.batches(before=batch):
-            old = _within_reach(history.scan(earlier), new, horizon_minutes)
+            reach = time_span(new, F.coalesce("order_time", "pickup_time"), horizon_minutes)
+            in_reach = F.col("order_time").between(*reach) | F.col("pickup_time").between(*reach)
+            old = history.scan(earlier).where(in_reach)
             matches = match_pickups(new, new.unionByName(old), horizon_minutes).unionByName(
                 match_pickups(old, new, horizon_minutes)
             )
@@ -65,7 +68,7 @@ def stream_overdue_orders(
         )
     )
     is_open = F.isnotnull("order_time") & F.coalesce("delivered", F.lit(True))
-    deadline = F.col("order_time") + F.make_dt_interval(mins=F.lit(limit_minutes))
+    deadline = F.col("order_time") + minutes(limit_minutes)
     status = F.when(is_open & F.isnull("first_pickup"), "no_pickup").when(
         is_open & (F.col("first_pickup") > deadline), "late_pickup"
     )
@@ -76,44 +79,12 @@ def stream_overdue_orders(
     )
 
 
-def match_pickups(pizzas: DataFrame, pickups: DataFrame, horizon_minutes: int) -> DataFrame:
-    """Every pair of a pizza and a pickup of its order from 0 to ``horizon_minutes`` later.
-
-    Time is cut into slots as long as the horizon, and a pickup is offered to its own slot and the
-    one before. An order id that stands on many rows is thereby compared only with its neighbours.
-    """
-    horizon = F.make_dt_interval(mins=F.lit(horizon_minutes))
-    ordered, picked_up = F.col("order_time"), F.col("pickup_time")
-    slot_seconds = max(horizon_minutes, 1) * 60
-    slots = F.sequence(time_slot(picked_up - horizon, slot_seconds), time_slot(picked_up, slot_seconds))
-    left = pizzas.select("order_id", "pizza_id", ordered, time_slot(ordered, slot_seconds).alias("slot"))
-    right = pickups.select("order_id", "runner_id", picked_up, F.explode(slots).alias("slot"))
-    return (
-        left.join(right, ["order_id", "slot"])
-        .where(picked_up.between(ordered, ordered + horizon))
-        .select("order_id", "runner_id", "pizza_id", ordered, picked_up)
-        .withColumn("minute_diff", prep_minutes())
-    )
-
-
 def _order_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """Both tables as one stream, in which each row leaves the other table's columns null."""
-    pizzas = stream_table(spark, data_dir, "customer_orders", pace.files_per_batch)
-    attempts = clean_deliveries(stream_table(spark, data_dir, "runner_orders", pace.files_per_batch))
-    return (
-        pizzas.select("order_id", "pizza_id", "order_time")
-        .unionByName(
-            attempts.select("order_id", "runner_id", "pickup_time", is_delivered().alias("delivered")),
-            allowMissingColumns=True,
-        )
-        .where(F.isnotnull("order_id"))
+    customer_orders = stream_table(spark, data_dir, "customer_orders", pace.files_per_batch)
+    runner_orders = stream_table(spark, data_dir, "runner_orders", pace.files_per_batch)
+    pizzas = customer_orders.select("order_id", "pizza_id", "order_time")
+    attempts = clean_deliveries(runner_orders).select(
+        "order_id", "runner_id", "pickup_time", is_delivered().alias("delivered")
     )
-
-
-def _within_reach(old: DataFrame, new: DataFrame, horizon_minutes: int) -> DataFrame:
-    """The old events near the new ones' span of time, as a filter that Parquet can skip files by."""
-    time = F.coalesce("order_time", "pickup_time")
-    horizon = F.make_dt_interval(mins=F.lit(horizon_minutes))
-    span = new.agg((F.min(time) - horizon).cast("string"), (F.max(time) + horizon).cast("string"))
-    bounds = [F.lit(bound).cast("timestamp_ntz") for bound in span.first()]
-    return old.where(F.col("order_time").between(*bounds) | F.col("pickup_time").between(*bounds))
+    return pizzas.unionByName(attempts, allowMissingColumns=True).where(F.isnotnull("order_id"))

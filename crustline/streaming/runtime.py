@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from crustline.functions.times import minutes
 from crustline.sources.database import Database
 from crustline.sources.incremental import KeyedTable
 
@@ -63,3 +65,10 @@ def keep_current(
 
     run_stream(aggregate, database, name, store_batch, pace, output_mode="update")
     return table.read()
+
+
+def time_span(batch: DataFrame, time: Column, margin_minutes: int) -> list[Column]:
+    """A batch's earliest and latest time, widened, as constants that Parquet can skip files by."""
+    bounds = [F.min(time) - minutes(margin_minutes), F.max(time) + minutes(margin_minutes)]
+    texts = batch.agg(*[bound.cast("string") for bound in bounds]).first()
+    return [F.lit(text).cast("timestamp_ntz") for text in texts]

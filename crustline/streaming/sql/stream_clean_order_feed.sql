@@ -3,4 +3,6 @@ SELECT * EXCLUDE (has_blank) REPLACE (
     CASE WHEN has_blank OR lower(exclusions) = 'null' THEN NULL ELSE exclusions END AS exclusions,
     CASE WHEN has_blank OR lower(extras) = 'null' THEN NULL ELSE extras END AS extras
 )
-FROM (SELECT *, '' IN (trim(exclusions, ' '), trim(extras, ' ')) AS has_blank FROM accepted_messages)
+FROM (
+    SELECT *, '' IN (trim(exclusions, ' '), trim(extras, ' ')) AS has_blank FROM accepted_messages
+)

@@ -69,7 +69,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(table)
     return connection
 
 
@@ -90,10 +91,23 @@ def assert_meets_specification(job: str, result: DataFrame, data_dir: str) -> No
     assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The DataFrame's physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the DataFrame and return the physical plan that Spark ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_from = [], None
+    for line in physical_plan(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if "== Initial Plan ==" in line and (skipped_from is None or depth < skipped_from):
+            skipped_from = depth
+        elif skipped_from is None or depth < skipped_from:
+            skipped_from = None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @contextmanager

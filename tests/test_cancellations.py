@@ -33,7 +33,7 @@ def test_causes(spark):
 def test_every_cancellation_is_grouped_and_most_have_a_cause(spark):
     data_dir = sample_dir("sf0.01")
     groups = runners.cancellation_cause_groups(spark, data_dir).collect()
-    assert_same_rows([row[1:5] for row in groups], runners.cancellation_reasons(spark, data_dir).collect())
+    assert_same_rows(runners.cancellation_reasons(spark, data_dir), [row[1:5] for row in groups])
     assert sum(row.share for row in groups if row.cause == "unknown") < 0.1
     assert {row.reason for row in groups if row.counts_against_runner} == {"flat tyre"}
 
@@ -50,4 +50,5 @@ def test_runners_are_blamed_only_for_their_own_failures(spark, tmp_path):
         for reason in reasons
     ]
     rates = runners.runner_fair_success_rate(spark, write_tables(tmp_path, runner_orders=attempts))
-    assert_same_rows(rates, [(1, 8, 3, 1, 1, 1, 1, 1, 37.5, 75.0), (2, 1, 0, 0, 1, 0, 0, 0, 0.0, None)])
+    expected = [(1, 8, 3, 1, 1, 1, 1, 1, 37.5, 75.0), (2, 1, 0, 0, 1, 0, 0, 0, 0.0, None)]
+    assert_same_rows(rates, expected)

@@ -59,7 +59,8 @@ def test_frequent_variants(spark, data_dir):
         if pizza is not None and any(changes)
     )
     total = exact.total()
-    estimates = {row[:3]: row[3] for row in toppings.approx_frequent_variants(spark, data_dir).collect()}
+    variants = toppings.approx_frequent_variants(spark, data_dir)
+    estimates = {row[:3]: row.pizzas for row in variants.collect()}
     assert {variant for variant, n in exact.items() if n >= 0.001 * total} <= set(estimates)
     for variant, estimate in estimates.items():
         assert exact[variant] >= 0.0005 * total

@@ -134,11 +134,12 @@ def test_minutes_are_cut_toward_zero_on_the_wall_clock(spark):
 
 
 def test_an_hour_in_a_daylight_saving_gap_stays_put(spark):
-    check(spark, times.hour_start, {at("2024-03-10 02:30"): at("2024-03-10 02:00")}, "timestamp_ntz")
+    cases = {at("2024-03-10 02:30"): at("2024-03-10 02:00")}
+    check(spark, times.hour_start, cases, "timestamp_ntz")
 
 
 def test_weeks(spark):
-    mondays = {date(2021, 1, 3): "2020-12-28", date(2021, 1, 4): "2021-01-04", None: None}
-    fridays = {date(2020, 12, 31): "2020-12-25", date(2021, 1, 7): "2021-01-01"}
-    check(spark, times.week_label, mondays, "date")
-    check(spark, lambda day: times.week_label(day, date(2021, 1, 1)), fridays, "date")
+    mondays = {date(2021, 1, 3): date(2020, 12, 28), date(2021, 1, 4): date(2021, 1, 4), None: None}
+    fridays = {date(2020, 12, 31): date(2020, 12, 25), date(2021, 1, 7): date(2021, 1, 1)}
+    check(spark, times.week_start, mondays, "date")
+    check(spark, lambda day: times.week_start(day, date(2021, 1, 1)), fridays, "date")

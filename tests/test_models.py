@@ -126,7 +126,8 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
         for customer, products in tried.items()
     )
     suggestions = checked_suggestions(spark, sample)
-    assert sum(len(offer & later[customer]) for customer, offer in suggestions.items()) >= 1.4 * baseline
+    hits = sum(len(offer & later[customer]) for customer, offer in suggestions.items())
+    assert hits >= 1.4 * baseline
 
 
 def test_recommendations_with_few_or_no_candidates(spark, messy_dir, empty_dir):
@@ -196,7 +197,7 @@ def test_speed_effects_match_a_plain_loop(spark, messy_dir, empty_dir):
 def noisy_orders(seed: int, count: int, spread: int) -> list[tuple[int, int]]:
     rng = random.Random(seed)
     sizes = [rng.choice([0, 1, 1, 2, 3, 40]) for _ in range(count)]
-    return [(size, 8 + 3 * size + int(spread * math.tan(rng.uniform(-1.5, 1.57)))) for size in sizes]
+    return [(n, 8 + 3 * n + int(spread * math.tan(rng.uniform(-1.5, 1.57)))) for n in sizes]
 
 
 @pytest.mark.parametrize(
@@ -254,10 +255,12 @@ def test_later_outcomes_do_not_change_predictions(spark, tmp_path, job, columns)
 
 def test_later_orders_change_neither_forecast_nor_suggestions(spark, messy_dir, tmp_path):
     tables = messy_tables()
-    tables["customer_orders"] += [(1, 3, 2, None, None, CUTOFF), (1, 77, 99, None, None, CUTOFF)] * 50
+    later = [(1, 3, 2, None, None, CUTOFF), (1, 77, 99, None, None, CUTOFF)]
+    tables["customer_orders"] += later * 50
     busier = write_tables(tmp_path, **tables)
     for job in (models.daily_demand_forecast, models.pizza_recommendations):
-        assert_same_rows(job(spark, busier).drop("pizzas"), job(spark, messy_dir).drop("pizzas").collect())
+        expected = job(spark, messy_dir).drop("pizzas").collect()
+        assert_same_rows(job(spark, busier).drop("pizzas"), expected)
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,7 @@ PAIRS = "id bigint, v string"
 
 def interrupt(folder: str) -> None:
     """Leave a folder as a write does that is stopped just before its end."""
-    (Path(folder) / "_SUCCESS").unlink()
+    (Path(folder.removeprefix("file:")) / "_SUCCESS").unlink()
 
 
 @pytest.mark.parametrize(
@@ -97,7 +97,8 @@ def test_log_appends_by_name_and_skips_known_ids(spark, tmp_path):
     log.append_unseen(frame(spark, "v string, id bigint", [("b", 2), ("c", 3)]), "id")
     log.append_unseen(frame(spark, PAIRS, []), "id")
     assert_same_rows(log.read(), [(1, "a"), (2, "b"), (3, "c")])
-    assert_same_rows(log.read(before=1), [(1, "a"), (2, "b")])
+    with pytest.raises(ValueError, match="already holds batch 2"):
+        log.write(0, first)
 
 
 def test_log_ignores_an_unfinished_batch_and_then_replaces_it(spark, tmp_path):
@@ -111,11 +112,11 @@ def test_log_ignores_an_unfinished_batch_and_then_replaces_it(spark, tmp_path):
     assert_same_rows(restarted.read(), [(1, "a")])
 
 
-@pytest.mark.parametrize("compact_after", [2, 50])
-def test_keyed_table_upserts_deletes_and_replays(spark, tmp_path, compact_after):
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_keyed_table_upserts_deletes_and_replays(spark, tmp_path, compact_every):
     opening = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "e")]
     rows = frame(spark, PAIRS, opening)
-    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], compact_after)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], compact_every)
     assert table.last_batch() is None
     table.replace(0, rows)
     batches = {1: [(1, "x"), (4, "y")], 2: [(2, None), (None, "z"), (4, None)], 3: [(4, "back")]}
@@ -126,4 +127,6 @@ def test_keyed_table_upserts_deletes_and_replays(spark, tmp_path, compact_after)
     assert_same_rows(table.read(), [(1, "x"), (3, "c"), (3, "d"), (None, "z"), (4, "back")])
     assert_same_rows(table.read(before=1), opening)
     assert_same_rows(table.upserted_by(2), [(None, "z")])
-    assert (tmp_path / "snapshots" / "batch=2").exists() == (compact_after == 2)
+    assert (tmp_path / "snapshots" / "batch=2").exists() == (compact_every == 2)
+    with pytest.raises(ValueError, match="already holds batch 3"):
+        table.upsert(0, rows)

@@ -1,11 +1,15 @@
 """Every job with an exact result against its SQL statement, on sample, messy and empty tables."""
 
+import re
+
 import pytest
 
 from crustline.catalog import jobs
-from tests.support import assert_meets_specification, sample_dir, statements
+from crustline.sources import files
+from tests.support import assert_meets_specification, physical_plan, sample_dir, statements
 
 EXACT_JOBS = sorted(statements())
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|CollectLimit")
 
 # Job to the column that its rows are sorted by, and whether that is descending.
 SORTED_JOBS = {
@@ -30,9 +34,18 @@ def test_empty_tables(spark, empty_dir, job):
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_sample_tables(spark, job):
+def test_sample_tables(spark, monkeypatch, job):
+    plans = []
+
+    def recording_writer(rows, mode, writer=files.parquet_writer):
+        plans.append(physical_plan(rows))
+        return writer(rows, mode)
+
+    monkeypatch.setattr(files, "parquet_writer", recording_writer)
     data_dir = sample_dir("sf0.001")
-    assert_meets_specification(job, jobs()[job](spark, data_dir), data_dir)
+    result = jobs()[job](spark, data_dir)
+    assert_meets_specification(job, result, data_dir)
+    assert not UNSCALABLE_STEPS.findall("".join([*plans, physical_plan(result)]))
 
 
 @pytest.mark.parametrize("job", SORTED_JOBS)

@@ -107,7 +107,8 @@ def test_updates_can_be_merged_in_any_batches_and_the_totals_catch_up(spark, mes
     assert_meets_specification("refresh_runner_totals", totals, messy_dir)
 
     without_order = {row for row in messy_tables()["runner_order_updates"] if row[1] is None}
-    assert_same_rows(spark.read.parquet(f"{output}/updates_without_order").drop("batch"), without_order)
+    set_aside = spark.read.parquet(f"{output}/updates_without_order")
+    assert_same_rows(set_aside.drop("batch"), without_order)
 
 
 def test_a_runner_who_loses_all_orders_leaves_the_totals(spark, tmp_path):
@@ -139,7 +140,7 @@ def test_the_correlation_leaves_its_per_order_rows_for_later_sql(spark, empty_di
     assert_meets_specification("order_prep_features", kept, messy_dir)
 
 
-def test_full_refresh_stops_at_a_failure_resumes_and_notices_new_input(spark, tmp_path, monkeypatch):
+def test_full_refresh_stops_on_failure_resumes_and_notices_new_input(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path / "raw", **messy_tables(seed=1, orders=30))
     output = tmp_path / "out"
 

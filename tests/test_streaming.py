@@ -51,13 +51,14 @@ def test_a_stream_resumes_after_a_crash_between_write_and_commit(spark, tmp_path
 
 def test_a_late_pickup_unites_two_shifts(spark, tmp_path):
     def shifts_after(*times):
-        add_file(tmp_path / "raw", "runner_orders", [pickup(1, time) for time in times])
-        shifts = deliveries.stream_runner_shifts(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+        data_dir = write_tables(tmp_path / "raw", runner_orders=[pickup(1, time) for time in times])
+        shifts = deliveries.stream_runner_shifts(spark, data_dir, str(tmp_path / "out"))
         return sorted((f"{s.shift_start:%T}", s.pickups, s.total_km) for s in shifts.collect())
 
     two_shifts = [("01:00:00", 2, 4), ("05:00:01", 1, 2)]
     assert shifts_after("01:00:00", "03:00:00", "05:00:01") == two_shifts
-    assert shifts_after("04:00:00", "00:30:00", "23:00:00") == [("00:30:00", 5, 10), ("23:00:00", 1, 2)]
+    united = [("00:30:00", 5, 10), ("23:00:00", 1, 2)]
+    assert shifts_after("04:00:00", "00:30:00", "23:00:00") == united
 
 
 def test_late_rows_withdraw_and_raise_overdue_entries(spark, tmp_path):
