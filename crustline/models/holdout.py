@@ -1,4 +1,4 @@
-"""Splitting history into what a model learns from and what it is judged on."""
+"""Splitting history into what a model learns from and what it is measured on."""
 
 from datetime import date
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crustline.functions.terms import is_changed
 from crustline.operators.order_lines import order_lines
 from crustline.plans.inputs import Inputs
 from crustline.reports import customers, volume
@@ -100,7 +101,9 @@ def change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered pizzas that had exclusions or extras."""
-    return customers.delivered_changed_items(Inputs(spark, data_dir).lines())
+    inputs = Inputs(spark, data_dir)
+    lines = order_lines(inputs.items().where(is_changed()), inputs.deliveries())
+    return customers.delivered_changed_items(lines)
 
 
 def delivered_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

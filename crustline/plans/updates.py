@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustline.operators.cleaning import clean_deliveries
+from crustline.operators.counters import add_to_counts
 from crustline.operators.feeds import VERSION_COLUMNS, latest_updates
-from crustline.operators.profiling import union_all
 from crustline.plans.inputs import Inputs
 from crustline.reports.runners import runner_totals, with_success_rate
 from crustline.sources.database import Database
@@ -83,12 +83,5 @@ def merge_updates(database: Database, deliveries: KeyedTable, updates: DataFrame
 def adjust_totals(totals: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
     """The new totals of just those runners who gained or lost a delivery row."""
     taken_back = runner_totals(replaced).withColumns({name: -F.col(name) for name in COUNTERS})
-    differences = runner_totals(added).unionByName(taken_back).withColumn("touched", F.lit(True))
-    return (
-        union_all([differences, totals], fill_missing=True)
-        .groupBy("runner_id")
-        .agg(*[F.sum(name).alias(name) for name in COUNTERS], F.bool_or("touched").alias("touched"))
-        .where("touched")
-        .drop("touched")
-        .transform(with_success_rate)
-    )
+    differences = runner_totals(added).unionByName(taken_back)
+    return with_success_rate(add_to_counts(totals, differences, ["runner_id"]))

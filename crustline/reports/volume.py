@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_delivered
-from crustline.functions.times import week_start, weekday_name, weekday_number
+from crustline.functions.times import day_start, week_start, weekday_name, weekday_number
 from crustline.operators.joins import overall
 from crustline.operators.order_lines import delivered_lines
 from crustline.operators.sketches import estimate_distinct
@@ -37,6 +37,23 @@ def delivered_by_product(lines: DataFrame, pizza_names: DataFrame) -> DataFrame:
     )
 
 
+def sliding_product_demand(items: DataFrame, pizza_names: DataFrame, window_days: int) -> DataFrame:
+    """Pizzas per product name in windows of that many days, one starting every midnight.
+
+    Windows are summed from daily counts, so a pizza is counted once rather than once per window.
+    """
+    first_days = F.sequence(F.date_sub("day", window_days - 1), "day")
+    return (
+        items.where(F.isnotnull("order_time"))
+        .groupBy("pizza_id", F.col("order_time").cast("date").alias("day"))
+        .count()
+        .join(pizza_names, "pizza_id")
+        .withColumn("first_day", F.explode(first_days))
+        .groupBy(day_start(F.col("first_day")).alias("window_start"), "pizza_name")
+        .agg(F.sum("count").alias("pizzas_ordered"))
+    )
+
+
 def order_sizes(items: DataFrame) -> DataFrame:
     """Pizzas per order time, largest first. Orders placed at the same instant merge."""
     sizes = items.groupBy("order_time").agg(F.count("pizza_id").alias("pizzas_ordered"))

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 partitions Spark reports average block sizes, which would hide a hot id.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams that keep a state for every order must not hold it on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

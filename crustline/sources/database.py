@@ -18,6 +18,8 @@ class Database:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = files.qualify(spark, str(location or scratch.new_folder(spark, "tables")))
+        if re.search(r"[*?\[\]{}\\]", self.location):
+            raise ValueError(f"Spark would read {self.location} back as a pattern")
 
     @property
     def catalog_name(self) -> str:
@@ -37,7 +39,7 @@ class Database:
         """Scan a table, refusing one that a stopped job left half written."""
         if not self.has(table):
             raise FileNotFoundError(f"{self.path(table)} is missing or incomplete")
-        return self.spark.read.parquet(files.literal_pattern(self.path(table)))
+        return self.spark.read.parquet(self.path(table))
 
     def read_all(self, *tables: str) -> dict[str, DataFrame]:
         """`read` several tables, fetching their schemas side by side."""
@@ -67,5 +69,4 @@ class Database:
         return map_concurrently(self.spark, save, tables)
 
     def _stored(self, table: str, like: DataFrame) -> DataFrame:
-        reader = self.spark.read.schema(like.schema)
-        return reader.parquet(files.literal_pattern(self.path(table))).select(like.columns)
+        return self.spark.read.schema(like.schema).parquet(self.path(table)).select(like.columns)

@@ -1,7 +1,5 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
-import re
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -17,15 +15,20 @@ def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     )
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.exists(marker)
+    return is_file(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders for which `is_complete` holds, from a single listing."""
-    file_system, pattern = _resolve(spark, f"{literal_pattern(folder)}/*/{SUCCESS_MARKER}")
+    file_system, pattern = _resolve(spark, f"{folder}/*/{SUCCESS_MARKER}")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
 
 
@@ -41,11 +44,6 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def literal_pattern(location: str) -> str:
-    """Escape a location for Spark's readers, which take every path as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
-
-
 def read_note(spark: SparkSession, file: str) -> str | None:
     """The content of a small text file, or None if there is none."""
     file_system, path = _resolve(spark, file)

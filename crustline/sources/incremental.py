@@ -61,11 +61,12 @@ class BatchLog:
 
     def scan(self, batches: Iterable[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``batch``."""
-        reader = self.spark.read.schema(StructType([*self.schema]).add(BATCH, "long"))
-        folders = [files.literal_pattern(self.folder(batch)) for batch in batches]
+        schema = StructType([*self.schema]).add(BATCH, "long")
+        folders = [self.folder(batch) for batch in batches]
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*folders)
+            # The limit tells Spark that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def size_in_bytes(self, batches: Iterable[int]) -> int:
         """The stored size of the given batches."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crustline.sources.concurrency import map_concurrently
-from crustline.sources.files import literal_pattern
+from crustline.sources.files import is_file
 from crustline.sources.schemas import SCHEMAS, check_schema
 
 
@@ -20,13 +20,16 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
     """Follow a raw table as a stream of its files, under its declared schema."""
+    path = _table_path(data_dir, table)
+    if is_file(spark, path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        path = _table_path(data_dir, "{" + table + "}")
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
         # By default a file that is a week older than the newest one would be skipped.
         .option("maxFileAge", "36500d")
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        .parquet(literal_pattern(data_dir) + "/{" + table + ".parquet}")
+        .parquet(path)
     )
 
 
@@ -58,4 +61,4 @@ def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> st
 
 
 def _table_path(data_dir: str, table: str) -> str:
-    return literal_pattern(f"{data_dir}/{table}.parquet")
+    return f"{data_dir}/{table}.parquet"

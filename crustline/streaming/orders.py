@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_changed
-from crustline.functions.times import day_start, hour_start
+from crustline.functions.times import hour_start
 from crustline.operators.cleaning import clean_items
+from crustline.operators.counters import add_to_counts
 from crustline.operators.feeds import accepted_messages, distinct_messages, rejected_messages
+from crustline.reports.volume import sliding_product_demand
 from crustline.sources.concurrency import map_concurrently
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog, KeyedTable
@@ -67,31 +69,19 @@ def stream_product_demand(
 ) -> DataFrame:
     """Track each named product's demand over windows of seven days that start every midnight.
 
-    The state is one count per day and name. Windows are summed from those counts when a batch is
-    stored, so each pizza is counted once instead of once for every window it lies in.
+    The stored counts are the state: a batch adds its own pizzas to the windows that they lie in.
     """
     database = Database(spark, output_dir)
+    pizzas = stream_table(spark, data_dir, "customer_orders", pace.files_per_batch)
+    names = read_table(spark, data_dir, "pizza_names")
+    schema = sliding_product_demand(pizzas, names, window_days).schema
     key = ["window_start", "pizza_name"]
-    daily = (
-        stream_table(spark, data_dir, "customer_orders", pace.files_per_batch)
-        .where(F.isnotnull("order_time"))
-        .join(read_table(spark, data_dir, "pizza_names"), "pizza_id")
-        .groupBy(F.col("order_time").cast("date").alias("day"), "pizza_name")
-        .count()
-    )
-
-    def windows(days: DataFrame) -> DataFrame:
-        first_days = F.sequence(F.date_sub("day", window_days - 1), "day")
-        return (
-            days.withColumn("first_day", F.explode(first_days))
-            .groupBy(day_start(F.col("first_day")).alias("window_start"), "pizza_name")
-            .agg(F.sum("count").alias("pizzas_ordered"))
-        )
+    table = KeyedTable(spark, database.path("product_demand"), schema, key)
 
-    table = KeyedTable(spark, database.path("product_demand"), windows(daily).schema, key)
-
-    def store_batch(days: DataFrame, batch: int) -> None:
-        table.replace(batch, windows(days))
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        demand = sliding_product_demand(arrived, names, window_days)
+        table.upsert(batch, add_to_counts(table.read(before=batch), demand, key))
 
-    run_stream(daily, database, "product_demand", store_batch, pace, output_mode="complete")
+    needed = pizzas.select("pizza_id", "order_time")
+    run_stream(needed, database, "product_demand", store_batch, pace)
     return table.read()

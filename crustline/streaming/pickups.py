@@ -72,10 +72,10 @@ def stream_overdue_orders(
     status = F.when(is_open & F.isnull("first_pickup"), "no_pickup").when(
         is_open & (F.col("first_pickup") > deadline), "late_pickup"
     )
-    judged = orders.select("order_id", "order_time", "first_pickup", status.alias("status"))
+    entries = orders.select("order_id", "order_time", "first_pickup", status.alias("status"))
     database = Database(spark, output_dir)
     return keep_current(
-        judged, database, "overdue_orders", ["order_id"], pace, withdrawn=F.isnull("status")
+        entries, database, "overdue_orders", ["order_id"], pace, withdrawn=F.isnull("status")
     )
 
 

@@ -79,6 +79,11 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     assert finished == [5, 5]
 
 
+def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Database(spark, tmp_path / "shop[1]")
+
+
 def test_a_half_written_table_is_refused_until_it_is_replaced(spark, tmp_path):
     database = Database(spark, tmp_path)
     database.replace("t", frame(spark, PAIRS, [(1, "old")]))
