@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_delivered, is_measured, speed_kmh
 from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import broadcast_if_few, never_broadcast, skew_join
+from crustline.operators.joins import broadcast_if_few, skew_join, summary_join
 from crustline.sources.scratch import materialize
 
 # The effects are written out after this many sweeps, which keeps plans and recovery short.
@@ -67,7 +67,7 @@ def _links(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = deliveries.where(is_delivered() & F.isnotnull("runner_id"))
     trips = where_parsed(delivered, is_measured()).withColumn("speed", speed_kmh())
     return (
-        skew_join(trips, never_broadcast(customers), "order_id")
+        summary_join(trips, customers, "order_id")
         .groupBy("runner_id", "customer_id")
         .agg(F.count("*").alias("trips"), F.sum("speed").alias("speed_sum"))
         # With a customer's links side by side, every sweep can sum them before it shuffles.

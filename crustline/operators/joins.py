@@ -1,4 +1,4 @@
-"""Joins and lookups that hold up when one key owns a large share of the rows."""
+"""Joins and lookups that hold up when one id owns a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,19 +6,52 @@ from pyspark.sql import functions as F
 # About 50 MB in memory, for rows of an id and a number or two.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# An id is hot from about this many rows on. At most so many of the hottest are joined apart.
+HOT_ID_ROWS = 10_000
+MAX_HOT_IDS = 10_000
+# A sample is drawn so that an id with just enough rows shows up about this often.
+SIGHTINGS = 10
+
+
+def busy_ids(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """The ids that seem to have at least ``min_rows`` rows, with their ``count`` in a sample.
+
+    An id with five times as many rows is missed about once in 10^12 times. That is good enough to
+    choose between methods that give the same result.
+    """
+    sightings = min(SIGHTINGS, min_rows)
+    sample = rows.select(key).dropna().sample(sightings / min_rows, seed=0)
+    return sample.groupBy(key).count().where(F.col("count") >= sightings)
+
+
+def summary_join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two large tables, of which ``summary`` has one row per id. Null ids are left out.
+
+    A sample of ``rows``, which is drawn at once, tells the hot ids. Their rows stay in the tasks
+    that read them, and only their summaries are broadcast. All other rows are shuffled once and
+    come out partitioned by id.
+    """
+    hottest = busy_ids(rows, key, HOT_ID_ROWS).orderBy(F.desc("count")).take(MAX_HOT_IDS)
+    if not hottest:
+        return rows.where(F.isnotnull(key)).join(never_broadcast(summary), key, how)
+    is_hot = F.col(key).isin([row[key] for row in hottest])
+    ordinary = rows.where(~is_hot).join(never_broadcast(summary), key, how)
+    hot = rows.where(is_hot).join(F.broadcast(summary.where(is_hot)), key, how)
+    return ordinary.unionByName(hot)
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
     """Join on an integer id in such a way that Spark can split a hot id over many tasks.
 
-    ``lookup`` must hold few rows for each id, normally one; ``rows`` may hold any number.
+    It suits a ``lookup`` that is often small enough for Spark to broadcast, or ``rows`` that would
+    be costly to sample. ``lookup`` must hold few rows for each id, normally one.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. Grouping by the id just before or
     after the join defeats that. Matching on the id's complement pairs the same rows, but gives
-    the join shuffles of its own. There is no broadcast hint: Spark broadcasts a side only while
-    it is below the size threshold.
+    the join shuffles of its own.
     """
     lookup_key = f"lookup_{key}"
     left, right = F.bitwise_not(key), F.bitwise_not(lookup_key)

@@ -2,14 +2,14 @@
 
 Most order reports are defined over every pair of a pizza row and an attempt with the same order
 id. Neither table has a key, so one id can stand on many rows of both, and a plain join would
-square them. Here each side is counted first and a report multiplies the counts.
+square them. Here the attempts are counted first, and a report weighs each pizza by that count.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_changed, is_delivered
-from crustline.operators.joins import never_broadcast, skew_join
+from crustline.operators.joins import summary_join
 
 
 def attempts_per_order(deliveries: DataFrame) -> DataFrame:
@@ -19,29 +19,16 @@ def attempts_per_order(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(items: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
-    """One line for each order id and each combination of the ``by`` columns of ``items``.
+def order_lines(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each pizza row that has an order id, with its order's ``attempts`` and ``successes``.
 
-    A line counts its ``item_rows``, those with a product (``pizzas``) and the ``changed`` ones.
-    It carries its order's ``attempts`` and ``successes``, both null if there was no attempt.
+    Both are null if there was no attempt. Whether the pizza was ``changed`` is settled before the
+    shuffle, so that the topping lists stay behind unless a report asks for them.
     """
-    lines = items.groupBy("order_id", *by).agg(
-        F.count("*").alias("item_rows"),
-        F.count("pizza_id").alias("pizzas"),
-        F.count_if(is_changed()).alias("changed"),
-    )
-    attempts = never_broadcast(attempts_per_order(deliveries))
-    if not by:
-        return lines.join(attempts, "order_id", "left")
-    return skew_join(lines, attempts, "order_id", "left")
+    flagged = items.withColumn("changed", is_changed())
+    return summary_join(flagged, attempts_per_order(deliveries), "order_id", "left")
 
 
 def delivered_lines(lines: DataFrame) -> DataFrame:
     """The lines of orders with at least one successful attempt."""
     return lines.where(F.col("successes") > 0)
-
-
-def delivered_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows whose order was delivered, each once however often that was recorded."""
-    delivered = deliveries.where(is_delivered()).select("order_id").distinct()
-    return skew_join(rows, never_broadcast(delivered), "order_id", "left_semi")

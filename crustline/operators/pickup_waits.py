@@ -9,52 +9,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import prep_minutes
-from crustline.operators.joins import never_broadcast, skew_join
+from crustline.operators.joins import HOT_ID_ROWS, busy_ids, never_broadcast, skew_join
 from crustline.operators.ordered import with_running_total
 from crustline.sources.scratch import materialize
 
-MAX_JOINED_ATTEMPTS = 32
+# An order is crowded from about this many attempts on.
+CROWDED_ATTEMPTS = 100
 
 
 def pickup_waits(
-    items: DataFrame, deliveries: DataFrame, max_joined_attempts: int = MAX_JOINED_ATTEMPTS
+    items: DataFrame, deliveries: DataFrame, crowded_attempts: int = CROWDED_ATTEMPTS
 ) -> DataFrame:
     """Partial sums over the pairs of a pizza row and an attempt, for the caller to add up.
 
     Besides ``order_id``, ``runner_id`` and ``pickup_time`` a row has ``pizzas`` (its pairs with a
     product), ``waits`` (its pairs with both times) and ``minutes`` (the sum of those waits).
-    ``max_joined_attempts`` only picks the method; the sums are exact either way. Finding the
-    crowded orders takes one pass over the attempts' order ids, which runs at once.
+    A sample, which is drawn at once, tells the orders with very many attempts or pizzas. That only
+    picks the method; the sums are exact either way.
     """
-    placed = items.groupBy("order_id", "order_time").agg(
-        F.count("*").cast("double").alias("item_rows"), F.count("pizza_id").alias("pizzas")
-    )
     attempts = deliveries.select("order_id", "runner_id", "pickup_time")
-    sizes = attempts.where(F.isnotnull("order_id")).groupBy("order_id").count()
-    crowded = sizes.where(F.col("count") > max_joined_attempts).select("order_id")
+    crowded = busy_ids(attempts, "order_id", crowded_attempts).union(
+        busy_ids(items, "order_id", HOT_ID_ROWS)
+    )
     if crowded.isEmpty():
-        return _waits_by_join(placed, attempts)
+        return _waits_by_join(items, attempts)
 
     crowded = materialize(crowded, "crowded-orders")
-    joined = _waits_by_join(placed, attempts.join(crowded, "order_id", "left_anti"))
-    ranked = _waits_by_rank(
-        placed.join(crowded, "order_id", "left_semi"),
-        attempts.join(crowded, "order_id", "left_semi"),
-    )
-    return joined.unionByName(ranked)
+    ordinary = [rows.join(crowded, "order_id", "left_anti") for rows in (items, attempts)]
+    others = [rows.join(crowded, "order_id", "left_semi") for rows in (items, attempts)]
+    return _waits_by_join(*ordinary).unionByName(_waits_by_rank(*others))
 
 
-def _waits_by_join(placed: DataFrame, attempts: DataFrame) -> DataFrame:
+def _waits_by_join(items: DataFrame, attempts: DataFrame) -> DataFrame:
+    pizzas = items.withColumn("pizzas", F.isnotnull("pizza_id").cast("bigint"))
     timed = F.isnotnull("order_time") & F.isnotnull("pickup_time")
-    return skew_join(placed, never_broadcast(attempts), "order_id").select(
+    return pizzas.join(never_broadcast(attempts), "order_id").select(
         *attempts.columns,
         "pizzas",
-        F.when(timed, F.col("item_rows")).alias("waits"),
-        (prep_minutes() * F.col("item_rows")).alias("minutes"),
+        F.when(timed, 1.0).alias("waits"),
+        prep_minutes().cast("double").alias("minutes"),
     )
 
 
-def _waits_by_rank(placed: DataFrame, attempts: DataFrame) -> DataFrame:
+def _waits_by_rank(items: DataFrame, attempts: DataFrame) -> DataFrame:
+    placed = items.groupBy("order_id", "order_time").agg(
+        F.count("*").cast("double").alias("item_rows"), F.count("pizza_id").alias("pizzas")
+    )
     pickups = attempts.groupBy(attempts.columns).agg(F.count("*").alias("attempts"))
     pickups = materialize(_with_clock(pickups, "pickup_time"), "crowded-pickups")
     placed = materialize(_with_clock(placed, "order_time"), "crowded-items")

@@ -37,9 +37,9 @@ class Inputs:
         """Cleaned delivery attempts that also keep their unrounded distance."""
         return cleaning.clean_deliveries_exact(self.raw("runner_orders"))
 
-    def lines(self, *by: str) -> DataFrame:
-        """`items` counted per order and ``by`` columns, with the order's attempts."""
-        return order_lines(self.items(), self.deliveries(), *by)
+    def lines(self) -> DataFrame:
+        """`items` with the number of their order's attempts and successes."""
+        return order_lines(self.items(), self.deliveries())
 
     def order_facts(self) -> DataFrame:
         """One row per order, with its pizzas and its outcome."""

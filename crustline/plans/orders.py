@@ -21,7 +21,7 @@ def delivered_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered pizzas per product name."""
     inputs = Inputs(spark, data_dir)
-    return volume.delivered_by_product(inputs.lines("pizza_id"), inputs.raw("pizza_names"))
+    return volume.delivered_by_product(inputs.lines(), inputs.raw("pizza_names"))
 
 
 def order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,13 @@ def order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the number of delivered pizzas per order time, largest first."""
-    return volume.delivered_order_sizes(Inputs(spark, data_dir).lines("order_time"))
+    return volume.delivered_order_sizes(Inputs(spark, data_dir).lines())
 
 
 def largest_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the largest delivered orders, telling orders apart by id."""
-    return volume.largest_delivered_orders(Inputs(spark, data_dir).lines())
+    inputs = Inputs(spark, data_dir)
+    return volume.largest_delivered_orders(inputs.raw("customer_orders"), inputs.deliveries())
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,21 +83,18 @@ def customer_product_mix(
 ) -> DataFrame:
     """Count the meat and the vegetarian flagship pizzas that each customer ordered."""
     inputs = Inputs(spark, data_dir)
-    return customers.customer_product_mix(
-        inputs.lines("customer_id", "pizza_id"),
-        inputs.raw("pizza_names"),
-        {"meat_ordered_count": meat, "veg_ordered_count": vegetarian},
-    )
+    products = {"meat_ordered_count": meat, "veg_ordered_count": vegetarian}
+    return customers.customer_product_mix(inputs.lines(), inputs.raw("pizza_names"), products)
 
 
 def changed_items_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each customer's delivered pizzas that had an exclusion or an extra."""
-    return customers.changed_items_per_customer(Inputs(spark, data_dir).lines("customer_id"))
+    return customers.changed_items_per_customer(Inputs(spark, data_dir).lines())
 
 
 def change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each customer's changed delivered pizzas against all their other pizzas."""
-    return customers.change_breakdown(Inputs(spark, data_dir).lines("customer_id"))
+    return customers.change_breakdown(Inputs(spark, data_dir).lines())
 
 
 def delivered_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +107,7 @@ def delivered_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each customer's delivered pizzas into changed and unchanged, losing no list."""
     inputs = Inputs(spark, data_dir)
-    lines = order_lines(inputs.lossless_items(), inputs.deliveries(), "customer_id")
+    lines = order_lines(inputs.lossless_items(), inputs.deliveries())
     return customers.delivered_change_breakdown(lines)
 
 

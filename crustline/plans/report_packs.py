@@ -35,7 +35,7 @@ def order_reports(
     items: DataFrame, deliveries: DataFrame, names: DataFrame
 ) -> dict[str, DataFrame]:
     """The order reports by name."""
-    lines = order_lines(items, deliveries, "customer_id", "pizza_id", "order_time")
+    lines = order_lines(items, deliveries).drop("order_id", "exclusions", "extras")
     lines = materialize(lines, "order-lines")
     return {
         "total_items_ordered": volume.total_items_ordered(items),
@@ -58,7 +58,7 @@ def runner_reports(
     items: DataFrame, deliveries: DataFrame, signups: DataFrame
 ) -> dict[str, DataFrame]:
     """The runner and delivery reports by name. Most scan ``deliveries``, so pass a stored table."""
-    waits = materialize(pickup_waits(items, deliveries), "pickup-waits")
+    waits = pickup_waits(items, deliveries)
     features = keep_as_view(prep_time.order_prep_features(waits), PREP_FEATURES_VIEW)
     return {
         "weekly_signups": runners.weekly_signups(signups),

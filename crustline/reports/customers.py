@@ -38,22 +38,20 @@ def customer_product_mix(
 ) -> DataFrame:
     """One column per named product, counting a customer's pizzas once for each attempt.
 
-    ``lines`` must be split by ``customer_id`` and ``pizza_id``. Cancelled attempts count, and
-    a customer who only ordered other listed products gets zeros.
+    Cancelled attempts count, and a customer who only ordered other listed products gets zeros.
     """
     namings = pizza_names.groupBy("pizza_id").agg(
         *[F.count_if(F.col("pizza_name") == name).alias(label) for label, name in products.items()]
     )
-    pairs = F.col("item_rows") * F.col("attempts")
     return (
         skew_join(lines.where(F.isnotnull("attempts")), namings, "pizza_id")
         .groupBy("customer_id")
-        .agg(*[F.sum(pairs * F.col(label)).alias(label) for label in products])
+        .agg(*[F.sum(F.col("attempts") * F.col(label)).alias(label) for label in products])
     )
 
 
 def changed_items_per_customer(lines: DataFrame) -> DataFrame:
-    """Changed pizzas, once for each successful attempt. ``lines`` are split by ``customer_id``."""
+    """Each customer's changed pizzas, once for each successful attempt."""
     return delivered_lines(lines).groupBy("customer_id").agg(_changes().alias("changes_count"))
 
 
@@ -64,11 +62,11 @@ def change_breakdown(lines: DataFrame) -> DataFrame:
     splits just the delivered pizzas.
     """
     return (
-        lines.where(F.isnotnull("customer_id") & F.isnotnull("order_id"))
+        lines.where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(
             _changes().alias("changes_count"),
-            (F.sum("item_rows") - _changes()).alias("not_changed_count"),
+            (F.count("*") - _changes()).alias("not_changed_count"),
             F.max("successes").alias("successes"),
         )
         .transform(delivered_lines)
@@ -87,8 +85,8 @@ def delivered_change_breakdown(lines: DataFrame) -> DataFrame:
         delivered_lines(lines)
         .groupBy("customer_id")
         .agg(
-            F.sum("changed").alias("changes_count"),
-            F.sum(F.col("item_rows") - F.col("changed")).alias("not_changed_count"),
+            F.count_if("changed").alias("changes_count"),
+            F.count_if(~F.col("changed")).alias("not_changed_count"),
         )
     )
 
@@ -97,7 +95,7 @@ def delivered_both_changes(items: DataFrame, deliveries: DataFrame) -> DataFrame
     """Delivered pizzas with exclusions **and** extras, each counted once."""
     both = items.where(F.isnotnull("exclusions") & F.isnotnull("extras"))
     delivered = delivered_lines(order_lines(both, deliveries))
-    return delivered.agg(F.zeroifnull(F.sum("item_rows")).alias("excl_and_extras"))
+    return delivered.agg(F.count("*").alias("excl_and_extras"))
 
 
 def customer_profile(items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -153,7 +151,7 @@ def customer_retention(items: DataFrame) -> DataFrame:
 
 
 def _changes() -> Column:
-    return F.sum(F.col("changed") * F.col("successes"))
+    return F.sum(F.col("changed").cast("int") * F.col("successes"))
 
 
 def _favourite_products(items: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.rounding import round_float, round_ratio
 from crustline.functions.terms import prep_minutes
-from crustline.operators.joins import never_broadcast, overall, skew_join
+from crustline.operators.joins import never_broadcast, overall, summary_join
 
 
 def avg_pickup_minutes(waits: DataFrame) -> DataFrame:
@@ -57,15 +57,13 @@ def prep_size_correlation(features: DataFrame) -> DataFrame:
 def avg_pickup_minutes_per_order(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each runner's mean wait from an order's first row to their own first pickup of it."""
     placed = items.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    pickups = (
-        deliveries.where(F.isnotnull("runner_id"))
-        .groupBy("order_id", "runner_id")
-        .agg(F.min("pickup_time").alias("pickup_time"))
-    )
-    mean = round_ratio(F.sum(prep_minutes()), F.count("*"))
+    pickups = deliveries.where(F.isnotnull("runner_id"))
+    mean = round_ratio(F.sum("minutes"), F.count("*"))
     return (
-        skew_join(pickups, never_broadcast(placed), "order_id")
-        .where(F.isnotnull("order_time") & F.isnotnull("pickup_time"))
+        summary_join(pickups, placed, "order_id")
+        .groupBy("order_id", "runner_id")
+        .agg(F.min(prep_minutes()).alias("minutes"))
+        .where(F.isnotnull("minutes"))
         .groupBy("runner_id")
         .agg(F.count("*").alias("orders"), mean.alias("avg_time_to_pickup"))
     )

@@ -12,7 +12,7 @@ from crustline.functions.terms import is_changed
 from crustline.functions.times import week_start
 from crustline.operators.id_lists import explode_id_list, ids_by_position
 from crustline.operators.joins import skew_join
-from crustline.operators.order_lines import delivered_rows
+from crustline.operators.order_lines import delivered_lines, order_lines
 from crustline.operators.ordered import with_count_rank
 from crustline.sources.scratch import materialize
 
@@ -120,7 +120,7 @@ def weekly_topping_usage(
     Pizzas made the same way are counted together before their portions are worked out.
     """
     dated = items.withColumn("week", week_start(F.col("order_time")))
-    delivered = delivered_rows(dated, deliveries)
+    delivered = delivered_lines(order_lines(dated, deliveries))
     makes = delivered.groupBy("week", "pizza_id", "exclusions", "extras").count()
     usage = (
         with_portions(makes, recipes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crustline.functions.rounding import ratio_in_hundredths, round_float, round_ratio
 from crustline.functions.terms import is_delivered, is_measured, speed_fraction, speed_kmh
 from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import never_broadcast, skew_join
+from crustline.operators.joins import never_broadcast, skew_join, summary_join
 from crustline.operators.ordered import median_from_histogram
 from crustline.sources.scratch import materialize
 
@@ -21,13 +21,11 @@ def timed_trips(deliveries: DataFrame) -> DataFrame:
 
 def avg_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean whole kilometres over a customer's pairs of pizza and attempt, cancelled or not."""
-    lines = items.groupBy("order_id", "customer_id").agg(F.count("*").cast("double").alias("rows"))
     distances = deliveries.groupBy("order_id").agg(
-        F.sum("distance_km").alias("km"), F.count("distance_km").alias("trips")
+        F.sum("distance_km").cast("double").alias("km"), F.count("distance_km").alias("trips")
     )
-    mean = round_ratio(F.sum(F.col("rows") * F.col("km")), F.sum(F.col("rows") * F.col("trips")))
-    joined = skew_join(lines, never_broadcast(distances), "order_id")
-    return joined.groupBy("customer_id").agg(mean.alias("avg_distance"))
+    mean = round_ratio(F.sum("km"), F.sum("trips")).alias("avg_distance")
+    return summary_join(items, distances, "order_id").groupBy("customer_id").agg(mean)
 
 
 def avg_distance_per_trip(items: DataFrame, exact_deliveries: DataFrame) -> DataFrame:

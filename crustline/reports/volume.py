@@ -23,13 +23,9 @@ def delivered_order_count(deliveries: DataFrame) -> DataFrame:
 def delivered_by_product(lines: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Pizzas per product name, once for each successful attempt and each row that names them.
 
-    ``lines`` must be split by ``pizza_id``. Names are attached last, to one row per product.
+    Names are attached last, to one row per product.
     """
-    products = (
-        delivered_lines(lines)
-        .groupBy("pizza_id")
-        .agg(F.sum(F.col("item_rows") * F.col("successes")).alias("delivered"))
-    )
+    products = delivered_lines(lines).groupBy("pizza_id").agg(F.sum("successes").alias("delivered"))
     return (
         products.join(pizza_names, "pizza_id")
         .groupBy("pizza_name")
@@ -61,15 +57,24 @@ def order_sizes(items: DataFrame) -> DataFrame:
 
 
 def delivered_order_sizes(lines: DataFrame) -> DataFrame:
-    """As `order_sizes`, once for each successful attempt. ``lines`` are split by ``order_time``."""
-    delivered = F.sum(F.col("pizzas") * F.col("successes")).alias("pizzas_ordered_successfully")
+    """As `order_sizes`, once for each successful attempt."""
+    pizzas = F.when(F.isnotnull("pizza_id"), F.col("successes")).otherwise(0)
+    delivered = F.sum(pizzas).alias("pizzas_ordered_successfully")
     sizes = delivered_lines(lines).groupBy("order_time").agg(delivered)
     return _largest_first(sizes, "pizzas_ordered_successfully")
 
 
-def largest_delivered_orders(lines: DataFrame) -> DataFrame:
-    """The delivered orders with the most pizzas, ties included. ``lines`` are whole orders."""
-    sizes = delivered_lines(lines).select("order_id", F.col("pizzas").alias("pizza_count"))
+def largest_delivered_orders(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The delivered orders with the most pizzas, ties included."""
+    pizzas = items.select("order_id", F.isnotnull("pizza_id").cast("int").alias("pizzas"))
+    successes = deliveries.where(is_delivered()).select("order_id", F.lit(1).alias("successes"))
+    sizes = (
+        pizzas.unionByName(successes, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.sum("pizzas").alias("pizza_count"), F.sum("successes").alias("successes"))
+        .dropna()
+        .drop("successes")
+    )
     return sizes.where(F.col("pizza_count") == overall(sizes, F.max("pizza_count")))
 
 

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Parquet would build a dictionary of these columns' values, which hardly repeat.
+NEARLY_UNIQUE_COLUMNS = ("order_id", "message_id", "update_id", "order_time", "pickup_time")
+
 
 def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     """A writer that marks finished output and replaces whole tables, whatever the session says."""
@@ -12,6 +15,7 @@ def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
         .mode(mode)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .option("partitionOverwriteMode", "static")
+        .options(**{f"parquet.enable.dictionary#{name}": False for name in NEARLY_UNIQUE_COLUMNS})
     )
 
 

@@ -9,9 +9,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from crustline.operators import cleaning, ordered
+from crustline.operators import cleaning, joins, ordered
 from crustline.operators.itemsets import frequent_itemsets, pair_lifts
-from crustline.operators.joins import skew_join
+from crustline.operators.joins import busy_ids, skew_join, summary_join
 from crustline.operators.pickup_waits import pickup_waits
 from crustline.operators.sketches import estimate_distinct, heavy_hitters
 from tests.support import assert_same_rows, at, frame
@@ -51,6 +51,24 @@ def test_skew_join_can_match_nulls(spark):
     assert_same_rows(skew_join(rows, lookup, "id", match_nulls=True), [(None, 1), (0, 2)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_hot_ids", [0, 2, 9], ids=["none hot", "some hot", "all hot"])
+def test_summary_join_pairs_the_same_rows_whichever_are_hot(spark, monkeypatch, how, max_hot_ids):
+    monkeypatch.setattr(joins, "HOT_ID_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_IDS", max_hot_ids)
+    ids = [None, None, None, 0, 0, -1, 5, 5, 2**63 - 1, -(2**63)]
+    rows = frame(spark, "id bigint, n int", zip(ids, range(10)))
+    summary = frame(spark, "id bigint, m int", [(None, 1), (-1, 2), (5, 3), (-(2**63), 4), (9, 5)])
+    expected = rows.dropna().join(summary, "id", how)
+    assert_same_rows(summary_join(rows, summary, "id", how), expected.collect())
+
+
+def test_busy_ids_are_told_from_quiet_ones(spark):
+    key = F.when(F.col("id") < 5_000, F.col("id") % 10).otherwise(F.floor(F.col("id") / 5))
+    rows = spark.range(0, 50_000, 1, 4).select(key.alias("key"))
+    assert {row.key for row in busy_ids(rows, "key", 100).collect()} == set(range(10))
+
+
 def test_running_total_crosses_blocks_and_includes_ties(spark):
     rng = random.Random(1)
     rows = [tuple(rng.randrange(-2, 4) for _ in range(4)) for _ in range(200)]
@@ -92,8 +110,8 @@ def test_median_from_histogram(spark):
     assert_same_rows(medians, expected)
 
 
-@pytest.mark.parametrize("max_joined_attempts", [0, 20, 1000], ids=["ranked", "mixed", "joined"])
-def test_pickup_waits_are_exact_by_either_method(spark, max_joined_attempts):
+@pytest.mark.parametrize("crowded_attempts", [1, 20, 1000], ids=["ranked", "mixed", "joined"])
+def test_pickup_waits_are_exact_by_either_method(spark, crowded_attempts):
     rng = random.Random(3)
 
     def moment(*fractions):
@@ -118,7 +136,7 @@ def test_pickup_waits_are_exact_by_either_method(spark, max_joined_attempts):
     waits = pickup_waits(
         frame(spark, "order_id long, pizza_id long, order_time timestamp_ntz", items),
         frame(spark, "order_id long, runner_id long, pickup_time timestamp_ntz", attempts),
-        max_joined_attempts,
+        crowded_attempts,
     )
     names = ["pizzas", "waits", "minutes"]
     totals = waits.groupBy("order_id", "runner_id", "pickup_time").agg(

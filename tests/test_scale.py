@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from crustline.catalog import jobs
 from crustline.operators import joins
-from crustline.operators.order_lines import order_lines
 from crustline.plans import models
 from crustline.plans.inputs import Inputs
 from tests.support import assert_same_rows, at, executed_plan, sample_dir, settings, write_tables
@@ -57,18 +56,29 @@ def test_the_pickup_stream_compares_a_hot_order_only_with_its_neighbours(spark,
     assert matches.count() == sum(HOT_ROWS - gap for gap in range(8))
 
 
-def test_a_hot_order_that_does_not_collapse_is_split_over_tasks(spark):
-    ids = spark.range(0, 90_000, 1, 8).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("order_id"),
-        F.col("id").alias("customer_id"),
-        *[F.lit(None).alias(name) for name in ("pizza_id", "exclusions", "extras", "cancellation")],
-    )
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share one order, and no two a customer."""
+    order = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    ids = spark.range(0, 180_000, 1, 8)
+    return ids.select(order.alias("order_id"), F.col("id").alias("customer_id"))
+
+
+def test_a_hot_order_that_does_not_collapse_is_split_over_tasks(spark, skewed):
     with settings(spark, LIKE_A_CLUSTER):
-        lines = order_lines(ids, ids, "customer_id")
-        per_order = lines.groupBy("order_id").agg(F.sum("attempts"), F.max("customer_id"))
+        lines = joins.skew_join(skewed, skewed.groupBy("order_id").count(), "order_id")
+        per_order = lines.groupBy("order_id").agg(F.sum("count"), F.max("customer_id"))
         assert "SortMergeJoin(skew=true)" in executed_plan(per_order)
 
 
+def test_a_hot_order_stays_spread_out_without_adaptive_execution(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lines = joins.summary_join(skewed, skewed.groupBy("order_id").count(), "order_id")
+        rows_per_task = dict(lines.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(rows_per_task) == 180_000
+    assert max(rows_per_task) < 180_000 / 8
+
+
 def test_sorting_divides_identical_rows_of_a_hot_customer(spark, tmp_path):
     for _ in range(8):
         data_dir = write_tables(tmp_path, customer_orders=[(1, 2, 3, None, None, None)] * 100)
