@@ -9,7 +9,7 @@ from crustline.operators.joins import broadcast_if_few, skew_join, summary_join
 from crustline.sources.scratch import materialize
 
 # The effects are written out after this many sweeps, which keeps plans and recovery short.
-SWEEPS_PER_PLAN = 3
+SWEEPS_PER_PLAN = 1
 
 
 def runner_customer_speed_effects(

@@ -68,17 +68,18 @@ class _Stages:
             logger.info("stage %s is up to date", stage)
             return
         logger.info("running stage %s", stage)
-        # Void the old receipt first: from here on the stage's tables are a mix of old and new.
-        files.write_note(spark, receipt, "")
-        tables = list(store())
-        files.write_note(spark, receipt, json.dumps({"inputs": self.inputs, "tables": tables}))
+        tables, folders = store(), self.database.current_folders()
+        stored = {table: folders[table] for table in tables}
+        files.write_note(spark, receipt, json.dumps({"inputs": self.inputs, "stored": stored}))
 
     def _is_valid(self, text: str | None) -> bool:
+        """Whether the receipt is whole, for these inputs, and none of its tables was replaced."""
         try:
             receipt = json.loads(text or "")
         except json.JSONDecodeError:
             return False
-        return receipt["inputs"] == self.inputs and all(map(self.database.has, receipt["tables"]))
+        untouched = receipt["stored"].items() <= self.database.current_folders().items()
+        return receipt["inputs"] == self.inputs and untouched
 
 
 def _headline_figures(database: Database) -> DataFrame:

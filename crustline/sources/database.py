@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crustline.sources import files, scratch
+from crustline.sources import files, scratch, versions
 from crustline.sources.concurrency import map_concurrently
 
 
 class Database:
-    """A folder with one Parquet table in each subfolder.
+    """A folder with one Parquet table in each subfolder, laid out as `versions` describes.
 
     Without a location it is a scratch folder, which suits runs that only want the returned rows.
     """
@@ -31,15 +31,16 @@ class Database:
         """The table's folder."""
         return f"{self.location}/{table}"
 
-    def has(self, table: str) -> bool:
-        """Whether the table was written to its end."""
-        return files.is_complete(self.spark, self.path(table))
+    def current_folders(self) -> dict[str, str]:
+        """Where each table's rows lie, for any Parquet reader. Older versions may be expired."""
+        return versions.current(self.spark, self.location)
 
     def read(self, table: str) -> DataFrame:
-        """Scan a table, refusing one that a stopped job left half written."""
-        if not self.has(table):
+        """Scan a table as the last finished write left it."""
+        folder = versions.current(self.spark, self.location, table).get(table)
+        if folder is None:
             raise FileNotFoundError(f"{self.path(table)} is missing or incomplete")
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(folder)
 
     def read_all(self, *tables: str) -> dict[str, DataFrame]:
         """`read` several tables, fetching their schemas side by side."""
@@ -47,8 +48,7 @@ class Database:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows in place of any earlier copy, and return a scan of what was stored."""
-        files.parquet_writer(rows, "overwrite").save(self.path(table), partitionBy=partition_by)
-        return self._stored(table, rows)
+        return self._scan(versions.add(rows, self.path(table), partition_by), like=rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`replace` several independent tables side by side."""
@@ -62,11 +62,15 @@ class Database:
         )
 
         def save(name: str) -> DataFrame:
-            writer = files.parquet_writer(tables[name], "overwrite")
-            writer.saveAsTable(f"{self.catalog_name}.{name}", path=self.path(name))
-            return self._stored(name, tables[name])
+            rows, entry = tables[name], f"{self.catalog_name}.{name}"
+            folder = versions.add(rows, self.path(name))
+            if self.spark.catalog.tableExists(entry):
+                self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [entry, folder])
+            else:
+                self.spark.catalog.createTable(entry, folder, "parquet", rows.schema)
+            return self._scan(folder, like=rows)
 
         return map_concurrently(self.spark, save, tables)
 
-    def _stored(self, table: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path(table)).select(like.columns)
+    def _scan(self, folder: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(folder).select(like.columns)

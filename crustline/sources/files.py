@@ -9,12 +9,11 @@ NEARLY_UNIQUE_COLUMNS = ("order_id", "message_id", "update_id", "order_time", "p
 
 
 def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer that marks finished output and replaces whole tables, whatever the session says."""
+    """A writer that marks finished output, whatever the session says."""
     return (
         rows.write.format("parquet")
         .mode(mode)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .option("partitionOverwriteMode", "static")
         .options(**{f"parquet.enable.dictionary#{name}": False for name in NEARLY_UNIQUE_COLUMNS})
     )
 
@@ -25,15 +24,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to the folder ran to its end."""
-    return is_file(spark, f"{folder}/{SUCCESS_MARKER}")
-
-
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders for which `is_complete` holds, from a single listing."""
-    file_system, pattern = _resolve(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose location fits a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(path) or ()]
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -1,9 +1,8 @@
 """Parquet tables that take in numbered batches exactly once.
 
-Each batch goes to a folder of its own and counts only when that write has finished. Writing a
-batch again replaces its folder, so a job that is stopped and replayed neither loses nor doubles
-rows, and a write costs what the batch holds rather than what the table holds. A table must have
-one writer at a time.
+Each batch goes to a folder of its own and counts only when that write has finished. A job that is
+stopped and replayed therefore neither loses nor doubles rows, and a write costs what the batch
+holds rather than what the table holds. A table must have one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crustline.sources import files
+from crustline.sources import files, versions
 
 BATCH = "batch"
 DELETED = "deleted"
@@ -22,25 +21,30 @@ COMPACTION_SHARE = 0.1
 
 
 class BatchLog:
-    """An append-only table, stored as ``<path>/batch=<number>``."""
+    """An append-only table, stored under ``<path>/batch=<number>`` and listed once on opening."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
+        stored = versions.current(spark, path, f"{BATCH}=*")
+        self._folders = {int(name.partition("=")[2]): folder for name, folder in stored.items()}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        names = files.complete_subfolders(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(number for number in self._folders if before is None or number < before)
 
     def folder(self, batch: int) -> str:
-        """Where a batch lies."""
-        return f"{self.path}/{BATCH}={batch}"
+        """Where a finished batch lies."""
+        return self._folders[batch]
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store the newest batch, matching columns by name, in place of an earlier try at it."""
-        _refuse_rewind(self.path, batch, max(self.batches(), default=None))
-        files.parquet_writer(rows.select(self.schema.names), "overwrite").save(self.folder(batch))
+        """Store the newest batch, matching columns by name, unless an earlier try finished it."""
+        _refuse_rewind(self.path, batch, max(self._folders, default=None))
+        if batch in self._folders:
+            # A replayed stream saves its state only if the batch is computed again.
+            rows.write.format("noop").mode("append").save()
+        else:
+            by_name = rows.select(self.schema.names)
+            self._folders[batch] = versions.add(by_name, f"{self.path}/{BATCH}={batch}")
 
     def append_unseen(self, rows: DataFrame, id_column: str, batch: int | None = None) -> None:
         """Store the rows whose id no earlier batch holds, as the given batch or the next one.

@@ -87,13 +87,35 @@ def test_a_location_that_looks_like_a_pattern_is_refused(spark, tmp_path):
 def test_a_half_written_table_is_refused_until_it_is_replaced(spark, tmp_path):
     database = Database(spark, tmp_path)
     database.replace("t", frame(spark, PAIRS, [(1, "old")]))
-    interrupt(database.path("t"))
+    interrupt(database.current_folders()["t"])
     with pytest.raises(FileNotFoundError):
         database.read("t")
     database.replace("t", frame(spark, PAIRS, [(2, "new")]))
     assert_same_rows(database.read("t"), [(2, "new")])
 
 
+def test_replacing_deletes_nothing_and_a_failed_write_changes_nothing(spark, tmp_path):
+    database = Database(spark, tmp_path)
+    old = database.replace("t", frame(spark, PAIRS, [(1, "old")]))
+    (tmp_path / "t" / "notes.txt").write_text("kept by somebody else")
+    with pytest.raises(Exception, match="disk full"):
+        database.replace("t", old.withColumn("v", F.raise_error("disk full").cast("string")))
+    assert_same_rows(database.read("t"), [(1, "old")])
+
+    for _ in range(9):
+        database.replace("t", database.read("t").withColumn("id", F.col("id") + 1))
+    assert_same_rows(database.read("t"), [(10, "old")])
+    assert_same_rows(old, [(1, "old")])
+    assert (tmp_path / "t" / "notes.txt").exists()
+
+
+def test_the_catalog_follows_a_replaced_table(spark, tmp_path):
+    database = Database(spark, tmp_path)
+    for rows in ([(1, "old")], [(2, "new")]):
+        database.publish({"t": frame(spark, PAIRS, rows)})
+        assert_same_rows(spark.table(f"{database.catalog_name}.t"), rows)
+
+
 def test_log_appends_by_name_and_skips_known_ids(spark, tmp_path):
     first = frame(spark, PAIRS, [(1, "a"), (2, "b")])
     log = BatchLog(spark, str(tmp_path), first.schema)

@@ -145,7 +145,7 @@ def test_full_refresh_stops_on_failure_resumes_and_notices_new_input(spark, tmp_
     output = tmp_path / "out"
 
     def files_of(table):
-        return sorted((output / table).glob("part-*"))
+        return sorted((output / table).rglob("part-*"))
 
     def fail(*_):
         raise OSError("disk full")
