@@ -14,7 +14,7 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 def minutes(count: Column | int) -> Column:
     """A length of time that can be added to a time."""
-    return F.make_dt_interval(mins=F.lit(count))
+    return F.expr("INTERVAL 1 MINUTE") * count
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -35,7 +35,7 @@ def time_slot(time: Column, seconds: float) -> Column:
 
 def hour_start(time: Column) -> Column:
     """The first instant of the time's clock hour."""
-    return day_start(time) + F.make_dt_interval(hours=F.hour(time))
+    return day_start(time) + minutes(F.hour(time) * 60)
 
 
 def day_start(time: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crustline.functions.terms import is_delivered
 from crustline.models.additive import AdditiveModel
 from crustline.models.holdout import split_at
-from crustline.operators.joins import summary_join
+from crustline.operators.joins import hot_id_join
 from crustline.sources.scratch import materialize
 
 # Each value starts with this many attempts at the base rate, which steadies thin histories.
@@ -23,7 +23,7 @@ def assigned_attempts(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each attempt with its order's customer, time and hour, and whether it was ``cancelled``."""
     attempts = deliveries.select("order_id", "runner_id", (~is_delivered()).alias("cancelled"))
     known = orders.select("order_id", "customer_id", "order_time")
-    return summary_join(attempts, known, "order_id").withColumn("hour", F.hour("order_time"))
+    return hot_id_join(attempts, known, "order_id").withColumn("hour", F.hour("order_time"))
 
 
 def fit_risk(attempts: DataFrame) -> AdditiveModel:

@@ -1,12 +1,13 @@
 """Predicting a trip's minutes on the road.
 
 Minutes are kilometres times a pace, and the pace is multiplied by a factor each for the length of
-the trip, the hour and the runner. Factors are medians, which mistyped trips hardly move.
+the trip, the hour and the runner. Factors are clipped means, which mistyped trips hardly move.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_delivered, is_measured
@@ -17,16 +18,17 @@ from crustline.sources.scratch import materialize
 
 # With this many trips, a value's effect is taken at half its observed size.
 PRIOR_TRIPS = {"distance_band": 1, "hour": 10, "runner_id": 1}
-MEDIAN_ACCURACY = 200
+# A trip counts as at most ten times as slow or as fast as expected.
+MAX_LOG_DEVIATION = math.log(10)
 
 
 def fit_durations(trips: DataFrame) -> AdditiveModel:
     """Learn the logarithm of the pace from trips with a positive distance and duration."""
     log_pace = F.log(F.col("duration_min") / F.col("distance_km"))
-    residual = _median(log_pace - F.col("score"))
+    limit = F.lit(MAX_LOG_DEVIATION)
+    deviation = F.greatest(-limit, F.least(log_pace - F.col("score"), limit))
     estimators = {
-        factor: residual * F.count("*") / (F.count("*") + prior)
-        for factor, prior in PRIOR_TRIPS.items()
+        factor: F.sum(deviation) / (F.count("*") + prior) for factor, prior in PRIOR_TRIPS.items()
     }
     mean_log_pace = trips.agg(F.avg(log_pace)).first()[0]
     return AdditiveModel.fit(_with_factors(trips), mean_log_pace, estimators)
@@ -52,7 +54,3 @@ def _with_factors(trips: DataFrame) -> DataFrame:
     """Add the hour, and the distance in bands of which two make a doubling."""
     band = F.floor(F.log2("distance_km") * 2)
     return trips.withColumns({"distance_band": band, "hour": F.hour("pickup_time")})
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)

@@ -6,12 +6,17 @@ most popular within their taste. The work is linear in the purchases, as neither
 customers are ever paired with each other.
 """
 
-from pyspark.sql import DataFrame
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crustline.operators.joins import overall, skew_join
+from crustline.operators.joins import skew_join
 from crustline.sources.scratch import materialize
 
+# Tastes are told apart by at most this many best sellers. Any product can be suggested.
+TELLING_PRODUCTS = 1000
 # Every taste also holds this many pizzas of the overall mix, so that it rules no product out.
 PRIOR_PIZZAS = 100
 # At the start, a taste differs from the overall mix by this extra share for one best seller.
@@ -32,58 +37,66 @@ def recommend(
     purchases: DataFrame, suggestions: int = 3, tastes: int = 10, refinements: int = 2
 ) -> DataFrame:
     """For each customer, the best products that others have bought and they have not."""
-    purchases = materialize(purchases, "purchases")
-    profiles = _fit_profiles(purchases, tastes, refinements)
-    # A ranking and a customer's purchases each hold a product of the menu at most once.
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("appetite"), "pizza_id")))["pizza_id"]
-    rankings = (
-        profiles.select("pizza_id", F.posexplode("appetites").alias("taste", "appetite"))
-        .groupBy("taste")
-        .agg(ranking.alias("ranking"))
-    )
-    untried = F.slice(F.array_except("ranking", "bought.pizza_id"), 1, suggestions)
-    return (
-        skew_join(_assign_tastes(purchases, profiles, tastes), rankings, "taste")
-        .select("customer_id", F.posexplode(untried).alias("place", "pizza_id"))
-        .select("customer_id", (F.col("place") + 1).alias("suggestion_rank"), "pizza_id")
-    )
+    # A customer's purchases and a taste's ranking each hold a product of the menu at most once.
+    bought = F.collect_list(F.struct("pizza_id", "weight")).alias("bought")
+    customers = materialize(purchases.groupBy("customer_id").agg(bought), "purchases")
+    sales = customers.select(F.inline("bought")).groupBy("pizza_id").sum("weight")
+    best_sellers = dict(sales.orderBy(F.desc("sum(weight)"), "pizza_id").take(TELLING_PRODUCTS))
+    prior_share = PRIOR_PIZZAS / (sum(best_sellers.values()) or 1)
 
+    products, sold = list(best_sellers), np.array([*best_sellers.values()])
+    appetites = sold[:, None] + SEED_SHARE * sold.sum() * np.eye(len(sold), tastes)
+    for _ in range(refinements):
+        assigned = customers.withColumn("taste", _likeliest_taste(products, appetites))
+        profiles = _profiles(assigned, tastes, prior_share)
+        learned = dict(profiles.where(F.col("pizza_id").isin(products)).collect())
+        appetites = np.reshape([learned[product] for product in products], appetites.shape)
 
-def _fit_profiles(purchases: DataFrame, tastes: int, refinements: int) -> DataFrame:
-    """One row per product with its ``appetites``: how much of it each taste buys."""
-    sales = materialize(purchases.groupBy("pizza_id").agg(F.sum("weight").alias("sold")), "sales")
-    total = sales.agg(F.sum("sold")).first()[0] or 1.0
-    best_sellers = sales.orderBy(F.desc("sold"), "pizza_id").limit(tastes)
-    seeds = [row.pizza_id for row in best_sellers.collect()]
-    seeds += [None] * (tastes - len(seeds))
-    boosts = [F.when(F.col("pizza_id") == seed, SEED_SHARE * total).otherwise(0) for seed in seeds]
-    profiles = sales.select(
-        "pizza_id", F.array(*[F.col("sold") + boost for boost in boosts]).alias("appetites")
+    assigned = customers.withColumn("taste", _likeliest_taste(products, appetites))
+    return _best_untried(assigned, _profiles(assigned, tastes, prior_share), suggestions)
+
+
+def _likeliest_taste(products: list[int], appetites: np.ndarray) -> Column:
+    """The taste that best explains what a customer ``bought``, given each product's appetites."""
+    log_shares = np.log(appetites / appetites.sum(axis=0))
+    log_shares_of = F.map_from_arrays(
+        F.from_json(F.lit(json.dumps(products)), "array<bigint>"),
+        F.from_json(F.lit(json.dumps(log_shares.tolist())), "array<array<double>>"),
     )
 
+    def add_evidence(fits: Column, purchase: Column) -> Column:
+        logs = F.try_element_at(log_shares_of, purchase["pizza_id"])
+        added = F.zip_with(fits, logs, lambda fit, log: fit + purchase["weight"] * log)
+        return F.coalesce(added, fits)
+
+    def best(fits: Column) -> Column:
+        return (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
+
+    return F.aggregate("bought", F.array_repeat(F.lit(0.0), appetites.shape[1]), add_evidence, best)
+
+
+def _profiles(customers: DataFrame, tastes: int, prior_share: float) -> DataFrame:
+    """One row per product with its ``appetites``: how much of it each taste buys."""
     appetites = [
-        F.sum(F.col("weight") * ((F.col("taste") == taste).cast("int") + PRIOR_PIZZAS / total))
+        F.sum(F.col("weight") * ((F.col("taste") == taste).cast("int") + prior_share))
         for taste in range(tastes)
     ]
-    for _ in range(refinements):
-        bought = _assign_tastes(purchases, profiles, tastes).select("taste", F.inline("bought"))
-        profiles = bought.groupBy("pizza_id").agg(F.array(*appetites).alias("appetites"))
-        profiles = materialize(profiles, "taste-profiles")
-    return profiles
-
-
-def _assign_tastes(purchases: DataFrame, profiles: DataFrame, tastes: int) -> DataFrame:
-    """One row per customer: what they ``bought``, and the ``taste`` that makes that most likely."""
-    totals = overall(profiles, F.array(*[F.sum(F.get("appetites", i)) for i in range(tastes)]))
-    log_shares = profiles.withColumn("totals", totals).select(
-        "pizza_id",
-        F.zip_with("appetites", "totals", lambda part, whole: F.log(part / whole)).alias("logs"),
+    bought = customers.select("taste", F.inline("bought"))
+    return bought.groupBy("pizza_id").agg(F.array(*appetites).alias("appetites"))
+
+
+def _best_untried(customers: DataFrame, profiles: DataFrame, suggestions: int) -> DataFrame:
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("appetite"), "pizza_id")))["pizza_id"]
+    rankings = (
+        profiles.select("pizza_id", F.posexplode("appetites").alias("taste", "appetite"))
+        .groupBy("taste")
+        .agg(ranking.alias("ranking"))
     )
-    fits = F.array(*[F.sum(F.col("weight") * F.get("logs", i)) for i in range(tastes)])
-    best_fit = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
+    # Even if all that a customer bought leads the ranking, the next few places are untried.
+    leaders = F.slice("ranking", 1, F.size("bought") + suggestions)
+    untried = F.slice(F.array_except(leaders, "bought.pizza_id"), 1, suggestions)
     return (
-        skew_join(purchases, log_shares, "pizza_id")
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("pizza_id", "weight")).alias("bought"), fits.alias("fits"))
-        .select("customer_id", "bought", best_fit.alias("taste"))
+        skew_join(customers, rankings, "taste", "left")
+        .select("customer_id", F.posexplode(untried).alias("place", "pizza_id"))
+        .select("customer_id", (F.col("place") + 1).alias("suggestion_rank"), "pizza_id")
     )

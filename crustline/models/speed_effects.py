@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_delivered, is_measured, speed_kmh
-from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import broadcast_if_few, skew_join, summary_join
+from crustline.operators.joins import broadcast_if_few, hot_id_join, skew_join
 from crustline.sources.scratch import materialize
 
 # The effects are written out after this many sweeps, which keeps plans and recovery short.
-SWEEPS_PER_PLAN = 1
+SWEEPS_PER_PLAN = 3
 
 
 def runner_customer_speed_effects(
@@ -65,11 +64,12 @@ def _links(items: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("customer_id"))
     )
     delivered = deliveries.where(is_delivered() & F.isnotnull("runner_id"))
-    trips = where_parsed(delivered, is_measured()).withColumn("speed", speed_kmh())
+    trips = delivered.withColumn("speed", F.when(is_measured(), speed_kmh()))
     return (
-        summary_join(trips, customers, "order_id")
+        hot_id_join(trips, customers, "order_id")
         .groupBy("runner_id", "customer_id")
-        .agg(F.count("*").alias("trips"), F.sum("speed").alias("speed_sum"))
+        .agg(F.count("speed").alias("trips"), F.sum("speed").alias("speed_sum"))
+        .where(F.col("trips") > 0)
         # With a customer's links side by side, every sweep can sum them before it shuffles.
         .hint("rebalance", "customer_id")
         .sortWithinPartitions("customer_id")

@@ -25,6 +25,13 @@ def parse_duration(text: Column) -> Column:
     return parse_rounded(strip_units(text, DURATION_UNITS), "int")
 
 
+DELIVERY_READERS = {
+    "pickup_time": parse_timestamp,
+    "distance": parse_distance,
+    "duration": parse_duration,
+}
+
+
 def blank_rows(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which a text column is empty or only spaces."""
     return rows.where(is_blank(F.col(column)))
@@ -78,7 +85,8 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
 
     Text that cannot be read becomes null. Other columns pass through, so this cleans updates too.
     """
-    cleaned = {**_delivery_readings(), "cancellation": null_if_missing(F.col("cancellation"))}
+    readers = {**DELIVERY_READERS, "cancellation": null_if_missing}
+    cleaned = {name: read(F.col(name)) for name, read in readers.items()}
     return runner_orders.withColumns(cleaned).withColumnsRenamed(
         {"distance": "distance_km", "duration": "duration_min"}
     )
@@ -91,23 +99,18 @@ def clean_deliveries_exact(runner_orders: DataFrame) -> DataFrame:
     return update_where(deliveries, F.isnull("distance_km"), {"exact_km": F.lit(None)})
 
 
+def is_unreadable(column: str) -> Column:
+    """Whether a raw delivery row has a value in that column which cleaning turns into null."""
+    text = F.col(column)
+    return is_filled(text) & DELIVERY_READERS[column](text).isNull()
+
+
 def unreadable_deliveries(runner_orders: DataFrame) -> DataFrame:
     """The raw rows with a value that cleaning turns into null, and the columns concerned."""
-    failures = [
-        F.when(is_filled(F.col(name)) & reading.isNull(), name)
-        for name, reading in _delivery_readings().items()
-    ]
-    flagged = runner_orders.withColumn("unreadable_columns", F.concat_ws(",", *failures))
-    return flagged.where(F.col("unreadable_columns") != "")
+    failures = [F.when(is_unreadable(name), name) for name in DELIVERY_READERS]
+    failed = runner_orders.where(F.coalesce(*failures).isNotNull())
+    return failed.withColumn("unreadable_columns", F.concat_ws(",", *failures))
 
 
 def _has_blank_list() -> Column:
     return is_blank(F.col("exclusions")) | is_blank(F.col("extras"))
-
-
-def _delivery_readings() -> dict[str, Column]:
-    return {
-        "pickup_time": parse_timestamp(F.col("pickup_time")),
-        "distance": parse_distance(F.col("distance")),
-        "duration": parse_duration(F.col("duration")),
-    }

@@ -8,7 +8,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 # An id is hot from about this many rows on. At most so many of the hottest are joined apart.
 HOT_ID_ROWS = 10_000
-MAX_HOT_IDS = 10_000
+MAX_HOT_IDS = 1_000
 # A sample is drawn so that an id with just enough rows shows up about this often.
 SIGHTINGS = 10
 
@@ -24,19 +24,18 @@ def busy_ids(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
     return sample.groupBy(key).count().where(F.col("count") >= sightings)
 
 
-def summary_join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join two large tables, of which ``summary`` has one row per id. Null ids are left out.
+def hot_id_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two large tables, of which ``lookup`` has few rows per id. Null ids are left out.
 
     A sample of ``rows``, which is drawn at once, tells the hot ids. Their rows stay in the tasks
-    that read them, and only their summaries are broadcast. All other rows are shuffled once and
-    come out partitioned by id.
+    that read them, and only their few partners are broadcast. All other rows are shuffled once.
     """
     hottest = busy_ids(rows, key, HOT_ID_ROWS).orderBy(F.desc("count")).take(MAX_HOT_IDS)
     if not hottest:
-        return rows.where(F.isnotnull(key)).join(never_broadcast(summary), key, how)
+        return rows.where(F.isnotnull(key)).join(never_broadcast(lookup), key, how)
     is_hot = F.col(key).isin([row[key] for row in hottest])
-    ordinary = rows.where(~is_hot).join(never_broadcast(summary), key, how)
-    hot = rows.where(is_hot).join(F.broadcast(summary.where(is_hot)), key, how)
+    ordinary = rows.where(~is_hot).join(never_broadcast(lookup), key, how)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return ordinary.unionByName(hot)
 
 
@@ -59,6 +58,20 @@ def skew_join(
     return rows.join(lookup.withColumnRenamed(key, lookup_key), same_id, how).drop(lookup_key)
 
 
+def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, rows of ``history`` whose id the ``batch`` does not have.
+
+    The span of the batch's ids lets Parquet skip most of a history whose ids grow with time. If
+    the batch is counted small enough, its ids are broadcast as well. Otherwise some rows of other
+    ids remain, for the caller's join to drop.
+    """
+    least, greatest, count = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_span = history.where(F.col(key).between(least, greatest))
+    if count > MAX_BROADCAST_ROWS:
+        return in_span
+    return in_span.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the orders, so that it is shuffled and can spill.
 

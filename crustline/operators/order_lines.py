@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_changed, is_delivered
-from crustline.operators.joins import summary_join
+from crustline.operators.joins import hot_id_join
 
 
 def attempts_per_order(deliveries: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def order_lines(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     shuffle, so that the topping lists stay behind unless a report asks for them.
     """
     flagged = items.withColumn("changed", is_changed())
-    return summary_join(flagged, attempts_per_order(deliveries), "order_id", "left")
+    return hot_id_join(flagged, attempts_per_order(deliveries), "order_id", "left")
 
 
 def delivered_lines(lines: DataFrame) -> DataFrame:

@@ -7,16 +7,19 @@ from crustline.functions.terms import prep_minutes
 from crustline.functions.times import minutes, time_slot
 from crustline.operators.joins import never_broadcast
 
+# Longer slots offer fewer pickups twice; shorter ones compare fewer rows of a hot order.
+HORIZONS_PER_SLOT = 8
+
 
 def match_pickups(pizzas: DataFrame, pickups: DataFrame, horizon_minutes: int) -> DataFrame:
     """Every pair of a pizza and a pickup of its order from 0 to ``horizon_minutes`` later.
 
-    Time is cut into slots as long as the horizon, and a pickup is offered to its own slot and the
-    one before. The rows of a hot order id are thereby compared only with their neighbours in time.
+    Time is cut into slots, and a pickup is offered to the one or two that its horizon reaches.
+    The rows of a hot order id are thereby compared only with their neighbours in time.
     """
 
     def slot(time: Column) -> Column:
-        return time_slot(time, max(horizon_minutes, 1) * 60)
+        return time_slot(time, max(horizon_minutes, 1) * 60 * HORIZONS_PER_SLOT)
 
     ordered, picked_up = F.col("order_time"), F.col("pickup_time")
     earliest = picked_up - minutes(horizon_minutes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import prep_minutes
-from crustline.operators.joins import HOT_ID_ROWS, busy_ids, never_broadcast, skew_join
+from crustline.operators.joins import busy_ids, hot_id_join, skew_join
 from crustline.operators.ordered import with_running_total
 from crustline.sources.scratch import materialize
 
@@ -24,26 +24,24 @@ def pickup_waits(
 
     Besides ``order_id``, ``runner_id`` and ``pickup_time`` a row has ``pizzas`` (its pairs with a
     product), ``waits`` (its pairs with both times) and ``minutes`` (the sum of those waits).
-    A sample, which is drawn at once, tells the orders with very many attempts or pizzas. That only
-    picks the method; the sums are exact either way.
+    A sample, which is drawn at once, tells the orders with very many attempts. That only picks the
+    method; the sums are exact either way.
     """
     attempts = deliveries.select("order_id", "runner_id", "pickup_time")
-    crowded = busy_ids(attempts, "order_id", crowded_attempts).union(
-        busy_ids(items, "order_id", HOT_ID_ROWS)
-    )
+    crowded = busy_ids(attempts, "order_id", crowded_attempts)
     if crowded.isEmpty():
         return _waits_by_join(items, attempts)
 
     crowded = materialize(crowded, "crowded-orders")
-    ordinary = [rows.join(crowded, "order_id", "left_anti") for rows in (items, attempts)]
-    others = [rows.join(crowded, "order_id", "left_semi") for rows in (items, attempts)]
+    ordinary = [skew_join(rows, crowded, "order_id", "left_anti") for rows in (items, attempts)]
+    others = [skew_join(rows, crowded, "order_id", "left_semi") for rows in (items, attempts)]
     return _waits_by_join(*ordinary).unionByName(_waits_by_rank(*others))
 
 
 def _waits_by_join(items: DataFrame, attempts: DataFrame) -> DataFrame:
     pizzas = items.withColumn("pizzas", F.isnotnull("pizza_id").cast("bigint"))
     timed = F.isnotnull("order_time") & F.isnotnull("pickup_time")
-    return pizzas.join(never_broadcast(attempts), "order_id").select(
+    return hot_id_join(pizzas, attempts, "order_id").select(
         *attempts.columns,
         "pizzas",
         F.when(timed, 1.0).alias("waits"),

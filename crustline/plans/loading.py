@@ -45,6 +45,5 @@ def append_order_feed(
     table = BatchLog(spark, Database(spark, output_dir).path("order_book"), opening_rows.schema)
     if not table.batches():
         table.write(0, opening_rows)
-    messages = distinct_messages(read_table(spark, data_dir, "order_feed"))
-    table.append_unseen(accepted_messages(messages), "message_id")
+    table.append_unseen(read_table(spark, data_dir, "order_feed"), "message_id", accepted_messages)
     return table.read().select(orders.columns)

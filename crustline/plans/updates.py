@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crustline.operators.cleaning import clean_deliveries
 from crustline.operators.counters import add_to_counts
 from crustline.operators.feeds import VERSION_COLUMNS, latest_updates
+from crustline.operators.joins import narrow_to
 from crustline.plans.inputs import Inputs
 from crustline.reports.runners import runner_totals, with_success_rate
 from crustline.sources.database import Database
@@ -46,7 +47,8 @@ def refresh_runner_totals(
     merge_updates(database, deliveries, inputs.raw("runner_order_updates"))
     for batch in range(totals.last_batch() + 1, deliveries.last_batch() + 1):
         added = deliveries.upserted_by(batch)
-        replaced = deliveries.read(before=batch).join(added, "order_id", "left_semi")
+        before = narrow_to(deliveries.read(before=batch), added, "order_id")
+        replaced = before.join(added, "order_id", "left_semi")
         changed = adjust_totals(totals.read(before=batch), added, replaced)
         totals.upsert(batch, changed, deleted=F.col("total_orders_assigned") == 0)
     return totals.read()
@@ -67,11 +69,11 @@ def open_deliveries(database: Database, opening_rows: DataFrame) -> KeyedTable:
 def merge_updates(database: Database, deliveries: KeyedTable, updates: DataFrame) -> None:
     """Apply the raw updates that are newer than what is stored; set aside any without an order."""
     set_aside = BatchLog(database.spark, database.path("updates_without_order"), updates.schema)
-    set_aside.append_unseen(updates.where(F.isnull("order_id")).distinct(), "update_id")
+    set_aside.append_unseen(updates.where(F.isnull("order_id")), "update_id")
 
     version = F.struct(*VERSION_COLUMNS)
     applied = (
-        deliveries.read()
+        narrow_to(deliveries.read(), updates, "order_id")
         .where(F.isnotnull("update_id"))
         .select(F.col("order_id").alias("stored_order"), version.alias("stored_version"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crustline.functions.missing import is_filled
 from crustline.functions.parsing import parse_id_set
 from crustline.operators.cleaning import where_parsed
 from crustline.operators.itemsets import frequent_itemsets, pair_lifts
@@ -39,7 +40,8 @@ def approx_frequent_variants(customer_orders: DataFrame, min_share: float = 0.00
 
     Counts are estimates, and variants with at least half that share may be listed too.
     """
-    lists = customer_orders.where(F.isnotnull("pizza_id")).select(
+    has_list = is_filled(F.col("exclusions")) | is_filled(F.col("extras"))
+    lists = customer_orders.where(F.isnotnull("pizza_id") & has_list).select(
         "pizza_id",
         _as_text(parse_id_set(F.col("exclusions"))).alias("excluded"),
         _as_text(parse_id_set(F.col("extras"))).alias("added"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crustline.functions.terms import is_changed
 from crustline.functions.times import month_start
 from crustline.operators.joins import never_broadcast, skew_join
-from crustline.operators.order_lines import attempts_per_order, delivered_lines, order_lines
+from crustline.operators.order_lines import delivered_lines, order_lines
 
 # Output column to product name, for the meat and the vegetarian flagship.
 FLAGSHIPS = {"meat_ordered_count": "Meaty Mammoth", "veg_ordered_count": "Leafy Lantern"}
@@ -101,35 +101,19 @@ def delivered_both_changes(items: DataFrame, deliveries: DataFrame) -> DataFrame
 def customer_profile(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per known customer: orders, deliveries, favourite product and share of changes."""
     items = items.where(F.isnotnull("customer_id"))
-    orders = items.groupBy("customer_id", "order_id").agg(
-        F.count("*").alias("item_rows"),
-        F.count("pizza_id").alias("pizzas"),
-        F.count_if(is_changed()).alias("changed"),
-        F.min("order_time").alias("first"),
-        F.max("order_time").alias("last"),
-    )
-    totals = (
-        skew_join(orders, never_broadcast(attempts_per_order(deliveries)), "order_id", "left")
+    orders = (
+        order_lines(items, deliveries)
+        .select("customer_id", "order_id", (F.col("successes") > 0).alias("delivered"))
+        .distinct()
         .groupBy("customer_id")
-        .agg(
-            F.count("order_id").alias("orders"),
-            F.count_if(F.col("successes") > 0).alias("delivered_orders"),
-            F.sum("pizzas").alias("pizzas"),
-            F.min("first").alias("first_order_time"),
-            F.max("last").alias("last_order_time"),
-            (F.sum("changed") / F.sum("item_rows")).alias("changed_share"),
-        )
+        .agg(F.count("*").alias("orders"), F.count_if("delivered").alias("delivered_orders"))
     )
-    favourites = never_broadcast(_favourite_products(items))
-    return totals.join(favourites, "customer_id", "left").select(
+    habits = _product_habits(items)
+    return habits.join(never_broadcast(orders), "customer_id", "left").select(
         "customer_id",
-        "orders",
-        "delivered_orders",
-        "pizzas",
-        "favourite_pizza_id",
-        "first_order_time",
-        "last_order_time",
-        "changed_share",
+        F.zeroifnull("orders").alias("orders"),
+        F.zeroifnull("delivered_orders").alias("delivered_orders"),
+        *habits.columns[1:],
     )
 
 
@@ -154,8 +138,19 @@ def _changes() -> Column:
     return F.sum(F.col("changed").cast("int") * F.col("successes"))
 
 
-def _favourite_products(items: DataFrame) -> DataFrame:
-    """Each customer's most ordered product, the smallest id on ties."""
-    counts = items.where(F.isnotnull("pizza_id")).groupBy("customer_id", "pizza_id").count()
-    favourite = F.min(F.struct(-F.col("count"), "pizza_id"))["pizza_id"]
-    return counts.groupBy("customer_id").agg(favourite.alias("favourite_pizza_id"))
+def _product_habits(items: DataFrame) -> DataFrame:
+    """What a customer's rows tell without their orders. The smallest id wins a tie as favourite."""
+    products = items.groupBy("customer_id", "pizza_id").agg(
+        F.count("*").alias("item_rows"),
+        F.count_if(is_changed()).alias("changed"),
+        F.min("order_time").alias("first"),
+        F.max("order_time").alias("last"),
+    )
+    pizzas = F.when(F.isnotnull("pizza_id"), F.col("item_rows")).otherwise(0)
+    return products.groupBy("customer_id").agg(
+        F.sum(pizzas).alias("pizzas"),
+        F.min(F.struct(-pizzas, "pizza_id"))["pizza_id"].alias("favourite_pizza_id"),
+        F.min("first").alias("first_order_time"),
+        F.max("last").alias("last_order_time"),
+        (F.sum("changed") / F.sum("item_rows")).alias("changed_share"),
+    )

@@ -30,16 +30,22 @@ def placed_orders(items: DataFrame) -> DataFrame:
 def order_facts(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """`placed_orders` with the number of attempts and the attempt that best tells the outcome."""
     best = F.max(F.struct(is_delivered().alias("delivered"), *ATTEMPT_PREFERENCE))
+    # Equal to the best attempt's fields. Reports that need no others are spared a sort.
+    delivered = F.bool_or(is_delivered())
+    delivered_pickup = F.max(F.when(is_delivered(), F.col("pickup_time")))
     outcomes = deliveries.groupBy("order_id").agg(
-        F.count("*").alias("attempts"), best.alias("best")
+        F.count("*").alias("attempts"),
+        delivered.alias("delivered"),
+        F.when(delivered, delivered_pickup).otherwise(F.max("pickup_time")).alias("pickup_time"),
+        best.alias("best"),
     )
     orders = placed_orders(items)
     facts = orders.join(never_broadcast(outcomes), "order_id", "left").select(
         *orders.columns,
         F.zeroifnull("attempts").alias("attempts"),
-        F.coalesce("best.delivered", F.lit(False)).alias("delivered"),
+        F.coalesce("delivered", F.lit(False)).alias("delivered"),
         "best.runner_id",
-        "best.pickup_time",
+        "pickup_time",
         "best.distance_km",
         "best.duration_min",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.rounding import round_float, round_ratio
 from crustline.functions.terms import prep_minutes
-from crustline.operators.joins import never_broadcast, overall, summary_join
+from crustline.operators.joins import hot_id_join, never_broadcast, overall
 
 
 def avg_pickup_minutes(waits: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def avg_pickup_minutes_per_order(items: DataFrame, deliveries: DataFrame) -> Dat
     pickups = deliveries.where(F.isnotnull("runner_id"))
     mean = round_ratio(F.sum("minutes"), F.count("*"))
     return (
-        summary_join(pickups, placed, "order_id")
+        hot_id_join(pickups, placed, "order_id")
         .groupBy("order_id", "runner_id")
         .agg(F.min(prep_minutes()).alias("minutes"))
         .where(F.isnotnull("minutes"))

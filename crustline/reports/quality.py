@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from crustline.functions.missing import is_blank, is_placeholder
 from crustline.functions.parsing import DIGITS
 from crustline.functions.repairs import repair_distance, repair_duration, repair_pickup_time
-from crustline.operators.cleaning import parse_distance, parse_duration, unreadable_deliveries
+from crustline.operators.cleaning import is_unreadable, parse_distance, parse_duration
 from crustline.operators.profiling import profile_columns, union_all
 
 REPAIRS = {
@@ -69,17 +69,15 @@ def unit_format_profile(runner_orders: DataFrame) -> DataFrame:
 
 def delivery_value_repairs(runner_orders: DataFrame) -> DataFrame:
     """Each value that cleaning cannot read, with a ``suggestion`` that it could, or null."""
-    values = F.create_map(*[part for name in REPAIRS for part in (F.lit(name), F.col(name))])
-    suggestions = [
-        F.when(F.col("column_name") == name, repair(F.col("raw_value")))
+    return union_all(
+        runner_orders.where(is_unreadable(name)).select(
+            "order_id",
+            "runner_id",
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("raw_value"),
+            repair(F.col(name)).alias("suggestion"),
+        )
         for name, repair in REPAIRS.items()
-    ]
-    return (
-        unreadable_deliveries(runner_orders)
-        .withColumn("column_name", F.explode(F.split("unreadable_columns", ",")))
-        .withColumn("raw_value", values[F.col("column_name")])
-        .select("order_id", "runner_id", "column_name", "raw_value")
-        .withColumn("suggestion", F.coalesce(*suggestions))
     )
 
 

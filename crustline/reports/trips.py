@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crustline.functions.rounding import ratio_in_hundredths, round_float, round_ratio
 from crustline.functions.terms import is_delivered, is_measured, speed_fraction, speed_kmh
 from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import never_broadcast, skew_join, summary_join
+from crustline.operators.joins import hot_id_join, never_broadcast, skew_join
 from crustline.operators.ordered import median_from_histogram
 from crustline.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def avg_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataFr
         F.sum("distance_km").cast("double").alias("km"), F.count("distance_km").alias("trips")
     )
     mean = round_ratio(F.sum("km"), F.sum("trips")).alias("avg_distance")
-    return summary_join(items, distances, "order_id").groupBy("customer_id").agg(mean)
+    return hot_id_join(items, distances, "order_id").groupBy("customer_id").agg(mean)
 
 
 def avg_distance_per_trip(items: DataFrame, exact_deliveries: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A pack of reports generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages of different reports then share one class, which the JVM optimises only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column operator triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

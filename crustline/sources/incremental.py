@@ -5,12 +5,13 @@ stopped and replayed therefore neither loses nor doubles rows, and a write costs
 holds rather than what the table holds. A table must have one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crustline.operators.joins import narrow_to
 from crustline.sources import files, versions
 
 BATCH = "batch"
@@ -46,18 +47,23 @@ class BatchLog:
             by_name = rows.select(self.schema.names)
             self._folders[batch] = versions.add(by_name, f"{self.path}/{BATCH}={batch}")
 
-    def append_unseen(self, rows: DataFrame, id_column: str, batch: int | None = None) -> None:
-        """Store the rows whose id no earlier batch holds, as the given batch or the next one.
-
-        Only the span of ids on offer is looked up. Ids that grow with time thereby let Parquet
-        skip most of the history.
+    def append_unseen(
+        self,
+        offered: DataFrame,
+        id_column: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        batch: int | None = None,
+    ) -> None:
+        """Store what ``prepare`` makes of the rows whose id no earlier batch holds.
+
+        Rows that share an id must be copies, and count once. Without a number, the batch is the
+        next one.
         """
-        earlier = self.batches(before=batch)
+        earlier, unseen = self.batches(before=batch), offered.distinct()
         if earlier:
-            least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
-            seen = self.scan(earlier).where(F.col(id_column).between(least, greatest))
-            rows = rows.join(seen, id_column, "left_anti")
-        self.write(max(earlier, default=-1) + 1 if batch is None else batch, rows)
+            seen = narrow_to(self.scan(earlier), offered, id_column)
+            unseen = unseen.join(seen, id_column, "left_anti")
+        self.write(max(earlier, default=-1) + 1 if batch is None else batch, prepare(unseen))
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""

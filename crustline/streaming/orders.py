@@ -7,7 +7,7 @@ from crustline.functions.terms import is_changed
 from crustline.functions.times import hour_start
 from crustline.operators.cleaning import clean_items
 from crustline.operators.counters import add_to_counts
-from crustline.operators.feeds import accepted_messages, distinct_messages, rejected_messages
+from crustline.operators.feeds import accepted_messages, rejected_messages
 from crustline.reports.volume import sliding_product_demand
 from crustline.sources.concurrency import map_concurrently
 from crustline.sources.database import Database
@@ -36,10 +36,8 @@ def stream_clean_order_feed(
     }
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
-        messages = distinct_messages(arrived)
-
         def store(name: str) -> None:
-            logs[name].append_unseen(routes[name](messages), "message_id", batch)
+            logs[name].append_unseen(arrived, "message_id", routes[name], batch)
 
         map_concurrently(arrived.sparkSession, store, routes)
 

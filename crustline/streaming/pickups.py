@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crustline.functions.terms import is_delivered
 from crustline.functions.times import minutes
 from crustline.operators.cleaning import clean_deliveries, where_parsed
+from crustline.operators.joins import narrow_to
 from crustline.operators.pickup_matches import match_pickups
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog
@@ -24,7 +25,7 @@ def stream_pickup_minutes(
 
     Either side may come any time later, so nothing can ever be forgotten. A stream-stream join
     would hold both tables in executor state and could not split a hot order. The history is kept
-    as Parquet instead, and a batch reads only the span of time that it can match.
+    as Parquet instead, and a batch looks up only the orders and times that it can match.
     """
     database = Database(spark, output_dir)
     timed = F.isnotnull("order_time") | F.isnotnull("pickup_time")
@@ -40,7 +41,7 @@ def stream_pickup_minutes(
         if earlier := history.batches(before=batch):
             reach = time_span(new, F.coalesce("order_time", "pickup_time"), horizon_minutes)
             in_reach = F.col("order_time").between(*reach) | F.col("pickup_time").between(*reach)
-            old = history.scan(earlier).where(in_reach)
+            old = narrow_to(history.scan(earlier).where(in_reach), new, "order_id")
             matches = match_pickups(new, new.unionByName(old), horizon_minutes).unionByName(
                 match_pickups(old, new, horizon_minutes)
             )

@@ -73,7 +73,7 @@ def test_a_hot_order_that_does_not_collapse_is_split_over_tasks(spark, skewed):
 
 def test_a_hot_order_stays_spread_out_without_adaptive_execution(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        lines = joins.summary_join(skewed, skewed.groupBy("order_id").count(), "order_id")
+        lines = joins.hot_id_join(skewed, skewed.groupBy("order_id").count(), "order_id")
         rows_per_task = dict(lines.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(rows_per_task) == 180_000
     assert max(rows_per_task) < 180_000 / 8
