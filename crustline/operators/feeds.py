@@ -10,21 +10,40 @@ from crustline.operators.cleaning import where_parsed
 VERSION_COLUMNS = ("updated_at", "update_id")
 
 
-def distinct_messages(order_feed: DataFrame) -> DataFrame:
-    """One row for each message. Copies collapse before the shuffle, however many there are."""
-    return order_feed.distinct()
+def parse_padded_id(text: Column) -> Column:
+    """An id from its digits, with or without spaces around them."""
+    return parse_integer(F.trim(text))
+
+
+MESSAGE_READERS = {
+    "order_id": parse_padded_id,
+    "customer_id": parse_padded_id,
+    "pizza_id": parse_padded_id,
+    "order_time": parse_timestamp,
+}
+
+
+def validate_messages(messages: DataFrame) -> DataFrame:
+    """Add ``typed_<column>`` for the ids and the time, and the first ``failing_column``, if any."""
+    typed = messages.withColumns(
+        {f"typed_{name}": read(F.col(name)) for name, read in MESSAGE_READERS.items()}
+    )
+    failures = [
+        F.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), name) for name in MESSAGE_READERS
+    ]
+    return typed.withColumn("failing_column", F.coalesce(*failures))
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
     """The messages whose ids and time are readable or really null, with those columns typed."""
-    checked = where_parsed(_validate(messages), F.isnull("failing_column"))
-    typed = checked.withColumns({name: F.col(f"typed_{name}") for name in _TYPED_COLUMNS})
+    checked = where_parsed(validate_messages(messages), F.isnull("failing_column"))
+    typed = checked.withColumns({name: F.col(f"typed_{name}") for name in MESSAGE_READERS})
     return typed.select(messages.columns)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The other messages, as they came, with the first ``failing_column``."""
-    checked = _validate(messages).where(F.isnotnull("failing_column"))
+    checked = validate_messages(messages).where(F.isnotnull("failing_column"))
     return checked.select(*messages.columns, "failing_column")
 
 
@@ -38,25 +57,3 @@ def latest_updates(updates: DataFrame) -> DataFrame:
         .select("order_id", "newest.*")
         .select("order_id", *details, "update_id", "updated_at")
     )
-
-
-def _parse_padded_id(text: Column) -> Column:
-    return parse_integer(F.trim(text))
-
-
-_TYPED_COLUMNS = {
-    "order_id": _parse_padded_id,
-    "customer_id": _parse_padded_id,
-    "pizza_id": _parse_padded_id,
-    "order_time": parse_timestamp,
-}
-
-
-def _validate(messages: DataFrame) -> DataFrame:
-    typed = messages.withColumns(
-        {f"typed_{name}": parse(F.col(name)) for name, parse in _TYPED_COLUMNS.items()}
-    )
-    failures = [
-        F.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), name) for name in _TYPED_COLUMNS
-    ]
-    return typed.withColumn("failing_column", F.coalesce(*failures))

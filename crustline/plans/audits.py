@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crustline.operators.cleaning import blank_rows
 from crustline.plans.inputs import Inputs
-from crustline.reports import quality
+from crustline.reports import feeds, quality
 from crustline.sources.raw import actual_schemas
 from crustline.sources.schemas import BASE_TABLES
 
@@ -44,3 +44,14 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the broken links and repeated ids that silently drop or multiply rows in reports."""
     tables = ("customer_orders", "runner_orders", "runners", "pizza_names", "pizza_recipes")
     return quality.integrity_audit(*map(Inputs(spark, data_dir).raw, tables))
+
+
+def order_feed_health(spark: SparkSession, data_dir: str, late_minutes: int = 60) -> DataFrame:
+    """Count each day's order messages and the repeated, rejected and late ones, to spot outages."""
+    return feeds.order_feed_health(Inputs(spark, data_dir).raw("order_feed"), late_minutes)
+
+
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders that updates add, reassign, cancel or reinstate after they were reported."""
+    inputs = Inputs(spark, data_dir)
+    return feeds.delivery_corrections(inputs.deliveries(), inputs.raw("runner_order_updates"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crustline.operators.feeds import accepted_messages, distinct_messages, rejected_messages
+from crustline.operators.feeds import accepted_messages, rejected_messages
 from crustline.operators.profiling import ROW_AND_NULL_COUNTS, profile_columns
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog
@@ -24,7 +24,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the order lines that arrive as text, store them and quarantine the unreadable ones."""
-    messages = distinct_messages(read_table(spark, data_dir, "order_feed"))
+    messages = read_table(spark, data_dir, "order_feed").distinct()
     tables = {
         "order_lines": accepted_messages(messages).drop("received_at"),
         "rejected_order_lines": rejected_messages(messages),
