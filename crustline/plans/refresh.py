@@ -1,6 +1,5 @@
 """The whole nightly run: load, clean and report, able to resume after a stop."""
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 
@@ -70,16 +69,13 @@ class _Stages:
         logger.info("running stage %s", stage)
         tables, folders = store(), self.database.current_folders()
         stored = {table: folders[table] for table in tables}
-        files.write_note(spark, receipt, json.dumps({"inputs": self.inputs, "stored": stored}))
+        files.write_note(spark, receipt, {"inputs": self.inputs, "stored": stored})
 
-    def _is_valid(self, text: str | None) -> bool:
-        """Whether the receipt is whole, for these inputs, and none of its tables was replaced."""
-        try:
-            receipt = json.loads(text or "")
-        except json.JSONDecodeError:
+    def _is_valid(self, receipt: dict | None) -> bool:
+        """Whether there is a receipt for these inputs, none of whose tables was replaced since."""
+        if receipt is None or receipt["inputs"] != self.inputs:
             return False
-        untouched = receipt["stored"].items() <= self.database.current_folders().items()
-        return receipt["inputs"] == self.inputs and untouched
+        return receipt["stored"].items() <= self.database.current_folders().items()
 
 
 def _headline_figures(database: Database) -> DataFrame:

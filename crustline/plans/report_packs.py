@@ -1,6 +1,6 @@
 """The two packs of thirteen standard reports, each stored by one job.
 
-A pack joins orders with deliveries once, and every report that needs the join reads that result.
+What several reports of a pack build on, such as the joined order lines, is computed once.
 """
 
 from collections.abc import Mapping

@@ -1,5 +1,8 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -42,26 +45,24 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def read_note(spark: SparkSession, file: str) -> str | None:
-    """The content of a small text file, or None if there is none."""
+def read_note(spark: SparkSession, file: str) -> dict | None:
+    """The content of a small JSON file, or None if it is missing or was cut short."""
     file_system, path = _resolve(spark, file)
     if not file_system.exists(path):
         return None
-    stream = file_system.open(path)
+    with closing(file_system.open(path)) as stream:
+        text = stream.readAllBytes()
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return None
 
 
-def write_note(spark: SparkSession, file: str, text: str) -> None:
-    """Write a small text file."""
+def write_note(spark: SparkSession, file: str, content: dict) -> None:
+    """Write a small JSON file."""
     file_system, path = _resolve(spark, file)
-    stream = file_system.create(path, True)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(bytearray(json.dumps(content).encode()))
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

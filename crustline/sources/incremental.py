@@ -16,6 +16,7 @@ from crustline.sources import files, versions
 
 BATCH = "batch"
 DELETED = "deleted"
+LAYOUT_NOTE = "_layout.json"
 
 # Changes smaller than this share of their snapshot are not worth rewriting it for.
 COMPACTION_SHARE = 0.1
@@ -28,6 +29,7 @@ class BatchLog:
         self.spark, self.path, self.schema = spark, path, schema
         stored = versions.current(spark, path, f"{BATCH}=*")
         self._folders = {int(name.partition("=")[2]): folder for name, folder in stored.items()}
+        self._spans: dict[str, dict] = {}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -61,14 +63,23 @@ class BatchLog:
         """
         earlier, unseen = self.batches(before=batch), offered.distinct()
         if earlier:
-            seen = narrow_to(self.scan(earlier), offered, id_column)
-            unseen = unseen.join(seen, id_column, "left_anti")
+            unseen = unseen.join(self.look_up(offered, id_column, batch), id_column, "left_anti")
         self.write(max(earlier, default=-1) + 1 if batch is None else batch, prepare(unseen))
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         return self.scan(self.batches()).drop(BATCH)
 
+    def look_up(self, rows: DataFrame, id_column: str, before: int | None = None) -> DataFrame:
+        """The stored rows that may share an id with ``rows``, as `narrow_to` finds them.
+
+        Batches whose ids all lie above or below theirs are not opened, so the cost does not grow
+        with the age of the table as long as ids grow with time.
+        """
+        wanted = _span_of(rows, id_column)
+        nearby = [b for b in self.batches(before) if _overlap(wanted, self._span(b, id_column))]
+        return narrow_to(self.scan(nearby), rows, id_column) if nearby else self.scan([])
+
     def scan(self, batches: Iterable[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``batch``."""
         schema = StructType([*self.schema]).add(BATCH, "long")
@@ -82,6 +93,16 @@ class BatchLog:
         """The stored size of the given batches."""
         return sum(files.size_in_bytes(self.spark, self.folder(batch)) for batch in batches)
 
+    def _span(self, batch: int, id_column: str) -> dict:
+        """A batch's least and greatest id, worked out on first need and noted beside its files."""
+        note = f"{self.folder(batch)}/_span_of_{id_column}.json"
+        span = self._spans.get(note) or files.read_note(self.spark, note)
+        if span is None:
+            span = _span_of(self.scan([batch]), id_column)
+            files.write_note(self.spark, note, span)
+        self._spans[note] = span
+        return span
+
 
 class KeyedTable:
     """A table that is kept current by upserts: a snapshot, and the changes made since.
@@ -98,13 +119,21 @@ class KeyedTable:
         key: Sequence[str],
         compact_every: int = 25,
     ):
-        self.path, self.key, self.compact_every = path, list(key), compact_every
-        self.columns = schema.names
+        self.spark, self.path, self.schema = spark, path, schema
+        self.columns, self.key, self.compact_every = schema.names, list(key), compact_every
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._changes = BatchLog(
             spark, f"{path}/changes", StructType([*schema]).add(DELETED, "boolean")
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """The table as it stands now, for reading it while a job elsewhere keeps it current."""
+        layout = files.read_note(spark, f"{path}/{LAYOUT_NOTE}")
+        if layout is None:
+            raise FileNotFoundError(f"{path} holds no keyed table")
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["key"])
+
     def last_batch(self) -> int | None:
         """The number of the newest finished batch, or None if nothing is stored yet."""
         snapshot, changes = self._parts()
@@ -113,6 +142,9 @@ class KeyedTable:
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the table's whole content as of ``batch``. Their keys may repeat."""
         _refuse_rewind(self.path, batch, self.last_batch())
+        if self.last_batch() is None:
+            layout = {"schema": self.schema.jsonValue(), "key": self.key}
+            files.write_note(self.spark, f"{self.path}/{LAYOUT_NOTE}", layout)
         self._snapshots.write(batch, rows)
 
     def upsert(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
@@ -157,6 +189,16 @@ class KeyedTable:
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(self.columns))
 
 
+def _span_of(rows: DataFrame, column: str) -> dict:
+    return rows.agg(F.min(column).alias("least"), F.max(column).alias("greatest")).first().asDict()
+
+
+def _overlap(one: dict, other: dict) -> bool:
+    if one["least"] is None or other["least"] is None:
+        return False
+    return one["least"] <= other["greatest"] and other["least"] <= one["greatest"]
+
+
 def _refuse_rewind(path: str, batch: int, newest: int | None) -> None:
     """A stream that lost its checkpoint counts from 0 again, and would mix two histories."""
     if newest is not None and batch < newest:

@@ -128,6 +128,21 @@ def test_log_appends_by_name_and_skips_known_ids(spark, tmp_path):
         log.write(0, first)
 
 
+def test_log_opens_only_the_batches_that_may_hold_an_id(spark, tmp_path):
+    batches = [[(None, "a")], [(1, "b"), (5, "c")], [], [(6, "d"), (7, "e")], [(8, "f")]]
+    wanted = frame(spark, PAIRS, [(5, "x"), (6, "y")])
+    log = BatchLog(spark, str(tmp_path), wanted.schema)
+    for batch, rows in enumerate(batches):
+        log.write(batch, frame(spark, PAIRS, rows))
+    # A note that a stopped job left cut short, made up for the test.
+    (tmp_path / "batch=1" / "v1" / "_span_of_id.json").write_text('{"least": 1, "grea')
+
+    for reader in (log, BatchLog(spark, str(tmp_path), wanted.schema)):
+        found = reader.look_up(wanted, "id")
+        assert_same_rows(found, [(5, "c", 1), (6, "d", 3)])
+        assert {file.split("/")[-3] for file in found.inputFiles()} == {"batch=1", "batch=3"}
+
+
 def test_log_ignores_an_unfinished_batch_and_then_replaces_it(spark, tmp_path):
     rows = frame(spark, PAIRS, [(1, "a")])
     log = BatchLog(spark, str(tmp_path), rows.schema)
@@ -150,6 +165,7 @@ def test_keyed_table_upserts_deletes_and_replays(spark, tmp_path, compact_every)
     for batch in (1, 2, 2, 3):
         table.upsert(batch, frame(spark, PAIRS, batches[batch]), deleted=F.isnull("v"))
 
+    assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), table.read().collect())
     assert table.last_batch() == 3
     assert_same_rows(table.read(), [(1, "x"), (3, "c"), (3, "d"), (None, "z"), (4, "back")])
     assert_same_rows(table.read(before=1), opening)
