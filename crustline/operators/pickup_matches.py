@@ -1,34 +1,67 @@
 """Pairing pizzas with the pickups of their order that follow within a horizon."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import prep_minutes
 from crustline.functions.times import minutes, time_slot
-from crustline.operators.joins import never_broadcast
+from crustline.operators.crowding import CROWDED_ATTEMPTS, combine_by_crowding
+from crustline.operators.joins import hot_id_join, never_broadcast
+
+# The copies of one pair are written out in chunks of this many, by different tasks.
+COPIES_PER_CHUNK = 100_000
+
+
+def match_pickups(
+    pizzas: DataFrame,
+    pickups: DataFrame,
+    horizon_minutes: int,
+    crowded_attempts: int = CROWDED_ATTEMPTS,
+) -> DataFrame:
+    """Every pair of a pizza and a pickup of its order from 0 to ``horizon_minutes`` later."""
+    pairs = combine_by_crowding(
+        pizzas.where(F.isnotnull("order_time")).select("order_id", "pizza_id", "order_time"),
+        pickups.where(F.isnotnull("pickup_time")).select("order_id", "runner_id", "pickup_time"),
+        partial(_match_by_order, horizon=horizon_minutes),
+        partial(_match_by_slot, horizon=horizon_minutes),
+        crowded_attempts,
+    )
+    wait = prep_minutes().alias("minute_diff")
+    return pairs.select("order_id", "runner_id", "pizza_id", "order_time", "pickup_time", wait)
+
 
-# Longer slots offer fewer pickups twice; shorter ones compare fewer rows of a hot order.
-HORIZONS_PER_SLOT = 8
+def _match_by_order(pizzas: DataFrame, pickups: DataFrame, horizon: int) -> DataFrame:
+    return hot_id_join(pizzas, pickups, "order_id").where(_is_within(horizon))
 
 
-def match_pickups(pizzas: DataFrame, pickups: DataFrame, horizon_minutes: int) -> DataFrame:
-    """Every pair of a pizza and a pickup of its order from 0 to ``horizon_minutes`` later.
+def _match_by_slot(pizzas: DataFrame, pickups: DataFrame, horizon: int) -> DataFrame:
+    """Compare rows only with their neighbours in time, and identical rows only once.
 
-    Time is cut into slots, and a pickup is offered to the one or two that its horizon reaches.
-    The rows of a hot order id are thereby compared only with their neighbours in time.
+    Time is cut into slots as long as the horizon, and a pickup is offered to its own slot and the
+    one before.
     """
+    slot = partial(time_slot, seconds=max(horizon, 1) * 60)
+    picked_up = F.col("pickup_time")
+    reach = F.sequence(slot(picked_up - minutes(horizon)), slot(picked_up))
+    placed = _count_copies(pizzas, "pizzas").withColumn("slot", slot(F.col("order_time")))
+    offered = _count_copies(pickups, "pickups").withColumn("slot", F.explode(reach))
+    pairs = placed.join(never_broadcast(offered), ["order_id", "slot"]).where(_is_within(horizon))
+    return _repeat(pairs, F.col("pizzas") * F.col("pickups")).drop("slot", "pizzas", "pickups")
 
-    def slot(time: Column) -> Column:
-        return time_slot(time, max(horizon_minutes, 1) * 60 * HORIZONS_PER_SLOT)
-
-    ordered, picked_up = F.col("order_time"), F.col("pickup_time")
-    earliest = picked_up - minutes(horizon_minutes)
-    offered_slots = F.explode(F.sequence(slot(earliest), slot(picked_up)))
-    left = pizzas.select("order_id", "pizza_id", ordered, slot(ordered).alias("slot"))
-    right = pickups.select("order_id", "runner_id", picked_up, offered_slots.alias("slot"))
-    return (
-        left.join(never_broadcast(right), ["order_id", "slot"])
-        .where(ordered.between(earliest, picked_up))
-        .select("order_id", "runner_id", "pizza_id", ordered, picked_up)
-        .withColumn("minute_diff", prep_minutes())
-    )
+
+def _is_within(horizon: int) -> Column:
+    return (F.col("pickup_time") - F.col("order_time")).between(minutes(0), minutes(horizon))
+
+
+def _count_copies(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+
+
+def _repeat(rows: DataFrame, copies: Column) -> DataFrame:
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    left_to_write = F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK)))
+    chunks = rows.withColumn("left_to_write", left_to_write).repartition(tasks)
+    chunk = F.sequence(F.lit(1), F.least("left_to_write", F.lit(COPIES_PER_CHUNK)))
+    return chunks.withColumn("copy", F.explode(chunk)).select(rows.columns)

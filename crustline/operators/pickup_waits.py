@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import prep_minutes
-from crustline.operators.joins import busy_ids, hot_id_join, skew_join
+from crustline.operators.crowding import CROWDED_ATTEMPTS, combine_by_crowding
+from crustline.operators.joins import hot_id_join, skew_join
 from crustline.operators.ordered import with_running_total
 from crustline.sources.scratch import materialize
 
-# An order is crowded from about this many attempts on.
-CROWDED_ATTEMPTS = 100
-
 
 def pickup_waits(
     items: DataFrame, deliveries: DataFrame, crowded_attempts: int = CROWDED_ATTEMPTS
@@ -24,18 +22,10 @@ def pickup_waits(
 
     Besides ``order_id``, ``runner_id`` and ``pickup_time`` a row has ``pizzas`` (its pairs with a
     product), ``waits`` (its pairs with both times) and ``minutes`` (the sum of those waits).
-    A sample, which is drawn at once, tells the orders with very many attempts. That only picks the
-    method; the sums are exact either way.
+    ``crowded_attempts`` only picks the method; the sums are exact either way.
     """
     attempts = deliveries.select("order_id", "runner_id", "pickup_time")
-    crowded = busy_ids(attempts, "order_id", crowded_attempts)
-    if crowded.isEmpty():
-        return _waits_by_join(items, attempts)
-
-    crowded = materialize(crowded, "crowded-orders")
-    ordinary = [skew_join(rows, crowded, "order_id", "left_anti") for rows in (items, attempts)]
-    others = [skew_join(rows, crowded, "order_id", "left_semi") for rows in (items, attempts)]
-    return _waits_by_join(*ordinary).unionByName(_waits_by_rank(*others))
+    return combine_by_crowding(items, attempts, _waits_by_join, _waits_by_rank, crowded_attempts)
 
 
 def _waits_by_join(items: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -39,14 +39,15 @@ def sliding_product_demand(items: DataFrame, pizza_names: DataFrame, window_days
     Windows are summed from daily counts, so a pizza is counted once rather than once per window.
     """
     first_days = F.sequence(F.date_sub("day", window_days - 1), "day")
+    names = pizza_names.groupBy("pizza_id", "pizza_name").agg(F.count("*").alias("namings"))
     return (
         items.where(F.isnotnull("order_time"))
         .groupBy("pizza_id", F.col("order_time").cast("date").alias("day"))
         .count()
-        .join(pizza_names, "pizza_id")
+        .join(names, "pizza_id")
         .withColumn("first_day", F.explode(first_days))
         .groupBy(day_start(F.col("first_day")).alias("window_start"), "pizza_name")
-        .agg(F.sum("count").alias("pizzas_ordered"))
+        .agg(F.sum(F.col("count") * F.col("namings")).alias("pizzas_ordered"))
     )
 
 

@@ -1,18 +1,25 @@
 """Streams that follow ordered pizzas and their pickups together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crustline.functions.terms import is_delivered
 from crustline.functions.times import minutes
 from crustline.operators.cleaning import clean_deliveries, where_parsed
-from crustline.operators.joins import narrow_to
 from crustline.operators.pickup_matches import match_pickups
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog
 from crustline.sources.raw import stream_table
 from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream, time_span
 
+WAIT_COLUMNS = """
+    order_id bigint, runner_id bigint, pizza_id bigint,
+    order_time timestamp_ntz, pickup_time timestamp_ntz, minute_diff bigint
+"""
+
 
 def stream_pickup_minutes(
     spark: SparkSession,
@@ -31,21 +38,19 @@ def stream_pickup_minutes(
     timed = F.isnotnull("order_time") | F.isnotnull("pickup_time")
     events = where_parsed(_order_events(spark, data_dir, pace), timed).drop("delivered")
     history = BatchLog(spark, database.path("pickup_events"), events.schema)
-    schema = match_pickups(events, events, horizon_minutes).schema
-    waits = BatchLog(spark, database.path("pickup_minutes"), schema)
+    match = partial(match_pickups, horizon_minutes=horizon_minutes)
+    waits = BatchLog(spark, database.path("pickup_minutes"), StructType.fromDDL(WAIT_COLUMNS))
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
         history.write(batch, arrived)
         new = history.scan([batch])
-        matches = match_pickups(new, new, horizon_minutes)
-        if earlier := history.batches(before=batch):
-            reach = time_span(new, F.coalesce("order_time", "pickup_time"), horizon_minutes)
-            in_reach = F.col("order_time").between(*reach) | F.col("pickup_time").between(*reach)
-            old = narrow_to(history.scan(earlier).where(in_reach), new, "order_id")
-            matches = match_pickups(new, new.unionByName(old), horizon_minutes).unionByName(
-                match_pickups(old, new, horizon_minutes)
-            )
-        waits.write(batch, matches)
+        if not history.batches(before=batch):
+            waits.write(batch, match(new, new))
+            return
+        reach = time_span(new, F.coalesce("order_time", "pickup_time"), horizon_minutes)
+        in_reach = F.col("order_time").between(*reach) | F.col("pickup_time").between(*reach)
+        old = history.look_up(new, "order_id", before=batch).where(in_reach)
+        waits.write(batch, match(new, new.unionByName(old)).unionByName(match(old, new)))
 
     run_stream(events, database, "pickup_minutes", store_batch, pace)
     return waits.read()

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from crustline.operators import cleaning, joins, ordered
+from crustline.operators import cleaning, joins, ordered, pickup_matches
 from crustline.operators.itemsets import frequent_itemsets, pair_lifts
 from crustline.operators.joins import busy_ids, hot_id_join, narrow_to, skew_join
 from crustline.operators.pickup_waits import pickup_waits
@@ -154,6 +154,35 @@ def test_pickup_waits_are_exact_by_either_method(spark, crowded_attempts):
     assert_same_rows(totals, [(*key, *[sums[n] for n in names]) for key, sums in expected.items()])
 
 
+@pytest.mark.parametrize("horizon", [0, 10])
+@pytest.mark.parametrize("crowded_attempts", [1, 20, 1000], ids=["slots", "mixed", "joined"])
+def test_pickup_matches_are_exact_by_either_method(spark, monkeypatch, crowded_attempts, horizon):
+    monkeypatch.setattr(pickup_matches, "COPIES_PER_CHUNK", 4)
+    rng = random.Random(7)
+    offsets = [-1200, -601, -600, -1, 0, 0.5, 599, 600, 600.5, 601, 1800]
+    times = [None, *(at("1970-01-01") + timedelta(seconds=offset) for offset in offsets)]
+
+    def rows(count: int) -> list[tuple]:
+        choices = ([1, 1, 1, 2, 3, None], [8, None], times)
+        return [tuple(map(rng.choice, choices)) for _ in range(count)]
+
+    pizzas, pickups = rows(150), rows(80)
+    expected = [
+        (order, runner, pizza, placed, picked_up, (picked_up - placed) // timedelta(minutes=1))
+        for order, pizza, placed in pizzas
+        for same_order, runner, picked_up in pickups
+        if order and order == same_order and placed and picked_up
+        if placed <= picked_up <= placed + timedelta(minutes=horizon)
+    ]
+    matches = pickup_matches.match_pickups(
+        frame(spark, "order_id long, pizza_id long, order_time timestamp_ntz", pizzas),
+        frame(spark, "order_id long, runner_id long, pickup_time timestamp_ntz", pickups),
+        horizon,
+        crowded_attempts,
+    )
+    assert_same_rows(matches, expected)
+
+
 def random_baskets(seed: int) -> list[list[int]]:
     rng = random.Random(seed)
     baskets = [sorted(rng.sample(range(-2, 9), rng.randrange(1, 7))) for _ in range(170)]

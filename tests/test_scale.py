@@ -56,6 +56,18 @@ def test_the_pickup_stream_compares_a_hot_order_only_with_its_neighbours(spark,
     assert matches.count() == sum(HOT_ROWS - gap for gap in range(8))
 
 
+def test_the_pickup_stream_compares_identical_rows_once(spark, tmp_path):
+    just_too_late = (1, 5, "2024-01-01 01:31:00", None, None, None)
+    in_time = (1, 5, "2024-01-01 00:20:00", None, None, None)
+    data_dir = write_tables(
+        tmp_path,
+        customer_orders=[(1, 2, 3, None, None, at("2024-01-01"))] * 3 * HOT_ROWS,
+        runner_orders=[just_too_late] * 3 * HOT_ROWS + [in_time],
+    )
+    matches = jobs()["stream_pickup_minutes"](spark, data_dir)
+    assert_same_rows(matches.groupBy("minute_diff").count(), [(20, 3 * HOT_ROWS)])
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third share one order, and no two a customer."""
