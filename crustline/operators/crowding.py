@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from crustline.operators.joins import busy_ids, skew_join
+from crustline.operators.joins import broadcast_if_few, busy_ids, skew_join
 from crustline.sources.scratch import materialize
 
 # An order is crowded from about this many attempts on.
@@ -26,10 +26,11 @@ def combine_by_crowding(
     none, and the second method costs nothing.
     """
     ids = busy_ids(attempts, "order_id", crowded_attempts)
-    if ids.isEmpty():
+    count = ids.count()
+    if not count:
         return ordinary(items, attempts)
 
-    ids = materialize(ids, "crowded-orders")
+    ids = broadcast_if_few(materialize(ids, "crowded-orders"), count)
     quiet = [skew_join(rows, ids, "order_id", "left_anti") for rows in (items, attempts)]
     busy = [skew_join(rows, ids, "order_id", "left_semi") for rows in (items, attempts)]
     return ordinary(*quiet).unionByName(crowded(*busy))
