@@ -1,5 +1,5 @@
 """Models of demand, kitchen and road, fitted and applied by Spark.
 
-Only coefficients and calendar-sized summaries leave the cluster. Whatever is learned per runner,
-customer or product stays a DataFrame.
+Only a bounded number of coefficients and calendar-sized summaries leave the cluster. Whatever is
+learned per runner or customer stays a DataFrame.
 """

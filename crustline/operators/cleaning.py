@@ -11,18 +11,17 @@ from crustline.functions.parsing import parse_decimal, parse_rounded, parse_time
 LIST_COLUMNS = ("exclusions", "extras")
 
 # The unit words that runners type, in the order of their removal.
-DISTANCE_UNITS = ("km",)
-DURATION_UNITS = ("minutes", "mins", "minute")
+UNITS = {"distance": ("km",), "duration": ("minutes", "mins", "minute")}
 
 
 def parse_distance(text: Column) -> Column:
     """Whole kilometres from text such as ``4.7 km``."""
-    return parse_rounded(strip_units(text, DISTANCE_UNITS), "int")
+    return parse_rounded(strip_units(text, UNITS["distance"]), "int")
 
 
 def parse_duration(text: Column) -> Column:
     """Whole minutes from text such as ``9mins``."""
-    return parse_rounded(strip_units(text, DURATION_UNITS), "int")
+    return parse_rounded(strip_units(text, UNITS["duration"]), "int")
 
 
 DELIVERY_READERS = {
@@ -85,16 +84,23 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
 
     Text that cannot be read becomes null. Other columns pass through, so this cleans updates too.
     """
-    readers = {**DELIVERY_READERS, "cancellation": null_if_missing}
-    cleaned = {name: read(F.col(name)) for name, read in readers.items()}
-    return runner_orders.withColumns(cleaned).withColumnsRenamed(
+    # Units are stripped in a step of their own, because parsing reads its text twice.
+    bare = runner_orders.withColumns(
+        {name: strip_units(F.col(name), units) for name, units in UNITS.items()}
+    )
+    cleaned = {
+        **{name: parse_rounded(F.col(name), "int") for name in UNITS},
+        "pickup_time": parse_timestamp(F.col("pickup_time")),
+        "cancellation": null_if_missing(F.col("cancellation")),
+    }
+    return bare.withColumns(cleaned).withColumnsRenamed(
         {"distance": "distance_km", "duration": "duration_min"}
     )
 
 
 def clean_deliveries_exact(runner_orders: DataFrame) -> DataFrame:
     """As `clean_deliveries`, plus ``exact_km``: the distance before rounding, as a decimal."""
-    exact = parse_decimal(strip_units(F.col("distance"), DISTANCE_UNITS), "decimal(28,18)")
+    exact = parse_decimal(strip_units(F.col("distance"), UNITS["distance"]), "decimal(28,18)")
     deliveries = clean_deliveries(runner_orders.withColumn("exact_km", exact))
     return update_where(deliveries, F.isnull("distance_km"), {"exact_km": F.lit(None)})
 

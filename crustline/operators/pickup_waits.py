@@ -14,6 +14,8 @@ from crustline.operators.joins import hot_id_join, skew_join
 from crustline.operators.ordered import with_running_total
 from crustline.sources.scratch import materialize
 
+ATTEMPT = ("order_id", "runner_id", "pickup_time")
+
 
 def pickup_waits(
     items: DataFrame, deliveries: DataFrame, crowded_attempts: int = CROWDED_ATTEMPTS
@@ -21,29 +23,30 @@ def pickup_waits(
     """Partial sums over the pairs of a pizza row and an attempt, for the caller to add up.
 
     Besides ``order_id``, ``runner_id`` and ``pickup_time`` a row has ``pizzas`` (its pairs with a
-    product), ``waits`` (its pairs with both times) and ``minutes`` (the sum of those waits).
-    ``crowded_attempts`` only picks the method; the sums are exact either way.
+    product; null without a pickup), ``waits`` (its pairs with both times) and ``minutes`` (the sum
+    of those waits). ``crowded_attempts`` only picks the method; the sums are exact either way.
     """
-    attempts = deliveries.select("order_id", "runner_id", "pickup_time")
-    return combine_by_crowding(items, attempts, _waits_by_join, _waits_by_rank, crowded_attempts)
+    return combine_by_crowding(items, deliveries, waits_by_join, waits_by_rank, crowded_attempts)
 
 
-def _waits_by_join(items: DataFrame, attempts: DataFrame) -> DataFrame:
-    pizzas = items.withColumn("pizzas", F.isnotnull("pizza_id").cast("bigint"))
-    timed = F.isnotnull("order_time") & F.isnotnull("pickup_time")
-    return hot_id_join(pizzas, attempts, "order_id").select(
-        *attempts.columns,
-        "pizzas",
-        F.when(timed, 1.0).alias("waits"),
+def waits_by_join(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """`pickup_waits` with one row for each pair."""
+    flagged = items.withColumn("has_product", F.isnotnull("pizza_id"))
+    picked_up = F.isnotnull("pickup_time")
+    return hot_id_join(flagged, deliveries, "order_id").select(
+        *ATTEMPT,
+        F.when(picked_up, F.col("has_product").cast("bigint")).alias("pizzas"),
+        F.when(picked_up & F.isnotnull("order_time"), 1.0).alias("waits"),
         prep_minutes().cast("double").alias("minutes"),
     )
 
 
-def _waits_by_rank(items: DataFrame, attempts: DataFrame) -> DataFrame:
+def waits_by_rank(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """`pickup_waits` with one row for each distinct attempt. No pair is ever formed."""
     placed = items.groupBy("order_id", "order_time").agg(
         F.count("*").cast("double").alias("item_rows"), F.count("pizza_id").alias("pizzas")
     )
-    pickups = attempts.groupBy(attempts.columns).agg(F.count("*").alias("attempts"))
+    pickups = deliveries.groupBy(*ATTEMPT).agg(F.count("*").alias("attempts"))
     pickups = materialize(_with_clock(pickups, "pickup_time"), "crowded-pickups")
     placed = materialize(_with_clock(placed, "order_time"), "crowded-items")
     totals = placed.groupBy("order_id").agg(
@@ -54,8 +57,8 @@ def _waits_by_rank(items: DataFrame, attempts: DataFrame) -> DataFrame:
     corrected = pickups.join(_corrections(placed, pickups), ["order_id", "minute", "tick"], "left")
     minutes = F.col("timed_rows") * F.col("minute") - F.col("minute_sum") + F.col("correction")
     return skew_join(corrected, totals, "order_id").select(
-        *attempts.columns,
-        (F.col("attempts") * F.col("pizzas")).alias("pizzas"),
+        *ATTEMPT,
+        F.when(F.isnotnull("minute"), F.col("attempts") * F.col("pizzas")).alias("pizzas"),
         F.when(F.isnotnull("minute"), F.col("attempts") * F.col("timed_rows")).alias("waits"),
         (F.col("attempts") * minutes).alias("minutes"),
     )

@@ -1,6 +1,6 @@
 """The two packs of thirteen standard reports, each stored by one job.
 
-What several reports of a pack build on, such as the joined order lines, is computed once.
+A pack joins orders with deliveries once, and every report that needs the join reads that result.
 """
 
 from collections.abc import Mapping
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustline.operators.order_lines import order_lines
-from crustline.operators.pickup_waits import pickup_waits
 from crustline.operators.profiling import Statistics, profile_columns
+from crustline.operators.trip_sums import trip_sums
 from crustline.plans.inputs import Inputs
 from crustline.plans.prep_time import PREP_FEATURES_VIEW
 from crustline.reports import customers, prep_time, runners, trips, volume
@@ -58,7 +58,7 @@ def runner_reports(
     items: DataFrame, deliveries: DataFrame, signups: DataFrame
 ) -> dict[str, DataFrame]:
     """The runner and delivery reports by name. Most scan ``deliveries``, so pass a stored table."""
-    waits = pickup_waits(items, deliveries)
+    waits, distances, speeds = trip_sums(items, deliveries)
     features = keep_as_view(prep_time.order_prep_features(waits), PREP_FEATURES_VIEW)
     return {
         "weekly_signups": runners.weekly_signups(signups),
@@ -67,10 +67,10 @@ def runner_reports(
         "order_prep_features": features,
         "prep_moments": prep_time.prep_moments(features),
         "prep_size_correlation": prep_time.prep_size_correlation(features),
-        "avg_distance_per_customer": trips.avg_distance_per_customer(items, deliveries),
+        "avg_distance_per_customer": trips.avg_distance_per_customer(distances),
         "duration_range": trips.duration_range(deliveries),
         "delivery_speed": trips.delivery_speed(deliveries),
-        "delivery_speed_by_customer": trips.delivery_speed_by_customer(items, deliveries),
+        "delivery_speed_by_customer": trips.delivery_speed_by_customer(speeds),
         "assigned_per_runner": runners.assigned_per_runner(deliveries),
         "delivered_per_runner": runners.delivered_per_runner(deliveries),
         "runner_success_rate": runners.runner_success_rate(deliveries),

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crustline.operators.trip_sums import customer_distances, customer_speeds
 from crustline.plans.inputs import Inputs
 from crustline.reports import cancellations, runners, traffic, trips
 
@@ -57,7 +58,8 @@ def monthly_runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_distance_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the whole kilometres travelled for each customer, weighted by pizza."""
     inputs = Inputs(spark, data_dir)
-    return trips.avg_distance_per_customer(inputs.raw("customer_orders"), inputs.deliveries())
+    distances = customer_distances(inputs.raw("customer_orders"), inputs.deliveries())
+    return trips.avg_distance_per_customer(distances)
 
 
 def avg_distance_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def delivery_speed_exact_distance(spark: SparkSession, data_dir: str) -> DataFra
 def delivery_speed_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the speed of each successful delivery together with the customer it went to."""
     inputs = Inputs(spark, data_dir)
-    return trips.delivery_speed_by_customer(inputs.raw("customer_orders"), inputs.deliveries())
+    speeds = customer_speeds(inputs.raw("customer_orders"), inputs.deliveries())
+    return trips.delivery_speed_by_customer(speeds)
 
 
 def runner_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:

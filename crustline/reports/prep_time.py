@@ -24,7 +24,7 @@ def order_prep_features(waits: DataFrame) -> DataFrame:
         waits.groupBy("order_id")
         .agg(
             F.try_divide(F.sum("minutes"), F.sum("waits")).alias("order_prep_time"),
-            F.sum(F.when(F.isnotnull("pickup_time"), F.col("pizzas"))).alias("pizza_count"),
+            F.sum("pizzas").alias("pizza_count"),
         )
         .where(F.isnotnull("pizza_count"))
         .select("order_prep_time", "pizza_count", "order_id")

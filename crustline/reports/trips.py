@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crustline.functions.rounding import ratio_in_hundredths, round_float, round_ratio
 from crustline.functions.terms import is_delivered, is_measured, speed_fraction, speed_kmh
 from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import hot_id_join, never_broadcast, skew_join
+from crustline.operators.joins import never_broadcast, skew_join
 from crustline.operators.ordered import median_from_histogram
 from crustline.sources.scratch import materialize
 
@@ -19,13 +19,10 @@ def timed_trips(deliveries: DataFrame) -> DataFrame:
     return where_parsed(deliveries.where(is_delivered()), timed)
 
 
-def avg_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Mean whole kilometres over a customer's pairs of pizza and attempt, cancelled or not."""
-    distances = deliveries.groupBy("order_id").agg(
-        F.sum("distance_km").cast("double").alias("km"), F.count("distance_km").alias("trips")
-    )
-    mean = round_ratio(F.sum("km"), F.sum("trips")).alias("avg_distance")
-    return hot_id_join(items, distances, "order_id").groupBy("customer_id").agg(mean)
+def avg_distance_per_customer(distances: DataFrame) -> DataFrame:
+    """Mean whole kilometres over `customer_distances`, so that large orders weigh more."""
+    mean = round_ratio(F.sum("km"), F.sum("trips"))
+    return distances.groupBy("customer_id").agg(mean.alias("avg_distance"))
 
 
 def avg_distance_per_trip(items: DataFrame, exact_deliveries: DataFrame) -> DataFrame:
@@ -78,20 +75,10 @@ def delivery_speed_exact_distance(exact_deliveries: DataFrame) -> DataFrame:
     )
 
 
-def delivery_speed_by_customer(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """A runner's mean speed on each delivered order, beside each of its customers, by runner.
-
-    All pizzas of an order rode on the same trips, so the mean is taken before the join.
-    """
-    speeds = (
-        deliveries.where(is_delivered())
-        .groupBy("order_id", "runner_id")
-        .agg(round_float(F.avg(speed_kmh())).alias("speed"))
-    )
+def delivery_speed_by_customer(speeds: DataFrame) -> DataFrame:
+    """`customer_speeds` to two places, sorted by runner. The further keys divide a hot runner."""
     keys = ["runner_id", "order_id", "customer_id"]
-    served = items.select("order_id", "customer_id").distinct()
-    joined = served.join(never_broadcast(speeds), "order_id")
-    return joined.select(*keys, "speed").orderBy(keys)
+    return speeds.select(*keys, round_float(F.col("speed")).alias("speed")).orderBy(keys)
 
 
 def runner_speed_trend(deliveries: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ def test_pickup_waits_are_exact_by_either_method(spark, crowded_attempts):
         for same_order, runner, picked_up in attempts:
             if order is not None and order == same_order:
                 sums = expected[order, runner, picked_up]
-                sums["pizzas"] += pizza is not None
+                sums["pizzas"] += pizza is not None and picked_up is not None
                 if placed and picked_up:
                     sums.update(waits=1, minutes=int((picked_up - placed) / timedelta(minutes=1)))
 

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from crustline.catalog import jobs
+from crustline.operators.trip_sums import trip_sums
+from crustline.plans.inputs import Inputs
+from crustline.reports import prep_time, trips
 from crustline.sources import files
 from tests.support import assert_meets_specification, physical_plan, sample_dir, statements
 
@@ -48,6 +51,19 @@ def test_sample_tables(spark, monkeypatch, job):
     assert not UNSCALABLE_STEPS.findall("".join([*plans, physical_plan(result)]))
 
 
+@pytest.mark.parametrize("crowded_attempts", [1, 100, 10**6], ids=["apart", "mixed", "at once"])
+def test_one_join_serves_four_reports(spark, messy_dir, crowded_attempts):
+    inputs = Inputs(spark, messy_dir)
+    sums = trip_sums(inputs.items(), inputs.deliveries(), crowded_attempts)
+    for report, rows in [
+        (prep_time.avg_pickup_minutes, sums.waits),
+        (prep_time.order_prep_features, sums.waits),
+        (trips.avg_distance_per_customer, sums.distances),
+        (trips.delivery_speed_by_customer, sums.speeds),
+    ]:
+        assert_meets_specification(report.__name__, report(rows), messy_dir)
+
+
 @pytest.mark.parametrize("job", SORTED_JOBS)
 def test_rows_come_in_order(spark, messy_dir, job):
     column, descending = SORTED_JOBS[job]
