@@ -26,11 +26,11 @@ def combine_by_crowding(
     none, and the second method costs nothing.
     """
     ids = busy_ids(attempts, "order_id", crowded_attempts)
-    count = ids.count()
-    if not count:
+    if ids.isEmpty():
         return ordinary(items, attempts)
 
-    ids = broadcast_if_few(materialize(ids, "crowded-orders"), count)
+    ids = materialize(ids, "crowded-orders")
+    ids = broadcast_if_few(ids, ids.count())
     quiet = [skew_join(rows, ids, "order_id", "left_anti") for rows in (items, attempts)]
     busy = [skew_join(rows, ids, "order_id", "left_semi") for rows in (items, attempts)]
     return ordinary(*quiet).unionByName(crowded(*busy))

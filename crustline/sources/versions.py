@@ -24,9 +24,11 @@ def add(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
 def current(spark: SparkSession, parent: str, tables: str = "*") -> dict[str, str]:
     """Where the rows lie of each table in ``parent`` whose name fits the pattern ``tables``."""
     markers = files.matching(spark, f"{parent}/{tables}/{ANY_VERSION}/{files.SUCCESS_MARKER}")
-    finished = sorted((marker.rsplit("/", 1)[0] for marker in markers), key=_number)
-    return {folder.split("/")[-2]: folder for folder in finished}
+    finished = filter(_number, (marker.rsplit("/", 1)[0] for marker in markers))
+    return {folder.split("/")[-2]: folder for folder in sorted(finished, key=_number)}
 
 
 def _number(folder: str) -> int:
-    return int(folder.rsplit("/v", 1)[1])
+    """The version's number, or 0 for somebody else's folder such as ``v1-backup``."""
+    digits = folder.rsplit("/v", 1)[1]
+    return int(digits) if digits.isdecimal() else 0

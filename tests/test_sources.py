@@ -97,7 +97,7 @@ def test_a_half_written_table_is_refused_until_it_is_replaced(spark, tmp_path):
 def test_replacing_deletes_nothing_and_a_failed_write_changes_nothing(spark, tmp_path):
     database = Database(spark, tmp_path)
     old = database.replace("t", frame(spark, PAIRS, [(1, "old")]))
-    (tmp_path / "t" / "notes.txt").write_text("kept by somebody else")
+    old.write.parquet(str(tmp_path / "t" / "v1-backup"))
     with pytest.raises(Exception, match="disk full"):
         database.replace("t", old.withColumn("v", F.raise_error("disk full").cast("string")))
     assert_same_rows(database.read("t"), [(1, "old")])
@@ -106,7 +106,7 @@ def test_replacing_deletes_nothing_and_a_failed_write_changes_nothing(spark, tmp
         database.replace("t", database.read("t").withColumn("id", F.col("id") + 1))
     assert_same_rows(database.read("t"), [(10, "old")])
     assert_same_rows(old, [(1, "old")])
-    assert (tmp_path / "t" / "notes.txt").exists()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "t" / "v1-backup")), [(1, "old")])
 
 
 def test_the_catalog_follows_a_replaced_table(spark, tmp_path):
