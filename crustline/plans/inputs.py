@@ -41,6 +41,10 @@ class Inputs:
         """`items` with the number of their order's attempts and successes."""
         return order_lines(self.items(), self.deliveries())
 
+    def lossless_lines(self) -> DataFrame:
+        """As `lines`, from `lossless_items`."""
+        return order_lines(self.lossless_items(), self.deliveries())
+
     def order_facts(self) -> DataFrame:
         """One row per order, with its pizzas and its outcome."""
         return order_facts(self.lossless_items(), self.deliveries())

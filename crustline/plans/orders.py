@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crustline.functions.terms import is_changed
-from crustline.operators.order_lines import order_lines
 from crustline.plans.inputs import Inputs
 from crustline.reports import customers, volume
 
@@ -99,22 +97,17 @@ def change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered pizzas that had exclusions or extras."""
-    inputs = Inputs(spark, data_dir)
-    lines = order_lines(inputs.items().where(is_changed()), inputs.deliveries())
-    return customers.delivered_changed_items(lines)
+    return customers.delivered_changed_items(Inputs(spark, data_dir).lines())
 
 
 def delivered_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each customer's delivered pizzas into changed and unchanged, losing no list."""
-    inputs = Inputs(spark, data_dir)
-    lines = order_lines(inputs.lossless_items(), inputs.deliveries())
-    return customers.delivered_change_breakdown(lines)
+    return customers.delivered_change_breakdown(Inputs(spark, data_dir).lossless_lines())
 
 
 def delivered_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered pizzas that had both exclusions and extras."""
-    inputs = Inputs(spark, data_dir)
-    return customers.delivered_both_changes(inputs.lossless_items(), inputs.deliveries())
+    return customers.delivered_both_changes(Inputs(spark, data_dir).lossless_lines())
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def change_breakdown(lines: DataFrame) -> DataFrame:
 
 def delivered_changed_items(lines: DataFrame) -> DataFrame:
     """Pizzas with exclusions **or** extras, once for each successful attempt."""
-    return delivered_lines(lines).agg(F.zeroifnull(_changes()).alias("excl_and_extras"))
+    changed = delivered_lines(lines).where("changed")
+    return changed.agg(F.zeroifnull(F.sum("successes")).alias("excl_and_extras"))
 
 
 def delivered_change_breakdown(lines: DataFrame) -> DataFrame:
@@ -91,11 +92,10 @@ def delivered_change_breakdown(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivered_both_changes(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+def delivered_both_changes(lines: DataFrame) -> DataFrame:
     """Delivered pizzas with exclusions **and** extras, each counted once."""
-    both = items.where(F.isnotnull("exclusions") & F.isnotnull("extras"))
-    delivered = delivered_lines(order_lines(both, deliveries))
-    return delivered.agg(F.count("*").alias("excl_and_extras"))
+    both = delivered_lines(lines).where(F.isnotnull("exclusions") & F.isnotnull("extras"))
+    return both.agg(F.count("*").alias("excl_and_extras"))
 
 
 def customer_profile(items: DataFrame, deliveries: DataFrame) -> DataFrame:
