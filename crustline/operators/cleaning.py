@@ -58,10 +58,10 @@ def clean_items(customer_orders: DataFrame) -> DataFrame:
     The second rule loses a filled list that stands beside a blank one. The standard reports are
     defined with that loss; `clean_items_lossless` avoids it.
     """
-    items = customer_orders.withColumns(
-        {name: null_if_placeholder(F.col(name)) for name in LIST_COLUMNS}
+    erased = F.when(_has_blank_list(), None)
+    return customer_orders.withColumns(
+        {name: erased.otherwise(null_if_placeholder(F.col(name))) for name in LIST_COLUMNS}
     )
-    return update_where(items, _has_blank_list(), {name: F.lit(None) for name in LIST_COLUMNS})
 
 
 def clean_items_lossless(customer_orders: DataFrame) -> DataFrame:

@@ -71,15 +71,21 @@ def merge_updates(database: Database, deliveries: KeyedTable, updates: DataFrame
     set_aside = BatchLog(database.spark, database.path("updates_without_order"), updates.schema)
     set_aside.append_unseen(updates.where(F.isnull("order_id")), "update_id")
 
+    batch, newest = deliveries.last_batch() + 1, latest_updates(updates)
+    # The opening rows have no version, so the first merge has nothing to compare with.
+    if batch > 1:
+        newest = newer_than_stored(newest, narrow_to(deliveries.read(), updates, "order_id"))
+    deliveries.upsert(batch, clean_deliveries(newest))
+
+
+def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates whose order is stored in an older version, without a version or not at all."""
     version = F.struct(*VERSION_COLUMNS)
-    applied = (
-        narrow_to(deliveries.read(), updates, "order_id")
-        .where(F.isnotnull("update_id"))
-        .select(F.col("order_id").alias("stored_order"), version.alias("stored_version"))
+    applied = stored.where(F.isnotnull("update_id")).select(
+        F.col("order_id").alias("stored_order"), version.alias("stored_version")
     )
     outdated = (F.col("order_id") == F.col("stored_order")) & (version <= F.col("stored_version"))
-    newer = latest_updates(updates).join(applied, outdated, "left_anti")
-    deliveries.upsert(deliveries.last_batch() + 1, clean_deliveries(newer))
+    return updates.join(applied, outdated, "left_anti")
 
 
 def adjust_totals(totals: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
