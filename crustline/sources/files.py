@@ -60,9 +60,14 @@ def read_note(spark: SparkSession, file: str) -> dict | None:
 
 def write_note(spark: SparkSession, file: str, content: dict) -> None:
     """Write a small JSON file."""
+    write_bytes(spark, file, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small binary file."""
     file_system, path = _resolve(spark, file)
     with closing(file_system.create(path, True)) as stream:
-        stream.write(bytearray(json.dumps(content).encode()))
+        stream.write(bytearray(content))
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
