@@ -19,8 +19,10 @@ from crustline.sources.scratch import materialize
 HALF_LIFE_DAYS = 84
 # With this many recent pizzas on a weekday, a product's own pattern weighs as much as the overall.
 PRIOR_PIZZAS = 1000
-# A shorter history is taken as flat.
-MIN_TREND_DAYS = 56
+# A history of this many days has its slope halved; a longer one is trusted more, a shorter less.
+HALF_TRUST_DAYS = 56
+# In a break between two days with sales, the empty days count half as much after this many.
+BREAK_HALF_LIFE_DAYS = 3
 
 
 def daily_sales(items: DataFrame) -> DataFrame:
@@ -76,12 +78,32 @@ def _decay(age):
 
 def _forecast_totals(totals_by_age: Mapping[int, int], days: int) -> np.ndarray:
     """All products' pizzas on each coming day: a weighted trend line times a weekday factor."""
+    if not totals_by_age:
+        return np.zeros(days)
     past, future = np.arange(-max([7, *totals_by_age]), 0), np.arange(days)
     pizzas = np.array([totals_by_age.get(-day, 0) for day in past], dtype=float)
-    weights = _decay(-past)
-    degree = 1 if len(past) >= MIN_TREND_DAYS else 0
-    trend = np.polynomial.Polynomial.fit(past, pizzas, degree, w=np.sqrt(weights))
-    observed = np.bincount(past % 7, weights * pizzas)
-    expected = np.bincount(past % 7, weights * np.maximum(trend(past), 0))
-    factors = np.divide(observed, expected, out=np.zeros(7), where=expected > 0)
-    return np.maximum(trend(future), 0) * factors[future % 7]
+    weights, weekday = _decay(-past) * _trading(pizzas), past % 7
+
+    def weekday_ratio(values: np.ndarray, bases: np.ndarray | float) -> np.ndarray:
+        above, below = np.bincount(weekday, weights * values), np.bincount(weekday, weights * bases)
+        return np.divide(above, below, out=np.ones(7), where=below > 0)
+
+    # The slope compares each weekday only with itself, so that the weekly pattern is no trend.
+    offsets = past - weekday_ratio(past, 1.0)[weekday]
+    slope = weights @ (offsets * pizzas) / (weights @ offsets**2 + HALF_TRUST_DAYS**3 / 12)
+    level = np.average(pizzas - slope * past, weights=weights)
+    factors = weekday_ratio(pizzas, np.maximum(level + slope * past, 0))
+    return np.maximum(level + slope * future, 0) * factors[future % 7]
+
+
+def _trading(pizzas: np.ndarray) -> np.ndarray:
+    """How far each day tells of demand, from 0 to 1, rather than of a business that was not open.
+
+    Days count once the sales so far near those of a typical day, so that stray early dates open no
+    history. They fade again during a long break, unless that lasts to the present.
+    """
+    opened = np.minimum(np.cumsum(pizzas) / np.median(pizzas[pizzas > 0]), 1) ** 4
+    day = np.arange(len(pizzas))
+    last_sale = np.maximum.accumulate(np.where(pizzas > 0, day, 0))
+    break_length = np.where(last_sale < last_sale[-1], day - last_sale, 0)
+    return opened * 0.5 ** (break_length / BREAK_HALF_LIFE_DAYS)

@@ -3,20 +3,15 @@
 Customers are sorted into a few tastes, each a distribution over the menu: a mixture of
 multinomials, fitted by alternating between the two. A customer is offered the products that are
 most popular within their taste. The work is linear in the purchases, as neither products nor
-customers are ever paired with each other.
+customers are ever paired with each other. Every product counts, and none is brought to the driver.
 """
 
-import json
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crustline.operators.joins import skew_join
+from crustline.operators.joins import broadcast_if_few, skew_join
 from crustline.sources.scratch import materialize
 
-# Tastes are told apart by at most this many best sellers. Any product can be suggested.
-TELLING_PRODUCTS = 1000
 # Every taste also holds this many pizzas of the overall mix, so that it rules no product out.
 PRIOR_PIZZAS = 100
 # At the start, a taste differs from the overall mix by this extra share for one best seller.
@@ -40,63 +35,78 @@ def recommend(
     # A customer's purchases and a taste's ranking each hold a product of the menu at most once.
     bought = F.collect_list(F.struct("pizza_id", "weight")).alias("bought")
     customers = materialize(purchases.groupBy("customer_id").agg(bought), "purchases")
-    sales = customers.select(F.inline("bought")).groupBy("pizza_id").sum("weight")
-    best_sellers = dict(sales.orderBy(F.desc("sum(weight)"), "pizza_id").take(TELLING_PRODUCTS))
-    prior_share = PRIOR_PIZZAS / (sum(best_sellers.values()) or 1)
-
-    products, sold = list(best_sellers), np.array([*best_sellers.values()])
-    appetites = sold[:, None] + SEED_SHARE * sold.sum() * np.eye(len(sold), tastes)
-    for _ in range(refinements):
-        assigned = customers.withColumn("taste", _likeliest_taste(products, appetites))
-        profiles = _profiles(assigned, tastes, prior_share)
-        learned = dict(profiles.where(F.col("pizza_id").isin(products)).collect())
-        appetites = np.reshape([learned[product] for product in products], appetites.shape)
-
-    assigned = customers.withColumn("taste", _likeliest_taste(products, appetites))
-    return _best_untried(assigned, _profiles(assigned, tastes, prior_share), suggestions)
-
-
-def _likeliest_taste(products: list[int], appetites: np.ndarray) -> Column:
-    """The taste that best explains what a customer ``bought``, given each product's appetites."""
-    log_shares = np.log(appetites / appetites.sum(axis=0))
-    log_shares_of = F.map_from_arrays(
-        F.from_json(F.lit(json.dumps(products)), "array<bigint>"),
-        F.from_json(F.lit(json.dumps(log_shares.tolist())), "array<array<double>>"),
+    sales = customers.select(F.inline("bought")).groupBy("pizza_id")
+    sales = materialize(sales.agg(F.sum("weight").alias("sold")), "sales")
+    products, sold = sales.agg(F.count("*"), F.coalesce(F.sum("sold"), F.lit(1.0))).first()
+
+    profiles = _seed_profiles(sales, tastes, SEED_SHARE * sold)
+    for refinement in range(refinements + 1):
+        assigned = _assign(customers, profiles, tastes, products)
+        if refinement == refinements:
+            assigned = materialize(assigned, "tastes")
+        profiles = materialize(_profiles(assigned, tastes, PRIOR_PIZZAS / sold), "appetites")
+    rankings = broadcast_if_few(_rankings(profiles), products * tastes)
+    return _best_untried(assigned, rankings, suggestions)
+
+
+def _seed_profiles(sales: DataFrame, tastes: int, extra: float) -> DataFrame:
+    """As `_profiles`: the overall mix, in which each taste wants more of another best seller."""
+    best_first = [F.desc(F.round("sold", 6)), "pizza_id"]
+    place = F.row_number().over(Window.orderBy(*best_first)) - 1
+    seeds = sales.orderBy(*best_first).limit(tastes).select("pizza_id", place.alias("seed"))
+    appetites = [
+        F.col("sold") + F.when(F.col("seed") == taste, extra).otherwise(0) for taste in range(tastes)
+    ]
+    seeded = sales.join(F.broadcast(seeds), "pizza_id", "left")
+    return seeded.select("pizza_id", F.array(*appetites).alias("appetites"))
+
+
+def _assign(customers: DataFrame, profiles: DataFrame, tastes: int, products: int) -> DataFrame:
+    """Add the ``likeliest`` tastes for what each customer bought: one, unless several tie."""
+    appetites = [F.col("appetites")[taste] for taste in range(tastes)]
+    totals = profiles.agg(*map(F.sum, appetites)).first()
+    logs = F.array(*(F.log(appetite / total) for appetite, total in zip(appetites, totals)))
+    shares = broadcast_if_few(profiles.select("pizza_id", logs.alias("logs")), products * tastes)
+    evidence = skew_join(customers.select("customer_id", F.inline("bought")), shares, "pizza_id")
+    # Rounding hides the order in which the floats were added.
+    fits = [F.round(F.sum(F.col("weight") * F.col("logs")[taste]), 6) for taste in range(tastes)]
+    fitted = evidence.groupBy("customer_id").agg(
+        F.collect_list(F.struct("pizza_id", "weight")).alias("bought"), F.array(*fits).alias("fits")
     )
-
-    def add_evidence(fits: Column, purchase: Column) -> Column:
-        logs = F.try_element_at(log_shares_of, purchase["pizza_id"])
-        added = F.zip_with(fits, logs, lambda fit, log: fit + purchase["weight"] * log)
-        return F.coalesce(added, fits)
-
-    def best(fits: Column) -> Column:
-        return (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
-
-    return F.aggregate("bought", F.array_repeat(F.lit(0.0), appetites.shape[1]), add_evidence, best)
+    best = F.array_max("fits")
+    likeliest = F.filter(F.lit(list(range(tastes))), lambda taste: F.col("fits")[taste] == best)
+    return fitted.select("customer_id", "bought", likeliest.alias("likeliest"))
 
 
 def _profiles(customers: DataFrame, tastes: int, prior_share: float) -> DataFrame:
-    """One row per product with its ``appetites``: how much of it each taste buys."""
-    appetites = [
-        F.sum(F.col("weight") * ((F.col("taste") == taste).cast("int") + prior_share))
+    """One row per product with its ``appetites``: how much of it each taste buys.
+
+    A customer who fits several tastes equally is shared among them, and so pulls toward none.
+    """
+    parts = [
+        F.array_contains("likeliest", taste).cast("int") / F.size("likeliest")
         for taste in range(tastes)
     ]
-    bought = customers.select("taste", F.inline("bought"))
+    appetites = [F.sum(F.col("weight") * (part + prior_share)) for part in parts]
+    bought = customers.select("likeliest", F.inline("bought"))
     return bought.groupBy("pizza_id").agg(F.array(*appetites).alias("appetites"))
 
 
-def _best_untried(customers: DataFrame, profiles: DataFrame, suggestions: int) -> DataFrame:
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("appetite"), "pizza_id")))["pizza_id"]
-    rankings = (
+def _rankings(profiles: DataFrame) -> DataFrame:
+    ranking = F.sort_array(F.collect_list(F.struct(-F.round("appetite", 6), "pizza_id")))
+    return (
         profiles.select("pizza_id", F.posexplode("appetites").alias("taste", "appetite"))
         .groupBy("taste")
-        .agg(ranking.alias("ranking"))
+        .agg(ranking["pizza_id"].alias("ranking"))
     )
+
+
+def _best_untried(customers: DataFrame, rankings: DataFrame, suggestions: int) -> DataFrame:
     # Even if all that a customer bought leads the ranking, the next few places are untried.
     leaders = F.slice("ranking", 1, F.size("bought") + suggestions)
     untried = F.slice(F.array_except(leaders, "bought.pizza_id"), 1, suggestions)
     return (
-        skew_join(customers, rankings, "taste", "left")
+        skew_join(customers.withColumn("taste", F.col("likeliest")[0]), rankings, "taste", "left")
         .select("customer_id", F.posexplode(untried).alias("place", "pizza_id"))
         .select("customer_id", (F.col("place") + 1).alias("suggestion_rank"), "pizza_id")
     )

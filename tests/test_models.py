@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from crustline.models.recommendations import recommend
 from crustline.models.robust_line import robust_prep_time_fit
 from crustline.plans import models, prep_time
 from tests.messy_data import messy_tables
@@ -91,6 +92,30 @@ def test_forecast_follows_the_weekday_pattern(spark, tmp_path):
         assert row.forecast == pytest.approx(row.order_date.weekday())
 
 
+@pytest.mark.parametrize(
+    "strays", [[at("1970-01-01")], [at("1970-01-01")] * 900, [CUTOFF - timedelta(45)]], ids=len
+)
+def test_stray_dates_before_a_short_history_do_not_bend_the_forecast(spark, tmp_path, strays):
+    days = [CUTOFF - timedelta(back) for back in range(1, 31)]
+    times = [*strays, *(day for day in days for _ in range(100 + 10 * day.weekday()))]
+    rows = [(1, 1, 1, None, None, time) for time in times]
+    forecast = models.daily_demand_forecast(spark, write_tables(tmp_path, customer_orders=rows))
+    for row in forecast.collect():
+        assert row.forecast == pytest.approx(100 + 10 * row.order_date.weekday(), rel=0.02)
+
+
+def test_a_slope_is_trusted_more_the_longer_it_has_lasted(spark, tmp_path):
+    def weekly_growth(days: int) -> float:
+        times = [CUTOFF - timedelta(back) for back in range(1, days + 1) for _ in range(300 - back)]
+        rows = [(1, 1, 1, None, None, time) for time in times]
+        data_dir = write_tables(tmp_path / str(days), customer_orders=rows)
+        forecast = sorted(models.daily_demand_forecast(spark, data_dir).collect())
+        return forecast[7].forecast - forecast[0].forecast
+
+    brief, almost, eight_weeks, long = map(weekly_growth, (14, 55, 56, 250))
+    assert 0 < brief < 0.5 < almost < eight_weeks < almost + 0.2 < 6.5 < long < 7.1
+
+
 def purchases(data_dir: str) -> tuple[dict[int, set], dict[int, set]]:
     """Each customer's listed products before the cut-off, and from it on."""
     earlier, later = defaultdict(set), defaultdict(set)
@@ -130,6 +155,19 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
     assert hits >= 1.4 * baseline
 
 
+def test_buyers_of_rare_products_get_suggestions_of_their_own_taste(spark):
+    rng, bought = random.Random(0), []
+    for customer in range(3000):
+        first = customer % 3 * 10_000
+        staples = [] if customer < 300 else [first + n for n in range(4)]
+        rarities = rng.sample(range(first + 100, first + 1000), 5)
+        bought += [(customer, pizza, 1.0) for pizza in staples + rarities]
+    rows = frame(spark, "customer_id long, pizza_id long, weight double", bought)
+    suggested = recommend(rows).where("customer_id < 300").collect()
+    assert len(suggested) == 900
+    assert all(row.pizza_id // 10_000 == row.customer_id % 3 for row in suggested)
+
+
 def test_recommendations_with_few_or_no_candidates(spark, messy_dir, empty_dir):
     assert {len(offer) for offer in checked_suggestions(spark, messy_dir).values()} > {0, 1}
     assert checked_suggestions(spark, empty_dir) == {}
