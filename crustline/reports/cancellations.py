@@ -9,37 +9,45 @@ from crustline.functions.rounding import percentage
 from crustline.functions.terms import is_delivered
 from crustline.operators.joins import overall
 
-# Phrases that give a cause away, as regular expressions over whole words. Where a reason holds
-# several, the first one in the text decides. "external" is nobody's fault.
+# All patterns are regular expressions over whole words. "external" is nobody's fault.
+# What each party is called.
+PARTIES = {
+    "customer": "customer|client|guest|recipient|buyer",
+    "kitchen": "restaurant|pizzeria|kitchen|store|shop|chef|cook|baker|staff|manager|dispatch(er)?",
+    "runner": "runner|courier|rider|driver|delivery (guy|man|woman|person)",
+    "external": "app|website|system|server|network|call|police",
+}
+# What stands before a party that acts: "by", or the start of a clause.
+BEFORE_ACTOR = r"(\A|[.,;:!(-]|\b(by|and|but|so|as|since|when|after|that)\b)\s*((the|an?|our) )?"
+# What follows a party that only reports or suffers something.
+AFTER_BYSTANDER = (
+    r"sa(id|ys)|report\w*|complain\w*|found|wait\w*|(could ?n.t|unable to) (reach|contact)"
+    r"|(was|got|is) (told|kept|sent|given|stuck|held|hit|robbed|attacked|turned)|stuck"
+)
+# Phrases that give a cause away when no actor is named. Words such as "accident", "crashed" or
+# "late" could be anybody's doing, and are not among them.
 CAUSE_PHRASES = {
     "customer": (
-        r"(customer|client|guest) (cancel\w*|refus\w*|request\w*|absent|unreachable|no.show)",
-        r"by (the )?(customer|client|guest)",
-        r"(nobody|no.one|not) (was )?(at the door|(at )?home|there|answer\w*)",
-        r"no answer",
+        r"(nobody|no.one|not) (was )?(at the door|(at )?home|answer\w*)",
+        r"no answer|(could ?n.t|unable to) (reach|contact) (the )?(customer|client|guest)",
         r"changed? (of|\w+) mind",
         r"(wrong|incomplete|bad) address|address (not found|wrong|unknown)",
-        r"(payment|card) (declined|failed|refused)",
-        r"duplicate order|ordered (twice|by mistake)",
+        r"(payment|card) (was )?(declined|failed|refused)",
+        r"duplicate order|ordered (twice|by (mistake|accident))",
     ),
     "kitchen": (
-        r"(restaurant|kitchen|store|shop) (cancel\w*|closed|busy|error|fire|overload\w*)",
-        r"by (the )?(restaurant|kitchen|store|shop|dispatch)",
-        r"at the counter|au comptoir",
+        r"at the counter|au comptoir|an der theke|en el mostrador|al bancone",
         r"oven",
         r"out of (dough|stock|cheese|sauce|toppings?|ingredients?|boxes)|sold out",
-        r"(waited|took) too long|not ready",
+        r"waited too long|kept waiting|(order|pizza|food) (was )?not ready",
         r"burnt|burned|undercooked|wrong (pizza|toppings?)",
     ),
     "runner": (
-        r"(runner|courier|rider) (cancel\w*|sick|ill|late|lost|unavailable|no.show)",
-        r"by (the )?(runner|courier|rider)",
-        r"flat (tyre|tire|battery)|puncture",
-        r"(bike|scooter|car|van) (broke\w*|stolen|trouble)|breakdown|out of (fuel|petrol|gas)",
-        r"accident|crash(ed)?|got lost|dropped",
+        r"flat (tyre|tire)|puncture|out of (fuel|petrol)",
+        r"(bike|bicycle|moped|scooter|car|van) (broke\w*|breakdown|trouble|would ?n.t start)",
     ),
     "external": (
-        r"storm\w*|snow\w*|flood\w*|weather",
+        r"storm\w*|snow\w*|flood\w*|weather|traffic",
         r"roads? (closed|closure|blocked)|power (cut|outage)",
     ),
 }
@@ -49,13 +57,24 @@ Phrases = Mapping[str, Sequence[str]]
 
 
 def cause_of(reason: Column, phrases: Phrases = CAUSE_PHRASES) -> Column:
-    """The cause whose phrase comes first in the text, in any case; ``unknown`` without one."""
-    mentions = []
-    for cause, patterns in phrases.items():
-        position = F.regexp_instr(reason, F.lit(rf"(?iU)\b({'|'.join(patterns)})\b"))
-        mention = F.struct(position.alias("position"), F.lit(cause).alias("cause"))
-        mentions.append(F.when(position > 0, mention))
-    return F.coalesce(F.array_min(F.array(*mentions))["cause"], F.lit(UNKNOWN_CAUSE))
+    """Whose doing a cancellation is, from its reason in any case; ``unknown`` if that is not clear.
+
+    The first party that is named as acting decides, and without one the first telling phrase. What
+    follows "because" or "due to" is read before the rest.
+    """
+    by_actor = {
+        cause: rf"{BEFORE_ACTOR}({names})s?\b(?! ({AFTER_BYSTANDER})\b)"
+        for cause, names in PARTIES.items()
+        if cause in phrases
+    }
+    by_phrase = {cause: rf"\b({'|'.join(patterns)})\b" for cause, patterns in phrases.items()}
+    explanation = F.regexp_substr(reason, F.lit(r"(?is)(?<=\bbecause\b|\bdue to\b).+"))
+
+    def read(text: Column) -> Column:
+        return F.coalesce(_first_mentioned(text, by_actor), _first_mentioned(text, by_phrase))
+
+    explained = F.when(explanation.isNotNull(), read(explanation))
+    return F.coalesce(explained, read(reason), F.lit(UNKNOWN_CAUSE))
 
 
 def cancellation_reasons(deliveries: DataFrame) -> DataFrame:
@@ -92,3 +111,13 @@ def runner_fair_success_rate(deliveries: DataFrame, phrases: Phrases = CAUSE_PHR
         percentage(delivered, F.count("*")).alias("successful_delivery_perc"),
         percentage(delivered, delivered + own_failures).alias("fair_delivery_perc"),
     )
+
+
+def _first_mentioned(text: Column, patterns: Mapping[str, str]) -> Column:
+    """The cause whose pattern matches earliest in the text, or null."""
+    mentions = []
+    for cause, pattern in patterns.items():
+        position = F.regexp_instr(text, F.lit(f"(?iU){pattern}"))
+        mention = F.struct(position.alias("position"), F.lit(cause).alias("cause"))
+        mentions.append(F.when(position > 0, mention))
+    return F.array_min(F.array(*mentions))["cause"] if mentions else F.lit(None)

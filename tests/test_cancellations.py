@@ -19,6 +19,27 @@ CAUSES = {
     "ring twice " * 500 + "then the scooter broke down": "runner",
     "Storm warning, then a puncture": "external",
     "Puncture, then a storm": "runner",
+    "Customer ordered by accident": "customer",
+    "Chef dropped the pizza": "kitchen",
+    "App crashed": "external",
+    "Call dropped": "external",
+    "Runner took too long": "runner",
+    "Runner went to the wrong address": "runner",
+    "Driver cancelled": "runner",
+    "our courier overslept": "runner",
+    "Sorry - the cook mixed up two tickets": "kitchen",
+    "Recipient fell asleep": "customer",
+    "Box eaten by a rider": "runner",
+    "Customer cancelled because the driver was rude": "runner",
+    "Runner gave up due to heavy snowfall": "external",
+    "Guest complained that the courier never rang": "runner",
+    "Runner could not reach the customer": "customer",
+    "Driver says nobody was home": "customer",
+    "Runner was robbed": "unknown",
+    "Accident": "unknown",
+    "dropped": "unknown",
+    "It took too long": "unknown",
+    "order got lost": "unknown",
     "unproven": "unknown",
     "n/a": "unknown",
     "\t": "unknown",
