@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crustline.sources.concurrency import map_concurrently
-from crustline.sources.files import is_file
-from crustline.sources.schemas import SCHEMAS, check_schema
+from crustline.sources.file_schemas import check_every_file
+from crustline.sources.files import is_file, matching
+from crustline.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(_table_path(data_dir, table))
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder holds that raw table."""
+    return bool(matching(spark, _table_path(data_dir, table)))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
@@ -43,9 +49,12 @@ def actual_schemas(
 
 
 def read_checked(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    """Scan raw tables, refusing all of them if one does not fit its declared schema."""
-    for table, schema in actual_schemas(spark, data_dir, tables).items():
-        check_schema(table, schema, SCHEMAS[table])
+    """Scan raw tables, refusing all of them if any file does not fit its declared schema."""
+
+    def check(table: str) -> None:
+        check_every_file(spark, table, _table_path(data_dir, table), SCHEMAS[table])
+
+    map_concurrently(spark, check, tables)
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
