@@ -3,30 +3,39 @@
 Each returns text that the strict cleaning accepts, or null if the value stays a mystery.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crustline.functions.parsing import parse_timestamp
+from crustline.functions.parsing import parse_rounded, parse_timestamp
 
-KM_PER_MILE = "1.609344"
+KM_PER_MILE = Decimal("1.609344")
+KM_PER_METRE = Decimal("0.001")
 
-_AMOUNT = r"(\d{1,6}(?:[.,]\d{1,6})?)"
+_AMOUNT = r"(\d++(?:[.,]\d++)?)"
 
 
 def repair_distance(text: Column) -> Column:
-    """Kilometres to two places, from any case of unit, a decimal comma or miles."""
-    kilometres = _number(text, rf"{_AMOUNT} *(?:km)?")
+    """Kilometres to two places, from any case of unit, a decimal comma, miles or metres."""
+    kilometres = _number(text, rf"{_AMOUNT} *(?:kms?|kilomet(?:re|er)s?)?")
     miles = _number(text, rf"{_AMOUNT} *mi(?:les?)?")
-    converted = miles * F.lit(KM_PER_MILE).cast("decimal(7,6)")
-    return F.coalesce(kilometres, converted).cast("decimal(10,2)").cast("string")
+    # Nobody gives metres to three places, so there a comma or point separates thousands.
+    ungrouped = F.regexp_replace(text, r"(?<=\d)[.,](?=\d{3}(?!\d))", "")
+    metres = _number(ungrouped, rf"{_AMOUNT} *m(?:et(?:re|er)s?)?")
+    return _written(F.coalesce(kilometres, miles * KM_PER_MILE, metres * KM_PER_METRE), places=2)
 
 
 def repair_duration(text: Column) -> Column:
-    """Whole minutes, from any case or abbreviation of the unit, ``1h 5m`` or ``01:05``."""
-    minutes = _number(text, rf"{_AMOUNT} *(?:m|mins?|minutes?)?")
-    clock = r"(\d{1,2})(?: *h *|:)([0-5]?\d) *m?"
-    on_the_clock = _number(text, clock) * 60 + _number(text, clock, group=2)
-    return F.coalesce(minutes, on_the_clock).cast("decimal(10,0)").cast("string")
+    """Whole minutes, from hours, minutes or both in any case and abbreviation, or from ``01:05``."""
+    spelled = rf"(?:{_AMOUNT} *h(?:(?:ou)?rs?)?,? *(?:and )?)?(?:{_AMOUNT} *(?:m|min(?:ute)?s?)?)?"
+    clock = r"(\d++):([0-5]?\d)"
+
+    def total(pattern: str) -> Column:
+        hours, minutes = _number(text, pattern), _number(text, pattern, group=2)
+        return F.coalesce(hours * 60 + minutes, hours * 60, minutes)
+
+    return _written(F.coalesce(total(spelled), total(clock)), places=0)
 
 
 def repair_pickup_time(text: Column) -> Column:
@@ -40,4 +49,10 @@ def repair_pickup_time(text: Column) -> Column:
 def _number(text: Column, pattern: str, group: int = 1) -> Column:
     """The number in a group of a pattern that matches the whole text, in any case."""
     found = F.regexp_extract(F.trim(text), rf"(?i)\A{pattern}\z", group)
-    return F.when(found != "", F.replace(found, F.lit(","), F.lit("."))).cast("decimal(12,6)")
+    return F.replace(found, F.lit(","), F.lit(".")).try_cast("decimal(30,16)")
+
+
+def _written(amount: Column, places: int) -> Column:
+    """The amount as text, unless it is too large for the cleaned table to hold."""
+    text = amount.try_cast(f"decimal(20,{places})").cast("string")
+    return F.when(parse_rounded(text, "int").isNotNull(), text)

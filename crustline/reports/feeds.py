@@ -1,6 +1,6 @@
 """What the two feeds bring in: how sound it is, and how much it changes what was reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crustline.functions.terms import is_delivered
@@ -14,11 +14,11 @@ def order_feed_health(order_feed: DataFrame, late_minutes: int) -> DataFrame:
     """Each day's distinct messages, their further copies, and how many were rejected or late.
 
     A message is late if it was accepted and took more than ``late_minutes`` whole minutes from
-    its order time to its receipt.
+    its order time to its receipt. A silent day between the first and the last has a row of zeros.
     """
     messages = order_feed.groupBy("message_id", "received_at", *MESSAGE_READERS).count()
     delay = minutes_between(F.col("typed_order_time"), F.col("received_at"))
-    return (
+    days = (
         validate_messages(messages)
         .withColumn("delay", F.when(F.isnull("failing_column"), delay))
         .groupBy(F.col("received_at").cast("date").alias("received_date"))
@@ -30,6 +30,7 @@ def order_feed_health(order_feed: DataFrame, late_minutes: int) -> DataFrame:
             F.max("delay").alias("longest_delay_minutes"),
         )
     )
+    return _with_silent_days(days).fillna(0, ["messages", "copies", "rejected", "late"])
 
 
 def delivery_corrections(deliveries: DataFrame, updates: DataFrame) -> DataFrame:
@@ -59,3 +60,14 @@ def delivery_corrections(deliveries: DataFrame, updates: DataFrame) -> DataFrame
             F.count_if(~was_delivered & is_delivered()).alias("reinstated"),
         )
     )
+
+
+def _with_silent_days(days: DataFrame) -> DataFrame:
+    """Add a row of nulls for each ``received_date`` that is skipped. There is one row per day."""
+    date, silence = F.col("received_date"), F.col("silence")
+    gap = F.coalesce(F.datediff(F.lead(date).over(Window.orderBy(date)), date), F.lit(1))
+    calendar = days.withColumn("gap", gap).withColumn(
+        "silence", F.explode(F.sequence(F.lit(0), F.col("gap") - 1))
+    )
+    figures = [F.when(silence == 0, F.col(name)).alias(name) for name in days.columns[1:]]
+    return calendar.select(F.date_add(date, silence).alias("received_date"), *figures)

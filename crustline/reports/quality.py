@@ -1,16 +1,16 @@
 """Audits of the raw tables: what cleaning has to cope with, and what it cannot repair."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crustline.functions.missing import is_blank, is_placeholder
+from crustline.functions.missing import is_blank, is_filled, is_placeholder
 from crustline.functions.parsing import DIGITS
 from crustline.functions.repairs import repair_distance, repair_duration, repair_pickup_time
-from crustline.operators.cleaning import is_unreadable, parse_distance, parse_duration
+from crustline.operators.cleaning import DELIVERY_READERS, parse_distance, parse_duration
 from crustline.operators.profiling import profile_columns, union_all
 
 REPAIRS = {
@@ -69,16 +69,19 @@ def unit_format_profile(runner_orders: DataFrame) -> DataFrame:
 
 def delivery_value_repairs(runner_orders: DataFrame) -> DataFrame:
     """Each value that cleaning cannot read, with a ``suggestion`` that it could, or null."""
-    return union_all(
-        runner_orders.where(is_unreadable(name)).select(
-            "order_id",
-            "runner_id",
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("raw_value"),
-            repair(F.col(name)).alias("suggestion"),
-        )
-        for name, repair in REPAIRS.items()
-    )
+    raw = F.col("raw_value")
+
+    def by_column(functions: Mapping[str, Callable[[Column], Column]]) -> Column:
+        cases = [
+            F.when(F.col("column_name") == name, function(raw).cast("string"))
+            for name, function in functions.items()
+        ]
+        return F.coalesce(*cases)
+
+    ids = ["order_id", "runner_id"]
+    values = runner_orders.unpivot(ids, list(REPAIRS), "column_name", "raw_value")
+    lost = values.where(is_filled(raw) & by_column(DELIVERY_READERS).isNull())
+    return lost.withColumn("suggestion", by_column(REPAIRS))
 
 
 def integrity_audit(

@@ -11,8 +11,31 @@ SUGGESTIONS = {
         "2024-02-30 19:04:11": None,
         "pending": None,
     },
-    "distance": {"4 KM": "4.00", "7,5 km": "7.50", "3 mi": "4.83", "99999999999km": None},
-    "duration": {"9 min": "9", "7.5 Minutes": "8", "1h 5m": "65", "00:25": "25", "mins": None},
+    "distance": {
+        "4 KM": "4.00",
+        "7,5 km": "7.50",
+        "3.14159265358979323846264338 KM": "3.14",
+        "0000001234567 Km": "1234567.00",
+        "3 mi": "4.83",
+        "800 m": "0.80",
+        "1,250 metres": "1.25",
+        "99999999999km": None,
+        "9" * 20_000: None,
+    },
+    "duration": {
+        "9 min": "9",
+        "7.5 Minutes": "8",
+        "1h": "60",
+        "2 hours": "120",
+        "1,5 h": "90",
+        "1h 5m": "65",
+        "1h 5min": "65",
+        "1 hr 5 mins": "65",
+        "100 hours and 75 minutes": "6075",
+        "00:25": "25",
+        "mins": None,
+        "h": None,
+    },
 }
 
 
