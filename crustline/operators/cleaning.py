@@ -105,17 +105,21 @@ def clean_deliveries_exact(runner_orders: DataFrame) -> DataFrame:
     return update_where(deliveries, F.isnull("distance_km"), {"exact_km": F.lit(None)})
 
 
-def is_unreadable(column: str) -> Column:
-    """Whether a raw delivery row has a value in that column which cleaning turns into null."""
-    text = F.col(column)
-    return is_filled(text) & DELIVERY_READERS[column](text).isNull()
-
-
-def unreadable_deliveries(runner_orders: DataFrame) -> DataFrame:
-    """The raw rows with a value that cleaning turns into null, and the columns concerned."""
-    failures = [F.when(is_unreadable(name), name) for name in DELIVERY_READERS]
-    failed = runner_orders.where(F.coalesce(*failures).isNotNull())
-    return failed.withColumn("unreadable_columns", F.concat_ws(",", *failures))
+def clean_deliveries_noting_losses(runner_orders: DataFrame) -> DataFrame:
+    """As `clean_deliveries`; a row in which a value became null keeps its raw form in ``_raw``."""
+    raw = F.col("_raw")
+    cleaned = clean_deliveries(runner_orders.withColumn("_raw", F.struct("*")))
+    failures = [
+        F.when(F.isnull(clean_name) & is_filled(raw[name]), name)
+        for name, clean_name in zip(DELIVERY_READERS, ("pickup_time", "distance_km", "duration_min"))
+    ]
+    noted = raw.withField("unreadable_columns", F.concat_ws(",", *failures))
+    return cleaned.withColumn("_raw", F.when(F.coalesce(*failures).isNotNull(), noted))
+
+
+def unreadable_deliveries(noted: DataFrame) -> DataFrame:
+    """The raw rows that `clean_deliveries_noting_losses` kept, and the columns concerned."""
+    return noted.where(F.isnotnull("_raw.unreadable_columns")).select("_raw.*")
 
 
 def _has_blank_list() -> Column:

@@ -1,14 +1,17 @@
-"""Keeping orders with very many attempts out of joins that would pair all their rows."""
+"""Keeping orders with very many attempts or pizzas out of joins that would pair their rows."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crustline.operators.joins import broadcast_if_few, busy_ids, skew_join
+from crustline.operators.joins import broadcast_if_few, busy_ids, few_ids, skew_join
 from crustline.sources.scratch import materialize
 
-# An order is crowded from about this many attempts on.
+# An order is crowded from about this many attempts or pizzas on. Below both, it has at most about a
+# million pairs, which one task handles with ease.
 CROWDED_ATTEMPTS = 100
+CROWDED_ITEMS = 10_000
 
 Method = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -22,15 +25,21 @@ def combine_by_crowding(
 ) -> DataFrame:
     """Combine each order's items and attempts by whichever of two equivalent methods suits it.
 
-    A sample of the attempts, which is drawn at once, tells the crowded orders. Usually there are
-    none, and the second method costs nothing.
+    One job samples the ids of both tables and tells the crowded orders. Usually there are none, and
+    the second method costs nothing. The ``ordinary`` method can join without regard for hot ids.
     """
-    ids = busy_ids(attempts, "order_id", crowded_attempts)
-    if ids.isEmpty():
+    with_many_pizzas = busy_ids(items, "order_id", CROWDED_ITEMS)
+    ids = busy_ids(attempts, "order_id", crowded_attempts).union(with_many_pizzas)
+    listed = few_ids(ids, "order_id")
+    if listed is None:
+        ids = materialize(ids.select("order_id"), "crowded-orders")
+        ids = broadcast_if_few(ids, ids.count())
+        quiet = [skew_join(rows, ids, "order_id", "left_anti") for rows in (items, attempts)]
+        busy = [skew_join(rows, ids, "order_id", "left_semi") for rows in (items, attempts)]
+    elif listed:
+        is_crowded = F.col("order_id").isin(listed)
+        quiet = [rows.where(~is_crowded) for rows in (items, attempts)]
+        busy = [rows.where(is_crowded) for rows in (items, attempts)]
+    else:
         return ordinary(items, attempts)
-
-    ids = materialize(ids, "crowded-orders")
-    ids = broadcast_if_few(ids, ids.count())
-    quiet = [skew_join(rows, ids, "order_id", "left_anti") for rows in (items, attempts)]
-    busy = [skew_join(rows, ids, "order_id", "left_semi") for rows in (items, attempts)]
     return ordinary(*quiet).unionByName(crowded(*busy))

@@ -34,21 +34,27 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return typed.withColumn("failing_column", F.coalesce(*failures))
 
 
+def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `accepted_messages` and the `rejected_messages` among those of `validate_messages`."""
+    typed = {name: f"typed_{name}" for name in MESSAGE_READERS}
+    readable = where_parsed(validated, F.isnull("failing_column"))
+    accepted = readable.withColumns({name: F.col(source) for name, source in typed.items()})
+    rejected = validated.where(F.isnotnull("failing_column"))
+    return accepted.drop("failing_column", *typed.values()), rejected.drop(*typed.values())
+
+
 def accepted_messages(messages: DataFrame) -> DataFrame:
     """The messages whose ids and time are readable or really null, with those columns typed."""
-    checked = where_parsed(validate_messages(messages), F.isnull("failing_column"))
-    typed = checked.withColumns({name: F.col(f"typed_{name}") for name in MESSAGE_READERS})
-    return typed.select(messages.columns)
+    return split_validated(validate_messages(messages))[0]
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The other messages, as they came, with the first ``failing_column``."""
-    checked = validate_messages(messages).where(F.isnotnull("failing_column"))
-    return checked.select(*messages.columns, "failing_column")
+    return split_validated(validate_messages(messages))[1]
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """The newest update of each order, whole. Works on a stream as well as on a table."""
+    """The newest update of each order, whole."""
     details = [name for name in updates.columns if name not in ("order_id", *VERSION_COLUMNS)]
     return (
         updates.where(F.isnotnull("order_id"))
@@ -57,3 +63,13 @@ def latest_updates(updates: DataFrame) -> DataFrame:
         .select("order_id", "newest.*")
         .select("order_id", *details, "update_id", "updated_at")
     )
+
+
+def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates whose order is stored in an older version, without a version or not at all."""
+    version = F.struct(*VERSION_COLUMNS)
+    applied = stored.where(F.isnotnull("update_id")).select(
+        F.col("order_id").alias("stored_order"), version.alias("stored_version")
+    )
+    outdated = (F.col("order_id") == F.col("stored_order")) & (version <= F.col("stored_version"))
+    return updates.join(applied, outdated, "left_anti")

@@ -1,18 +1,25 @@
 """Joins and lookups that hold up when one id owns a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About 50 MB in memory, for rows of an id and a number or two.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# An id is hot from about this many rows on. At most so many of the hottest are joined apart.
-HOT_ID_ROWS = 10_000
+# An id is hot once its rows, of about this size each, would fill a shuffle partition.
+ROW_BYTES = 64
+# Up to so many ids are written into a plan as a list.
 MAX_HOT_IDS = 1_000
 # A sample is drawn so that an id with just enough rows shows up about this often.
 SIGHTINGS = 10
 
 
+def hot_id_rows(spark: SparkSession) -> int:
+    """From how many rows on an id is hot, given the size that the session wants partitions to be."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return 1 + spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(size) // ROW_BYTES
+
+
 def busy_ids(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
     """The ids that seem to have at least ``min_rows`` rows, with their ``count`` in a sample.
 
@@ -28,15 +35,26 @@ def hot_id_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join two large tables, of which ``lookup`` has few rows per id. Null ids are left out.
 
     A sample of ``rows``, which is drawn at once, tells the hot ids. Their rows stay in the tasks
-    that read them, and only their few partners are broadcast. All other rows are shuffled once.
+    that read them, and only their counted partners are broadcast. All other rows are shuffled once.
+    With more hot ids or partners than that allows, Spark is left to split them, as in `skew_join`.
     """
-    hottest = busy_ids(rows, key, HOT_ID_ROWS).orderBy(F.desc("count")).take(MAX_HOT_IDS)
-    if not hottest:
-        return rows.where(F.isnotnull(key)).join(never_broadcast(lookup), key, how)
-    is_hot = F.col(key).isin([row[key] for row in hottest])
-    ordinary = rows.where(~is_hot).join(never_broadcast(lookup), key, how)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return ordinary.unionByName(hot)
+    rows = rows.where(F.isnotnull(key))
+    busy = busy_ids(rows, key, hot_id_rows(rows.sparkSession))
+    hot_ids = few_ids(busy, key)
+    if hot_ids is None:
+        return skew_join(rows, never_broadcast(lookup), key, how)
+    if not hot_ids:
+        return rows.join(never_broadcast(lookup), key, how)
+    is_hot = F.col(key).isin(hot_ids)
+    partners = lookup.where(is_hot)
+    hot = skew_join(rows.where(is_hot), broadcast_if_few(partners, partners.count()), key, how)
+    return rows.where(~is_hot).join(never_broadcast(lookup), key, how).unionByName(hot)
+
+
+def few_ids(rows: DataFrame, key: str) -> list[int] | None:
+    """All the rows' ids, or None if there are more than ``MAX_HOT_IDS``."""
+    found = rows.select(key).orderBy(key).take(MAX_HOT_IDS + 1)
+    return [row[key] for row in found] if len(found) <= MAX_HOT_IDS else None
 
 
 def skew_join(
@@ -58,18 +76,28 @@ def skew_join(
     return rows.join(lookup.withColumnRenamed(key, lookup_key), same_id, how).drop(lookup_key)
 
 
-def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, rows of ``history`` whose id the ``batch`` does not have.
-
-    The span of the batch's ids lets Parquet skip most of a history whose ids grow with time. If
-    the batch is counted small enough, its ids are broadcast as well. Otherwise some rows of other
-    ids remain, for the caller's join to drop.
-    """
-    least, greatest, count = batch.agg(F.min(key), F.max(key), F.count(key)).first()
-    in_span = history.where(F.col(key).between(least, greatest))
-    if count > MAX_BROADCAST_ROWS:
-        return in_span
-    return in_span.join(F.broadcast(batch.select(key)), key, "left_semi")
+class BatchIds:
+    """The ids that a batch touches, measured once to narrow any number of stored tables by them."""
+
+    def __init__(self, batch: DataFrame, key: str, match_nulls: bool = False):
+        self.ids, self.key, self.match_nulls = batch.select(key), key, match_nulls
+        rows = F.count("*" if match_nulls else key)
+        self.least, self.greatest, self.count = batch.agg(F.min(key), F.max(key), rows).first()
+
+    def narrow(self, history: DataFrame) -> DataFrame:
+        """Drop, without a shuffle, rows of ``history`` whose id the batch does not have.
+
+        The span of the ids lets Parquet skip most of a history whose ids grow with time. If the
+        batch is counted small enough, its ids are broadcast as well. Otherwise some rows of other
+        ids remain, for the caller's join to drop.
+        """
+        stored, wanted = F.col(self.key), F.col("wanted_id")
+        in_span = stored.between(self.least, self.greatest)
+        nearby = history.where(in_span | stored.isNull() if self.match_nulls else in_span)
+        if self.count > MAX_BROADCAST_ROWS:
+            return nearby
+        same_id = stored.eqNullSafe(wanted) if self.match_nulls else stored == wanted
+        return nearby.join(F.broadcast(self.ids.toDF("wanted_id")), same_id, "left_semi")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

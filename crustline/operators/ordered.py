@@ -33,6 +33,20 @@ def with_running_total(
     return rows.join(carried, keys, "left").withColumn(name, total).drop("carried")
 
 
+def with_next_time(rows: DataFrame, name: str, time: str, by: str) -> DataFrame:
+    """Add the next ``time`` in each ``by`` group, whose times must be distinct and not null.
+
+    Each day is sorted on its own, and only its first and last row meet those of other days.
+    """
+    within_day = Window.partitionBy(by, F.col(time).cast("date")).orderBy(time)
+    following, preceding = F.lead(time).over(within_day), F.lag(time).over(within_day)
+    is_inner = following.isNotNull() & preceding.isNotNull()
+    marked = rows.withColumns({name: following, "is_inner": is_inner})
+    across_days = F.lead(time).over(Window.partitionBy(by).orderBy(time))
+    outer = marked.where(~F.col("is_inner")).withColumn(name, F.coalesce(name, across_days))
+    return marked.where("is_inner").unionByName(outer).drop("is_inner")
+
+
 def with_trailing_total(days: DataFrame, name: str, value: str, day: str, span: int) -> DataFrame:
     """Add to one row per date the total of the ``span`` calendar days that end on that date."""
     echoes = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crustline.functions.terms import prep_minutes
 from crustline.functions.times import minutes, time_slot
 from crustline.operators.crowding import CROWDED_ATTEMPTS, combine_by_crowding
-from crustline.operators.joins import hot_id_join, never_broadcast
+from crustline.operators.joins import never_broadcast
 
 # The copies of one pair are written out in chunks of this many, by different tasks.
 COPIES_PER_CHUNK = 100_000
@@ -33,7 +33,7 @@ def match_pickups(
 
 
 def _match_by_order(pizzas: DataFrame, pickups: DataFrame, horizon: int) -> DataFrame:
-    return hot_id_join(pizzas, pickups, "order_id").where(_is_within(horizon))
+    return pizzas.join(never_broadcast(pickups), "order_id").where(_is_within(horizon))
 
 
 def _match_by_slot(pizzas: DataFrame, pickups: DataFrame, horizon: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crustline.functions.terms import prep_minutes
 from crustline.operators.crowding import CROWDED_ATTEMPTS, combine_by_crowding
-from crustline.operators.joins import hot_id_join, skew_join
+from crustline.operators.joins import never_broadcast, skew_join
 from crustline.operators.ordered import with_running_total
 from crustline.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def waits_by_join(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """`pickup_waits` with one row for each pair."""
     flagged = items.withColumn("has_product", F.isnotnull("pizza_id"))
     picked_up = F.isnotnull("pickup_time")
-    return hot_id_join(flagged, deliveries, "order_id").select(
+    return flagged.join(never_broadcast(deliveries), "order_id").select(
         *ATTEMPT,
         F.when(picked_up, F.col("has_product").cast("bigint")).alias("pizzas"),
         F.when(picked_up & F.isnotnull("order_time"), 1.0).alias("waits"),

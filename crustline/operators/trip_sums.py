@@ -28,13 +28,8 @@ def customer_distances(items: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def customer_speeds(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """A runner's mean ``speed`` on each order that they delivered, beside each of its customers.
-
-    All pizzas of an order rode on the same trips, so the mean is taken before the join.
-    """
-    speeds = deliveries.where(is_delivered()).groupBy("order_id", "runner_id").agg(_mean_speed())
-    served = items.select("order_id", "customer_id").distinct()
-    return served.join(never_broadcast(speeds), "order_id")
+    """A runner's mean ``speed`` on each order that they delivered, beside each of its customers."""
+    return combine_by_crowding(items, deliveries, _speeds_by_join, _speeds_before_join)
 
 
 def trip_sums(
@@ -46,10 +41,23 @@ def trip_sums(
     return TripSums(*(sums.where(f"in_{part}") for part in TripSums._fields))
 
 
+def _speeds_by_join(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each side is shuffled once, and the mean reuses the partitioning of the join."""
+    pairs = items.join(never_broadcast(deliveries.where(is_delivered())), "order_id")
+    return pairs.groupBy("order_id", "customer_id", "runner_id").agg(_mean_speed())
+
+
+def _speeds_before_join(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """All pizzas of an order rode on the same trips, so the mean can be taken without them."""
+    speeds = deliveries.where(is_delivered()).groupBy("order_id", "runner_id").agg(_mean_speed())
+    served = items.select("order_id", "customer_id").distinct()
+    return served.join(never_broadcast(speeds), "order_id")
+
+
 def _all_at_once(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     picked_up_pizzas = F.when(F.isnotnull("pickup_time"), F.isnotnull("pizza_id").cast("int"))
     return (
-        hot_id_join(items, deliveries, "order_id")
+        items.join(never_broadcast(deliveries), "order_id")
         .groupBy("order_id", "runner_id", "customer_id")
         .agg(
             F.sum(picked_up_pizzas).alias("pizzas"),
@@ -64,10 +72,10 @@ def _all_at_once(items: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _one_by_one(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    methods = {"waits": waits_by_rank, "distances": customer_distances, "speeds": customer_speeds}
+    methods = (waits_by_rank, customer_distances, _speeds_before_join)
     parts = [
         method(items, deliveries).withColumn(f"in_{part}", F.lit(True))
-        for part, method in methods.items()
+        for part, method in zip(TripSums._fields, methods)
     ]
     return union_all(parts, fill_missing=True).drop("pickup_time")
 

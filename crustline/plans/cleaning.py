@@ -9,25 +9,32 @@ from crustline.operators import cleaning
 from crustline.operators.id_lists import unreadable_tokens
 from crustline.operators.profiling import ROW_AND_NULL_COUNTS, profile_columns
 from crustline.reports.toppings import topping_junction
-from crustline.sources.database import Database
+from crustline.sources.concurrency import map_concurrently
+from crustline.sources.database import Database, without_notes
 from crustline.sources.raw import read_checked, read_table
 
 DIRTY_TABLES = ("customer_orders", "runner_orders", "pizza_recipes")
-JUNCTION, ITEMS, DELIVERIES = "pizza_toppings_junc", "items", "deliveries"
+CLEAN_TABLES = JUNCTION, ITEMS, DELIVERIES = "pizza_toppings_junc", "items", "deliveries"
 
 
 def store_clean_tables(database: Database, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store the junction and both cleaned tables, beside lists of what cleaning erases."""
+    """Publish the junction and both cleaned tables, and store lists of what cleaning erases."""
     customer_orders, runner_orders, recipes = (raw[table] for table in DIRTY_TABLES)
-    return database.replace_all(
-        {
-            "blank_extras": cleaning.blank_rows(customer_orders, "extras"),
-            "blank_cancellations": cleaning.blank_rows(runner_orders, "cancellation"),
-            ITEMS: cleaning.clean_items(customer_orders),
-            **_delivery_tables(runner_orders),
-            **_junction_tables(recipes),
-        }
-    )
+    others = {
+        "blank_extras": cleaning.blank_rows(customer_orders, "extras"),
+        "blank_cancellations": cleaning.blank_rows(runner_orders, "cancellation"),
+        ITEMS: cleaning.clean_items(customer_orders),
+        **_junction_tables(recipes),
+    }
+    steps = {
+        "deliveries": lambda: _store_deliveries(database, runner_orders),
+        "others": lambda: database.replace_all(others),
+    }
+    database.check_name()
+    done = map_concurrently(database.spark, lambda step: steps[step](), steps)
+    stored = done["deliveries"] | done["others"]
+    database.list_in_catalog({table: stored[table] for table in CLEAN_TABLES})
+    return stored
 
 
 def build_topping_junction(
@@ -56,18 +63,18 @@ def clean_runner_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the delivery attempts with typed columns, and list the rows with unreadable values."""
-    tables = _delivery_tables(read_table(spark, data_dir, "runner_orders"))
-    return Database(spark, output_dir).replace_all(tables)[DELIVERIES]
+    runner_orders = read_table(spark, data_dir, "runner_orders")
+    return _store_deliveries(Database(spark, output_dir), runner_orders)[DELIVERIES]
 
 
 def clean_all_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database_name: str = ""
 ) -> DataFrame:
     """Check, clean and store orders, deliveries and recipes; profile the stored columns."""
     raw = read_checked(spark, data_dir, *DIRTY_TABLES)
-    stored = store_clean_tables(Database(spark, output_dir), raw)
+    stored = store_clean_tables(Database(spark, output_dir, database_name), raw)
     return profile_columns(
-        {table: stored[table] for table in (JUNCTION, ITEMS, DELIVERIES)},
+        {table: stored[table] for table in CLEAN_TABLES},
         {**ROW_AND_NULL_COUNTS, "distinct_count": F.count_distinct},
     )
 
@@ -79,8 +86,8 @@ def _junction_tables(recipes: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _delivery_tables(runner_orders: DataFrame) -> dict[str, DataFrame]:
-    return {
-        DELIVERIES: cleaning.clean_deliveries(runner_orders),
-        "unreadable_deliveries": cleaning.unreadable_deliveries(runner_orders),
-    }
+def _store_deliveries(database: Database, runner_orders: DataFrame) -> dict[str, DataFrame]:
+    """The raw rows are parsed once; the unreadable ones are then picked from what was stored."""
+    noted = database.replace(DELIVERIES, cleaning.clean_deliveries_noting_losses(runner_orders))
+    losses = {"unreadable_deliveries": cleaning.unreadable_deliveries(noted)}
+    return {DELIVERIES: without_notes(noted), **database.replace_all(losses)}

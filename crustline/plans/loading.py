@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crustline.operators.feeds import accepted_messages, rejected_messages
+from crustline.operators.feeds import accepted_messages, split_validated, validate_messages
 from crustline.operators.profiling import ROW_AND_NULL_COUNTS, profile_columns
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog
 from crustline.sources.raw import read_checked, read_table
 from crustline.sources.schemas import BASE_TABLES
+from crustline.sources.scratch import materialize
 
 
 def store_raw_tables(database: Database, data_dir: str) -> dict[str, DataFrame]:
@@ -16,19 +18,19 @@ def store_raw_tables(database: Database, data_dir: str) -> dict[str, DataFrame]:
     return database.publish(read_checked(database.spark, data_dir, *BASE_TABLES))
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_raw_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database_name: str = ""
+) -> DataFrame:
     """Load the six base tables, replacing earlier copies; count the stored rows and nulls."""
-    stored = store_raw_tables(Database(spark, output_dir), data_dir)
+    stored = store_raw_tables(Database(spark, output_dir, database_name), data_dir)
     return profile_columns(stored, ROW_AND_NULL_COUNTS)
 
 
 def load_order_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the order lines that arrive as text, store them and quarantine the unreadable ones."""
     messages = read_table(spark, data_dir, "order_feed").distinct()
-    tables = {
-        "order_lines": accepted_messages(messages).drop("received_at"),
-        "rejected_order_lines": rejected_messages(messages),
-    }
+    accepted, rejected = split_validated(materialize(validate_messages(messages), "messages"))
+    tables = {"order_lines": accepted.drop("received_at"), "rejected_order_lines": rejected}
     return Database(spark, output_dir).replace_all(tables)["order_lines"]
 
 
@@ -40,10 +42,16 @@ def append_order_feed(
     The first run starts the table from ``customer_orders``. Appended rows keep their message id,
     so the table itself records what has been taken in.
     """
-    orders = read_table(spark, data_dir, "customer_orders")
-    opening_rows = orders.withColumn("message_id", F.lit(None).cast("bigint"))
-    table = BatchLog(spark, Database(spark, output_dir).path("order_book"), opening_rows.schema)
-    if not table.batches():
-        table.write(0, opening_rows)
+    table = open_order_book(Database(spark, output_dir), data_dir)
     table.append_unseen(read_table(spark, data_dir, "order_feed"), "message_id", accepted_messages)
-    return table.read().select(orders.columns)
+    return table.read().drop("message_id")
+
+
+def open_order_book(database: Database, data_dir: str) -> BatchLog:
+    """The stored pizzas, started from the folder's ``customer_orders`` if there are none yet."""
+    schema = StructType([*BASE_TABLES["customer_orders"]]).add("message_id", "long")
+    table = BatchLog(database.spark, database.path("order_book"), schema)
+    if not table.batches():
+        orders = read_table(database.spark, data_dir, "customer_orders")
+        table.write(0, orders.withColumn("message_id", F.lit(None).cast("bigint")))
+    return table

@@ -11,9 +11,8 @@ def build_order_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one row per order with its pizzas and its outcome, in one folder per order date."""
-    # Rebalancing gives a quiet day one file and divides a busy day among several tasks.
-    by_day = Inputs(spark, data_dir).order_facts().hint("rebalance", "order_date")
-    return Database(spark, output_dir).replace("order_facts", by_day, partition_by=["order_date"])
+    facts = Inputs(spark, data_dir).order_facts()
+    return Database(spark, output_dir).replace("order_facts", facts, partition_by=["order_date"])
 
 
 def daily_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:

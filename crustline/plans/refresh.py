@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crustline.operators.profiling import union_all
 from crustline.plans.cleaning import DELIVERIES, DIRTY_TABLES, ITEMS, JUNCTION, store_clean_tables
 from crustline.plans.loading import store_raw_tables
-from crustline.plans.report_packs import order_reports, runner_reports
+from crustline.plans.report_packs import ORDER_REPORTS, RUNNER_REPORTS, standard_reports
 from crustline.sources import files
 from crustline.sources.concurrency import map_concurrently
 from crustline.sources.database import Database
@@ -28,26 +28,30 @@ HEADLINE_REPORTS = (
 
 # Each pack of reports, and the table it needs besides the cleaned orders and deliveries.
 REPORT_STAGES = {
-    "order_reports": (order_reports, "pizza_names"),
-    "runner_reports": (runner_reports, "runners"),
+    "order_reports": (ORDER_REPORTS, "pizza_names"),
+    "runner_reports": (RUNNER_REPORTS, "runners"),
 }
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = True,
+    database_name: str = "",
 ) -> DataFrame:
     """Load, clean and store all 26 reports, and return one row of headline figures.
 
     Each stage reads what the earlier ones stored, and a failure stops the stages after it. With
     ``resume``, a stage that already finished on these very input files is not run again.
     """
-    database = Database(spark, output_dir)
+    database = Database(spark, output_dir, database_name)
     stages = _Stages(database, fingerprint(spark, data_dir, BASE_TABLES), resume)
 
     def run_pack(stage: str) -> None:
-        build, lookup = REPORT_STAGES[stage]
-        tables = database.read_all(ITEMS, DELIVERIES, lookup).values()
-        stages.run(stage, lambda: database.replace_all(build(*tables)))
+        reports, lookup = REPORT_STAGES[stage]
+        tables = database.read_all(ITEMS, DELIVERIES, lookup)
+        stages.run(stage, lambda: database.replace_all(standard_reports(tables, reports)))
 
     stages.run("load", lambda: store_raw_tables(database, data_dir))
     stages.run("clean", lambda: store_clean_tables(database, database.read_all(*DIRTY_TABLES)))

@@ -3,14 +3,15 @@
 A pack joins orders with deliveries once, and every report that needs the join reads that result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustline.operators.order_lines import order_lines
 from crustline.operators.profiling import Statistics, profile_columns
-from crustline.operators.trip_sums import trip_sums
+from crustline.operators.trip_sums import TripSums, trip_sums
 from crustline.plans.inputs import Inputs
 from crustline.plans.prep_time import PREP_FEATURES_VIEW
 from crustline.reports import customers, prep_time, runners, trips, volume
@@ -31,50 +32,73 @@ DIMENSIONS = (
 )
 
 
-def order_reports(
-    items: DataFrame, deliveries: DataFrame, names: DataFrame
-) -> dict[str, DataFrame]:
-    """The order reports by name."""
-    lines = order_lines(items, deliveries).drop("order_id", "exclusions", "extras")
-    lines = materialize(lines, "order-lines")
-    return {
-        "total_items_ordered": volume.total_items_ordered(items),
-        "orders_per_customer": customers.orders_per_customer(items),
-        "delivered_order_count": volume.delivered_order_count(deliveries),
-        "delivered_by_product": volume.delivered_by_product(lines, names),
-        "customer_product_mix": customers.customer_product_mix(lines, names),
-        "order_sizes": volume.order_sizes(items),
-        "delivered_order_sizes": volume.delivered_order_sizes(lines),
-        "items_per_customer": customers.items_per_customer(items),
-        "changed_items_per_customer": customers.changed_items_per_customer(lines),
-        "change_breakdown": customers.change_breakdown(lines),
-        "delivered_changed_items": customers.delivered_changed_items(lines),
-        "volume_by_hour": volume.volume_by_hour(items),
-        "volume_by_weekday": volume.volume_by_weekday(items),
-    }
+class ReportInputs:
+    """The clean tables that the standard reports read, and the joins that several of them share.
 
+    A join is computed and stored when the first report asks for it. Most runner reports scan
+    ``deliveries``, so for them that should be a stored table.
+    """
 
-def runner_reports(
-    items: DataFrame, deliveries: DataFrame, signups: DataFrame
-) -> dict[str, DataFrame]:
-    """The runner and delivery reports by name. Most scan ``deliveries``, so pass a stored table."""
-    waits, distances, speeds = trip_sums(items, deliveries)
-    features = keep_as_view(prep_time.order_prep_features(waits), PREP_FEATURES_VIEW)
-    return {
-        "weekly_signups": runners.weekly_signups(signups),
-        "avg_pickup_minutes": prep_time.avg_pickup_minutes(waits),
-        "prep_time_by_order_size": prep_time.prep_time_by_order_size(features),
-        "order_prep_features": features,
-        "prep_moments": prep_time.prep_moments(features),
-        "prep_size_correlation": prep_time.prep_size_correlation(features),
-        "avg_distance_per_customer": trips.avg_distance_per_customer(distances),
-        "duration_range": trips.duration_range(deliveries),
-        "delivery_speed": trips.delivery_speed(deliveries),
-        "delivery_speed_by_customer": trips.delivery_speed_by_customer(speeds),
-        "assigned_per_runner": runners.assigned_per_runner(deliveries),
-        "delivered_per_runner": runners.delivered_per_runner(deliveries),
-        "runner_success_rate": runners.runner_success_rate(deliveries),
-    }
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self.tables, self.items, self.deliveries = tables, tables["items"], tables["deliveries"]
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Each pizza with its order's attempts and successes."""
+        lines = order_lines(self.items, self.deliveries).drop("order_id", "exclusions", "extras")
+        return materialize(lines, "order-lines")
+
+    @cached_property
+    def sums(self) -> TripSums:
+        """Waits, distances and speeds."""
+        return trip_sums(self.items, self.deliveries)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """Each picked-up order's preparation time and size."""
+        return keep_as_view(prep_time.order_prep_features(self.sums.waits), PREP_FEATURES_VIEW)
+
+
+ORDER_REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
+    "total_items_ordered": lambda t: volume.total_items_ordered(t.items),
+    "orders_per_customer": lambda t: customers.orders_per_customer(t.items),
+    "delivered_order_count": lambda t: volume.delivered_order_count(t.deliveries),
+    "delivered_by_product": lambda t: volume.delivered_by_product(t.lines, t.tables["pizza_names"]),
+    "customer_product_mix": lambda t: customers.customer_product_mix(
+        t.lines, t.tables["pizza_names"]
+    ),
+    "order_sizes": lambda t: volume.order_sizes(t.items),
+    "delivered_order_sizes": lambda t: volume.delivered_order_sizes(t.lines),
+    "items_per_customer": lambda t: customers.items_per_customer(t.items),
+    "changed_items_per_customer": lambda t: customers.changed_items_per_customer(t.lines),
+    "change_breakdown": lambda t: customers.change_breakdown(t.lines),
+    "delivered_changed_items": lambda t: customers.delivered_changed_items(t.lines),
+    "volume_by_hour": lambda t: volume.volume_by_hour(t.items),
+    "volume_by_weekday": lambda t: volume.volume_by_weekday(t.items),
+}
+RUNNER_REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
+    "weekly_signups": lambda t: runners.weekly_signups(t.tables["runners"]),
+    "avg_pickup_minutes": lambda t: prep_time.avg_pickup_minutes(t.sums.waits),
+    "prep_time_by_order_size": lambda t: prep_time.prep_time_by_order_size(t.features),
+    "order_prep_features": lambda t: t.features,
+    "prep_moments": lambda t: prep_time.prep_moments(t.features),
+    "prep_size_correlation": lambda t: prep_time.prep_size_correlation(t.features),
+    "avg_distance_per_customer": lambda t: trips.avg_distance_per_customer(t.sums.distances),
+    "duration_range": lambda t: trips.duration_range(t.deliveries),
+    "delivery_speed": lambda t: trips.delivery_speed(t.deliveries),
+    "delivery_speed_by_customer": lambda t: trips.delivery_speed_by_customer(t.sums.speeds),
+    "assigned_per_runner": lambda t: runners.assigned_per_runner(t.deliveries),
+    "delivered_per_runner": lambda t: runners.delivered_per_runner(t.deliveries),
+    "runner_success_rate": lambda t: runners.runner_success_rate(t.deliveries),
+}
+STANDARD_REPORTS = ORDER_REPORTS | RUNNER_REPORTS
+MEASURE_STATISTICS: Statistics = {"value_count": F.count, "total": F.sum, "largest": F.max}
+
+
+def standard_reports(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named reports, from ``items``, ``deliveries`` and whichever lookup tables they need."""
+    inputs = ReportInputs(tables)
+    return {name: STANDARD_REPORTS[name](inputs) for name in names}
 
 
 def order_metrics_report(
@@ -82,9 +106,13 @@ def order_metrics_report(
 ) -> DataFrame:
     """Store the thirteen order reports; give the rows, total and maximum of each measure."""
     inputs = Inputs(spark, data_dir)
-    reports = order_reports(inputs.items(), inputs.deliveries(), inputs.raw("pizza_names"))
-    stored = Database(spark, output_dir).replace_all(reports)
-    return _summarise(stored, "bigint", {"total": F.sum, "largest": F.max})
+    tables = {
+        "items": inputs.items(),
+        "deliveries": inputs.deliveries(),
+        "pizza_names": inputs.raw("pizza_names"),
+    }
+    stored = Database(spark, output_dir).replace_all(standard_reports(tables, ORDER_REPORTS))
+    return summarise(stored, "bigint", {"total": F.sum, "largest": F.max})
 
 
 def runner_metrics_report(
@@ -93,12 +121,13 @@ def runner_metrics_report(
     """Store the thirteen runner reports; give the counts, total and maximum of each measure."""
     inputs = Inputs(spark, data_dir)
     deliveries = materialize(inputs.deliveries(), "deliveries")
-    reports = runner_reports(inputs.items(), deliveries, inputs.raw("runners"))
-    stored = Database(spark, output_dir).replace_all(reports)
-    return _summarise(stored, "double", {"value_count": F.count, "total": F.sum, "largest": F.max})
+    tables = {"items": inputs.items(), "deliveries": deliveries, "runners": inputs.raw("runners")}
+    stored = Database(spark, output_dir).replace_all(standard_reports(tables, RUNNER_REPORTS))
+    return summarise(stored, "double", MEASURE_STATISTICS)
 
 
-def _summarise(reports: Mapping[str, DataFrame], kind: str, statistics: Statistics) -> DataFrame:
+def summarise(reports: Mapping[str, DataFrame], kind: str, statistics: Statistics) -> DataFrame:
+    """A row for each ``report`` and ``measure``: the ``row_count`` and statistics of that kind."""
     measures = {
         report: rows.select([rows[c].cast(kind) for c in rows.columns if c not in DIMENSIONS])
         for report, rows in reports.items()

@@ -1,18 +1,22 @@
-"""Jobs that keep stored deliveries and runner totals current as corrections come in."""
+"""Jobs that keep deliveries, their history and runner totals current as corrections come in."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustline.operators.cleaning import clean_deliveries
 from crustline.operators.counters import add_to_counts
-from crustline.operators.feeds import VERSION_COLUMNS, latest_updates
-from crustline.operators.joins import narrow_to
+from crustline.operators.feeds import latest_updates, newer_than_stored
+from crustline.operators.history import STATE_KEY, history_changes, original_states, states_at
 from crustline.plans.inputs import Inputs
 from crustline.reports.runners import runner_totals, with_success_rate
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog, KeyedTable
+from crustline.sources.scratch import materialize
 
 COUNTERS = ("total_orders_assigned", "total_orders_delivered")
+HISTORY = "delivery_history"
 
 
 def merge_runner_order_updates(
@@ -24,7 +28,7 @@ def merge_runner_order_updates(
     order and more than once.
     """
     inputs, database = Inputs(spark, data_dir), Database(spark, output_dir)
-    deliveries = open_deliveries(database, inputs.deliveries())
+    deliveries = open_deliveries(database, inputs)
     merge_updates(database, deliveries, inputs.raw("runner_order_updates"))
     return deliveries.read().drop("updated_at")
 
@@ -38,58 +42,78 @@ def refresh_runner_totals(
     runs on its own, the next run catches up.
     """
     inputs, database = Inputs(spark, data_dir), Database(spark, output_dir)
-    deliveries = open_deliveries(database, inputs.deliveries())
-    opening_totals = with_success_rate(runner_totals(deliveries.read()))
-    totals = KeyedTable(spark, database.path("runner_totals"), opening_totals.schema, ["runner_id"])
-    if totals.last_batch() is None:
-        totals.replace(deliveries.last_batch(), opening_totals)
-
+    deliveries = open_deliveries(database, inputs)
+    totals = KeyedTable.open_or_start(
+        spark,
+        database.path("runner_totals"),
+        ["runner_id"],
+        lambda: with_success_rate(runner_totals(deliveries.read())),
+        batch=deliveries.last_batch(),
+    )
     merge_updates(database, deliveries, inputs.raw("runner_order_updates"))
     for batch in range(totals.last_batch() + 1, deliveries.last_batch() + 1):
-        added = deliveries.upserted_by(batch)
-        before = narrow_to(deliveries.read(before=batch), added, "order_id")
-        replaced = before.join(added, "order_id", "left_semi")
-        changed = adjust_totals(totals.read(before=batch), added, replaced)
+        differences = materialize(_count_differences(deliveries, batch), "differences")
+        known = totals.look_up(differences, "runner_id", before=batch, match_nulls=True)
+        changed = with_success_rate(add_to_counts(known, differences, ["runner_id"]))
         totals.upsert(batch, changed, deleted=F.col("total_orders_assigned") == 0)
     return totals.read()
 
 
-def open_deliveries(database: Database, opening_rows: DataFrame) -> KeyedTable:
-    """The stored deliveries, started from the given cleaned rows if there are none yet."""
-    unversioned = opening_rows.withColumns(
-        {"update_id": F.lit(None).cast("bigint"), "updated_at": F.lit(None).cast("timestamp_ntz")}
+def build_delivery_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every state of each order's delivery, with the period in which it held.
+
+    The first run starts the table from ``runner_orders``. A later one writes only the versions
+    that it brings and the neighbours whose period they shorten, so updates may come in any batches,
+    in any order and more than once.
+    """
+    inputs, database = Inputs(spark, data_dir), Database(spark, output_dir)
+    history = KeyedTable.open_or_start(
+        spark, database.path(HISTORY), STATE_KEY, lambda: original_states(inputs.deliveries())
     )
+    updates = inputs.raw("runner_order_updates")
+    _set_aside_orphans(database, updates)
+    changes = history_changes(history.look_up(updates, "order_id"), clean_deliveries(updates))
+    history.upsert(history.last_batch() + 1, changes)
+    return history.read().drop("original_id")
+
+
+def deliveries_as_of(database: Database, time: datetime) -> DataFrame:
+    """The deliveries as they stood at a wall-clock time, from the stored history."""
+    return states_at(KeyedTable.open(database.spark, database.path(HISTORY)).read(), time)
+
+
+def open_deliveries(database: Database, inputs: Inputs) -> KeyedTable:
+    """The stored deliveries, started from the cleaned ``runner_orders`` if there are none yet."""
+    no_version = {
+        "update_id": F.lit(None).cast("bigint"),
+        "updated_at": F.lit(None).cast("timestamp_ntz"),
+    }
     path = database.path("current_deliveries")
-    table = KeyedTable(database.spark, path, unversioned.schema, ["order_id"])
-    if table.last_batch() is None:
-        table.replace(0, unversioned)
-    return table
+    return KeyedTable.open_or_start(
+        database.spark, path, ["order_id"], lambda: inputs.deliveries().withColumns(no_version)
+    )
 
 
 def merge_updates(database: Database, deliveries: KeyedTable, updates: DataFrame) -> None:
     """Apply the raw updates that are newer than what is stored; set aside any without an order."""
-    set_aside = BatchLog(database.spark, database.path("updates_without_order"), updates.schema)
-    set_aside.append_unseen(updates.where(F.isnull("order_id")), "update_id")
-
+    _set_aside_orphans(database, updates)
     batch, newest = deliveries.last_batch() + 1, latest_updates(updates)
     # The opening rows have no version, so the first merge has nothing to compare with.
     if batch > 1:
-        newest = newer_than_stored(newest, narrow_to(deliveries.read(), updates, "order_id"))
+        newest = newer_than_stored(newest, deliveries.look_up(updates, "order_id"))
     deliveries.upsert(batch, clean_deliveries(newest))
 
 
-def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The updates whose order is stored in an older version, without a version or not at all."""
-    version = F.struct(*VERSION_COLUMNS)
-    applied = stored.where(F.isnotnull("update_id")).select(
-        F.col("order_id").alias("stored_order"), version.alias("stored_version")
-    )
-    outdated = (F.col("order_id") == F.col("stored_order")) & (version <= F.col("stored_version"))
-    return updates.join(applied, outdated, "left_anti")
+def _set_aside_orphans(database: Database, updates: DataFrame) -> None:
+    orphans = BatchLog(database.spark, database.path("updates_without_order"), updates.schema)
+    orphans.append_unseen(updates.where(F.isnull("order_id")), "update_id")
 
 
-def adjust_totals(totals: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The new totals of just those runners who gained or lost a delivery row."""
+def _count_differences(deliveries: KeyedTable, batch: int) -> DataFrame:
+    """What each runner gained and lost by a batch of merged updates."""
+    added = deliveries.upserted_by(batch)
+    replaced = deliveries.look_up(added, "order_id", batch).join(added, "order_id", "left_semi")
     taken_back = runner_totals(replaced).withColumns({name: -F.col(name) for name in COUNTERS})
-    differences = runner_totals(added).unionByName(taken_back)
-    return with_success_rate(add_to_counts(totals, differences, ["runner_id"]))
+    return runner_totals(added).unionByName(taken_back)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crustline.functions.rounding import ratio_in_hundredths, round_float, round_ratio
 from crustline.functions.terms import is_delivered, is_measured, speed_fraction, speed_kmh
 from crustline.operators.cleaning import where_parsed
-from crustline.operators.joins import never_broadcast, skew_join
+from crustline.operators.joins import hot_id_join, skew_join
 from crustline.operators.ordered import median_from_histogram
 from crustline.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def avg_distance_per_customer(distances: DataFrame) -> DataFrame:
 
 def avg_distance_per_trip(items: DataFrame, exact_deliveries: DataFrame) -> DataFrame:
     """Mean unrounded kilometres over a customer's trips, however many pizzas each carried."""
-    served = items.where(F.isnotnull("customer_id")).select("order_id", "customer_id").distinct()
+    served = items.where(F.isnotnull("customer_id")).select("order_id", "customer_id")
     distances = (
         exact_deliveries.groupBy("order_id")
         .agg(F.sum("exact_km").alias("km"), F.count("exact_km").alias("trips"))
@@ -35,7 +35,8 @@ def avg_distance_per_trip(items: DataFrame, exact_deliveries: DataFrame) -> Data
     )
     mean = round_ratio(F.sum("km"), F.sum("trips"))
     return (
-        skew_join(served, never_broadcast(distances), "order_id")
+        hot_id_join(served, distances, "order_id")
+        .distinct()
         .groupBy("customer_id")
         .agg(F.sum("trips").alias("trips"), mean.alias("avg_distance"))
     )

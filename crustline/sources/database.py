@@ -2,45 +2,63 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crustline.sources import files, scratch, versions
 from crustline.sources.concurrency import map_concurrently
+from crustline.sources.incremental import LAYOUT_NOTE, KeyedTable
+
+
+class NameTaken(ValueError):
+    """The catalog already has a database of that name, at another location."""
 
 
 class Database:
     """A folder with one Parquet table in each subfolder, laid out as `versions` describes.
 
     Without a location it is a scratch folder, which suits runs that only want the returned rows.
+    ``name`` is that of the catalog database in which `publish` lists tables; by default it is made
+    from the folder's own name. A column that starts with an underscore is a note of the job that
+    wrote it, and neither `read` nor the catalog shows it.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None, name: str = ""):
         self.spark = spark
         self.location = files.qualify(spark, str(location or scratch.new_folder(spark, "tables")))
         if re.search(r"[*?\[\]{}\\]", self.location):
             raise ValueError(f"Spark would read {self.location} back as a pattern")
-
-    @property
-    def catalog_name(self) -> str:
-        """The name under which `publish` lists tables, made from the folder's own name."""
         folder = self.location.rsplit("/", 1)[-1]
-        return "crustline_" + re.sub(r"[^a-z0-9]", "_", folder.lower())
+        self.catalog_name = name or "crustline_" + re.sub(r"[^a-z0-9]", "_", folder.lower())
+        if not re.fullmatch(r"\w+", self.catalog_name, re.ASCII):
+            raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
 
     def path(self, table: str) -> str:
         """The table's folder."""
         return f"{self.location}/{table}"
 
     def current_folders(self) -> dict[str, str]:
-        """Where each table's rows lie, for any Parquet reader. Older versions may be expired."""
+        """Where each table's rows lie, for any Parquet reader."""
         return versions.current(self.spark, self.location)
 
+    def superseded_folders(self) -> list[str]:
+        """The old versions and batches that no table consists of any longer.
+
+        An operator may remove them once running readers, and the jobs that follow an upserted
+        table batch by batch, have caught up.
+        """
+        layouts = files.matching(self.spark, self.path(f"*/{LAYOUT_NOTE}"))
+        keyed = [KeyedTable.open(self.spark, layout.rsplit("/", 1)[0]) for layout in layouts]
+        batches = [folder for table in keyed for folder in table.superseded()]
+        return sorted([*versions.superseded(self.spark, self.location), *batches])
+
     def read(self, table: str) -> DataFrame:
         """Scan a table as the last finished write left it."""
         folder = versions.current(self.spark, self.location, table).get(table)
         if folder is None:
             raise FileNotFoundError(f"{self.path(table)} is missing or incomplete")
-        return self.spark.read.parquet(folder)
+        return without_notes(self.spark.read.parquet(folder))
 
     def read_all(self, *tables: str) -> dict[str, DataFrame]:
         """`read` several tables, fetching their schemas side by side."""
@@ -55,22 +73,42 @@ class Database:
         return map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """As `replace_all`, and list the tables for SQL users in a catalog database."""
+        """As `replace_all`; once all are stored, list them for SQL users in the catalog."""
+        self.check_name()
+        stored = self.replace_all(tables)
+        self.list_in_catalog(stored)
+        return stored
+
+    def check_name(self) -> None:
+        """Raise `NameTaken` if the catalog knows this name for another location."""
+        if self.spark.catalog.databaseExists(self.catalog_name):
+            known = unquote(self.spark.catalog.getDatabase(self.catalog_name).locationUri)
+            if files.qualify(self.spark, known) != self.location:
+                raise NameTaken(f"{self.catalog_name} is the database at {known}; give another name")
+
+    def list_in_catalog(self, stored: Mapping[str, DataFrame]) -> None:
+        """Point the catalog at the current versions of stored tables, creating what is missing."""
+        self.check_name()
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": self.catalog_name, "location": self.location},
         )
+        folders = self.current_folders()
 
-        def save(name: str) -> DataFrame:
-            rows, entry = tables[name], f"{self.catalog_name}.{name}"
-            folder = versions.add(rows, self.path(name))
+        def enter(table: str) -> None:
+            entry, folder = f"{self.catalog_name}.{table}", folders[table]
             if self.spark.catalog.tableExists(entry):
                 self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [entry, folder])
             else:
-                self.spark.catalog.createTable(entry, folder, "parquet", rows.schema)
-            return self._scan(folder, like=rows)
+                schema = without_notes(stored[table]).schema
+                self.spark.catalog.createTable(entry, folder, "parquet", schema)
 
-        return map_concurrently(self.spark, save, tables)
+        map_concurrently(self.spark, enter, stored)
 
     def _scan(self, folder: str, like: DataFrame) -> DataFrame:
         return self.spark.read.schema(like.schema).parquet(folder).select(like.columns)
+
+
+def without_notes(rows: DataFrame) -> DataFrame:
+    """The rows without the columns that start with an underscore."""
+    return rows.select([name for name in rows.columns if not name.startswith("_")])

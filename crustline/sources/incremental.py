@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crustline.operators.joins import narrow_to
+from crustline.operators.joins import BatchIds
+from crustline.operators.profiling import union_all
 from crustline.sources import files, versions
 
 BATCH = "batch"
@@ -25,8 +26,10 @@ COMPACTION_SHARE = 0.1
 class BatchLog:
     """An append-only table, stored under ``<path>/batch=<number>`` and listed once on opening."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
         stored = versions.current(spark, path, f"{BATCH}=*")
         self._folders = {int(name.partition("=")[2]): folder for name, folder in stored.items()}
         self._spans: dict[str, dict] = {}
@@ -47,7 +50,8 @@ class BatchLog:
             rows.write.format("noop").mode("append").save()
         else:
             by_name = rows.select(self.schema.names)
-            self._folders[batch] = versions.add(by_name, f"{self.path}/{BATCH}={batch}")
+            folder = f"{self.path}/{BATCH}={batch}"
+            self._folders[batch] = versions.add(by_name, folder, self.partition_by)
 
     def append_unseen(
         self,
@@ -71,23 +75,30 @@ class BatchLog:
         return self.scan(self.batches()).drop(BATCH)
 
     def look_up(self, rows: DataFrame, id_column: str, before: int | None = None) -> DataFrame:
-        """The stored rows that may share an id with ``rows``, as `narrow_to` finds them.
+        """The stored rows that may share an id with ``rows``, as `BatchIds` narrows them."""
+        wanted = BatchIds(rows, id_column)
+        return wanted.narrow(self.scan(self.may_hold(wanted, self.batches(before))))
 
-        Batches whose ids all lie above or below theirs are not opened, so the cost does not grow
-        with the age of the table as long as ids grow with time.
+    def may_hold(self, wanted: BatchIds, batches: Iterable[int]) -> list[int]:
+        """The batches whose ids do not all lie above or below the wanted ones.
+
+        Only these need to be opened, so a lookup does not get dearer with the age of the table as
+        long as ids grow with time.
         """
-        wanted = _span_of(rows, id_column)
-        nearby = [b for b in self.batches(before) if _overlap(wanted, self._span(b, id_column))]
-        return narrow_to(self.scan(nearby), rows, id_column) if nearby else self.scan([])
+        return [batch for batch in batches if _overlap(wanted, self._span(batch, wanted.key))]
 
-    def scan(self, batches: Iterable[int]) -> DataFrame:
+    def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``batch``."""
         schema = StructType([*self.schema]).add(BATCH, "long")
         folders = [self.folder(batch) for batch in batches]
         if not folders:
             # The limit tells Spark that there are no rows, so that it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if not self.partition_by:
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(self.schema)
+        scans = (reader.parquet(self.folder(b)).withColumn(BATCH, F.lit(b)) for b in batches)
+        return union_all(scans).select(schema.names)
 
     def size_in_bytes(self, batches: Iterable[int]) -> int:
         """The stored size of the given batches."""
@@ -98,7 +109,8 @@ class BatchLog:
         note = f"{self.folder(batch)}/_span_of_{id_column}.json"
         span = self._spans.get(note) or files.read_note(self.spark, note)
         if span is None:
-            span = _span_of(self.scan([batch]), id_column)
+            bounds = F.min(id_column).alias("least"), F.max(id_column).alias("greatest")
+            span = self.scan([batch]).agg(*bounds).first().asDict()
             files.write_note(self.spark, note, span)
         self._spans[note] = span
         return span
@@ -108,7 +120,8 @@ class KeyedTable:
     """A table that is kept current by upserts: a snapshot, and the changes made since.
 
     A change replaces every earlier row of its key; null is a key like any other. Every
-    ``compact_every`` batches, changes that have grown large are folded into a new snapshot.
+    ``compact_every`` batches, changes that have grown large are folded into a new snapshot, which
+    has a folder for each value of the ``partition_by`` columns.
     """
 
     def __init__(
@@ -118,10 +131,11 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         compact_every: int = 25,
+        partition_by: Sequence[str] = (),
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.columns, self.key, self.compact_every = schema.names, list(key), compact_every
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, partition_by)
         self._changes = BatchLog(
             spark, f"{path}/changes", StructType([*schema]).add(DELETED, "boolean")
         )
@@ -132,7 +146,25 @@ class KeyedTable:
         layout = files.read_note(spark, f"{path}/{LAYOUT_NOTE}")
         if layout is None:
             raise FileNotFoundError(f"{path} holds no keyed table")
-        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["key"])
+        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
+
+    @classmethod
+    def open_or_start(
+        cls,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        opening_rows: Callable[[], DataFrame],
+        batch: int = 0,
+        partition_by: Sequence[str] = (),
+    ) -> "KeyedTable":
+        """The stored table. Only if there is none are the opening rows asked for and stored."""
+        if versions.current(spark, f"{path}/snapshots"):
+            return cls.open(spark, path)
+        rows = opening_rows()
+        table = cls(spark, path, rows.schema, key, partition_by=partition_by)
+        table.replace(batch, rows)
+        return table
 
     def last_batch(self) -> int | None:
         """The number of the newest finished batch, or None if nothing is stored yet."""
@@ -143,7 +175,11 @@ class KeyedTable:
         """Make the rows the table's whole content as of ``batch``. Their keys may repeat."""
         _refuse_rewind(self.path, batch, self.last_batch())
         if self.last_batch() is None:
-            layout = {"schema": self.schema.jsonValue(), "key": self.key}
+            layout = {
+                "schema": self.schema.jsonValue(),
+                "key": self.key,
+                "partition_by": self._snapshots.partition_by,
+            }
             files.write_note(self.spark, f"{self.path}/{LAYOUT_NOTE}", layout)
         self._snapshots.write(batch, rows)
 
@@ -159,14 +195,42 @@ class KeyedTable:
         if len(changes) % self.compact_every == 0 and self._is_worth_compacting(snapshot, changes):
             self.replace(batch, self._combine(snapshot, changes))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given batch."""
-        return self._combine(*self._parts(before))
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the given batch.
+
+        ``where`` is applied while the snapshot and the changes are scanned. If it holds for a row
+        it must hold for all later rows of that key, as any condition on the key itself does.
+        """
+        snapshot, changes = self._parts(before)
+        condition = F.lit(True) if where is None else where
+        return self._combine(snapshot, changes, lambda rows: rows.where(condition))
+
+    def look_up(
+        self, rows: DataFrame, id_column: str, before: int | None = None, match_nulls: bool = False
+    ) -> DataFrame:
+        """As `read`, for the rows that may share the value of a key column with ``rows``."""
+        snapshot, changes = self._parts(before)
+        if not snapshot:
+            return self.read(before)
+        wanted = BatchIds(rows, id_column, match_nulls)
+        return self._combine(snapshot, self._changes.may_hold(wanted, changes), wanted.narrow)
 
     def upserted_by(self, batch: int) -> DataFrame:
-        """The rows that a batch after the first one wrote."""
+        """The rows that a batch wrote."""
+        if batch not in self._changes.batches():
+            return self._snapshots.scan([batch]).drop(BATCH)
         return self._changes.scan([batch]).where(~F.col(DELETED)).select(self.columns)
 
+    def superseded(self) -> list[str]:
+        """The folders of the snapshots and changes that the newest snapshot has taken in.
+
+        They are listed once a later batch is stored; until then a replay may still read them.
+        """
+        snapshot, _ = self._parts(before=self.last_batch())
+        newest = max(snapshot, default=-1)
+        old_snapshots = map(self._snapshots.folder, self._snapshots.batches(before=newest))
+        return [*old_snapshots, *map(self._changes.folder, self._changes.batches(newest + 1))]
+
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches of changes that follow it."""
         snapshot = self._snapshots.batches(before)[-1:]
@@ -177,26 +241,30 @@ class KeyedTable:
         threshold = COMPACTION_SHARE * self._snapshots.size_in_bytes(snapshot)
         return self._changes.size_in_bytes(changes) >= threshold
 
-    def _combine(self, snapshot: list[int], batches: list[int]) -> DataFrame:
-        base = self._snapshots.scan(snapshot).drop(BATCH)
+    def _combine(
+        self,
+        snapshot: list[int],
+        batches: list[int],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        base = narrow(self._snapshots.scan(snapshot).drop(BATCH))
         if not batches:
             return base
-        changes = self._changes.scan(batches)
-        untouched = base.join(changes, [base[k].eqNullSafe(changes[k]) for k in self.key], "anti")
+        changes = narrow(self._changes.scan(batches))
+        changed_keys = changes.select([F.col(name).alias(f"changed_{name}") for name in self.key])
+        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.key]
+        untouched = base.join(changed_keys, same_key, "anti")
         if len(batches) > 1:
-            newest = F.max_by(F.struct("*"), BATCH).alias("newest")
-            changes = changes.groupBy(self.key).agg(newest).select("newest.*")
+            values = F.struct(*(name for name in changes.columns if name not in self.key))
+            newest = changes.groupBy(self.key).agg(F.max_by(values, BATCH).alias("newest"))
+            changes = newest.select(*self.key, "newest.*")
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(self.columns))
 
 
-def _span_of(rows: DataFrame, column: str) -> dict:
-    return rows.agg(F.min(column).alias("least"), F.max(column).alias("greatest")).first().asDict()
-
-
-def _overlap(one: dict, other: dict) -> bool:
-    if one["least"] is None or other["least"] is None:
+def _overlap(wanted: BatchIds, span: dict) -> bool:
+    if wanted.least is None or span["least"] is None:
         return False
-    return one["least"] <= other["greatest"] and other["least"] <= one["greatest"]
+    return wanted.least <= span["greatest"] and span["least"] <= wanted.greatest
 
 
 def _refuse_rewind(path: str, batch: int, newest: int | None) -> None:

@@ -17,6 +17,9 @@ def add(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
     """Write the rows as the next version of the table in that folder, and return where they lie."""
     begun = files.matching(rows.sparkSession, f"{table}/{ANY_VERSION}")
     folder = f"{table}/v{max(map(_number, begun), default=0) + 1}"
+    if partition_by:
+        # Rebalancing gives a small partition one file and divides a large one among several tasks.
+        rows = rows.hint("rebalance", *partition_by)
     files.parquet_writer(rows, "errorifexists").save(folder, partitionBy=partition_by)
     return folder
 
@@ -28,6 +31,13 @@ def current(spark: SparkSession, parent: str, tables: str = "*") -> dict[str, st
     return {folder.split("/")[-2]: folder for folder in sorted(finished, key=_number)}
 
 
+def superseded(spark: SparkSession, parent: str) -> list[str]:
+    """The versions, finished or not, that lie below the current one of each table in ``parent``."""
+    newest = {table: _number(folder) for table, folder in current(spark, parent).items()}
+    begun = files.matching(spark, f"{parent}/*/{ANY_VERSION}")
+    return [folder for folder in begun if 0 < _number(folder) < newest.get(folder.split("/")[-2], 0)]
+
+
 def _number(folder: str) -> int:
     """The version's number, or 0 for somebody else's folder such as ``v1-backup``."""
     digits = folder.rsplit("/v", 1)[1]

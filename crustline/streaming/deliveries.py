@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crustline.operators.cleaning import clean_deliveries
-from crustline.operators.feeds import latest_updates
+from crustline.operators.feeds import latest_updates, newer_than_stored
 from crustline.operators.shifts import pickup_spells, shift_changes
 from crustline.reports.runners import runner_totals, with_success_rate
 from crustline.sources.database import Database
@@ -16,11 +16,21 @@ from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream
 def stream_latest_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the cleaned, newest version of every order's delivery from a stream of updates."""
-    updates = stream_table(spark, data_dir, "runner_order_updates", pace.files_per_batch)
-    newest = clean_deliveries(latest_updates(updates))
+    """Keep the cleaned, newest version of every order's delivery from a stream of updates.
+
+    The stored rows are the state: a batch is compared with those of its own orders alone.
+    """
     database = Database(spark, output_dir)
-    return keep_current(newest, database, "latest_deliveries", ["order_id"], pace)
+    updates = stream_table(spark, data_dir, "runner_order_updates", pace.files_per_batch)
+    schema = clean_deliveries(latest_updates(updates)).schema
+    table = KeyedTable(spark, database.path("latest_deliveries"), schema, ["order_id"])
+
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        known = table.look_up(arrived, "order_id", before=batch)
+        table.upsert(batch, clean_deliveries(newer_than_stored(latest_updates(arrived), known)))
+
+    run_stream(updates, database, "latest_deliveries", store_batch, pace)
+    return table.read()
 
 
 def stream_runner_success(
@@ -55,7 +65,9 @@ def stream_runner_shifts(
         known = table.read(before=batch)
         if batch > 0:
             start, end = time_span(arrived, F.col("pickup_time"), gap_minutes)
-            known = known.where((F.col("last_pickup") >= start) & (F.col("shift_start") <= end))
+            # A shift only ever grows, so its later rows are in reach if an earlier one is.
+            in_reach = (F.col("last_pickup") >= start) & (F.col("shift_start") <= end)
+            known = table.read(before=batch, where=in_reach)
         changes = shift_changes(known, pickup_spells(arrived, gap_seconds), gap_seconds)
         table.upsert(batch, changes, deleted=F.col("absorbed"))
 

@@ -13,7 +13,7 @@ from crustline.sources.concurrency import map_concurrently
 from crustline.sources.database import Database
 from crustline.sources.incremental import BatchLog, KeyedTable
 from crustline.sources.raw import read_table, stream_table
-from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream
+from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream, time_span
 
 
 def stream_clean_order_feed(
@@ -77,8 +77,12 @@ def stream_product_demand(
     table = KeyedTable(spark, database.path("product_demand"), schema, key)
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
+        known = table.read(before=batch)
+        if batch > 0:
+            reach = time_span(arrived, F.col("order_time"), window_days * 24 * 60)
+            known = table.read(before=batch, where=F.col("window_start").between(*reach))
         demand = sliding_product_demand(arrived, names, window_days)
-        table.upsert(batch, add_to_counts(table.read(before=batch), demand, key))
+        table.upsert(batch, add_to_counts(known, demand, key))
 
     needed = pizzas.select("pizza_id", "order_time")
     run_stream(needed, database, "product_demand", store_batch, pace)

@@ -11,9 +11,9 @@ from crustline.functions.times import minutes
 from crustline.operators.cleaning import clean_deliveries, where_parsed
 from crustline.operators.pickup_matches import match_pickups
 from crustline.sources.database import Database
-from crustline.sources.incremental import BatchLog
+from crustline.sources.incremental import BatchLog, KeyedTable
 from crustline.sources.raw import stream_table
-from crustline.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream, time_span
+from crustline.streaming.runtime import CATCH_UP, Pace, run_stream, time_span
 
 WAIT_COLUMNS = """
     order_id bigint, runner_id bigint, pizza_id bigint,
@@ -63,25 +63,53 @@ def stream_overdue_orders(
     pace: Pace = CATCH_UP,
     limit_minutes: int = 30,
 ) -> DataFrame:
-    """Keep a live list of the orders that were neither picked up in 30 minutes nor cancelled."""
-    orders = (
-        _order_events(spark, data_dir, pace)
+    """Keep a live list of the orders that were neither picked up in 30 minutes nor cancelled.
+
+    A late row can reopen any order, so what is known of each is stored, not held by the executors.
+    A batch merges its rows with those of its own orders, and judges only these again.
+    """
+    database = Database(spark, output_dir)
+    events = _order_events(spark, data_dir, pace).drop("pizza_id", "runner_id")
+    progress = KeyedTable(spark, database.path("order_progress"), events.schema, ["order_id"])
+    schema = _judge(events, limit_minutes).schema
+    overdue = KeyedTable(spark, database.path("overdue_orders"), schema, ["order_id"])
+
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        known = progress.look_up(arrived, "order_id", before=batch)
+        progress.upsert(batch, _merge_progress(known, arrived))
+        entries = _judge(progress.upserted_by(batch), limit_minutes)
+        overdue.upsert(batch, entries, deleted=F.isnull("status"))
+
+    run_stream(events, database, "overdue_orders", store_batch, pace)
+    return overdue.read()
+
+
+def _merge_progress(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each order with new events, its earliest times and whether any attempt succeeded."""
+    return (
+        arrived.withColumn("touched", F.lit(True))
+        .unionByName(known.withColumn("touched", F.lit(False)))
         .groupBy("order_id")
         .agg(
             F.min("order_time").alias("order_time"),
-            F.min("pickup_time").alias("first_pickup"),
+            F.min("pickup_time").alias("pickup_time"),
             F.bool_or("delivered").alias("delivered"),
+            F.bool_or("touched").alias("touched"),
         )
+        .where("touched")
     )
+
+
+def _judge(orders: DataFrame, limit_minutes: int) -> DataFrame:
+    """Give each order's progress a ``status``, which is null unless it is overdue."""
+    first_pickup = F.col("pickup_time")
     is_open = F.isnotnull("order_time") & F.coalesce("delivered", F.lit(True))
     deadline = F.col("order_time") + minutes(limit_minutes)
-    status = F.when(is_open & F.isnull("first_pickup"), "no_pickup").when(
-        is_open & (F.col("first_pickup") > deadline), "late_pickup"
+    status = F.when(is_open & first_pickup.isNull(), "no_pickup").when(
+        is_open & (first_pickup > deadline), "late_pickup"
     )
-    entries = orders.select("order_id", "order_time", "first_pickup", status.alias("status"))
-    database = Database(spark, output_dir)
-    return keep_current(
-        entries, database, "overdue_orders", ["order_id"], pace, withdrawn=F.isnull("status")
+    return orders.select(
+        "order_id", "order_time", first_pickup.alias("first_pickup"), status.alias("status")
     )
 
 

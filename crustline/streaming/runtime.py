@@ -50,18 +50,13 @@ def run_stream(
 
 
 def keep_current(
-    aggregate: DataFrame,
-    database: Database,
-    name: str,
-    key: Sequence[str],
-    pace: Pace,
-    withdrawn: Column | None = None,
+    aggregate: DataFrame, database: Database, name: str, key: Sequence[str], pace: Pace
 ) -> DataFrame:
     """Upsert the rows that each batch changes in a streaming aggregate; return the stored table."""
     table = KeyedTable(database.spark, database.path(name), aggregate.schema, key)
 
     def store_batch(changed: DataFrame, batch: int) -> None:
-        table.upsert(batch, changed, withdrawn)
+        table.upsert(batch, changed)
 
     run_stream(aggregate, database, name, store_batch, pace, output_mode="update")
     return table.read()

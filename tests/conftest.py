@@ -3,8 +3,9 @@
 import pytest
 
 from crustline.session import build_session
+from crustline.sources import files
 from tests.messy_data import messy_tables
-from tests.support import write_tables
+from tests.support import physical_plan, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,17 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def recorded_plans(spark, monkeypatch):
+    """The plans of the tables that are written during a test, with paths and filters in full."""
+    plans = []
+
+    def recording_writer(rows, mode, writer=files.parquet_writer):
+        plans.append(physical_plan(rows))
+        return writer(rows, mode)
+
+    monkeypatch.setattr(files, "parquet_writer", recording_writer)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans

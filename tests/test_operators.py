@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crustline.operators import cleaning, joins, ordered, pickup_matches
 from crustline.operators.itemsets import frequent_itemsets, pair_lifts
-from crustline.operators.joins import busy_ids, hot_id_join, narrow_to, skew_join
+from crustline.operators.joins import BatchIds, busy_ids, hot_id_join, skew_join
 from crustline.operators.pickup_waits import pickup_waits
 from crustline.operators.sketches import estimate_distinct, heavy_hitters
 from tests.support import assert_same_rows, at, frame
@@ -54,7 +54,7 @@ def test_skew_join_can_match_nulls(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_hot_ids", [0, 2, 9], ids=["none hot", "some hot", "all hot"])
 def test_hot_id_join_pairs_the_same_rows_whichever_are_hot(spark, monkeypatch, how, max_hot_ids):
-    monkeypatch.setattr(joins, "HOT_ID_ROWS", 1)
+    monkeypatch.setattr(joins, "hot_id_rows", lambda spark: 1)
     monkeypatch.setattr(joins, "MAX_HOT_IDS", max_hot_ids)
     ids = [None, None, None, 0, 0, -1, 5, 5, 2**63 - 1, -(2**63)]
     rows = frame(spark, "id bigint, n int", zip(ids, range(10)))
@@ -74,8 +74,8 @@ def test_history_is_narrowed_to_a_batch_or_to_its_span(spark, monkeypatch, limit
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     history = frame(spark, "id bigint", zip([1, 2, 3, 5, 5, 6, None]))
     batch = frame(spark, "id bigint", zip([5, 2, 2, None]))
-    assert_same_rows(narrow_to(history, batch, "id"), zip(kept))
-    assert_same_rows(narrow_to(history, batch.limit(0), "id"), [])
+    assert_same_rows(BatchIds(batch, "id").narrow(history), zip(kept))
+    assert_same_rows(BatchIds(batch.limit(0), "id").narrow(history), [])
 
 
 def test_running_total_crosses_blocks_and_includes_ties(spark):

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from crustline.sources import scratch
 from crustline.sources.concurrency import map_concurrently
-from crustline.sources.database import Database
+from crustline.sources.database import Database, NameTaken
 from crustline.sources.incremental import BatchLog, KeyedTable
 from crustline.sources.raw import fingerprint, read_checked
-from crustline.sources.schemas import SchemaMismatch
-from tests.support import add_file, assert_same_rows, frame
+from crustline.sources.schemas import BASE_TABLES, SchemaMismatch
+from tests.support import add_file, arrow_table, assert_same_rows, frame
 
 PAIRS = "id bigint, v string"
 
@@ -46,6 +46,27 @@ def test_narrow_ids_and_another_column_order_fit(spark, tmp_path):
     assert_same_rows(names, [(1, "a")])
 
 
+def test_files_may_differ_in_the_width_of_their_ids(spark, tmp_path):
+    add_file(tmp_path, "pizza_names", [(2**40, None)])
+    narrow = pa.table({"pizza_id": pa.array([1], pa.int32()), "pizza_name": ["a"]})
+    pq.write_table(narrow, tmp_path / "pizza_names.parquet" / "narrow.parquet")
+    names = read_checked(spark, str(tmp_path), "pizza_names")["pizza_names"]
+    assert_same_rows(names, [(2**40, None), (1, "a")])
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [("runners", "runner_id"), ("runners", "registration_date"), ("customer_orders", "order_time")],
+)
+def test_a_missing_column_of_any_type_is_told_from_nulls(spark, tmp_path, table, column):
+    nulls = [[None] * len(BASE_TABLES[table])]
+    add_file(tmp_path, table, nulls)
+    lacking = arrow_table(table, nulls).drop_columns(column)
+    pq.write_table(lacking, tmp_path / f"{table}.parquet" / "stray.parquet")
+    with pytest.raises(SchemaMismatch, match=f"{column} is missing from .*stray.parquet"):
+        read_checked(spark, str(tmp_path), table)
+
+
 def test_fingerprint_changes_with_the_files(spark, tmp_path):
     add_file(tmp_path, "pizza_names", [(1, "a")])
     before = fingerprint(spark, str(tmp_path), ["pizza_names"])
@@ -116,6 +137,32 @@ def test_the_catalog_follows_a_replaced_table(spark, tmp_path):
         assert_same_rows(spark.table(f"{database.catalog_name}.t"), rows)
 
 
+def test_a_catalog_name_is_not_taken_over_by_another_location(spark, tmp_path):
+    first, second = ({"t": frame(spark, PAIRS, [(1, value)])} for value in "ab")
+    Database(spark, tmp_path / "a" / "twin").publish(first)
+    with pytest.raises(NameTaken, match="crustline_twin"):
+        Database(spark, tmp_path / "b" / "twin").publish(second)
+    assert not (tmp_path / "b").exists()
+    Database(spark, tmp_path / "b" / "twin", "other_twin").publish(second)
+    assert_same_rows(spark.table("crustline_twin.t"), [(1, "a")])
+    assert_same_rows(spark.table("other_twin.t"), [(1, "b")])
+
+
+def test_superseded_versions_and_batches_are_listed(spark, tmp_path):
+    database, rows = Database(spark, tmp_path), frame(spark, PAIRS, [(1, "a")])
+    keyed = KeyedTable(spark, database.path("k"), rows.schema, ["id"], compact_every=2)
+    for batch in range(4):
+        keyed.upsert(batch, rows)
+    for _ in range(2):
+        database.replace("t", rows)
+    assert [f.removeprefix(database.location) for f in database.superseded_folders()] == [
+        "/k/changes/batch=1/v1",
+        "/k/changes/batch=2/v1",
+        "/k/snapshots/batch=0/v1",
+        "/t/v1",
+    ]
+
+
 def test_log_appends_by_name_and_skips_known_ids(spark, tmp_path):
     first = frame(spark, PAIRS, [(1, "a"), (2, "b")])
     log = BatchLog(spark, str(tmp_path), first.schema)

@@ -8,7 +8,6 @@ from crustline.catalog import jobs
 from crustline.operators.trip_sums import trip_sums
 from crustline.plans.inputs import Inputs
 from crustline.reports import prep_time, trips
-from crustline.sources import files
 from tests.support import assert_meets_specification, physical_plan, sample_dir, statements
 
 EXACT_JOBS = sorted(statements())
@@ -37,18 +36,11 @@ def test_empty_tables(spark, empty_dir, job):
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_sample_tables(spark, monkeypatch, job):
-    plans = []
-
-    def recording_writer(rows, mode, writer=files.parquet_writer):
-        plans.append(physical_plan(rows))
-        return writer(rows, mode)
-
-    monkeypatch.setattr(files, "parquet_writer", recording_writer)
+def test_sample_tables(spark, recorded_plans, job):
     data_dir = sample_dir("sf0.001")
     result = jobs()[job](spark, data_dir)
     assert_meets_specification(job, result, data_dir)
-    assert not UNSCALABLE_STEPS.findall("".join([*plans, physical_plan(result)]))
+    assert not UNSCALABLE_STEPS.findall("".join([*recorded_plans, physical_plan(result)]))
 
 
 @pytest.mark.parametrize("crowded_attempts", [1, 100, 10**6], ids=["apart", "mixed", "at once"])

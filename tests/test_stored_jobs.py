@@ -5,6 +5,8 @@ The unreadable values here are made up for the tests.
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,14 @@ from crustline.plans import audits, cleaning, loading, operations, prep_time, re
 from crustline.sources.database import Database
 from crustline.sources.schemas import BASE_TABLES, SchemaMismatch
 from tests.messy_data import messy_tables
-from tests.support import add_file, assert_meets_specification, assert_same_rows, at, write_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_meets_specification,
+    assert_same_rows,
+    at,
+    write_tables,
+)
 
 RECEIVED = at("2025-01-01 12:00")
 
@@ -46,6 +55,29 @@ def test_a_misfit_input_stops_the_job_before_it_stores_anything(spark, tmp_path,
     assert not (tmp_path / "out").exists()
 
 
+# Ways in which one file of a table can go astray.
+DRIFTS = {
+    "renamed": lambda rows: rows.rename_columns({"cancellation": "reason"}),
+    "lacking": lambda rows: rows.drop_columns("cancellation"),
+    "retyped": lambda rows: rows.set_column(5, "cancellation", pa.array([True])),
+}
+
+
+@pytest.mark.parametrize("drift", DRIFTS)
+@pytest.mark.parametrize(
+    "job", [loading.load_raw_tables, cleaning.clean_all_tables, refresh.full_refresh]
+)
+def test_one_misfit_file_among_several_stops_the_job(spark, tmp_path, job, drift):
+    attempts = [(1, 1, None, None, None, "Flat tyre")]
+    for _ in range(3):
+        data_dir = write_tables(tmp_path / "raw data", runner_orders=attempts)
+    misfit = DRIFTS[drift](arrow_table("runner_orders", attempts))
+    pq.write_table(misfit, f"{data_dir}/runner_orders.parquet/part-1.parquet")
+    with pytest.raises(SchemaMismatch, match="runner_orders: (cancellation|reason) is"):
+        job(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_columns_are_described_as_they_really_are(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     spark.range(1).write.mode("overwrite").parquet(f"{data_dir}/runners.parquet")
@@ -82,7 +114,10 @@ def test_cleaning_lists_what_it_erases(spark, tmp_path):
         runner_orders=[unreadable, (2, 1, "null", " ", None, None)],
         pizza_recipes=[(1, "4, , seasonal,5")],
     )
-    cleaning.clean_all_tables(spark, data_dir, str(tmp_path / "out"))
+    cleaning.clean_all_tables(spark, data_dir, str(tmp_path / "out"), "tidy")
+    cleaned = [(1, 1, None, 3, None, None), (2, 1, None, None, None, None)]
+    assert_same_rows(spark.sql("SELECT * FROM tidy.deliveries"), cleaned)
+    assert_same_rows(spark.sql("SELECT * FROM tidy.pizza_toppings_junc"), [(1, 4), (1, 5)])
     stored = Database(spark, tmp_path / "out")
     assert_same_rows(stored.read("blank_extras"), [blank_extras])
     assert_same_rows(stored.read("blank_cancellations"), [unreadable])
