@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from crustline.plans import (
     audits,
+    clean_database,
     cleaning,
+    fact_refresh,
     loading,
     models,
     operations,
@@ -30,7 +32,9 @@ JOB_MODULES = (
     cleaning,
     report_packs,
     refresh,
+    clean_database,
     updates,
+    fact_refresh,
     audits,
     orders,
     runners,

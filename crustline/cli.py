@@ -17,6 +17,7 @@ OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
     str: {"type": str},
+    tuple: {"nargs": "+"},
     date: {"type": date.fromisoformat},
 }
 

@@ -7,10 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from crustline.catalog import jobs
+from crustline.models.cancellation_risk import fit_risk, predict_risk
 from crustline.operators import joins
 from crustline.plans import models
 from crustline.plans.inputs import Inputs
-from tests.support import assert_same_rows, at, executed_plan, sample_dir, settings, write_tables
+from tests.messy_data import messy_tables
+from tests.support import (
+    assert_meets_specification,
+    assert_same_rows,
+    at,
+    executed_plan,
+    sample_dir,
+    settings,
+    write_tables,
+)
 
 # Makes kilobytes look to Spark as gigabytes would: too large to broadcast, and skewed.
 LIKE_A_CLUSTER = {
@@ -84,13 +94,93 @@ def test_a_hot_order_that_does_not_collapse_is_split_over_tasks(spark, skewed):
 
 
 def test_a_hot_order_stays_spread_out_without_adaptive_execution(spark, skewed):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    small_partitions = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "640k"}
+    with settings(spark, small_partitions | {"spark.sql.adaptive.enabled": "false"}):
         lines = joins.hot_id_join(skewed, skewed.groupBy("order_id").count(), "order_id")
         rows_per_task = dict(lines.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(rows_per_task) == 180_000
     assert max(rows_per_task) < 180_000 / 8
 
 
+@pytest.mark.parametrize("limit", ["MAX_HOT_IDS", "MAX_BROADCAST_ROWS"])
+def test_hot_orders_beyond_a_limit_are_split_instead_of_broadcast(spark, skewed, monkeypatch, limit):
+    monkeypatch.setattr(joins, limit, 0)
+    with settings(spark, LIKE_A_CLUSTER):
+        lines = joins.hot_id_join(skewed, skewed.groupBy("order_id").count(), "order_id")
+        totals = lines.agg(F.sum("count"), F.max("customer_id"))
+        plan = executed_plan(totals)
+        assert_same_rows(totals, [(60_000**2 + 120_000, 179_999)])
+    assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
+
+
+def test_the_risk_model_splits_a_guest_account(spark, skewed):
+    attempts = skewed.toDF("customer_id", "order_id").withColumns(
+        {
+            "runner_id": F.col("order_id") % 997,
+            "hour": F.col("order_id") % 24,
+            "cancelled": F.col("order_id") % 11 == 0,
+        }
+    )
+    model = fit_risk(attempts)
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = executed_plan(predict_risk(model, attempts).agg(F.max_by("order_id", "risk")))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(~customer_id", plan)
+
+
+def test_more_crowded_orders_than_a_plan_lists_give_the_same(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_IDS", -1)
+    job = "avg_pickup_minutes"
+    assert_meets_specification(job, jobs()[job](spark, messy_dir), messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [("delivery_speed_by_customer", 3), ("avg_distance_per_trip", 3), ("order_prep_features", 2)],
+)
+def test_each_side_of_an_order_join_is_shuffled_once(spark, job, shuffles):
+    plan = executed_plan(jobs()[job](spark, sample_dir("sf0.001")))
+    assert len(re.findall(r"\bExchange ", plan)) == shuffles
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("clean_runner_orders", "runner_orders"),
+        ("delivery_value_repairs", "runner_orders"),
+        ("load_order_feed", "order_feed"),
+    ],
+)
+def test_raw_text_is_scanned_once(spark, messy_dir, recorded_plans, job, table):
+    returned = executed_plan(jobs()[job](spark, messy_dir))
+    assert "".join([*recorded_plans, returned]).count(f"/{table}.parquet]") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "condition"),
+    [
+        ("merge_runner_order_updates", "current_deliveries", "GreaterThanOrEqual(order_id"),
+        ("refresh_runner_totals", "runner_totals", "GreaterThanOrEqual(runner_id"),
+        ("build_delivery_history", "delivery_history", "GreaterThanOrEqual(order_id"),
+        ("incremental_refresh", "current_order_facts", "GreaterThanOrEqual(order_id"),
+        ("stream_latest_deliveries", "latest_deliveries", "GreaterThanOrEqual(order_id"),
+        ("stream_overdue_orders", "order_progress", "GreaterThanOrEqual(order_id"),
+        ("stream_runner_shifts", "runner_shifts", "GreaterThanOrEqual(last_pickup"),
+        ("stream_product_demand", "product_demand", "GreaterThanOrEqual(window_start"),
+    ],
+)
+def test_a_batch_scans_earlier_changes_only_for_its_own_keys(
+    spark, tmp_path, recorded_plans, job, table, condition
+):
+    tables = messy_tables(orders=60)
+    for part in range(3):
+        arrivals = {name: rows[part::3] for name, rows in tables.items()}
+        recorded_plans.clear()
+        jobs()[job](spark, write_tables(tmp_path / "raw", **arrivals), str(tmp_path / "out"))
+    scans = re.findall(rf"FileScan.*/{table}/changes/batch=1/.*", "".join(recorded_plans))
+    assert scans and all(condition in scan.partition("PushedFilters")[2] for scan in scans)
+    assert not list((tmp_path / "out").glob("_checkpoints/*/state/*"))
+
+
 def test_sorting_divides_identical_rows_of_a_hot_customer(spark, tmp_path):
     for _ in range(8):
         data_dir = write_tables(tmp_path, customer_orders=[(1, 2, 3, None, None, None)] * 100)
