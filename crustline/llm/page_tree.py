@@ -51,6 +51,8 @@ ARTICLE_WORDS = _names("article entry post story")
 # A class such as has-sidebar or tag-social says something about an element, not what it is.
 QUALIFIERS = _names("category has no tag with without")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A number far beyond Unicode, which Python may refuse to read.
+IMPOSSIBLE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -77,7 +79,7 @@ def parse_page(html: str) -> list[Element]:
     """All elements in page order, the body first, with character references decoded."""
     builder = _TreeBuilder()
     # The parser refuses marked sections that it does not know; browsers take them for comments.
-    builder.feed(html.replace("<![", "<!-["))
+    builder.feed(IMPOSSIBLE_REFERENCE.sub("\ufffd", html).replace("<![", "<!-["))
     builder.close()
     return builder.elements
 
