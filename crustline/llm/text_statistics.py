@@ -32,6 +32,9 @@ WORD_STATISTICS = (
 LINE_STATISTICS = ("mean_line_bytes", "repeated_line_share", "unfinished_line_share")
 NAMES = (*BYTE_KINDS, *WORD_STATISTICS, *LINE_STATISTICS)
 
+# Words and pairs repeat ever more often as a text goes on. Counting repeats within segments of this
+# many words keeps a long text from looking like a repetitive one.
+SEGMENT_WORDS = 200
 SHORT_WORD_BYTES = 3
 LONG_WORD_BYTES = 20
 SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?\"'”。")
@@ -62,19 +65,22 @@ def _word_statistics(texts: Sequence[bytes]) -> list[np.ndarray]:
     def per_word(texts_of_values: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(texts_of_values, values, len(texts)) / np.maximum(n_words, 1)
 
-    keys = owners * base + words.codes
+    places = np.arange(len(owners)) - words.bounds[owners]
+    opens_segment = places % SEGMENT_WORDS == 0
+    segments, segment_owners = np.cumsum(opens_segment) - 1, owners[opens_segment]
+    keys = segments * base + words.codes
     distinct, occurrences = np.unique(keys, return_counts=True)
-    most_often = np.zeros(len(texts), np.int64)
+    most_often = np.zeros(len(segment_owners), np.int64)
     np.maximum.at(most_often, distinct // base, occurrences)
-    pairs = np.sort((keys[:-1] * base + words.codes[1:])[owners[:-1] == owners[1:]])
+    pairs = np.sort((keys[:-1] * base + words.codes[1:])[~opens_segment[1:]])
     return [
         n_words.astype(float),
         per_word(owners, words.lengths),
         per_word(owners[words.lengths <= SHORT_WORD_BYTES]),
         per_word(owners[words.lengths >= LONG_WORD_BYTES]),
-        per_word(distinct // base),
-        most_often / np.maximum(n_words, 1),
-        per_word(pairs[1:][pairs[1:] == pairs[:-1]] // base**2),
+        per_word(segment_owners[distinct // base]),
+        per_word(segment_owners, most_often),
+        per_word(segment_owners[pairs[1:][pairs[1:] == pairs[:-1]] // base**2]),
     ]
 
 

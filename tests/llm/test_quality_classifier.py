@@ -45,6 +45,12 @@ def test_statistics_of_a_worked_example():
     assert empty == dict.fromkeys(NAMES, 0)
 
 
+def test_length_does_not_make_a_text_look_repetitive():
+    short, long = text_statistics([prose(1, words).encode() for words in (400, 40_000)]).to_pylist()
+    for name in ("distinct_word_share", "top_word_share", "repeated_pair_share"):
+        assert long[name] == pytest.approx(short[name], abs=0.05)
+
+
 def test_every_node_of_a_tree_becomes_a_rule():
     tree = """DecisionTreeClassificationModel: depth=2
   If (feature 0 <= 0.5)
