@@ -3,7 +3,9 @@
 1. Documents with equal shingle sets are represented by one of them.
 2. Representatives that share a band key form a *bucket*. Each member is compared with the bucket's
    *pivot*, its most central member. That joins most groups, however large, in linear work.
-3. A bucket whose members still lie in several components is cut into *tiles* of bounded size. These
+3. Pages made from one template can fill a bucket without being copies. Where many members remain
+   apart, counting the shingles that each shares with anyone else proves that for most of them.
+4. A bucket whose members still lie in several components is cut into *tiles* of bounded size. These
    compare the sketches of all members of different components, so no candidate is given up.
 
 Only pairs with close sketches reach the exact check. For it, documents lie in *blocks* of bounded
@@ -30,6 +32,8 @@ BLOCK_SHINGLES = 100_000
 # A document that a check of two blocks needs, and those there that it is to be compared with.
 REQUESTS_SCHEMA = "low_block long, high_block long, doc_id long, partners array<long>"
 BLOCK_PAIR = ["low_block", "high_block"]
+# Stands in for the component of members that need not meet because no two of them can be linked.
+TOO_DISTINCT = -(2**63)
 
 
 def find_near_duplicates(
@@ -41,9 +45,10 @@ def find_near_duplicates(
     """Give each row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the least id that a chain of near copies reaches, and that document is kept.
-    Words are separated by ASCII white space, with A to Z lower-cased. A row without words or
-    without an id is linked with nothing and kept. Rows that repeat an id are each returned, and the
-    links of each count for that id. Other columns are left out, and an empty table gives no rows.
+    Words are separated by ASCII white space, with A to Z lower-cased, and texts of any length are
+    compared whole. A row without words or without an id is linked with nothing and kept. Rows that
+    repeat an id are each returned, and the links of each count for that id. Other columns are left
+    out, and an empty table gives no rows.
     ``tile_rows`` and ``block_shingles`` size the tasks and have no effect on the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -58,7 +63,13 @@ def find_near_duplicates(
 
     links = _confirm(_pivot_requests(nodes, similarity), texts, similarity)
     joined = materialize(connected_components(links), "components")
-    leftover = _tile_requests(nodes, broadcast_if_few(joined, count), similarity, tile_rows)
+    members = _bucket_members(nodes, broadcast_if_few(joined, count))
+    layouts = _tile_layouts(members, tile_rows)
+    crowded = layouts.where(F.col("minor_parts") > 1).select("bucket")
+    if not crowded.isEmpty():
+        members = _thin_out(members, crowded, texts, similarity)
+        layouts = _tile_layouts(members, tile_rows)
+    leftover = _tile_requests(members, layouts, similarity)
     components = connected_components(joined.union(_confirm(leftover, texts, similarity)))
 
     lookup = stored_lookup(components.withColumnRenamed("node", "representative"), "components")
@@ -113,13 +124,15 @@ def _candidates(representatives: DataFrame, block_shingles: int) -> tuple[DataFr
         .groupBy("doc_id")
         .agg(
             F.collect_set("bucket").alias("buckets"),
+            # In a bucket of two, the pivot meets the only other member.
+            F.collect_set(F.when(F.col("size") > 2, F.col("bucket"))).alias("large_buckets"),
             F.sum("size").alias("centrality"),
             F.min("first_id").alias("anchor"),
             F.max("size").alias("crowd"),
         )
     )
     described = representatives.select("doc_id", "n_shingles", "bands", "sketch")
-    neighbourhoods = stored_lookup(neighbourhoods, "neighbourhoods", width=10)
+    neighbourhoods = stored_lookup(neighbourhoods, "neighbourhoods", width=20)
     nodes = materialize(described.join(neighbourhoods, "doc_id").distinct(), "candidates")
 
     count, shingles = nodes.agg(F.count("*"), F.sum("n_shingles")).first()
@@ -155,35 +168,68 @@ def _pivot_requests(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tile_requests(
-    nodes: DataFrame, components: DataFrame, similarity: Similarity, tile_rows: int
-) -> DataFrame:
-    """Ask for a check of all close pairs that share a bucket but not yet a component."""
-    labelled = nodes.join(components, nodes["doc_id"] == components["node"], "left")
-    members = labelled.select(
+def _bucket_members(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """A row for each document and each of its large buckets, with its ``component`` so far."""
+    return nodes.join(components, nodes["doc_id"] == components["node"], "left").select(
         "doc_id",
         "block",
         "sketch",
         "bands",
         F.coalesce("component", "doc_id").alias("component"),
-        F.explode("buckets").alias("bucket"),
+        F.explode("large_buckets").alias("bucket"),
     )
-    # In a bucket of two, the pivot has already met the other member.
+
+
+def _tile_layouts(members: DataFrame, tile_rows: int) -> DataFrame:
+    """For each bucket of several components: the ``main`` one, its parts and those of the rest."""
     mixed = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
-        .where(F.col("size") > F.greatest("main.count", F.lit(2)))
+        .where(F.col("size") > F.col("main.count"))
     )
-    minor_parts = F.ceil((F.col("size") - F.col("main.count")) / tile_rows)
     layouts = mixed.select(
         "bucket",
         F.col("main.component").alias("main"),
-        minor_parts.alias("minor_parts"),
+        F.ceil((F.col("size") - F.col("main.count")) / tile_rows).alias("minor_parts"),
         F.ceil(F.col("main.count") / tile_rows).alias("main_parts"),
     )
+    return stored_lookup(layouts, "mixed_buckets")
+
 
+def _thin_out(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Spare the ``crowded`` buckets the pairs that provably fall short, at a cost linear in text.
+
+    With a threshold t, two linked documents each share at least t of their shingles, and the smaller
+    at least 2t / (1 + t). Members below the first bound leave, and those below the second become
+    ``TOO_DISTINCT``.
+    """
+    crowd = members.join(crowded, "bucket", "left_semi")
+    shares = _common_shares(crowd.select("doc_id", "component").distinct(), texts, similarity)
+    threshold, share = similarity.percent / 100, F.col("share") + 1e-9
+    label = F.when(share >= 2 * threshold / (1 + threshold), F.col("component"))
+    thinned = crowd.join(shares.where(share >= threshold), "doc_id")
+    thinned = thinned.withColumn("component", label.otherwise(TOO_DISTINCT)).drop("share")
+    return materialize(members.join(crowded, "bucket", "left_anti").unionByName(thinned), "members")
+
+
+def _common_shares(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``share`` of each document's shingles that another component of the crowd also has."""
+    shingles = text_udf(crowd.sparkSession, similarity.shingle_lists, pa.list_(pa.int64()))
+    sets = crowd.join(texts, "doc_id").select(*crowd.columns, shingles("text").alias("shingles"))
+    held = materialize(sets, "shingle_sets").withColumn("size", F.size("shingles"))
+    held = held.select(*crowd.columns, "size", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("differ"))
+    common = stored_lookup(holders.where("differ").select("shingle"), "common_shingles")
+    counts = held.join(common, "shingle", "left_semi").groupBy("doc_id")
+    return counts.agg((F.count("*") / F.min("size")).alias("share"))
+
+
+def _tile_requests(members: DataFrame, layouts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Ask for a check of all close pairs that share a bucket but not yet a component."""
     # A tile is a pair of parts. Two parts of the bucket's largest component need not meet.
     minor, main, draw = F.col("minor_parts"), F.col("main_parts"), F.xxhash64("doc_id")
     is_main = F.col("component") == F.col("main")
@@ -191,7 +237,7 @@ def _tile_requests(
     met_parts = F.sequence(F.lit(0), F.when(is_main, minor).otherwise(minor + main) - 1)
     band = F.array_position("bands", F.col("bucket")).cast("int")
     tiled = (
-        members.join(stored_lookup(layouts, "mixed_buckets"), "bucket")
+        members.join(layouts, "bucket")
         .withColumns({"part": part, "bands": F.slice("bands", 1, band)})
         .withColumn("other", F.explode(met_parts))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from crustline.llm.words import owners_of, split_words
+from crustline.llm.words import bounds_of, owners_of, split_words
 
 SAMPLES = 288
 SKETCH_WORDS = 8
@@ -86,6 +86,12 @@ class Similarity:
             sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
         return sets
 
+    def shingle_lists(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The `shingle_sets` as lists of signed integers."""
+        sets = self.shingle_sets(texts)
+        offsets = bounds_of([len(shingles) for shingles in sets]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
     def fingerprints(self, texts: Sequence[bytes]) -> pa.StructArray:
         """For each text the size and digest of its shingle set, its band keys and odd sketch."""
         sets = self.shingle_sets(texts)

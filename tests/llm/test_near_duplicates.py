@@ -81,25 +81,43 @@ def test_a_pair_right_at_the_threshold_is_linked(spark):
     assert_same_rows(found, expected)
 
 
-def test_a_large_group_takes_a_linear_number_of_checks(spark, monkeypatch):
+@pytest.fixture
+def checks(monkeypatch) -> list[int]:
+    """How many pairs the pivots and then the tiles send to the exact check."""
+    counts = []
+
+    def counting(requests, *others, confirm=near_duplicates._confirm):
+        counts.append(requests.selectExpr("doc_id", "explode(partners)").distinct().count())
+        return confirm(requests, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+def test_a_large_group_takes_a_linear_number_of_checks(spark, checks):
     """Each copy is close enough to the original, which has the last id, but not to the others."""
-    draw, base, checks = random.Random(0), prose(1, 140).split(), []
+    draw, base = random.Random(0), prose(1, 140).split()
 
     def edited(number: int) -> str:
         changed = draw.sample(range(5, 135, 5), 2)
         return " ".join(f"edit{number}" if n in changed else w for n, w in enumerate(base))
 
-    def counting(requests, *others, confirm=near_duplicates._confirm):
-        checks.append(requests.selectExpr("doc_id", "explode(partners)").distinct().count())
-        return confirm(requests, *others)
-
-    monkeypatch.setattr(near_duplicates, "_confirm", counting)
     rows = enumerate([*map(edited, range(1500)), " ".join(base)])
     found = find_near_duplicates(documents(spark, rows), Similarity(85))
     assert_same_rows(found.groupBy("component_id").count(), [(0, 1501)])
     assert checks[0] < 30 * 1500 and checks[1] == 0
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, checks):
+    """All pairs are 77% to 83% alike, except for one page that repeats most of another."""
+    template = prose(1, 104)
+    fillings = [" ".join(f"own{n}x{k}" for k in range(10 + n % 6)) for n in range(1500)]
+    rows = enumerate(f"{template} {filling}" for filling in [*fillings, f"{fillings[700]} too"])
+    found = find_near_duplicates(documents(spark, rows), Similarity(85), tile_rows=20)
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(1500, 700)])
+    assert sum(checks) < 30 * 1500
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_ROWS, "kept", "component", "digest", "rows")
     expected = [
