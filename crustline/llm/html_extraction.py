@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
     Blocks are joined by one line break, and white space within each becomes one space. A page that
     is null, empty or has no article gives the empty text, and broken markup is read as far as it
-    goes. Every row and all other columns are kept, and an empty table stays empty.
+    goes. Pages of any length are read whole, and of elements with equal density sums the first
+    counts. Every row, repeats too, and all other columns are kept; an empty table stays empty.
     """
 
     def extract_articles(chunk: list[bytes]) -> pa.Array:
@@ -56,7 +57,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
 
 def main_text(html: str) -> str:
-    """The article of one page. Of elements with equal density sums, the first counts."""
+    """The article of one page."""
     page = _Page(_without_clutter(parse_page(html)))
     blocks = (" ".join(block.split()) for block in page.blocks(page.article_parts()))
     return "\n".join(filter(None, blocks))
@@ -106,12 +107,15 @@ def _without_clutter(elements: list[Element]) -> list[Element]:
     seen = _emptied(elements, [element for element in elements if element.is_unseen])
     tallies = _tally(seen)
 
-    def wraps_the_page(own: Tally) -> bool:
-        return bool(own.mains or own.headlines and 2 * own.chars > tallies[seen[0]].chars)
+    def wraps_the_article(element: Element) -> bool:
+        """Forms and classes such as ``sidebar-right`` also stand on wrappers of everything."""
+        own = tallies[element]
+        is_large = 2 * own.chars > tallies[seen[0]].chars
+        return bool(own.mains or own.headlines and (is_large or element.in_article))
 
     def is_clutter(element: Element) -> bool:
         may_wrap = element.tag not in ("aside", "footer", "header", "nav")
-        return element.is_furniture and not (may_wrap and wraps_the_page(tallies[element]))
+        return element.is_furniture and not (may_wrap and wraps_the_article(element))
 
     return _emptied(seen, filter(is_clutter, seen))
 

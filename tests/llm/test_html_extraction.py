@@ -33,6 +33,7 @@ LAYOUTS = {
     "sections": f"""<article><h1>Title</h1><section>{UPPER}</section>
         <section><div>{LOWER}</div></section></article>""",
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{STORY}</div>{LINKS}</div></form>',
+    "misleading class": f'<article class="comments-open">{STORY}</article><aside>{COMMENTS}</aside>',
     "table and breaks": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>
         {FIRST}<br><br>{SECOND}<br>{THIRD}<br/>{FOURTH}<tr><td><a href="/">Home</a></table>""",
     "unclosed tags": f"<div><H1>Title</h2><p><b>{FIRST}<p>{SECOND}</i><ul><li>{THIRD}<li>{FOURTH}",
