@@ -65,9 +65,9 @@ def find_contamination(
     ``remainder`` of the text without them, which is null if there are none.
 
     A null or empty text has no words, on either side. An item without an id matches but is not
-    listed, and a repeated id is listed once. Every input row is scanned, whatever its id. Other
-    columns are left out. An empty table gives no rows, and an empty benchmark no matches. A
-    benchmark of more than ``automaton_bytes`` takes several passes and gives the same result.
+    listed, and a repeated id is listed once. Every row is scanned whole, whatever its id and
+    length. Other columns are left out. An empty table gives no rows, and an empty benchmark no
+    matches. One of more than ``automaton_bytes`` takes several passes and gives the same result.
     """
     matchers = _share_matchers(benchmark, limits, automaton_bytes)
     scanned = _scan(docs.select("doc_id", "text"), F.col("text"), matchers, "overlap")
@@ -92,7 +92,7 @@ def decontaminate(
     scanned = _scan(docs, F.col("text"), matchers, first)
     mendable = scanned.where(100 * overlap.n_hit <= max_hit_percent * overlap.n_words)
     clean = _scan(mendable, overlap.remainder, matchers, second).where(F.col(second).n_hit == 0)
-    return with_text(clean, F.coalesce(overlap.remainder, "text")).drop(first, second)
+    return with_text(clean, overlap.remainder).drop(first, second)
 
 
 @dataclass

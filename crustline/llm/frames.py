@@ -18,12 +18,14 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and bring ``n_chars`` up to date if the documents have that column."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def with_text(docs: DataFrame, new_text: Column) -> DataFrame:
+    """Where ``new_text`` is not null, put it in place, and update ``n_chars`` if there is one."""
+    name = free_name(docs, "new_text")
+    changes = {"text": F.coalesce(name, "text")}
+    if "n_chars" in docs.columns:
+        length = F.length(name).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.coalesce(length, "n_chars")
+    return docs.withColumn(name, new_text).withColumns(changes).drop(name)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -35,8 +35,9 @@ def scan_licenses(
 
     Of several matches in a file or directory, a real licence beats a bare reservation of rights,
     then the one with the most matching weight counts, then the first by identifier and path. A null
-    or empty text has no match, and a file without a path inherits nothing. Every row and all other
-    columns are kept, and an empty table stays empty.
+    or empty text has no match, one of any length is searched whole, and a file without a path
+    inherits nothing. Every row, repeats too, and all other columns are kept; an empty table stays
+    empty.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")

@@ -50,10 +50,10 @@ def rule_report(docs: DataFrame, host: str = "source", limits: Limits = Limits()
     an earlier line, and ``n_repeat_words`` the words inside five-word windows that occur more than
     once. Then come ``base_failed``, ``kept``, ``n_boilerplate_lines`` and ``n_boilerplate_words``.
 
-    A null text is empty and so rejected. Rows without a host form a host of their own. Lines are
-    compared by their letters, in lower case; one without letters is never boilerplate. Rows with
-    null or repeated ids are judged like any other. Other columns are left out, and an empty table
-    gives no rows.
+    Texts of any length are measured whole; a null text is empty and so rejected. Rows without a
+    host form a host of their own. Lines are compared by their letters, in lower case; one without
+    letters is never boilerplate. A value right on a limit passes. Rows with null or repeated ids
+    are judged like any other. Other columns are left out, and an empty table gives no rows.
     """
     measured = docs.select(_row_key(host).alias("key"), _measures().alias("measures"))
     # The measures are complete before the join, so no text is shuffled.
@@ -82,7 +82,7 @@ def apply_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()
         return F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
 
     stripped = F.when(boilerplate.isNotNull(), let(F.split("text", "\n"), other_lines))
-    return with_text(kept, stripped.otherwise(F.col("text"))).drop(key, found)
+    return with_text(kept, stripped).drop(key, found)
 
 
 def _fails_base(measures: Column, limits: Limits) -> Column:

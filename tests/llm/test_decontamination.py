@@ -88,9 +88,10 @@ def test_spans_are_cut_and_hopeless_documents_go(spark):
     ]
     docs = documents(spark, [*rows, *ODD_ROWS], "overlap").withColumn("n_chars", F.lit(0))
     clean = decontaminate(docs, frame(spark, ITEMS, [(1, QUESTION), (2, other)]))
-    expected = [(1, f"{prose(1)}\n?\n{prose(2)}"), *ODD_ROWS]
+    mended = f"{prose(1)}\n?\n{prose(2)}"
     assert clean.dtypes == docs.dtypes
-    assert_same_rows(clean, [(n, t, "overlap", None if t is None else len(t)) for n, t in expected])
+    untouched = [(*row, "overlap", 0) for row in ODD_ROWS]
+    assert_same_rows(clean, [(1, mended, "overlap", len(mended)), *untouched])
 
 
 def test_empty_tables(spark):
