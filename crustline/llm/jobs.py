@@ -6,6 +6,7 @@ A table is ``<data_dir>/<name>.parquet``:
 ``labels``     doc_id, quality
 ``benchmark``  item_id, text
 ``pages``      page_id, url, html
+``files``      path, text
 """
 
 from importlib.resources import files as package_files
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crustline.llm.decontamination import MatchLimits, find_contamination
 from crustline.llm.html_extraction import extract_main_text
+from crustline.llm.licenses import scan_licenses
 from crustline.llm.near_duplicates import find_near_duplicates
 from crustline.llm.odd_sketches import Similarity
 from crustline.llm.packing import pack_documents
@@ -28,14 +30,27 @@ from crustline.llm.quality_rules import rule_report
 from crustline.llm.sharding import assign_shards
 from crustline.llm.token_counts import count_section_tokens
 from crustline.llm.token_files import ids_checksum, read_token_files, write_token_files
+from crustline.sources import files
 from crustline.sources.scratch import new_folder
 
+# The usual size of a Parquet row group, which one task reads, and the least text worth a task.
+ROW_GROUP_BYTES = 128 << 20
+TASK_BYTES = 1 << 20
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan one of the corpus tables."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """Scan a table of texts. One small file would keep one core busy, so it is dealt to all."""
+    rows, path = read_corpus_table(spark, data_dir, table), f"{data_dir}/{table}.parquet"
+    if files.is_file(spark, path) and (size := files.size_in_bytes(spark, path)) < ROW_GROUP_BYTES:
+        return rows.repartition(min(1 + size // TASK_BYTES, spark.sparkContext.defaultParallelism))
+    return rows
+
+
 def specification(job: str) -> str:
     """A DuckDB statement over the corpus tables that states what a job returns."""
     return (package_files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
@@ -49,12 +64,17 @@ def is_held_out() -> Column:
 def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     """The rule ensemble, learnt from the labelled documents that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_rule_ensemble(read_corpus_table(spark, data_dir), labels)
+    return fit_rule_ensemble(read_texts(spark, data_dir), labels)
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each file the licence of its header, or of the nearest licence file above it."""
+    return scan_licenses(read_texts(spark, data_dir, "files"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that chains of 85% similar five-word shingle sets connect."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir), Similarity(percent=85))
+    """Group the documents that are linked by five-word shingle sets of similarity 0.85."""
+    return find_near_duplicates(read_texts(spark, data_dir), Similarity(percent=85))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
@@ -63,7 +83,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     The ``law`` says that shards are alike in bytes. They are packed anew for another number of
     shards, so no document has a ``grown_shard`` that could be told in advance.
     """
-    return assign_shards(read_corpus_table(spark, data_dir), shards).select(
+    return assign_shards(read_texts(spark, data_dir), shards).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -78,7 +98,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word passages of benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    found = find_contamination(read_corpus_table(spark, data_dir), benchmark, MatchLimits(words=10))
+    found = find_contamination(read_texts(spark, data_dir), benchmark, MatchLimits(words=10))
     return found.select(
         "doc_id",
         "n_words",
@@ -91,12 +111,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of each document's lead and of each of its further paragraphs."""
-    return count_section_tokens(read_corpus_table(spark, data_dir))
+    return count_section_tokens(read_texts(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and say which labels the classifier has not seen."""
-    scored = score_documents(read_corpus_table(spark, data_dir), quality_model(spark, data_dir))
+    scored = score_documents(read_texts(spark, data_dir), quality_model(spark, data_dir))
     predicted = (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -107,22 +127,22 @@ def token_file_index(spark: SparkSession, data_dir: str, folder: str | None = No
     Without a ``folder`` the files are scratch data that lasts as long as the application.
     """
     folder = folder or new_folder(spark, "token_files")
-    write_token_files(read_corpus_table(spark, data_dir), folder, end_id=0)
+    write_token_files(read_texts(spark, data_dir), folder, end_id=0)
     checksum = ids_checksum("ids").alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    pages = extract_main_text(read_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the base rules and its source's boilerplate."""
-    return rule_report(read_corpus_table(spark, data_dir))
+    return rule_report(read_texts(spark, data_dir))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all documents into sequences of token ids, and give each a slot in a batch."""
-    return pack_documents(read_corpus_table(spark, data_dir))
+    return pack_documents(read_texts(spark, data_dir))

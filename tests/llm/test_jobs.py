@@ -9,7 +9,9 @@ from itertools import accumulate
 import duckdb
 import pytest
 
+from crustline.llm import __main__ as command_line
 from crustline.llm import jobs
+from crustline.llm.token_files import read_token_files
 from tests.llm.support import library_ids
 from tests.support import SPARK_TYPES, assert_same_rows, sample_dir
 
@@ -82,3 +84,10 @@ def test_articles_are_the_blocks_of_the_article_element(spark, sample, tables):
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(jobs.page_articles(spark, sample), expected)
+
+
+def test_the_command_line_keeps_token_files_beside_their_index(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["token_file_index", sample, str(tmp_path)])
+    index = spark.read.parquet(str(tmp_path / "token_file_index")).drop("ids_crc32")
+    assert_same_rows(read_token_files(spark, str(tmp_path / "tokens")).drop("ids"), index.collect())

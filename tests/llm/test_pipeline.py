@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from crustline.llm.jobs import read_corpus_table
+from crustline.llm.jobs import read_texts
 from crustline.llm.packing import END_OF_TEXT
 from crustline.llm.quality_classifier import RuleEnsemble
 from tests.llm.support import ODD_ROWS, documents, library_ids, prose
@@ -55,4 +55,4 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, data_dir, monkeypatch, n
     result = stage(spark, odd, data_dir)
     assert {None, -5, -8, -9, -10} <= {row.doc_id for row in result.select("doc_id").collect()}
     assert result.dtypes == odd.dtypes or name == "packing"
-    assert stage(spark, read_corpus_table(spark, data_dir).limit(0), data_dir).collect() == []
+    assert stage(spark, read_texts(spark, data_dir).limit(0), data_dir).collect() == []
