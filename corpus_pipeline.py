@@ -5,6 +5,9 @@
 ``DATA_DIR`` holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage but the last
 returns the columns of ``documents``. Cheap filters come first, and passages are cut only after
 deduplication, so that cuts cannot make copies look different.
+
+Every stage reads texts of any length whole, and turns an empty table into an empty one. All but the
+last pass further columns through, whatever their names.
 """
 
 import argparse
@@ -12,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from crustline.llm.decontamination import decontaminate
-from crustline.llm.jobs import quality_model, read_corpus_table
+from crustline.llm.jobs import quality_model, read_corpus_table, read_texts
 from crustline.llm.near_duplicates import drop_near_duplicates
 from crustline.llm.packing import pack_documents
 from crustline.llm.quality_classifier import drop_low_quality
@@ -22,27 +25,42 @@ from crustline.sources.scratch import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate, and drop short, repetitive and depleted documents."""
+    """Strip each source's boilerplate, and drop short, repetitive and depleted documents.
+
+    Null and empty texts go. A null source is a source of its own, and repeated rows fare alike.
+    """
     return apply_rules(docs)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk. The model learns from the texts as they were labelled, before any filter."""
+    """Drop junk. The model learns from the texts as they were labelled, before any filter.
+
+    A null text is scored as the empty one, equal texts fare alike, and ids play no part.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of repeated rows one stays. Rows without words or without an id are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop the documents that mostly consist of them."""
+    """Cut out benchmark passages, and drop the documents that mostly consist of them.
+
+    Null and empty texts stay as they are, equal texts fare alike, and ids play no part.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents as sequences, each with its slot in a batch of similar lengths."""
+    """Encode the documents as sequences, each with its slot in a batch of similar lengths.
+
+    Every row is packed, whatever its id; a null or empty text becomes the end-of-text id alone.
+    """
     return pack_documents(docs)
 
 
@@ -57,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir)
+    docs = read_texts(spark, sf_dir)
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
