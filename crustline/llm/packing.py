@@ -5,23 +5,35 @@ lengths chooses the bucket boundaries. A second pass shuffles the texts once, en
 numbers the sequences of each bucket, which fixes their batches. Token ids are never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crustline.llm.frames import lane_count, lane_offsets, stored_lookup
 from crustline.llm.tokens import shared_encoder, token_count
-from crustline.llm.words import bounds_of
-from crustline.llm.workers import text_udf
+from crustline.llm.words import bounds_of, owners_of
+from crustline.llm.workers import utf8_chunks
 from crustline.sources.scratch import materialize
 
 # The end-of-text id of the default tokenizer.
 END_OF_TEXT = 50256
 
+SEQUENCES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "n_tokens": pa.int32(),
+        "padded_length": pa.int32(),
+        "batch_id": pa.int64(),
+        "slot": pa.int32(),
+        "ids": pa.list_(pa.int32()),
+    }
+)
+
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The at most ``buckets`` padded lengths that need the least padding for these lengths."""
@@ -69,34 +81,38 @@ def pack_documents(
 
     length = token_count(spark, encoder, "text") + 1
     lengths = materialize(texts.select("draw", length.alias("length")), "document_lengths")
-    planned = _pieces(lengths, max_length)
-    histogram = dict(planned.groupBy("n_tokens").count().collect())
-    boundaries = optimal_boundaries(histogram, buckets) or [max_length]
-    bucket = sum((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries)
-    lane = F.pmod("draw", F.lit(lane_count(sum(histogram.values()))))
-
-    offsets = lane_offsets(planned.withColumns({"bucket": bucket, "lane": lane}), "bucket")
-    by_bucket = F.map_from_entries(F.collect_list(F.struct("bucket", "offset")))
-    by_lane = offsets.groupBy("lane").agg(by_bucket.alias("offsets"))
-
-    def encode(chunk: list[bytes]) -> pa.Array:
-        return encoder().ended_lists(chunk, end_id)
+    piece_starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(max_length))
+    piece_length = F.least(F.col("length") - F.col("start"), F.lit(max_length))
+    pieces = lengths.withColumn("start", F.explode(piece_starts)).withColumn("length", piece_length)
+    histogram = dict(pieces.groupBy("length").count().collect())
+    layout = _Layout(histogram, optimal_boundaries(histogram, buckets) or [1], token_budget)
 
-    encoded = (
+    bucket = sum((F.col("length") > limit).cast("int") for limit in layout.boundaries.tolist())
+    lane = F.pmod("draw", F.lit(lane_count(sum(histogram.values()))))
+    offsets = lane_offsets(pieces.withColumns({"bucket": bucket, "lane": lane}), "bucket")
+    first_ranks = [
+        F.sum(F.when(F.col("bucket") == number, F.col("offset")).otherwise(0))
+        for number in range(len(layout.boundaries))
+    ]
+    lanes = offsets.groupBy("lane").agg(F.array(*first_ranks).alias("first_ranks"))
+
+    def encode_and_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_ranks = {}
+        for batch in batches:
+            for rows, chunk in utf8_chunks(batch["text"]):
+                owners, sequences = _cut(encoder().ended_lists(chunk, end_id), max_length)
+                owning = batch[rows].drop_columns("text").take(owners)
+                places = layout.place(owning, sequences["n_tokens"], next_ranks)
+                columns = {"doc_id": owning["doc_id"], **sequences, **places}
+                yield pa.record_batch(columns).select(SEQUENCES.names).cast(SEQUENCES)
+
+    return (
         texts.withColumn("lane", lane)
         .repartition("lane")
-        .join(stored_lookup(by_lane, "lane_offsets", width=len(boundaries)), "lane")
-        .withColumn("ids", text_udf(spark, encode, pa.list_(pa.int32()))("text"))
-        .withColumn("length", F.size("ids"))
-    )
-    own_ids = F.slice("ids", F.col("piece") * max_length + 1, max_length)
-    sequences = _pieces(encoded, max_length).withColumns(
-        {"bucket": bucket, "offset": F.col("offsets")[bucket], "ids": own_ids}
+        .join(stored_lookup(lanes, "lane_offsets", width=len(first_ranks)), "lane")
+        .sortWithinPartitions("lane", "draw", "doc_id")
+        .mapInArrow(encode_and_place, from_arrow_schema(SEQUENCES))
     )
-    in_lane = Window.partitionBy("lane", "bucket").orderBy("draw", "doc_id", "piece")
-    ranked = sequences.withColumn("rank", F.col("offset") + F.row_number().over(in_lane) - 1)
-    batch_columns = _batch_columns(histogram, boundaries, token_budget)
-    return ranked.select("doc_id", "piece", "n_tokens", *batch_columns, "ids")
 
 
 def collate(sequences: DataFrame, pad_id: int = END_OF_TEXT) -> DataFrame:
@@ -119,30 +135,40 @@ def collate(sequences: DataFrame, pad_id: int = END_OF_TEXT) -> DataFrame:
     )
 
 
-def _pieces(documents: DataFrame, max_length: int) -> DataFrame:
-    last = F.floor((F.col("length") - 1) / max_length).cast("int")
-    left = F.col("length") - F.col("piece") * max_length
-    pieces = documents.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
-    return pieces.withColumn("n_tokens", F.least(left, F.lit(max_length)).cast("int"))
-
-
-def _batch_columns(
-    histogram: Mapping[int, int], boundaries: Sequence[int], token_budget: int
-) -> list[Column]:
-    """The padded length, batch and slot of the sequence with a ``rank`` in its ``bucket``."""
-    capacities = [token_budget // boundary for boundary in boundaries]
-    sizes = [
-        sum(count for length, count in histogram.items() if low < length <= high)
-        for low, high in zip([0, *boundaries], boundaries)
-    ]
-    batches = [(size + capacity - 1) // capacity for size, capacity in zip(sizes, capacities)]
-
-    def of_bucket(values: Sequence[int]) -> Column:
-        return F.lit(list(values))[F.col("bucket")]
-
-    first_batch, capacity = of_bucket([0, *accumulate(batches)]), of_bucket(capacities)
-    return [
-        of_bucket(boundaries).alias("padded_length"),
-        (first_batch + F.floor(F.col("rank") / capacity)).alias("batch_id"),
-        (F.col("rank") % capacity).cast("int").alias("slot"),
-    ]
+def _cut(documents: pa.ListArray, max_length: int) -> tuple[np.ndarray, dict]:
+    """Which document each sequence is from, and its ``piece``, ``n_tokens`` and ``ids``."""
+    bounds = documents.offsets.to_numpy()
+    piece_bounds = bounds_of(-(-np.diff(bounds) // max_length))
+    owners = owners_of(piece_bounds)
+    piece = np.arange(len(owners)) - piece_bounds[owners]
+    cuts = np.append(bounds[owners] + piece * max_length, bounds[-1]).astype(np.int32)
+    ids = pa.ListArray.from_arrays(cuts, documents.values)
+    return owners, {"piece": piece, "n_tokens": np.diff(cuts), "ids": ids}
+
+
+class _Layout:
+    """Each bucket's padded length, sequences per batch, and first batch."""
+
+    def __init__(self, histogram: Mapping[int, int], boundaries: Sequence[int], token_budget: int):
+        self.boundaries = np.array(boundaries)
+        self.capacities = token_budget // self.boundaries
+        sizes = np.zeros_like(self.boundaries)
+        for length, count in histogram.items():
+            sizes[self.boundaries.searchsorted(length)] += count
+        self.first_batches = bounds_of(-(-sizes // self.capacities))
+
+    def place(self, rows: pa.RecordBatch, lengths: np.ndarray, next_ranks: dict) -> dict:
+        """Give sequences the next free places of their lanes, which ``next_ranks`` keeps."""
+        buckets = self.boundaries.searchsorted(lengths)
+        ranks = np.empty(len(buckets), np.int64)
+        for row, (lane, bucket) in enumerate(zip(rows["lane"].to_pylist(), buckets.tolist())):
+            if lane not in next_ranks:
+                next_ranks[lane] = rows["first_ranks"][row].as_py()
+            ranks[row] = next_ranks[lane][bucket]
+            next_ranks[lane][bucket] += 1
+        batch, slot = np.divmod(ranks, self.capacities[buckets])
+        return {
+            "padded_length": self.boundaries[buckets],
+            "batch_id": self.first_batches[buckets] + batch,
+            "slot": slot,
+        }
