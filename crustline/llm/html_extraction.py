@@ -64,7 +64,7 @@ def main_text(html: str) -> str:
 
 
 def composite_density(own: Tally, body: Tally) -> float:
-    """Characters per tag, times a logarithm that falls with the share of links. Zeros count as 1."""
+    """Characters per tag, times a logarithm that falls with the share of links; 0 counts as 1."""
     if not own.chars:
         return 0.0
     tags, link_chars = max(own.tags, 1), max(own.link_chars, 1)

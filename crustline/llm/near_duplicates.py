@@ -203,9 +203,9 @@ def _thin_out(
 ) -> DataFrame:
     """Spare the ``crowded`` buckets the pairs that provably fall short, at a cost linear in text.
 
-    With a threshold t, two linked documents each share at least t of their shingles, and the smaller
-    at least 2t / (1 + t). Members below the first bound leave, and those below the second become
-    ``TOO_DISTINCT``.
+    With a threshold t, two linked documents each share at least t of their shingles, and the
+    smaller at least 2t / (1 + t). Members below the first bound leave, and those below the second
+    become ``TOO_DISTINCT``.
     """
     crowd = members.join(crowded, "bucket", "left_semi")
     shares = _common_shares(crowd.select("doc_id", "component").distinct(), texts, similarity)

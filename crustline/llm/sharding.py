@@ -40,7 +40,7 @@ def assign_shards(docs: DataFrame, shards: int, tokenizer_file: str | None = Non
 
     The list also has ``doc_id``, ``size`` (UTF-8 bytes plus ``RECORD_OVERHEAD``), ``n_tokens`` and
     ``text_crc32``. Only a group that exceeds a whole shard in some dimension is split, by a hash of
-    its ids; a single text stays whole however long it is. A null text counts as empty, and rows with
+    its ids; a single text stays whole at any length. A null text counts as empty, and rows with
     null or repeated ids each get a slot. Ties are broken by hashes, so partitioning has no effect.
     Other columns are left out, and an empty table gives no rows.
     """

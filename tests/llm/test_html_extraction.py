@@ -27,13 +27,14 @@ LAYOUTS = {
     "clutter inside": f"""<article><header><h1>Title</h1></header>{UPPER}
         <div class="ad-slot">{NOISE}</div><form>{NOISE}<input></form><!-- {NOISE} -->
         <p hidden>{NOISE}</p><p style="display: none">{NOISE}</p><style>p {{}}</style>{LOWER}
-        <div>{LINKS}</div><footer>{NOISE}</footer><div class="comments">{COMMENTS}</div></article>""",
+        <div>{LINKS}</div><footer>{NOISE}</footer>
+        <div class="comments">{COMMENTS}</div></article>""",
     "split body": f"""<div>{LINKS}</div><div><h1>Title</h1><div class="t">{UPPER}</div>
         <div>{LINKS}</div><div class="t">{LOWER}</div></div>""",
     "sections": f"""<article><h1>Title</h1><section>{UPPER}</section>
         <section><div>{LOWER}</div></section></article>""",
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{STORY}</div>{LINKS}</div></form>',
-    "misleading class": f'<article class="comments-open">{STORY}</article><aside>{COMMENTS}</aside>',
+    "misleading class": f'<article class="comments-open">{STORY}</article><aside>{COMMENTS}',
     "table and breaks": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>
         {FIRST}<br><br>{SECOND}<br>{THIRD}<br/>{FOURTH}<tr><td><a href="/">Home</a></table>""",
     "unclosed tags": f"<div><H1>Title</h2><p><b>{FIRST}<p>{SECOND}</i><ul><li>{THIRD}<li>{FOURTH}",

@@ -86,7 +86,7 @@ def test_articles_are_the_blocks_of_the_article_element(spark, sample, tables):
     assert_same_rows(jobs.page_articles(spark, sample), expected)
 
 
-def test_the_command_line_keeps_token_files_beside_their_index(spark, sample, tmp_path, monkeypatch):
+def test_the_command_line_keeps_the_token_files(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["token_file_index", sample, str(tmp_path)])
     index = spark.read.parquet(str(tmp_path / "token_file_index")).drop("ids_crc32")

@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, frame, physical_plan
 FILES = "path string, text string"
 BSD_3 = texts.BSD_TEXT.format(third_clause=texts.BSD_THIRD_CLAUSE)
 GPL_2 = texts.GNU_HEADER.format(kind="General", version="2")
+LAST_LINE = "\nLicensed under CC BY-NC 4.0."
 OWNER = "Copyright (c) 2020 The Lantern Makers\nAll rights reserved.\n\n"
 
 
@@ -31,11 +32,11 @@ TREE = [
     ("a/license.py", "", "MIT", "inherited", "a/LICENSE"),
     ("a/own.py", commented(GPL_2) + prose(2), "GPL-2.0", "header", "a/own.py"),
     ("a/bsd.py", commented(OWNER + BSD_3) + prose(3), "BSD-3-Clause", "header", "a/bsd.py"),
-    ("a/end", f"{prose(4, 30_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "a/end"),
+    ("a/end", prose(4, 30_000) + LAST_LINE, "CC-BY-NC-4.0", "header", "a/end"),
     ("a/closed", OWNER, texts.RIGHTS_RESERVED, "header", "a/closed"),
     ("a/v/COPYING", texts.ISC_TEXT, "ISC", "license_file", "a/v/COPYING"),
     ("a/v/LICENSE.md", texts.ISC_TEXT, "ISC", "license_file", "a/v/LICENSE.md"),
-    ("a/v/w/y.c", "The driver lost the license under the seat.", "ISC", "inherited", "a/v/COPYING"),
+    ("a/v/w/y.c", "She lost the license under the seat.", "ISC", "inherited", "a/v/COPYING"),
     ("a/vv/z.c", prose(5), "MIT", "inherited", "a/LICENSE"),
     ("a/u/LICENSE", None, UNRECOGNISED, "license_file", "a/u/LICENSE"),
     ("a/u/z.c", prose(6), UNRECOGNISED, "inherited", "a/u/LICENSE"),
@@ -78,7 +79,8 @@ def test_cosines_are_those_of_dense_vectors_and_no_match_is_skipped(spark):
         )
         return (name, cosine) if cosine >= 0.7 else (UNRECOGNISED, None)
 
-    files = frame(spark, FILES, [*((str(n), line) for n, line in enumerate(lines)), ("COPYING", "")])
+    numbered = [(str(n), line) for n, line in enumerate(lines)]
+    files = frame(spark, FILES, [*numbered, ("COPYING", "")])
     found = scan_licenses(files, templates, min_cosine=0.7).where("path <> 'COPYING'")
     expected = [(str(n), *verdict(line)) for n, line in enumerate(lines)]
     assert_same_rows(found.select("path", "license", "cosine"), expected)

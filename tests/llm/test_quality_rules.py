@@ -59,7 +59,8 @@ def test_a_large_host_needs_a_share_or_the_ceiling(spark):
     rows = [(n, prose(n, 12) + "\nHome" * (n < 10) + "\nShop" * (n < 11), "a") for n in range(500)]
     docs = frame(spark, HOSTED, rows)
     for limits, removed in [(Limits(), 11), (Limits(line_ceiling=9), 21)]:
-        assert_same_rows(rule_report(docs, limits=limits).agg(F.sum("n_boilerplate_lines")), [[removed]])
+        report = rule_report(docs, limits=limits)
+        assert_same_rows(report.agg(F.sum("n_boilerplate_lines")), [(removed,)])
 
 
 def test_odd_rows_keep_their_columns_and_no_python_runs(spark, recorded_plans):

@@ -33,7 +33,7 @@ def test_a_demand_goes_where_its_main_dimension_has_room():
 
 
 @pytest.mark.parametrize("groups_per_lane", [20_000, 300], ids=["one lane", "several lanes"])
-def test_all_three_dimensions_are_even_and_copies_stay_together(spark, monkeypatch, groups_per_lane):
+def test_all_dimensions_are_even_and_copies_stay_together(spark, monkeypatch, groups_per_lane):
     monkeypatch.setattr(sharding, "GROUPS_PER_LANE", groups_per_lane)
     placed = assign_shards(documents(spark, mixed_corpus()), 5).toPandas()
     assert sorted(placed.shard.unique()) == [0, 1, 2, 3, 4]
