@@ -3,26 +3,31 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crustline.operators.joins import overall
 from crustline.operators.profiling import union_all
 from crustline.sources.scratch import materialize
 
+# One row of a basket leads to the pairs of at most so many of its ids.
+STRETCH = 32
+
 
 def pair_lifts(baskets: DataFrame) -> DataFrame:
     """For ids ``a`` < ``b`` that share a ``basket``: how many ``baskets`` do, and their ``lift``.
 
-    Pairs are not formed basket by basket. Each id is first grouped with the rest of its basket,
-    which merges equal baskets and spreads a large one over many tasks.
+    Pairs are not formed basket by basket. Each stretch of a basket's ids is first grouped with the
+    rest of the basket, which merges equal baskets and spreads a large one over many tasks.
     """
-    tails = (
-        _split_off_each_id(baskets, "basket")
-        .groupBy(F.col("id").alias("a"), "rest")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("basket"), F.lit(1)), F.lit(STRETCH))
+    stretches = (
+        baskets.withColumn("start", F.explode(starts))
+        .groupBy(F.slice("basket", F.col("start"), F.size("basket")).alias("basket"))
         .agg(F.count("*").alias("weight"))
     )
-    tails = materialize(tails, "basket-tails")
+    tails = _split_off_each_id(stretches, "basket", F.slice("basket", 1, STRETCH))
+    tails = materialize(tails.withColumnRenamed("id", "a"), "basket-tails")
     pairs = (
         tails.select("a", F.explode("rest").alias("b"), "weight")
         .groupBy("a", "b")
@@ -67,7 +72,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int) ->
     frequent_ids = overall(levels[0], F.flatten(F.collect_list("ids")))
     partial = partial.withColumn("rest", F.array_intersect("rest", frequent_ids))
     for size in range(1, max_size):
-        partial = _split_off_each_id(partial, "rest").select(
+        partial = _split_off_each_id(partial, "rest", F.col("rest")).select(
             F.array_append("ids", F.col("id")).alias("ids"), "rest", "weight"
         )
         if size > 1:
@@ -76,9 +81,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int) ->
     return union_all(levels).withColumn("support", F.try_divide("baskets", F.lit(total)))
 
 
-def _split_off_each_id(rows: DataFrame, column: str) -> DataFrame:
-    """Replace an array by one row for each ``id`` in it, with the ``rest`` that follows that id."""
+def _split_off_each_id(rows: DataFrame, column: str, leading: Column) -> DataFrame:
+    """Replace an array by a row for each ``id`` of its ``leading`` part and the ``rest``."""
     others = [name for name in rows.columns if name != column]
-    each = rows.select("*", F.posexplode(column).alias("position", "id"))
+    each = rows.select("*", F.posexplode(leading).alias("position", "id"))
     rest = F.slice(column, F.col("position") + 2, F.size(column))
     return each.select(*others, "id", rest.alias("rest"))

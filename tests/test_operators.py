@@ -190,7 +190,7 @@ def random_baskets(seed: int) -> list[list[int]]:
 
 
 def test_pair_lifts(spark):
-    baskets = random_baskets(4)
+    baskets = [*random_baskets(4), list(range(64)), list(range(3, 100))]
     holding = Counter(member for basket in baskets for member in basket)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [
