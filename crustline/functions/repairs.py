@@ -27,7 +27,7 @@ def repair_distance(text: Column) -> Column:
 
 
 def repair_duration(text: Column) -> Column:
-    """Whole minutes, from hours, minutes or both in any case and abbreviation, or from ``01:05``."""
+    """Whole minutes, from hours, minutes or both in any case and spelling, or from ``01:05``."""
     spelled = rf"(?:{_AMOUNT} *h(?:(?:ou)?rs?)?,? *(?:and )?)?(?:{_AMOUNT} *(?:m|min(?:ute)?s?)?)?"
     clock = r"(\d++):([0-5]?\d)"
 

@@ -54,9 +54,8 @@ def _seed_profiles(sales: DataFrame, tastes: int, extra: float) -> DataFrame:
     best_first = [F.desc(F.round("sold", 6)), "pizza_id"]
     place = F.row_number().over(Window.orderBy(*best_first)) - 1
     seeds = sales.orderBy(*best_first).limit(tastes).select("pizza_id", place.alias("seed"))
-    appetites = [
-        F.col("sold") + F.when(F.col("seed") == taste, extra).otherwise(0) for taste in range(tastes)
-    ]
+    extras = [F.when(F.col("seed") == taste, extra).otherwise(0) for taste in range(tastes)]
+    appetites = [F.col("sold") + more for more in extras]
     seeded = sales.join(F.broadcast(seeds), "pizza_id", "left")
     return seeded.select("pizza_id", F.array(*appetites).alias("appetites"))
 

@@ -12,6 +12,7 @@ LIST_COLUMNS = ("exclusions", "extras")
 
 # The unit words that runners type, in the order of their removal.
 UNITS = {"distance": ("km",), "duration": ("minutes", "mins", "minute")}
+CLEAN_NAMES = {"distance": "distance_km", "duration": "duration_min"}
 
 
 def parse_distance(text: Column) -> Column:
@@ -93,9 +94,7 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
         "pickup_time": parse_timestamp(F.col("pickup_time")),
         "cancellation": null_if_missing(F.col("cancellation")),
     }
-    return bare.withColumns(cleaned).withColumnsRenamed(
-        {"distance": "distance_km", "duration": "duration_min"}
-    )
+    return bare.withColumns(cleaned).withColumnsRenamed(CLEAN_NAMES)
 
 
 def clean_deliveries_exact(runner_orders: DataFrame) -> DataFrame:
@@ -110,8 +109,8 @@ def clean_deliveries_noting_losses(runner_orders: DataFrame) -> DataFrame:
     raw = F.col("_raw")
     cleaned = clean_deliveries(runner_orders.withColumn("_raw", F.struct("*")))
     failures = [
-        F.when(F.isnull(clean_name) & is_filled(raw[name]), name)
-        for name, clean_name in zip(DELIVERY_READERS, ("pickup_time", "distance_km", "duration_min"))
+        F.when(F.isnull(CLEAN_NAMES.get(name, name)) & is_filled(raw[name]), name)
+        for name in DELIVERY_READERS
     ]
     noted = raw.withField("unreadable_columns", F.concat_ws(",", *failures))
     return cleaned.withColumn("_raw", F.when(F.coalesce(*failures).isNotNull(), noted))

@@ -15,7 +15,7 @@ SIGHTINGS = 10
 
 
 def hot_id_rows(spark: SparkSession) -> int:
-    """From how many rows on an id is hot, given the size that the session wants partitions to be."""
+    """From how many rows on an id is hot, given the partition size that the session aims at."""
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     return 1 + spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(size) // ROW_BYTES
 

@@ -38,8 +38,9 @@ def incremental_refresh(
     facts = _FollowingFacts(database, pizzas, deliveries)
 
     def take_messages(feed: DataFrame) -> None:
-        rejects = BatchLog(spark, database.path("rejected_messages"), rejected_messages(feed).schema)
-        rejects.append_unseen(rejected_messages(feed), "message_id")
+        rejected = rejected_messages(feed)
+        quarantine = BatchLog(spark, database.path("rejected_messages"), rejected.schema)
+        quarantine.append_unseen(rejected, "message_id")
         pizzas.append_unseen(feed, "message_id", accepted_messages)
 
     takers = {
@@ -74,7 +75,8 @@ class _FollowingFacts:
         if done == now:
             return
         new = {source: range(done[source] + 1, now[source] + 1) for source in now}
-        arrivals = [self.pizzas.scan(new["pizzas"]), *map(self.deliveries.upserted_by, new["updates"])]
+        corrections = map(self.deliveries.upserted_by, new["updates"])
+        arrivals = [self.pizzas.scan(new["pizzas"]), *corrections]
         touched = union_all(rows.select("order_id") for rows in arrivals).dropna().distinct()
         changes = self._changes(materialize(touched, "touched-orders"))
         files.write_note(self.spark, self._note(last + 1), now)

@@ -84,7 +84,7 @@ class Database:
         if self.spark.catalog.databaseExists(self.catalog_name):
             known = unquote(self.spark.catalog.getDatabase(self.catalog_name).locationUri)
             if files.qualify(self.spark, known) != self.location:
-                raise NameTaken(f"{self.catalog_name} is the database at {known}; give another name")
+                raise NameTaken(f"{self.catalog_name} already lies at {known}; give another name")
 
     def list_in_catalog(self, stored: Mapping[str, DataFrame]) -> None:
         """Point the catalog at the current versions of stored tables, creating what is missing."""

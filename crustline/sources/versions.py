@@ -35,7 +35,7 @@ def superseded(spark: SparkSession, parent: str) -> list[str]:
     """The versions, finished or not, that lie below the current one of each table in ``parent``."""
     newest = {table: _number(folder) for table, folder in current(spark, parent).items()}
     begun = files.matching(spark, f"{parent}/*/{ANY_VERSION}")
-    return [folder for folder in begun if 0 < _number(folder) < newest.get(folder.split("/")[-2], 0)]
+    return [path for path in begun if 0 < _number(path) < newest.get(path.split("/")[-2], 0)]
 
 
 def _number(folder: str) -> int:

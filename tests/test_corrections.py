@@ -76,8 +76,8 @@ def test_a_late_version_takes_its_place_between_its_neighbours(spark, tmp_path):
     output = str(tmp_path / "out")
     times = ["2025-01-01 10:00", "2025-01-01 11:00", "2025-01-01 12:00", "2025-01-05 09:00"]
     on_time = [update(n, 1, 20 + n, times[n]) for n in (0, 2, 3)]
-    original = (1, 10, None, None, None, None)
-    data_dir = write_tables(tmp_path / "0", runner_orders=[original] * 2, runner_order_updates=on_time)
+    originals = [(1, 10, None, None, None, None)] * 2
+    data_dir = write_tables(tmp_path / "0", runner_orders=originals, runner_order_updates=on_time)
     build_delivery_history(spark, data_dir, output)
     late = [update(8, 1, 99, times[1]), update(9, 1, 21, times[1]), update(7, None, 5, times[1])]
     add_file(tmp_path / "1", "runner_order_updates", [*late, on_time[1]])

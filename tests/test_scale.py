@@ -103,7 +103,7 @@ def test_a_hot_order_stays_spread_out_without_adaptive_execution(spark, skewed):
 
 
 @pytest.mark.parametrize("limit", ["MAX_HOT_IDS", "MAX_BROADCAST_ROWS"])
-def test_hot_orders_beyond_a_limit_are_split_instead_of_broadcast(spark, skewed, monkeypatch, limit):
+def test_hot_orders_beyond_a_limit_are_split_not_broadcast(spark, skewed, monkeypatch, limit):
     monkeypatch.setattr(joins, limit, 0)
     with settings(spark, LIKE_A_CLUSTER):
         lines = joins.hot_id_join(skewed, skewed.groupBy("order_id").count(), "order_id")
