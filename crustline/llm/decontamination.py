@@ -184,7 +184,7 @@ def _without(text: bytes, words: Words, spans: np.ndarray) -> str:
 
 
 def _item_groups(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """Bring the items to the driver in groups of about ``max_bytes``, one group at a time."""
+    """Collect the items in groups of about ``max_bytes``, one group at a time."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     groups = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_bytes
     for number in range(groups):

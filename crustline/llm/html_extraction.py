@@ -6,7 +6,8 @@ densities have the largest sum is the heart of the article. The least density on
 to the body is the threshold that further parts of the article must reach.
 
 Density cannot tell a long reader comment or cookie notice from prose, so elements that the markup
-itself declares to be such furniture are taken out first.
+itself declares to be such furniture are taken out first. Where a page has a headline, neither the
+frame around the whole page nor a thread of signed remarks can be the heart.
 """
 
 import math
@@ -26,6 +27,8 @@ PARTS = PROSE | INLINE | {"ul", "ol", "li", "dl", "dd", "figure", "table", "tbod
 SEQUEL_SHARE = 0.3
 # A block inside the article is a menu if this share of its text is in links.
 MENU_LINK_SHARE = 0.7
+# The name and date beside a reader's remark take at most this many characters.
+SIGNATURE_CHARS = 80
 
 
 @dataclass(slots=True)
@@ -39,6 +42,11 @@ class Tally:
     headlines: int = 0
     mains: int = 0
 
+    @property
+    def is_link_list(self) -> bool:
+        """Whether several links make up most of the text."""
+        return self.link_tags > 1 and self.link_chars >= MENU_LINK_SHARE * self.chars
+
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
     """Add or replace the column ``output``: the article of each whole page, without a shuffle.
@@ -93,13 +101,19 @@ def _tally(elements: list[Element]) -> dict[Element, Tally]:
     return tallies
 
 
+def _with_descendants(elements: list[Element], roots: Iterable[Element]) -> set[Element]:
+    found = set(roots)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 def _emptied(elements: list[Element], unwanted: Iterable[Element]) -> list[Element]:
     """Take the content out of some elements; they stay behind to keep blocks apart."""
-    gone = set(unwanted)
-    for element in elements:
-        if element in gone or element.parent in gone:
-            gone.add(element)
-            element.content = []
+    gone = _with_descendants(elements, unwanted)
+    for element in gone:
+        element.content = []
     return [element for element in elements if element.parent not in gone]
 
 
@@ -113,9 +127,15 @@ def _without_clutter(elements: list[Element]) -> list[Element]:
         is_large = 2 * own.chars > tallies[seen[0]].chars
         return bool(own.mains or own.headlines and (is_large or element.in_article))
 
+    def heads_the_article(header: Element) -> bool:
+        own, page = tallies[header], tallies[seen[0]]
+        has_sole_headline = own.headlines == page.headlines == 1
+        return has_sole_headline and not own.link_tags and header.parent is not seen[0]
+
     def is_clutter(element: Element) -> bool:
-        may_wrap = element.tag not in ("aside", "footer", "header", "nav")
-        return element.is_furniture and not (may_wrap and wraps_the_article(element))
+        if not element.is_furniture or element.tag in ("aside", "footer", "nav"):
+            return element.is_furniture
+        return not (heads_the_article if element.tag == "header" else wraps_the_article)(element)
 
     return _emptied(seen, filter(is_clutter, seen))
 
@@ -178,13 +198,41 @@ class _Page:
         )
 
     def _candidates(self) -> list[Element]:
-        """Where the heart may lie: within an article that has a headline, or else anywhere."""
-        inside = set()
-        for element in self.elements:
-            own = self.tallies[element]
-            if element.parent in inside or element.is_article and own.headlines and own.chars:
-                inside.add(element)
-        return [element for element in self.sums if element in inside] or list(self.sums)
+        """Where the heart may lie: in an article with a headline, or else nearly anywhere."""
+        headlines = [e for e in self.elements if e.tag == "h1" and self.tallies[e].chars]
+        if not headlines:
+            return list(self.sums)
+        articles = [e for headline in headlines for e in _path_up(headline) if e.is_article]
+        if articles:
+            allowed = _with_descendants(self.elements, articles)
+        else:
+            allowed = self._led_by(headlines[-1])
+        return [element for element in self.sums if element in allowed] or list(self.sums)
+
+    def _led_by(self, headline: Element) -> set[Element]:
+        """The headline's block if that has paragraphs, or else the page; no frame or thread."""
+        place = self.elements.index(headline)
+        menus = [e for e in self.elements[:place] if self.tallies[e].is_link_list]
+        frames = {frame for menu in menus for frame in _path_up(menu)} - {headline.parent}
+        block = _with_descendants(self.elements, set(_path_up(headline)) - frames)
+        if not any(element.tag == "p" and self.tallies[element].chars for element in block):
+            block = set(self.elements)
+        threads = filter(self._is_thread, self.elements[place:])
+        return block - frames - _with_descendants(self.elements, threads)
+
+    def _is_thread(self, element: Element) -> bool:
+        """Whether nearly all of the text is in several remarks, each a block with a signature."""
+        if self.tallies[element].tags < 4:
+            return False
+        remarks = [self.tallies[one].chars for one in filter(self._is_remark, element.children)]
+        return len(remarks) > 1 and self.tallies[element].chars - sum(remarks) <= SIGNATURE_CHARS
+
+    def _is_remark(self, element: Element) -> bool:
+        children = element.children
+        if any(child.tag in ("h1", "h2", "h3") for child in children):
+            return False
+        said = max((self.tallies[c].chars for c in children if c.tag in ("p", "div")), default=0)
+        return 0 < self.tallies[element].chars - said <= SIGNATURE_CHARS and said > 0
 
     def _continues(self, sibling: Element, step: Element) -> bool:
         """Whether a sibling of an element on the heart's path belongs to the article."""
@@ -192,22 +240,32 @@ class _Page:
             return step is self.heart and step.parent is not self.body
         if sibling not in self.sums or self.densities[sibling] < self.threshold:
             return False
+        paragraphs = self._paragraphs(sibling)
         if (sibling.tag, sibling.classes) == (step.tag, step.classes):
-            if sibling.classes or sibling.tag == "section":
+            shares_headline = step.parent is not self.body and step.parent.children[0].tag == "h1"
+            if sibling.classes or sibling.tag == "section" or shares_headline and paragraphs:
                 return True
-        paragraphs = sum(child.tag == "p" for child in sibling.children)
-        return paragraphs > 1 and self.sums[sibling] >= SEQUEL_SHARE * self.sums[self.heart]
+        weight = sum(self.densities[paragraph] for paragraph in paragraphs)
+        return len(paragraphs) > 1 and weight >= SEQUEL_SHARE * self.sums[self.heart]
+
+    def _paragraphs(self, element: Element) -> list[Element]:
+        """The paragraphs that stand side by side in an element, or in the bulk of it."""
+        half = self.tallies[element].chars / 2
+        blocks = element.children
+        while bulk := [b for b in blocks if b in self.sums and self.tallies[b].chars > half]:
+            blocks = bulk[0].children
+        return [block for block in blocks if block.tag == "p"]
 
     def _heads(self, element: Element) -> bool:
         own = self.tallies[element]
-        return bool(own.headlines) and (element.tag == "h1" or element.in_article)
+        is_site_title = bool(own.link_tags) or element.parent is self.body
+        is_title = element.tag == "h1" or element.in_article or not is_site_title
+        return bool(own.headlines) and is_title
 
     def _is_menu(self, element: Element) -> bool:
-        own = self.tallies[element]
         return (
             element.tag not in PROSE
-            and own.link_tags > 1
-            and own.link_chars >= MENU_LINK_SHARE * own.chars
+            and self.tallies[element].is_link_list
             and self.densities[element] <= self.threshold
             and (element is self.heart or element not in _path_up(self.heart))
         )

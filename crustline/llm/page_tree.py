@@ -42,10 +42,11 @@ FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 FURNITURE_WORDS = _names(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget"
+    "ad ads adsense advert adverts advertisement advertising aside banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies copyright disqus footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar trending widget"
 )
 ARTICLE_WORDS = _names("article entry post story")
 # A class such as has-sidebar or tag-social says something about an element, not what it is.
@@ -79,8 +80,10 @@ def parse_page(html: str) -> list[Element]:
     """All elements in page order, the body first, with character references decoded."""
     builder = _TreeBuilder()
     # The parser refuses marked sections that it does not know; browsers take them for comments.
-    builder.feed(IMPOSSIBLE_REFERENCE.sub("\ufffd", html).replace("<![", "<!-["))
-    builder.close()
+    markup = IMPOSSIBLE_REFERENCE.sub("\ufffd", html).replace("<![", "<!-[")
+    # A last tag flushes the text. Closing the parser would do so too, but would retry every
+    # unfinished tag in quadratic time, where browsers drop the rest of the page.
+    builder.feed(f"{markup}<br>")
     return builder.elements
 
 

@@ -7,7 +7,7 @@ Packing", 2011).
 
 To run in parallel, groups are placed in waves of similar size. A wave is hashed into lanes, and
 each lane packs its groups into an equal part of every shard's residual capacity. Only the shards'
-loads return to the driver, and later waves of smaller groups even out what earlier ones left.
+loads are collected, and later waves of smaller groups even out what earlier ones left.
 """
 
 import math

@@ -31,6 +31,8 @@ LAYOUTS = {
         <div class="comments">{COMMENTS}</div></article>""",
     "split body": f"""<div>{LINKS}</div><div><h1>Title</h1><div class="t">{UPPER}</div>
         <div>{LINKS}</div><div class="t">{LOWER}</div></div>""",
+    "lead apart": f"""{LINKS}<div class="a"><h1>Title</h1><p>{FIRST}</p></div>
+        <div class="b"><div><p>{SECOND}</p>{LOWER}</div></div><div><p>{NOISE}</p></div>""",
     "sections": f"""<article><h1>Title</h1><section>{UPPER}</section>
         <section><div>{LOWER}</div></section></article>""",
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{STORY}</div>{LINKS}</div></form>',
@@ -39,6 +41,8 @@ LAYOUTS = {
         {FIRST}<br><br>{SECOND}<br>{THIRD}<br/>{FOURTH}<tr><td><a href="/">Home</a></table>""",
     "unclosed tags": f"<div><H1>Title</h2><p><b>{FIRST}<p>{SECOND}</i><ul><li>{THIRD}<li>{FOURTH}",
     "no container": f"{LINKS}{STORY}",
+    "cut off": STORY + "<a " * 20_000,
+    "unfinished comments": STORY + "<!--x" * 100_000,
     "very deep": f"{'<div>' * 5000}{STORY}",
 }
 
@@ -59,6 +63,13 @@ def test_a_tiny_article_beats_long_furniture():
     assert main_text(page) == "Hi\nYes."
 
 
+def test_a_short_article_beats_unnamed_comments_and_notices():
+    remarks = f"<div><b>Reader</b> 3 May<p>{NOISE}</p></div>" * 9
+    story = f"<div><header><h1>Title</h1></header><div><p>{FIRST}</p></div></div>"
+    page = f"<div>{NOISE}</div>{LINKS}{story}<div><h3>9 views</h3>{remarks}</div><div>{NOISE}</div>"
+    assert main_text(page) == f"Title\n{FIRST}"
+
+
 def test_density_follows_the_formula():
     own, body = Tally(chars=100, link_chars=20, tags=4, link_tags=2), Tally(1000, 300)
     base = math.log(100 / 80 * 20 + 0.3 * 100 + math.e)
