@@ -3,7 +3,7 @@
 Customers are sorted into a few tastes, each a distribution over the menu: a mixture of
 multinomials, fitted by alternating between the two. A customer is offered the products that are
 most popular within their taste. The work is linear in the purchases, as neither products nor
-customers are ever paired with each other. Every product counts, and none is brought to the driver.
+customers are ever paired with each other. Every product counts, and no list of them is collected.
 """
 
 from pyspark.sql import DataFrame, Window
