@@ -3,47 +3,23 @@
 Shallow trees are grown on statistics of labelled texts, and the path to each of their nodes becomes
 a rule. A lasso logistic regression weighs the rules and drops most of them (Friedman and Popescu,
 "Predictive Learning via Rule Ensembles", 2008). Those left compile into one column expression.
+Spark measures and scores the texts; only the statistics of a bounded sample are collected to fit.
 """
 
 import math
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
-from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crustline.llm.frames import free_name, stored_lookup
+from crustline.llm.rule_fitting import Rule, grow_rules, lasso_logistic
 from crustline.llm.text_statistics import NAMES, statistics_column
-from crustline.sources.scratch import materialize
 
 # A document is kept unless it is clearly more likely to be junk than not.
 KEEP_SCORE = 0.3
-TREE_BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-
-
-class Condition(NamedTuple):
-    """A comparison, ``<=`` or ``>``, of a statistic with a value."""
-
-    statistic: str
-    comparison: str
-    value: float
-
-    def holds(self, statistics: Column) -> Column:
-        """Whether a struct of statistics meets the condition."""
-        measured = statistics[self.statistic]
-        return measured > self.value if self.comparison == ">" else measured <= self.value
-
-    def __str__(self) -> str:
-        return f"{self.statistic} {self.comparison} {self.value:.4g}"
-
-
-Rule = tuple[Condition, ...]
 
 
 @dataclass(frozen=True)
@@ -53,8 +29,8 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self, statistics: Column) -> Column:
-        """The chance of good quality, as an expression over a struct of statistics."""
+    def score(self, statistics: str) -> Column:
+        """The chance of good quality, as an expression over the named struct of statistics."""
         terms = [_meets(rule, statistics) * weight for rule, weight in self.weights.items()]
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
@@ -80,18 +56,17 @@ def fit_rule_ensemble(
     Without examples of both kinds, every text gets the smoothed share of good ones as its score.
     """
     examples = _examples(docs, labels, label, max_examples)
-    good, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    rules = _grow_rules(examples, trees, depth) if 0 < good < total else []
-    if not rules:
-        return RuleEnsemble(math.log((good + 1) / (total - good + 1)), {})
+    good = examples["label"].to_numpy()
+    if not 0 < good.sum() < len(good):
+        return RuleEnsemble(math.log((good.sum() + 1) / (len(good) - good.sum() + 1)), {})
 
-    met = F.array(*(_meets(rule, F.col("statistics")) for rule in rules))
-    # Unscaled, a rule that few texts meet must earn a larger weight, which keeps out noise.
-    lasso = LogisticRegression(
-        elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60
-    ).fit(examples.select("label", array_to_vector(met).alias("features")))
-    weights = {rule: float(weight) for rule, weight in zip(rules, lasso.coefficients) if weight}
-    return RuleEnsemble(lasso.intercept, weights)
+    statistics = {name: examples[name].to_numpy() for name in NAMES}
+    rules = grow_rules(statistics, good, trees, depth)
+    met = np.empty((len(good), len(rules)), bool)
+    for column, rule in enumerate(rules):
+        met[:, column] = np.all([condition.holds(statistics) for condition in rule], axis=0)
+    intercept, *weights = lasso_logistic(met, good, penalty).tolist()
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
 def score_documents(docs: DataFrame, model: RuleEnsemble, output: str = "score") -> DataFrame:
@@ -100,9 +75,9 @@ def score_documents(docs: DataFrame, model: RuleEnsemble, output: str = "score")
     Nothing but the text has a part in it, so equal texts tie. A null text is scored as the empty
     one. Every row and all other columns are kept, and an empty table stays empty.
     """
-    name = free_name(docs, f"{output.lower()}_statistics")
+    name = free_name(docs.withColumn(output, F.lit(0)), "statistics")
     measured = docs.withColumn(name, statistics_column(docs.sparkSession, "text"))
-    return measured.withColumn(output, model.score(F.col(name))).drop(name)
+    return measured.withColumn(output, model.score(name)).drop(name)
 
 
 def drop_low_quality(
@@ -113,34 +88,18 @@ def drop_low_quality(
     return score_documents(docs, model, score).where(F.col(score) >= min_score).drop(score)
 
 
-def tree_paths(description: str) -> Iterator[Rule]:
-    """The conditions on the way to each node of a tree, from Spark's description of it."""
-    path: list[Condition] = []
-    for indent, feature, comparison, value in TREE_BRANCH.findall(description):
-        path[len(indent) :] = [Condition(NAMES[int(feature)], comparison, float(value))]
-        # A later bound on the same side of a statistic is the tighter one.
-        yield tuple(sorted({condition[:2]: condition for condition in path}.values()))
-
+def _meets(rule: Rule, statistics: str) -> Column:
+    tests = (f"`{statistics}`.{name} {comparison} {value!r}D" for name, comparison, value in rule)
+    return F.expr(" AND ".join(tests)).cast("double")
 
-def _meets(rule: Rule, statistics: Column) -> Column:
-    return reduce(and_, (condition.holds(statistics) for condition in rule)).cast("double")
 
-
-def _examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """The ``label`` and ``statistics`` of the sample, in an order that makes fits repeatable."""
+def _examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> pa.Table:
+    """The ``label`` and statistics of the sample, in an order that makes fits repeatable."""
     known = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).groupBy("doc_id").min("label")
     present = known.toDF("doc_id", "label").join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", "text").join(stored_lookup(chosen, "example_ids"), "doc_id")
     statistics = statistics_column(docs.sparkSession, "text").alias("statistics")
-    measured = materialize(texts.select("doc_id", "label", statistics), "examples").distinct()
-    return materialize(measured.orderBy("doc_id", "statistics").limit(max_examples), "examples")
-
-
-def _grow_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
-    features = array_to_vector(F.array(*(F.col("statistics")[name] for name in NAMES)))
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=0
-    ).fit(examples.select("label", features.alias("features")))
-    return sorted({rule for tree in forest.trees for rule in tree_paths(tree.toDebugString)})
+    measured = texts.select("doc_id", "label", statistics).select("doc_id", "label", "statistics.*")
+    return measured.distinct().orderBy(measured.columns).limit(max_examples).toArrow()

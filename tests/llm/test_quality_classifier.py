@@ -2,16 +2,16 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from crustline.llm.quality_classifier import (
-    Condition,
     RuleEnsemble,
     drop_low_quality,
     fit_rule_ensemble,
     score_documents,
-    tree_paths,
 )
+from crustline.llm.rule_fitting import Condition, grow_rules, lasso_logistic
 from crustline.llm.text_statistics import NAMES, text_statistics
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, physical_plan
@@ -52,25 +52,27 @@ def test_length_does_not_make_a_text_look_repetitive():
 
 
 def test_every_node_of_a_tree_becomes_a_rule():
-    tree = """DecisionTreeClassificationModel: depth=2
-  If (feature 0 <= 0.5)
-   If (feature 0 <= 1.0E-4)
-    Predict: 1.0
-   Else (feature 0 > 1.0E-4)
-    Predict: 0.0
-  Else (feature 0 > 0.5)
-   Predict: 1.0
-"""
-    assert [" and ".join(map(str, rule)) for rule in tree_paths(tree)] == [
-        "upper_share <= 0.5",
-        "upper_share <= 0.0001",
-        "upper_share <= 0.5 and upper_share > 0.0001",
-        "upper_share > 0.5",
-    ]
+    values = np.repeat([0.0, 1.0, 2.0], [300, 100, 20])
+    rules = grow_rules({"x": values}, (values == 1).astype(float), trees=1, depth=3)
+    written = [" and ".join(map(str, rule)) for rule in rules]
+    assert written == ["x <= 0.5", "x > 0.5", "x > 1.5", "x <= 1.5 and x > 0.5"]
+    assert grow_rules({"x": np.zeros(4)}, np.arange(4.0) % 2, trees=3, depth=3) == []
+
+
+def test_lasso_weights_meet_the_conditions_of_an_optimum():
+    draw = np.random.default_rng(0)
+    met = draw.random((3000, 40)) < 0.3
+    labels = (draw.random(3000) < 1 / (1 + np.exp(1 - 3 * met[:, 0] + 2 * met[:, 1]))).astype(float)
+    intercept, *weights = lasso_logistic(met, labels, penalty=0.01)
+    errors = 1 / (1 + np.exp(-intercept - met @ weights)) - labels
+    gradient = errors @ met / 3000
+    assert np.flatnonzero(weights).tolist() == [0, 1]
+    assert [errors.mean(), *gradient[:2]] == pytest.approx([0, -0.01, 0.01], abs=1e-4)
+    assert np.abs(gradient[2:]).max() <= 0.01
 
 
 def test_held_out_junk_is_dropped_in_one_pass(spark, model):
-    docs = documents(spark, [row[:2] for row in EXAMPLES[300:]], "score", "score_statistics")
+    docs = documents(spark, [row[:2] for row in EXAMPLES[300:]], "score", "statistics")
     kept = drop_low_quality(docs, model)
     good = {number for number, _, quality in EXAMPLES[300:] if quality}
     assert len({row.doc_id for row in kept.collect()} ^ good) <= 2
