@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from crustline.llm.words import bounds_of, ranges, slices_of
 from crustline.llm.workers import text_udf
@@ -95,6 +96,7 @@ class ByteLevelEncoder(Encoder):
             and not splitter["add_prefix_space"]
             and not (definition["normalizer"] or definition["post_processor"])
             and definition["model"]["type"] == "BPE"
+            and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
             and not any(
                 definition["model"].get(option)
                 for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
@@ -124,7 +126,9 @@ class ByteLevelEncoder(Encoder):
     def _look_up(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each piece's start and length in ``known_ids``, and the bounds of each text's pieces."""
         data, text_starts = b"".join(texts), bounds_of([len(text) for text in texts])
-        cuts = self._cuts(data, text_starts)
+        is_cut = self._may_cut(data)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = slices_of(data, cuts).dictionary_encode()
         places = self._places(pieces.dictionary)
         starts = self.known_bounds[places]
@@ -132,14 +136,14 @@ class ByteLevelEncoder(Encoder):
         codes = pieces.indices.to_numpy()
         return starts.take(codes), lengths.take(codes), np.searchsorted(cuts, text_starts)
 
-    def _cuts(self, data: bytes, text_starts: np.ndarray) -> np.ndarray:
+    def _may_cut(self, data: bytes) -> np.ndarray:
+        """For each place from 0 to the length of the data, whether no token can reach across it."""
         needed = np.frombuffer(data.translate(self.class_needed), np.uint8)
         places = np.flatnonzero(needed != NEVER)
         two_bytes_before = np.ndarray(len(data), "<u2", b"  " + data, strides=1)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = self.class_by_ending.take(two_bytes_before[places]) >= needed[places]
-        is_cut[text_starts] = True
-        return np.flatnonzero(is_cut)
+        is_safe = np.zeros(len(data) + 1, bool)
+        is_safe[places] = self.class_by_ending.take(two_bytes_before[places]) >= needed[places]
+        return is_safe
 
     def _places(self, pieces: pa.Array) -> np.ndarray:
         """Where distinct pieces stand among the known ones, after learning those that are new."""
@@ -156,15 +160,22 @@ class ByteLevelEncoder(Encoder):
         return places
 
     def _learn(self, pieces: pa.Array) -> None:
-        ids, bounds = [self.known_ids], [self.known_bounds]
-        for first in range(0, len(pieces), PIECES_PER_CALL):
-            words = pieces[first : first + PIECES_PER_CALL].cast(pa.large_string()).to_pylist()
-            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths = np.bincount(encoding.word_ids, minlength=len(words))
-            bounds.append(bounds[-1][-1] + np.cumsum(lengths))
+        starts = range(0, len(pieces), PIECES_PER_CALL)
+        calls = (self._ids_of_pieces(pieces[first : first + PIECES_PER_CALL]) for first in starts)
+        ids = np.fromiter(chain.from_iterable(calls), np.int32)
+        piece_ends = bounds_of(pc.binary_length(pieces))[1:]
+        id_ends = np.searchsorted(bounds_of(self.token_bytes[ids]), piece_ends)
         self.known = pa.concat_arrays([self.known, pieces])
-        self.known_ids, self.known_bounds = np.concatenate(ids), np.concatenate(bounds)
+        self.known_bounds = np.concatenate([self.known_bounds, len(self.known_ids) + id_ends])
+        self.known_ids = np.concatenate([self.known_ids, ids])
+
+    def _ids_of_pieces(self, pieces: pa.Array) -> list[int]:
+        """The library is faster on long runs, so pieces are joined where that changes no token."""
+        data, bounds = b"".join(pieces.to_pylist()), bounds_of(pc.binary_length(pieces))
+        breaks = bounds[~self._may_cut(data)[bounds]].tolist()
+        runs = [data[start:end].decode() for start, end in pairwise(breaks)]
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return self.tokenizer.encode_batch_fast([runs], **options)[0].ids
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:
@@ -177,6 +188,8 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Ca
 @lru_cache(maxsize=1)
 def load_encoder(definition: str) -> Encoder:
     """The fastest exact encoder for a tokenizer's JSON definition."""
+    # A task has one core, and Spark runs the tasks in parallel.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     kind = ByteLevelEncoder if ByteLevelEncoder.suits(json.loads(tokenizer.to_str())) else Encoder
     return kind(tokenizer)
