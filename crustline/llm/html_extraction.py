@@ -6,11 +6,13 @@ densities have the largest sum is the heart of the article. The least density on
 to the body is the threshold that further parts of the article must reach.
 
 Density cannot tell a long reader comment or cookie notice from prose, so elements that the markup
-itself declares to be such furniture are taken out first. Where a page has a headline, neither the
-frame around the whole page nor a thread of signed remarks can be the heart.
+itself declares to be such furniture are taken out first, and so are readers' discussions. Where a
+page has a headline, neither the frame around the whole page nor a thread of signed remarks can be
+the heart.
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +31,11 @@ SEQUEL_SHARE = 0.3
 MENU_LINK_SHARE = 0.7
 # The name and date beside a reader's remark take at most this many characters.
 SIGNATURE_CHARS = 80
+# A heading that only announces readers' remarks, perhaps with their number.
+DISCUSSION_HEADING = re.compile(
+    r"[\W\d]*((all|readers?|users?|your)\W+)?(comments?|reply|replies|responses)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 @dataclass(slots=True)
@@ -146,13 +153,14 @@ class _Page:
     def __init__(self, elements: list[Element]):
         self.elements, self.body = elements, elements[0]
         self.tallies = _tally(elements)
+        if discussions := list(filter(self._is_discussion, elements)):
+            self.elements = _emptied(elements, discussions)
+            self.tallies = _tally(self.elements)
         self.densities = {
             element: composite_density(own, self.tallies[self.body])
             for element, own in self.tallies.items()
         }
-        self.sums = {
-            element: self._density_sum(element) for element in elements if element.tag not in PARTS
-        }
+        self.sums = {e: self._density_sum(e) for e in self.elements if e.tag not in PARTS}
         self.heart = max(self._candidates(), key=self.sums.get)
         self.threshold = min(self.densities[element] for element in _path_up(self.heart))
 
@@ -161,17 +169,19 @@ class _Page:
         path = list(_path_up(self.heart))
         if declared := [element for element in path if element.is_article]:
             headed = (element for element in declared if self.tallies[element].headlines)
-            return [next(headed, declared[0])]
+            article = next(headed, declared[0])
+            return [part for part in self._interrupted_run(article) if part.tag == article.tag]
         parts = {self.heart}
         for step in path[:-1]:
             siblings = step.parent.children
             parts.update(s for s in siblings if s is not step and self._continues(s, step))
+            parts.update(s for s in self._interrupted_run(step) if s is not step)
             if not any(self.tallies[part].headlines for part in parts):
                 parts.update([s for s in siblings[: siblings.index(step)] if self._heads(s)][-1:])
         return [element for element in self.elements if element in parts]
 
     def blocks(self, parts: list[Element]) -> Iterator[str]:
-        """The runs of text between the edges of block elements, leaving out menus."""
+        """The runs of text between the edges of block elements, leaving out menus and banners."""
         run: list[str] = []
         pending: list[Element | str | None] = [None, *reversed(parts)]
         while pending:
@@ -222,10 +232,29 @@ class _Page:
 
     def _is_thread(self, element: Element) -> bool:
         """Whether nearly all of the text is in several remarks, each a block with a signature."""
-        if self.tallies[element].tags < 4:
+        return len(self._remarks(element)) > 1
+
+    def _is_discussion(self, element: Element) -> bool:
+        """Whether remarks are plainly readers', and not the steps of a guide or an interview.
+
+        They are if their heading announces them, or if they are articles within an article.
+        """
+        remarks = self._remarks(element)
+        if not remarks or self.tallies[element].headlines or element.is_article:
             return False
-        remarks = [self.tallies[one].chars for one in filter(self._is_remark, element.children)]
-        return len(remarks) > 1 and self.tallies[element].chars - sum(remarks) <= SIGNATURE_CHARS
+        heading = element.children[0]
+        if heading.tag in HEADINGS and DISCUSSION_HEADING.fullmatch(_text(heading)):
+            return True
+        are_articles = len(remarks) > 1 and all(remark.is_article for remark in remarks)
+        return are_articles and any(outer.is_article for outer in _path_up(element))
+
+    def _remarks(self, element: Element) -> list[Element]:
+        """The signed blocks that make up nearly all of an element's text, if any do."""
+        if self.tallies[element].tags < 4:
+            return []
+        remarks = list(filter(self._is_remark, element.children))
+        rest = self.tallies[element].chars - sum(self.tallies[one].chars for one in remarks)
+        return remarks if rest <= SIGNATURE_CHARS else []
 
     def _is_remark(self, element: Element) -> bool:
         children = element.children
@@ -248,6 +277,33 @@ class _Page:
         weight = sum(self.densities[paragraph] for paragraph in paragraphs)
         return len(paragraphs) > 1 and weight >= SEQUEL_SHARE * self.sums[self.heart]
 
+    def _interrupted_run(self, step: Element) -> list[Element]:
+        """An element with the blocks of prose, however small, that only adverts part from it."""
+        frame, siblings = step.parent, step.parent.children
+        is_headed = frame is not self.body and siblings[0].tag == "h1"
+        if not (is_headed or frame.tag == "main"):
+            return [step]
+        place = siblings.index(step)
+        before = list(self._resumptions(reversed(siblings[:place])))
+        return [*reversed(before), step, *self._resumptions(siblings[place + 1 :])]
+
+    def _resumptions(self, neighbours: Iterable[Element]) -> Iterator[Element]:
+        interrupted = False
+        for element in neighbours:
+            own = self.tallies[element]
+            if own.link_chars == own.chars:
+                interrupted = interrupted or element.is_furniture or bool(own.link_tags)
+            elif interrupted and self._is_bare_prose(element):
+                interrupted = False
+                yield element
+            else:
+                return
+
+    def _is_bare_prose(self, element: Element) -> bool:
+        """Whether a block is dense enough, and has no heading or signature, only paragraphs."""
+        said = sum(self.tallies[paragraph].chars for paragraph in self._paragraphs(element))
+        return said == self.tallies[element].chars and self.densities[element] >= self.threshold
+
     def _paragraphs(self, element: Element) -> list[Element]:
         """The paragraphs that stand side by side in an element, or in the bulk of it."""
         half = self.tallies[element].chars / 2
@@ -263,14 +319,27 @@ class _Page:
         return bool(own.headlines) and is_title
 
     def _is_menu(self, element: Element) -> bool:
+        own = self.tallies[element]
+        is_banner = element.tag == "div" and own.link_chars == own.chars and not own.headlines
         return (
             element.tag not in PROSE
-            and self.tallies[element].is_link_list
+            and (own.is_link_list or is_banner)
             and self.densities[element] <= self.threshold
             and (element is self.heart or element not in _path_up(self.heart))
         )
 
 
+def _text(element: Element) -> str:
+    texts, pending = [], [element]
+    while pending:
+        part = pending.pop()
+        if isinstance(part, str):
+            texts.append(part)
+        else:
+            pending += reversed(part.content)
+    return "".join(texts)
+
+
 def _path_up(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element

@@ -37,16 +37,16 @@ IMPLIED_ENDS = {
 # Browsers do not nest elements deeper than this either; further ones become siblings.
 MAX_DEPTH = 512
 
-# ARIA roles, and words in class names and ids, that mark the furniture around an article.
+# ARIA roles, and words in classes, ids and item properties, that mark the furniture of a page.
 FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 FURNITURE_WORDS = _names(
-    "ad ads adsense advert adverts advertisement advertising aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies copyright disqus footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar trending widget"
+    "ad ads adsbygoogle adsense advert adverts advertisement advertising aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disqus footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar trending widget"
 )
 ARTICLE_WORDS = _names("article entry post story")
 # A class such as has-sidebar or tag-social says something about an element, not what it is.
@@ -112,7 +112,16 @@ class _TreeBuilder(HTMLParser):
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(HEADINGS if tag in HEADINGS else {tag})
+        if tag == "br" or tag == "p" and not self.open_tags["p"]:
+            # Browsers end the line at these, although they close nothing.
+            self.handle_starttag("br", [])
+        else:
+            self._close(HEADINGS if tag in HEADINGS else {tag})
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
 
     def handle_data(self, data: str) -> None:
         self.open[-1].content.append(data)
@@ -133,7 +142,8 @@ class _TreeBuilder(HTMLParser):
         parent, classes, role = self.open[-1], attributes.get("class", ""), attributes.get("role")
         # Headings are named for their topic, and parts of code for their syntax.
         is_named = attributes and not (tag in HEADINGS or self.open_tags["pre"])
-        words = _name_words(f"{classes} {attributes.get('id', '')}") if is_named else frozenset()
+        names = (attributes.get(name, "") for name in ("class", "id", "itemprop"))
+        words = _name_words(" ".join(names)) if is_named else frozenset()
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         in_article = parent.in_article or is_article or not words.isdisjoint(ARTICLE_WORDS)
         is_unseen = (

@@ -16,6 +16,8 @@ UPPER, LOWER = f"<p>{FIRST}</p><p>{SECOND}</p>", f"<p>{THIRD}</p><p>{FOURTH}</p>
 STORY = f"<h1>Title</h1>{UPPER}{LOWER}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 4)}</a>' for n in range(12)) + "</ul>"
 COMMENTS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 8
+REMARKS = f"<div><b>Reader</b><p>{NOISE}</p></div>"
+BANNER = f'<div><a href="/offer">{prose(7, 6)}</a></div>'
 
 LAYOUTS = {
     "semantic": f"""<head><title>Site</title><script>x = "</p><p>no"</script><body>
@@ -31,6 +33,28 @@ LAYOUTS = {
         <div class="comments">{COMMENTS}</div></article>""",
     "split body": f"""<div>{LINKS}</div><div><h1>Title</h1><div class="t">{UPPER}</div>
         <div>{LINKS}</div><div class="t">{LOWER}</div></div>""",
+    "small part after an advert": f"""{LINKS}<div><h1>Title</h1><div class="a">{UPPER}<p>{THIRD}
+        </div><div class="ad">{NOISE}</div><div class="b"><p>{FOURTH}</div></div>""",
+    "small part before a banner": f"""{LINKS}<div><h1>Title</h1><div class="a"><p>{FIRST}</div>
+        {BANNER}<div class="b"><p>{SECOND}</p>{LOWER}</div></div>""",
+    "main split by an aside": f"""{LINKS}<main><div class="a"><h1>Title</h1>{UPPER}<p>{THIRD}</div>
+        <aside>{NOISE}</aside><div class="b"><p>{FOURTH}</div></main>""",
+    "article in two elements": f"""<main><article><h1>Title</h1>{UPPER}</article>{BANNER}
+        <article>{LOWER}</article></main>""",
+    "other blocks after an advert": f"""<main><div class="a">{STORY}</div>{BANNER}
+        <div><h3>About us</h3><p>{NOISE}</div></main>{BANNER}<div><p>{NOISE}</div>""",
+    "adverts inside": f"""<article><h1>Title</h1>{UPPER}{BANNER}
+        <ins class="adsbygoogle">{NOISE}</ins>{LOWER}</article>""",
+    "comments as inner articles": f"""<article>{STORY}
+        <section>{REMARKS.replace("div", "article") * 3}</section></article>""",
+    "announced comments": f"{LINKS}<div>{STORY}<div><h3>3 <i>replies</i></h3>{REMARKS * 3}</div>",
+    "one announced comment": f"<article>{STORY}<div><h2>Comments</h2>{REMARKS}</div></article>",
+    "comments without a headline": f"""{LINKS}<div><h2>Title</h2><div>{UPPER}{LOWER}</div></div>
+        <div><h3>Responses</h3>{REMARKS * 12}</div>""",
+    "comment as item property": f'<article>{STORY}<div itemprop="comment"><p>{NOISE}</div>',
+    "article in a named wrapper": f"""<div class="story"><article><header><h2>Title</h2></header>
+        <div>{UPPER}{LOWER}</div></article></div>""",
+    "stray end tags": f"<article><h1>Title</h1>{FIRST}</p>{SECOND}</br>{THIRD}<p>{FOURTH}",
     "lead apart": f"""{LINKS}<div class="a"><h1>Title</h1><p>{FIRST}</p></div>
         <div class="b"><div><p>{SECOND}</p>{LOWER}</div></div><div><p>{NOISE}</p></div>""",
     "sections": f"""<article><h1>Title</h1><section>{UPPER}</section>
@@ -70,6 +94,14 @@ def test_a_short_article_beats_unnamed_comments_and_notices():
     assert main_text(page) == f"Title\n{FIRST}"
 
 
+def test_labelled_steps_and_linked_list_items_belong_to_the_article():
+    steps = f"<div><b>Step 1</b><p>{SECOND}</div><div><b>Step 2</b><p>{THIRD}</div>"
+    page = f"""<article><h1>Title</h1><ul><li>{FIRST}<li><a href="/f">Flour</a></ul>
+        <div><h2>Immune responses</h2>{steps}</div></article>"""
+    blocks = ["Title", FIRST, "Flour", "Immune responses", "Step 1", SECOND, "Step 2", THIRD]
+    assert main_text(page) == "\n".join(blocks)
+
+
 def test_density_follows_the_formula():
     own, body = Tally(chars=100, link_chars=20, tags=4, link_tags=2), Tally(1000, 300)
     base = math.log(100 / 80 * 20 + 0.3 * 100 + math.e)
