@@ -2,12 +2,13 @@
 
 The items' normalised words are built into a generalised suffix automaton, which is broadcast. Every
 document is streamed through it once, without a shuffle. A match counts if it reaches the length
-limit, or covers enough of an item that is too short for that.
+limit, or covers enough of an item that is too short for that. A large benchmark is split over
+several automata, each of which costs one more scan of the texts, but no copy of them.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,6 +22,8 @@ from crustline.llm.frames import free_name, with_text
 from crustline.llm.suffix_automaton import SuffixAutomaton
 from crustline.llm.words import NOT_ALPHANUMERIC, Words, ranges, split_words
 from crustline.llm.workers import text_udf
+from crustline.operators.joins import broadcast_if_few
+from crustline.operators.profiling import union_all
 from crustline.sources.scratch import materialize
 
 # The text of the items in one automaton, which then takes about 200 MB in each Python worker.
@@ -91,6 +94,9 @@ def decontaminate(
     overlap = F.col(first)
     scanned = _scan(docs, F.col("text"), matchers, first)
     mendable = scanned.where(100 * overlap.n_hit <= max_hit_percent * overlap.n_words)
+    if len(matchers) > 1:
+        # Stored once, the remainders can be checked without reading any other text again.
+        mendable = materialize(mendable, "mendable")
     clean = _scan(mendable, overlap.remainder, matchers, second).where(F.col(second).n_hit == 0)
     return with_text(clean, overlap.remainder).drop(first, second)
 
@@ -210,8 +216,37 @@ def _scanner(spark: SparkSession, matcher: BenchmarkMatcher):
 
 
 def _scan(docs: DataFrame, text: Column, matchers: list, name: str) -> DataFrame:
-    """Add the overlap of ``text``. Passes are stored apart, so a worker holds one automaton."""
-    scanned = docs.withColumn(name, matchers[0](text, F.lit(None).cast(from_arrow_type(OVERLAP))))
-    for matcher in matchers[1:]:
-        scanned = materialize(scanned, "scanned").withColumn(name, matcher(text, name))
-    return scanned
+    """Add the overlap of ``text``, in one pass for each automaton, so a worker holds only one.
+
+    All passes but the last store just their hits, which that one merges with its own.
+    """
+    *earlier, last = matchers
+    nothing = F.lit(None).cast(from_arrow_type(OVERLAP))
+    if not earlier:
+        return docs.withColumn(name, last(text, nothing))
+
+    # With the id in the key, the copies of one text are spread over all tasks.
+    key = F.struct(*({"doc_id"} & set(docs.columns)), F.unhex(F.md5(text)).alias("digest"))
+    passes = (docs.select(key.alias("key"), scan(text, nothing).alias("own")) for scan in earlier)
+    found = free_name(docs, "found")
+    lookup = _stored_hits(passes).select(F.struct("*").alias(found))
+    known = docs.join(lookup, key == F.col(found).key, "left")
+    return known.withColumn(name, last(text, F.col(found).dropFields("key"))).drop(found)
+
+
+def _stored_hits(passes: Iterable[DataFrame]) -> DataFrame:
+    """What any of the passes found for each ``key``, to be broadcast if it is counted small."""
+
+    def hits_of(scanned: DataFrame) -> DataFrame:
+        hit = scanned.where(F.col("own.n_hit") > 0)
+        return hit.select("key", "own.spans", "own.item_ids", "own.longest_match")
+
+    hits = union_all(materialize(hits_of(scanned), "hits") for scanned in passes)
+    merged = hits.groupBy("key").agg(
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.flatten(F.collect_set("item_ids")).alias("item_ids"),
+        F.max("longest_match").alias("longest_match"),
+    )
+    merged = materialize(merged, "merged_hits")
+    values = merged.agg(F.sum(1 + F.size("spans") + F.size("item_ids"))).first()[0]
+    return broadcast_if_few(merged, values or 0)

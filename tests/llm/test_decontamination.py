@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from crustline.llm.decontamination import MatchLimits, decontaminate, find_contamination
 from crustline.llm.suffix_automaton import SuffixAutomaton
+from crustline.operators import joins
+from crustline.sources import files
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -79,7 +81,15 @@ def test_a_match_is_located_and_does_not_reach_across_documents(spark):
     ]
 
 
-def test_spans_are_cut_and_hopeless_documents_go(spark):
+@pytest.mark.parametrize(
+    ("automaton_bytes", "broadcast_rows"),
+    [(10**6, 10**6), (50, 10**6), (50, 0)],
+    ids=["one pass", "broadcast hits", "shuffled hits"],
+)
+def test_spans_are_cut_and_hopeless_documents_go(
+    spark, monkeypatch, automaton_bytes, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     other = "one two three four five six seven eight nine ten"
     rows = [
         (1, f"{prose(1)}\n{QUESTION}?\n{prose(2)}"),
@@ -87,13 +97,31 @@ def test_spans_are_cut_and_hopeless_documents_go(spark):
         (3, f"{prose(3)} {other.replace('six', f'{QUESTION} six')}"),
     ]
     docs = documents(spark, [*rows, *ODD_ROWS], "overlap").withColumn("n_chars", F.lit(0))
-    clean = decontaminate(docs, frame(spark, ITEMS, [(1, QUESTION), (2, other)]))
+    benchmark = frame(spark, ITEMS, [(1, QUESTION), (2, other)])
+    clean = decontaminate(docs, benchmark, automaton_bytes=automaton_bytes)
     mended = f"{prose(1)}\n?\n{prose(2)}"
     assert clean.dtypes == docs.dtypes
     untouched = [(*row, "overlap", 0) for row in ODD_ROWS]
     assert_same_rows(clean, [(1, mended, "overlap", len(mended)), *untouched])
 
 
+def test_further_automata_store_hits_and_no_texts(spark, monkeypatch):
+    stored = []
+
+    def recording_writer(rows, mode, writer=files.parquet_writer):
+        stored.append((rows.columns, rows.count()))
+        return writer(rows, mode)
+
+    monkeypatch.setattr(files, "parquet_writer", recording_writer)
+    items = [(n, prose(n, 12)) for n in range(8)]
+    rows = [(0, " ".join(text for _, text in items)), *((n, prose(n)) for n in range(100, 120))]
+    benchmark = frame(spark, ITEMS, items)
+    found = find_contamination(documents(spark, rows), benchmark, automaton_bytes=300)
+    assert_same_rows(found.where("n_hit > 0").select("n_hit", F.size("item_ids")), [(96, 8)])
+    assert len(stored) > 1
+    assert all(table == (["key", "spans", "item_ids", "longest_match"], 1) for table in stored)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, QUESTION)])
     assert_same_rows(decontaminate(docs, frame(spark, ITEMS, [])), [(1, QUESTION)])
