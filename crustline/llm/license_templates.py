@@ -3,35 +3,38 @@
 # A bare reservation of rights. It often stands above a real licence, which then counts instead.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# What each licence is called in one-line notices and in the title of its text.
+# What each licence is called in one-line notices and in the title of its text. One whose name is
+# also an ordinary word in code is known by its SPDX tag instead.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSD-4-Clause": ["BSD 4-Clause License"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
+    "BUSL-1.1": ["Business Source License 1.1"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "SSPL-1.0": ["Server Side Public License, version 1"],
+    "Unlicense": [],
+    "Zlib": [],
+}
+# The Creative Commons licences, and for each version its scope and its words for the conditions.
+CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike"}
+CC_VERSIONS = {
+    "3.0": ("Unported", CC_CONDITIONS | {"ND": "NoDerivs"}),
+    "4.0": ("International", CC_CONDITIONS | {"ND": "NoDerivatives"}),
 }
 PHRASINGS = (
     "{}",
@@ -131,7 +134,17 @@ def standard_templates() -> list[tuple[str, str]]:
         title = f"GNU {kind} Public License Version {version}, {date}"
         texts = (title, GNU_HEADER, f"{GNU_HEADER}\n{GNU_WARRANTY}")
         templates += [(identifier, text.format(kind=kind, version=version)) for text in texts]
-    for identifier, names in NAMES.items():
+    for identifier, names in (NAMES | _creative_commons_names()).items():
         templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         templates += [(identifier, form.format(name)) for name in names for form in PHRASINGS]
     return templates
+
+
+def _creative_commons_names() -> dict[str, list[str]]:
+    names = {}
+    for version, (scope, words) in CC_VERSIONS.items():
+        for kind in CC_KINDS:
+            conditions = "-".join(words[code] for code in kind.split("-"))
+            title = f"Creative Commons {conditions} {version} {scope} License"
+            names[f"CC-{kind}-{version}"] = [f"CC {kind} {version}", title]
+    return names

@@ -1,11 +1,12 @@
 """Finds the licence of every file in a tree, on Spark's built-in functions alone.
 
-A file's *passages* are its lines and its paragraphs, so that a header is found wherever it stands,
-and for a licence file also the whole text. Passages are compared with licence templates by the
-cosine of sparse TF-IDF vectors, with document frequencies from all files. A file that has no match
-of its own inherits from the licence file in the nearest directory above it.
+A file's *passages* are its sentences, lines, paragraphs and runs of comment lines, so that a header
+is found wherever it stands, and for a licence file also the whole text. Passages are compared with
+licence templates by the cosine of sparse TF-IDF vectors, with document frequencies from all files.
+A file that has no match of its own inherits from the licence file in the nearest directory above.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,9 @@ from crustline.llm.license_templates import RIGHTS_RESERVED, standard_templates
 from crustline.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{N}]++(?:\.\p{N}+)?"
+SENTENCE_BREAK = r"(?<=[.!?])\s+"
+PARAGRAPH_BREAK = r"\n[ \t\r]*\n|\*/"
+COMMENT_LINES = r"(?md)(?:^[ \t]*+(?:#(?![a-z])|//|--|;|%).*+\n?)++"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 # What SPDX calls a licence that is there but not recognised.
 UNRECOGNISED = "NOASSERTION"
@@ -95,9 +99,10 @@ def _template_vectors(
     templates: Sequence[tuple[str, str]], idf: DataFrame, rarest_idf: Column
 ) -> DataFrame:
     """A row for each ``template`` and ``term``, with a ``unit`` weight whose squares sum to 1."""
-    rows = [F.struct(*map(F.lit, (number, *pair))) for number, pair in enumerate(templates)]
-    texts = idf.sparkSession.range(1).select(F.inline(F.array(*rows)))
-    texts = texts.toDF("template", "license", "text")
+    listed = json.dumps([{"license": identifier, "text": text} for identifier, text in templates])
+    entries = F.from_json(F.lit(listed), "array<struct<license: string, text: string>>")
+    texts = idf.sparkSession.range(1).select(F.posexplode(entries).alias("template", "entry"))
+    texts = texts.select("template", "entry.*")
     weighted = _weighted_terms(texts, ["template", "license"], idf, rarest_idf)
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
     vectors = weighted.withColumn("unit", F.col("weight") / norm).drop("weight")
@@ -121,8 +126,17 @@ def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
     def has_key_term(text: Column) -> Column:
         return F.exists(_terms(text), lambda term: term.isin(key_terms))
 
+    def with_sentences(line: Column) -> Column:
+        return F.array_append(F.split(line, SENTENCE_BREAK), line)
+
     whole = F.when(_is_license_file(), F.array("text")).otherwise(F.array())
-    cuts = F.concat(F.split("text", "\n"), F.split("text", r"\n[ \t\r]*\n|\*/"), whole)
+    lines = F.filter(F.split("text", "\n"), has_key_term)
+    cuts = F.concat(
+        F.flatten(F.transform(lines, with_sentences)),
+        F.split("text", PARAGRAPH_BREAK),
+        F.regexp_extract_all("text", F.lit(COMMENT_LINES), 0),
+        whole,
+    )
     passages = files.where(has_key_term(F.col("text"))).select(
         _content_key().alias("content"),
         F.explode(F.filter(F.array_distinct(cuts), has_key_term)).alias("text"),

@@ -58,6 +58,28 @@ def test_headers_licence_files_and_inheritance_without_python(spark, recorded_pl
     assert not PYTHON_STEPS.search(plans) and not CROSS_JOINS.search(plans)
 
 
+def test_notices_among_other_text_and_licences_of_one_family(spark):
+    code = prose(8, 300)
+    notices = {
+        "// Copyright (c) Quillfeather Works. Licensed under the MIT License.": "MIT",
+        "Licensed under the MIT License. See the project root for further information.": "MIT",
+        f"{commented(texts.MIT_TEXT).rstrip()}\n{code}": "MIT",
+        "# Copyright 2021 Quillfeather Holdings Ltd. All rights reserved.": texts.RIGHTS_RESERVED,
+        f"{code} Released under the CC BY-SA 4.0. {code}": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+        "// SPDX-License-Identifier: BSD-4-Clause": "BSD-4-Clause",
+        "// SPDX-License-Identifier: Zlib": "Zlib",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported": "CC-BY-NC-SA-3.0",
+        "We compared the MIT License with several others before choosing none of them.": None,
+        "import zlib": None,
+        "# spdx\n" * 50_000: None,
+    }
+    rows = [("file", text, expected) for text, expected in notices.items()]
+    found = scan_licenses(frame(spark, f"{FILES}, expected string", rows))
+    assert_same_rows(found.select("license", "expected"), [(one, one) for one in notices.values()])
+
+
 def test_cosines_are_those_of_dense_vectors_and_no_match_is_skipped(spark):
     templates = [("one", "red red green blue"), ("two", "green amber violet")]
     colours = ["red", "green", "blue", "amber", "violet", "red", "grey"]
