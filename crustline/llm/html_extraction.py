@@ -300,9 +300,9 @@ class _Page:
                 return
 
     def _is_bare_prose(self, element: Element) -> bool:
-        """Whether a block is dense enough, and has no heading or signature, only paragraphs."""
+        """Whether a block has no heading or signature, only paragraphs."""
         said = sum(self.tallies[paragraph].chars for paragraph in self._paragraphs(element))
-        return said == self.tallies[element].chars and self.densities[element] >= self.threshold
+        return said == self.tallies[element].chars
 
     def _paragraphs(self, element: Element) -> list[Element]:
         """The paragraphs that stand side by side in an element, or in the bulk of it."""

@@ -94,6 +94,11 @@ def test_a_short_article_beats_unnamed_comments_and_notices():
     assert main_text(page) == f"Title\n{FIRST}"
 
 
+def test_a_last_sentence_after_an_advert_needs_no_density():
+    parts = f'<div class="a">{UPPER}</div><div class="ad">{NOISE}</div><div><p>The end.</div>'
+    assert main_text(f"<div><h1>Title</h1>{parts}</div>") == f"Title\n{FIRST}\n{SECOND}\nThe end."
+
+
 def test_labelled_steps_and_linked_list_items_belong_to_the_article():
     steps = f"<div><b>Step 1</b><p>{SECOND}</div><div><b>Step 2</b><p>{THIRD}</div>"
     page = f"""<article><h1>Title</h1><ul><li>{FIRST}<li><a href="/f">Flour</a></ul>
