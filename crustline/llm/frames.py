@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from crustline.operators.joins import broadcast_if_few
 from crustline.sources.scratch import materialize
 
+# The rows of one id that may stay together even if they are all equal.
+MAX_ID_ROWS = 32
+
 
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -43,6 +46,31 @@ def stored_lookup(rows: DataFrame, label: str, width: int = 1) -> DataFrame:
     return broadcast_if_few(stored, stored.count() * width)
 
 
+def with_copy_numbers(texts: DataFrame) -> DataFrame:
+    """Give rows of ``doc_id`` and ``text`` a ``copy``, so that a hash can spread even equal ones.
+
+    Where an id, null included, has over ``MAX_ID_ROWS`` rows, equal rows are numbered from 0. Other
+    rows get null, which leaves hashes as they are. Equal rows are counted and then made anew in
+    runs, so no task handles them all, and a task that is run again gives the same numbers.
+    """
+    count, first = F.col("count"), F.col("first")
+    ids = texts.groupBy(F.col("doc_id").alias("crowded_id")).count()
+    crowded = ids.where(count > MAX_ID_ROWS).drop("count")
+    if crowded.isEmpty():
+        return texts.withColumn("copy", F.lit(None).cast("long"))
+
+    crowded = stored_lookup(crowded, "crowded_ids")
+    same_id = F.col("doc_id").eqNullSafe(F.col("crowded_id"))
+    counted = texts.join(crowded, same_id, "left_semi").groupBy("doc_id", "text").count()
+    run_length = F.ceil(F.sqrt(count))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, run_length)))
+    # Runs are small until they are written out, so Spark would merge their partitions if it could.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copy = F.explode(F.sequence(first, F.least(first + run_length, count) - 1)).alias("copy")
+    numbered = runs.repartition(tasks, "doc_id", "text", "first").select("doc_id", "text", copy)
+    return texts.join(crowded, same_id, "left_anti").unionByName(numbered, allowMissingColumns=True)
+
+
 def lane_count(rows: int) -> int:
     """Into how many lanes to hash rows, so that both the lanes and their number stay small."""
     return 1 + 4 * math.isqrt(rows)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crustline.llm.frames import lane_count, lane_offsets, stored_lookup
+from crustline.llm.frames import lane_count, lane_offsets, stored_lookup, with_copy_numbers
 from crustline.llm.tokens import shared_encoder, token_count
 from crustline.llm.words import bounds_of, owners_of
 from crustline.llm.workers import utf8_chunks
@@ -71,13 +71,15 @@ def pack_documents(
 
     No token is dropped. A null or empty text is the end id alone, and rows with null or repeated
     ids are packed like any other. The order within a bucket is a hash of id and text, so it does
-    not depend on partitioning. Other columns are left out, and an empty table gives no rows.
+    not depend on partitioning, and a row that repeats very often is spread over the bucket. Other
+    columns are left out, and an empty table gives no rows.
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("need 1 <= max_length <= token_budget, and at least one bucket")
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_file)
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    texts = with_copy_numbers(docs.select("doc_id", "text"))
+    texts = texts.select("doc_id", "text", F.xxhash64("doc_id", "text", "copy").alias("draw"))
 
     length = token_count(spark, encoder, "text") + 1
     lengths = materialize(texts.select("draw", length.alias("length")), "document_lengths")

@@ -18,7 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crustline.llm.frames import free_name, lane_count, lane_offsets, stored_lookup
+from crustline.llm.frames import (
+    free_name,
+    lane_count,
+    lane_offsets,
+    stored_lookup,
+    with_copy_numbers,
+)
 from crustline.llm.tokens import shared_encoder, token_count
 from crustline.operators.joins import broadcast_if_few, never_broadcast
 from crustline.sources.scratch import materialize
@@ -40,9 +46,10 @@ def assign_shards(docs: DataFrame, shards: int, tokenizer_file: str | None = Non
 
     The list also has ``doc_id``, ``size`` (UTF-8 bytes plus ``RECORD_OVERHEAD``), ``n_tokens`` and
     ``text_crc32``. Only a group that exceeds a whole shard in some dimension is split, by a hash of
-    its ids; a single text stays whole at any length. A null text counts as empty, and rows with
-    null or repeated ids each get a slot. Ties are broken by hashes, so partitioning has no effect.
-    Other columns are left out, and an empty table gives no rows.
+    its ids and, where one id has many rows, of their numbers. A single text stays whole at any
+    length. A null text counts as empty, and rows with null or repeated ids each get a slot. Ties
+    are broken by hashes, so partitioning has no effect. Other columns are left out, and an empty
+    table gives no rows.
     """
     if shards < 1:
         raise ValueError("need at least one shard")
@@ -52,7 +59,7 @@ def assign_shards(docs: DataFrame, shards: int, tokenizer_file: str | None = Non
 
     records = records.withColumn("piece", _piece(records, capacity))
     groups = materialize(_demands(records, ["group", "piece"], capacity), "group_demands")
-    lane = F.pmod(F.xxhash64("doc_id", "group"), F.lit(lane_count(totals[-1] // shards)))
+    lane = F.pmod(F.xxhash64("doc_id", "group", "copy"), F.lit(lane_count(totals[-1] // shards)))
     placed = records.join(_place(groups, shards), ["group", "piece"]).withColumn("lane", lane)
     placed = materialize(placed, "placed_records")
 
@@ -102,8 +109,9 @@ def _checksum(text: str) -> Column:
 def _measure(docs: DataFrame, tokenizer_file: str | None) -> DataFrame:
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
+    return with_copy_numbers(docs.select("doc_id", "text")).select(
         "doc_id",
+        "copy",
         F.unhex(F.md5(text)).alias("group"),
         _checksum("text").alias("text_crc32"),
         (F.octet_length(text).cast("long") + RECORD_OVERHEAD).alias("size"),
@@ -126,7 +134,7 @@ def _piece(records: DataFrame, capacity: np.ndarray) -> Column:
         F.lit([row.group.hex().upper() for row in oversized]),
         F.lit([math.ceil(row.load / PIECE_SHARE) for row in oversized]),
     )
-    return F.pmod(F.hash("doc_id"), F.coalesce(pieces[F.hex("group")], F.lit(1)))
+    return F.pmod(F.hash("doc_id", "copy"), F.coalesce(pieces[F.hex("group")], F.lit(1)))
 
 
 def _place(groups: DataFrame, shards: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crustline.llm.frames import with_copy_numbers
 from crustline.llm.tokens import shared_encoder
 from crustline.llm.workers import prepare_workers, utf8_chunks
 from crustline.operators.joins import broadcast_if_few
@@ -44,8 +45,9 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and write a corpus to a folder that has none.
 
     A null or empty text is stored as the end id alone. Null ids come first, and every row of a
-    repeated id is stored, in an order that depends only on the texts. Other columns are left out.
-    An empty table gives an empty corpus. There is at most one file per shuffle partition.
+    repeated id is stored, in an order that depends only on the texts; a row that repeats very often
+    fills several files. Other columns are left out. An empty table gives an empty corpus. There is
+    at most one file per shuffle partition.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -69,7 +71,8 @@ def write_token_files(
                 written += bounds[-1]
 
     # Text is shuffled rather than ids: it is smaller, and sampling the ranges encodes nothing.
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+    texts = with_copy_numbers(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = texts.select("doc_id", "text", F.xxhash64("text", "copy").alias("tie"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     encoded = ordered.mapInArrow(encode_part, DOCUMENTS_SCHEMA)
     writer = encoded.write.options(**ORC_OPTIONS).option("orc.stripe.size", stripe_bytes)

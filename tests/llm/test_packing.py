@@ -6,11 +6,13 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from crustline.llm.packing import END_OF_TEXT, collate, optimal_boundaries, pack_documents
 from crustline.operators import joins
 from tests.llm.support import ODD_ROWS, documents, library_ids, prose
 from tests.support import assert_same_rows, executed_plan
+from tests.support import settings as session_settings
 
 ROWS = [*ODD_ROWS, *((n, prose(n, n % 70)) for n in range(300))]
 SETTINGS = {"max_length": 128, "buckets": 4, "token_budget": 512}
@@ -64,6 +66,14 @@ def test_partitioning_has_no_effect_and_ids_are_never_shuffled(spark, packed, mo
     assert_same_rows(again, packed)
 
 
+def test_one_repeated_row_is_packed_by_many_tasks(spark):
+    docs = documents(spark, [*[(7, "a b")] * 1000, *((n, "c d") for n in range(1000))])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = pack_documents(docs, **SETTINGS).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 500
+    assert sorted(row.batch_id * (512 // 3) + row.slot for row in rows) == list(range(2000))
+
+
 def test_collating_pads_each_batch_to_a_rectangle(spark):
     sequences = pack_documents(documents(spark, [(1, "a b"), (2, None)]), buckets=1, end_id=7)
     [batch] = collate(sequences, pad_id=-1).collect()

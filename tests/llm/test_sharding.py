@@ -47,6 +47,13 @@ def test_a_group_of_a_third_of_the_rows_is_split(spark):
     assert max(spread(placed, column) for column in ("size", "n_tokens", "rows")) < 0.05
 
 
+def test_one_repeated_row_of_a_third_of_the_rows_is_split(spark):
+    rows = [*mixed_corpus(), *[(None, prose(5000))] * 1100]
+    placed = assign_shards(documents(spark, rows), 8).toPandas()
+    assert len(placed) == len(rows) and not placed.duplicated(["shard", "slot"]).any()
+    assert max(spread(placed, column) for column in ("size", "n_tokens", "rows")) < 0.05
+
+
 def test_odd_rows_get_gapless_slots_whatever_the_partitioning(spark, monkeypatch):
     placed = assign_shards(documents(spark, ODD_ROWS, "group", "size", "shard"), 3).collect()
     encoded = [(doc_id, (text or "").encode(), library_ids(text)) for doc_id, text in ODD_ROWS]

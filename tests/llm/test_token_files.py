@@ -34,6 +34,16 @@ def test_round_trip_in_order_of_id(spark, tmp_path):
     assert in_files == [row.doc_id for row in found] == [None, None, *sorted(in_files[2:])]
 
 
+def test_one_repeated_row_fills_several_files(spark, tmp_path):
+    docs = documents(spark, [*[(500, "a b")] * 1000, *((n, "c d") for n in range(1000))])
+    with settings(spark, SEVERAL_FILES):
+        write_token_files(docs, str(tmp_path))
+    assert max(orc.ORCFile(file).nrows for file in (tmp_path / "documents").glob("*.orc")) < 500
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.start for row in found] == list(range(0, 6000, 3))
+    assert [row.doc_id for row in found] == sorted([*range(1000), *[500] * 1000])
+
+
 def test_a_lookup_skips_stripes_and_a_missing_id_reads_nothing(spark, tmp_path):
     docs = spark.range(0, 12_000, 2).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
