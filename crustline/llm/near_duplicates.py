@@ -28,6 +28,8 @@ from crustline.sources.scratch import materialize
 
 TILE_ROWS = 1_000
 BLOCK_SHINGLES = 100_000
+# The work of a check grows with the square of its documents, however few shingles they have.
+BLOCK_ROWS = 250
 
 # A document that a check of two blocks needs, and those there that it is to be compared with.
 REQUESTS_SCHEMA = "low_block long, high_block long, doc_id long, partners array<long>"
@@ -135,11 +137,13 @@ def _candidates(representatives: DataFrame, block_shingles: int) -> tuple[DataFr
     neighbourhoods = stored_lookup(neighbourhoods, "neighbourhoods", width=20)
     nodes = materialize(described.join(neighbourhoods, "doc_id").distinct(), "candidates")
 
-    count, shingles = nodes.agg(F.count("*"), F.sum("n_shingles")).first()
-    blocks = 1 + (shingles or 0) // block_shingles
+    weight = F.greatest("n_shingles", F.lit(block_shingles // BLOCK_ROWS))
+    count, total_weight = nodes.agg(F.count("*"), F.sum(weight)).first()
+    blocks = 1 + (total_weight or 0) // block_shingles
     # Documents around one anchor share a block, unless there are so many that they need several.
-    parts = F.ceil(F.col("crowd") / block_shingles * F.col("n_shingles"))
-    block = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), parts)), F.lit(blocks))
+    parts = F.ceil(F.col("crowd") / block_shingles * weight)
+    first_block = F.pmod(F.xxhash64("anchor"), F.lit(blocks))
+    block = (first_block + F.pmod(F.xxhash64("doc_id"), parts)) % blocks
     return nodes.withColumn("block", block), count
 
 

@@ -108,6 +108,21 @@ def test_a_large_group_takes_a_linear_number_of_checks(spark, checks):
     assert checks[0] < 30 * 1500 and checks[1] == 0
 
 
+def test_a_large_group_of_short_texts_is_checked_in_several_blocks(spark, monkeypatch):
+    sizes = []
+
+    def measuring(requests, *others, confirm=near_duplicates._confirm):
+        needed = requests.select("low_block", "high_block", "doc_id").distinct()
+        sizes.extend(row[-1] for row in needed.groupBy("low_block", "high_block").count().collect())
+        return confirm(requests, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", measuring)
+    rows = [(n, f"{prose(1, 30)} end{n}") for n in range(2000)]
+    found = find_near_duplicates(documents(spark, rows), Similarity(85))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 2000)])
+    assert max(sizes) < 2 * near_duplicates.BLOCK_ROWS
+
+
 def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, checks):
     """All pairs are 77% to 83% alike, except for one page that repeats most of another."""
     template = prose(1, 104)
