@@ -9,12 +9,16 @@ Density cannot tell a long reader comment or cookie notice from prose, so elemen
 itself declares to be such furniture are taken out first, and so are readers' discussions. Where a
 page has a headline, neither the frame around the whole page nor a thread of signed remarks can be
 the heart.
+
+An ``<article>`` is a hint: it tells which headline is the story's, and keeps its thin parts with
+the rest. The heart may lie outside it, and the story may go on after it.
 """
 
 import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +27,8 @@ from crustline.llm.page_tree import HEADINGS, INLINE, Element, parse_page
 from crustline.llm.workers import text_udf
 
 # Elements of running text, and of lists and tables. They are parts of an article, never all of it.
-PROSE = HEADINGS | {"p", "pre", "blockquote"}
+PARAGRAPHS = frozenset({"p", "pre", "blockquote"})
+PROSE = HEADINGS | PARAGRAPHS
 PARTS = PROSE | INLINE | {"ul", "ol", "li", "dl", "dd", "figure", "table", "tbody", "tr"}
 # An unrelated block continues the article if its density sum is this share of the largest.
 SEQUEL_SHARE = 0.3
@@ -48,6 +53,7 @@ class Tally:
     link_tags: int = 0
     headlines: int = 0
     mains: int = 0
+    paragraphs: int = 0
 
     @property
     def is_link_list(self) -> bool:
@@ -103,11 +109,21 @@ def _tally(elements: list[Element]) -> dict[Element, Tally]:
             own.link_tags += inner.link_tags + (part.tag == "a")
             own.headlines += inner.headlines
             own.mains += inner.mains
+            own.paragraphs += inner.paragraphs
         if element.tag == "a":
             own.link_chars = own.chars
+        elif own.chars > own.link_chars and not own.paragraphs:
+            own.paragraphs = 1 if element.tag in PARAGRAPHS else _broken_lines(element)
     return tallies
 
 
+def _broken_lines(element: Element) -> int:
+    """How many pieces of loose text an element has, if line breaks part them."""
+    if not any(child.tag == "br" for child in element.children):
+        return 0
+    return sum(isinstance(part, str) and bool(part.strip()) for part in element.content)
+
+
 def _with_descendants(elements: list[Element], roots: Iterable[Element]) -> set[Element]:
     found = set(roots)
     for element in elements:
@@ -161,24 +177,33 @@ class _Page:
             for element, own in self.tallies.items()
         }
         self.sums = {e: self._density_sum(e) for e in self.elements if e.tag not in PARTS}
+        articles = [element for element in self.elements if element.is_article]
+        self.declared = _with_descendants(self.elements, articles)
         self.heart = max(self._candidates(), key=self.sums.get)
         self.threshold = min(self.densities[element] for element in _path_up(self.heart))
 
     def article_parts(self) -> list[Element]:
         """The subtrees that make up the article, in page order."""
         path = list(_path_up(self.heart))
-        if declared := [element for element in path if element.is_article]:
-            headed = (element for element in declared if self.tallies[element].headlines)
-            article = next(headed, declared[0])
-            return [part for part in self._interrupted_run(article) if part.tag == article.tag]
         parts = {self.heart}
         for step in path[:-1]:
+            if step.parent in self.declared:
+                # Loose text and short blocks in there would reach no threshold on their own.
+                parts.add(step.parent)
             siblings = step.parent.children
             parts.update(s for s in siblings if s is not step and self._continues(s, step))
             parts.update(s for s in self._interrupted_run(step) if s is not step)
             if not any(self.tallies[part].headlines for part in parts):
                 parts.update([s for s in siblings[: siblings.index(step)] if self._heads(s)][-1:])
-        return [element for element in self.elements if element in parts]
+        if not any(self.tallies[part].headlines for part in parts):
+            headed = [e for e in self.elements if e.is_article and self.tallies[e].headlines]
+            parts.update(sorted(headed, key=self.densities.get, reverse=True)[:1])
+        inside = _with_descendants(self.elements, parts)
+        for article in [e for e in self.elements if e.is_article and (e in parts or e in path)]:
+            if article.parent not in inside:
+                parts.update(self._sequels(article, parts))
+        inside = _with_descendants(self.elements, parts)
+        return [e for e in self.elements if e in parts and e.parent not in inside]
 
     def blocks(self, parts: list[Element]) -> Iterator[str]:
         """The runs of text between the edges of block elements, leaving out menus and banners."""
@@ -208,17 +233,42 @@ class _Page:
         )
 
     def _candidates(self) -> list[Element]:
-        """Where the heart may lie: in an article with a headline, or else nearly anywhere."""
+        """Where the heart may lie: anywhere, unless a headline tells the story from its frame."""
         headlines = [e for e in self.elements if e.tag == "h1" and self.tallies[e].chars]
         if not headlines:
             return list(self.sums)
-        articles = [e for headline in headlines for e in _path_up(headline) if e.is_article]
-        if articles:
-            allowed = _with_descendants(self.elements, articles)
+        if declared := [headline for headline in headlines if headline in self.declared]:
+            allowed = set(self.elements) - self._surroundings(declared[0])
         else:
             allowed = self._led_by(headlines[-1])
         return [element for element in self.sums if element in allowed] or list(self.sums)
 
+    def _surroundings(self, headline: Element) -> set[Element]:
+        """The menus and bare notices above a headline, the frames around them, and the threads."""
+        place = self.elements.index(headline)
+        above = [e for e in self.elements[:place] if e not in self.declared]
+        path = set(_path_up(headline))
+        unheaded = takewhile(lambda e: not (e.tag == "h1" and self.tallies[e].chars), above)
+        notices = [e for e in unheaded if e.parent in path and self._is_notice(e)]
+        menus = [e for e in above if self.tallies[e].is_link_list]
+        wrappers = {outer for e in menus + notices for outer in _path_up(e)}
+        frames = filter(self._is_frame, wrappers & path)
+        threads = [e for e in self.elements[place:] if not e.is_article and self._is_thread(e)]
+        return _with_descendants(self.elements, notices + threads).union(frames)
+
+    def _is_notice(self, element: Element) -> bool:
+        """Whether all the text of a block is one bare run outside any paragraph."""
+        tallies, own = self.tallies, self.tallies[element]
+        while inner := [c for c in element.children if c.tag not in INLINE and tallies[c].chars]:
+            element = inner[0]
+        is_one_run = 0 < own.chars == tallies[element].chars
+        return is_one_run and not own.paragraphs
+
+    def _is_frame(self, wrapper: Element) -> bool:
+        """Whether an element only holds blocks, and no running text of its own."""
+        paragraphs = sum(child.tag in PARAGRAPHS for child in wrapper.children)
+        return paragraphs + _broken_lines(wrapper) < 2
+
     def _led_by(self, headline: Element) -> set[Element]:
         """The headline's block if that has paragraphs, or else the page; no frame or thread."""
         place = self.elements.index(headline)
@@ -270,17 +320,51 @@ class _Page:
         if sibling not in self.sums or self.densities[sibling] < self.threshold:
             return False
         paragraphs = self._paragraphs(sibling)
-        if (sibling.tag, sibling.classes) == (step.tag, step.classes):
+        is_alike = (sibling.tag, sibling.classes) == (step.tag, step.classes)
+        if is_alike and not self._is_other_story(sibling):
             shares_headline = step.parent is not self.body and step.parent.children[0].tag == "h1"
             if sibling.classes or sibling.tag == "section" or shares_headline and paragraphs:
                 return True
         weight = sum(self.densities[paragraph] for paragraph in paragraphs)
         return len(paragraphs) > 1 and weight >= SEQUEL_SHARE * self.sums[self.heart]
 
+    def _sequels(self, article: Element, taken: set[Element]) -> list[Element]:
+        """The blocks after an ``<article>`` in which the story goes on, however small their share.
+
+        Each needs two of three signs: it reaches the threshold, it is nothing but running text, and
+        it has or stands among several paragraphs.
+        """
+
+        def goes_on(element: Element) -> bool:
+            if element.tag == "footer" or element.is_article and element in taken:
+                return False
+            return not (self._is_thread(element) or self._is_other_story(element))
+
+        siblings = article.parent.children
+        following = takewhile(goes_on, siblings[siblings.index(article) + 1 :])
+        run = [e for e in following if e.tag in PARTS or self.tallies[e].paragraphs]
+        in_run = sum(self.tallies[element].paragraphs for element in run)
+
+        def signs(element: Element) -> int:
+            is_dense, is_part = self.densities[element] >= self.threshold, element.tag in PARTS
+            paragraphs = in_run if is_dense or is_part else self.tallies[element].paragraphs
+            is_prose = is_part or self._is_bare_prose(element) or _broken_lines(element) > 1
+            return is_dense + is_prose + (paragraphs > 1)
+
+        return [element for element in run if signs(element) > 1]
+
+    def _is_other_story(self, element: Element) -> bool:
+        """Whether an article opens with a headline of its own, or with a link to its full text."""
+        if not (element.is_article and element.children):
+            return False
+        opening = self.tallies[element.children[0]]
+        return bool(opening.headlines) or 0 < opening.link_chars == opening.chars
+
     def _interrupted_run(self, step: Element) -> list[Element]:
         """An element with the blocks of prose, however small, that only adverts part from it."""
         frame, siblings = step.parent, step.parent.children
-        is_headed = frame is not self.body and siblings[0].tag == "h1"
+        opens_story = siblings[0].is_article and self.tallies[siblings[0]].headlines
+        is_headed = frame is not self.body and (siblings[0].tag == "h1" or opens_story)
         if not (is_headed or frame.tag == "main"):
             return [step]
         place = siblings.index(step)

@@ -18,6 +18,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 4)}</a>' for n in range(
 COMMENTS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 8
 REMARKS = f"<div><b>Reader</b><p>{NOISE}</p></div>"
 BANNER = f'<div><a href="/offer">{prose(7, 6)}</a></div>'
+TEASER = f'<article class="a"><h1>Elsewhere</h1><p>{prose(8, 12)}</p></article>'
 
 LAYOUTS = {
     "semantic": f"""<head><title>Site</title><script>x = "</p><p>no"</script><body>
@@ -68,6 +69,25 @@ LAYOUTS = {
     "cut off": STORY + "<a " * 20_000,
     "unfinished comments": STORY + "<!--x" * 100_000,
     "very deep": f"{'<div>' * 5000}{STORY}",
+    "only the lead in the article": f"""{LINKS}<article><h1>Title</h1><p>{FIRST}</p></article>
+        <div><p>{SECOND}</p>{LOWER}</div>""",
+    "only the headline in a wrapped article": f"""{LINKS}<div><article><h1>Title</h1></article>
+        </div><div>{UPPER}{LOWER}</div>""",
+    "block after the article": f"{LINKS}<article><h1>Title</h1>{UPPER}</article><div>{LOWER}</div>",
+    "block after the article and an advert": f"""{LINKS}<main><article><h1>Title</h1>{UPPER}
+        <p>{THIRD}</article><div class="ad">{NOISE}</div><div><p>{FOURTH}</div></main>""",
+    "paragraphs after the article": f"{LINKS}<article><h1>Title</h1>{UPPER}</article>{LOWER}",
+    "lines after the article": f"""{LINKS}<article><h1>Title</h1><p>{FIRST}</article>
+        <div>{SECOND}<br>{THIRD}<br>{FOURTH}</div>""",
+    "small block between the article and the rest": f"""{LINKS}<article><h1>Title</h1><p>{FIRST}
+        </article><div><p>{SECOND}</div><div>{LOWER}</div>""",
+    "article around the middle": f"""{LINKS}<div><h1>Title</h1><p>{FIRST}</p>
+        <article><p>{SECOND}<p>{THIRD}</article><p>{FOURTH}</div>""",
+    "teaser before the story": f"{LINKS}{TEASER}<div>{STORY}</div>",
+    "teaser after the story": f"{LINKS}<div>{STORY}</div>{TEASER}",
+    "teaser of the same class": f'{LINKS}<article class="a">{STORY}</article>{TEASER}',
+    "thread after the article": f"""{LINKS}<article>{STORY}</article><div>{REMARKS * 12}</div>
+        <div><p>{NOISE}</div>""",
 }
 
 
@@ -99,6 +119,13 @@ def test_a_last_sentence_after_an_advert_needs_no_density():
     assert main_text(f"<div><h1>Title</h1>{parts}</div>") == f"Title\n{FIRST}\n{SECOND}\nThe end."
 
 
+def test_a_long_article_keeps_its_thin_parts_and_a_short_sequel():
+    lines = [prose(seed, 40, 40) for seed in range(10, 60)]
+    page = f"""<article><h1>Title</h1>Loose<div><p>{"<p>".join(lines)}</div><div><p>Thin.</div>
+        </article><div>{LOWER}</div><footer></footer><div><p>{NOISE}</div>"""
+    assert main_text(page) == "\n".join(["Title", "Loose", *lines, "Thin.", THIRD, FOURTH])
+
+
 def test_labelled_steps_and_linked_list_items_belong_to_the_article():
     steps = f"<div><b>Step 1</b><p>{SECOND}</div><div><b>Step 2</b><p>{THIRD}</div>"
     page = f"""<article><h1>Title</h1><ul><li>{FIRST}<li><a href="/f">Flour</a></ul>
