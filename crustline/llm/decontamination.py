@@ -1,19 +1,25 @@
 """Finds and removes passages of benchmark items in training documents.
 
-The items' normalised words are built into a generalised suffix automaton, which is broadcast. Every
-document is streamed through it once, without a shuffle. A match counts if it reaches the length
-limit, or covers enough of an item that is too short for that. A large benchmark is split over
-several automata, each of which costs one more scan of the texts, but no copy of them.
+A task builds the items' normalised words into a generalised suffix automaton and stores it in the
+shared folder, from which the scanning tasks load it. Every document is streamed through it once,
+without a shuffle. A match counts if it reaches the length limit, or covers enough of an item that
+is too short for that. A large benchmark is split over several automata, which are built side by
+side. Each costs one more scan of the texts, but no copy of them.
 """
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,10 +27,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from crustline.llm.frames import free_name, with_text
 from crustline.llm.suffix_automaton import SuffixAutomaton
 from crustline.llm.words import NOT_ALPHANUMERIC, Words, ranges, split_words
-from crustline.llm.workers import text_udf
+from crustline.llm.workers import prepare_workers, text_udf, utf8_texts
 from crustline.operators.joins import broadcast_if_few
 from crustline.operators.profiling import union_all
-from crustline.sources.scratch import materialize
+from crustline.sources.scratch import materialize, new_folder
 
 # The text of the items in one automaton, which then takes about 200 MB in each Python worker.
 AUTOMATON_BYTES = 2 << 20
@@ -189,25 +195,55 @@ def _without(text: bytes, words: Words, spans: np.ndarray) -> str:
     return b"".join(text[start:end] for start, end in zip(kept_from, kept_to)).decode()
 
 
-def _item_groups(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """Collect the items in groups of about ``max_bytes``, one group at a time."""
+def _store_matchers(benchmark: DataFrame, limits: MatchLimits, max_bytes: int) -> list[str]:
+    """Have tasks build a matcher for each group of about ``max_bytes``, and list their files."""
+    spark = benchmark.sparkSession
+    prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     groups = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_bytes
-    for number in range(groups):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == number)
-        yield [(item_id, text.encode()) for item_id, text in own.distinct().collect()]
+
+    def build_matcher(own: pa.Table) -> pa.Table:
+        pairs = list(zip(own["item_id"].to_pylist(), utf8_texts(own["text"])))
+        return pa.table({"matcher": [pickle.dumps(BenchmarkMatcher(pairs, limits))]})
+
+    group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))
+    # Items are small beside the work that they make, so Spark must not merge their partitions.
+    dealt = items.distinct().withColumn("group", group).repartition(groups, "group")
+    built = dealt.groupBy("group").applyInArrow(build_matcher, "matcher binary")
+    folder = new_folder(spark, "automata")
+    built.write.option("maxRecordsPerFile", 1).parquet(folder, mode="append", compression="snappy")
+    stored = spark.read.schema(built.schema).parquet(folder)
+    return [row.file_path for row in stored.select("_metadata.file_path").collect()]
 
 
 def _share_matchers(benchmark: DataFrame, limits: MatchLimits, max_bytes: int) -> list:
     """For each group of items, a column function of a text and of what is known about it."""
-    return [
-        _scanner(benchmark.sparkSession, BenchmarkMatcher(items, limits))
-        for items in _item_groups(benchmark, max_bytes)
-    ]
+    locations = _store_matchers(benchmark, limits, max_bytes) or [None]
+    return [_scanner(benchmark.sparkSession, location) for location in locations]
+
+
+class _StoredMatcher:
+    """A matcher that each task loads on first use; without a location, that of no items."""
+
+    def __init__(self, spark: SparkSession, location: str | None):
+        self.url = urlsplit(location) if location else None
+        if self.url and self.url.scheme != "file":
+            # Python cannot open every store that Spark can, so the executors fetch a copy.
+            spark.sparkContext.addFile(location)
+
+    @cached_property
+    def value(self) -> BenchmarkMatcher:
+        if not self.url:
+            return BenchmarkMatcher([], MatchLimits())
+        path = unquote(self.url.path)
+        if self.url.scheme != "file":
+            path = SparkFiles.get(path.rpartition("/")[2])
+        with pq.ParquetFile(path) as file:
+            return pickle.loads(file.read(use_threads=False)["matcher"][0].as_buffer())
 
 
-def _scanner(spark: SparkSession, matcher: BenchmarkMatcher):
-    shared = spark.sparkContext.broadcast(matcher)
+def _scanner(spark: SparkSession, location: str | None):
+    shared = _StoredMatcher(spark, location)
 
     def scan_for_items(texts: list[bytes], earlier: pa.Array) -> pa.Array:
         return shared.value.overlaps(texts, earlier)

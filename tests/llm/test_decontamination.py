@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from crustline.llm.decontamination import MatchLimits, decontaminate, find_contamination
 from crustline.llm.suffix_automaton import SuffixAutomaton
+from crustline.llm.workers import prepare_workers
 from crustline.operators import joins
-from crustline.sources import files
+from crustline.sources import files, scratch
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -122,6 +123,28 @@ def test_further_automata_store_hits_and_no_texts(spark, monkeypatch):
     assert all(table == (["key", "spans", "item_ids", "longest_match"], 1) for table in stored)
 
 
+@pytest.mark.parametrize("store", ["mounted", "only for Spark"])
+def test_tasks_build_and_load_the_automata(spark, monkeypatch, tmp_path, store):
+    def refuse(*_):
+        raise AssertionError("an automaton was built outside a task")
+
+    # Tasks run in processes of their own, which this does not reach.
+    monkeypatch.setattr(SuffixAutomaton, "__init__", refuse)
+    prepare_workers(spark)
+    shared = f"{tmp_path}/shared folder"
+    if store == "only for Spark":
+        link = "fs.viewfs.mounttable.automata.link./shared"
+        spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+        shared = "viewfs://automata/shared"
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "crustline.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: shared)
+    items = [(n, prose(n, 12)) for n in range(8)]
+    docs, benchmark = documents(spark, items), frame(spark, ITEMS, items)
+    found = find_contamination(docs, benchmark, automaton_bytes=300)
+    assert_same_rows(found.select("doc_id", "item_ids"), [(n, [str(n)]) for n in range(8)])
+    assert len(list(tmp_path.rglob("automata-*/*.parquet"))) > 1
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, QUESTION)])
     assert_same_rows(decontaminate(docs, frame(spark, ITEMS, [])), [(1, QUESTION)])
