@@ -1,18 +1,20 @@
 """Finds the licence of every file in a tree, on Spark's built-in functions alone.
 
-A file's *passages* are its sentences, lines, paragraphs and runs of comment lines, so that a header
-is found wherever it stands, and for a licence file also the whole text. Passages are compared with
-licence templates by the cosine of sparse TF-IDF vectors, with document frequencies from all files.
+A file's *passages* are its sentences, lines, paragraphs, runs of comment lines and runs of
+paragraphs that are worded like a licence, so that a header is found wherever it stands, and for a
+licence file also the whole text. Passages are compared with licence templates by the cosine of
+sparse TF-IDF vectors, with document frequencies from all files.
 A file that has no match of its own inherits from the licence file in the nearest directory above.
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crustline.llm.frames import free_name, stored_lookup
+from crustline.llm.frames import free_name, let, stored_lookup
 from crustline.llm.license_templates import RIGHTS_RESERVED, standard_templates
 from crustline.sources.scratch import materialize
 
@@ -20,6 +22,8 @@ TERM = r"[\p{L}\p{N}]++(?:\.\p{N}+)?"
 SENTENCE_BREAK = r"(?<=[.!?])\s+"
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n|\*/"
 COMMENT_LINES = r"(?md)(?:^[ \t]*+(?:#(?![a-z])|//|--|;|%).*+\n?)++"
+# Over lines that are marked as worded like a licence (w), without terms (b) or other (o).
+WORDED_LINES = r"(?md)^w.*+(?:(?:\nb.*+)*+(?:\no.*+(?:\nb.*+)*+)?+\nw.*+)++"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 # What SPDX calls a licence that is there but not recognised.
 UNRECOGNISED = "NOASSERTION"
@@ -47,8 +51,10 @@ def scan_licenses(
         raise ValueError("min_cosine must lie between 0 and 1")
     texts = files.select("path", "text")
     idf, rarest_idf = _inverse_frequencies(texts)
-    vectors = _template_vectors(templates or standard_templates(), idf, rarest_idf)
-    passages = materialize(_passages(texts, _key_terms(vectors, min_cosine)), "passages")
+    templates = templates or standard_templates()
+    vectors = _template_vectors(templates, idf, rarest_idf)
+    wordings = [text for _, text in templates]
+    passages = materialize(_passages(texts, _key_terms(vectors, min_cosine), wordings), "passages")
     matches = stored_lookup(_matches(passages, idf, vectors, min_cosine), "matches", width=4)
     by_content = passages.join(matches, "passage").groupBy("content").agg(F.min("match"))
 
@@ -120,7 +126,7 @@ def _key_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
     return so_far.where(F.col("mass") >= min_cosine**2).agg(F.collect_set("term")).first()[0]
 
 
-def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
+def _passages(files: DataFrame, key_terms: list[str], wordings: list[str]) -> DataFrame:
     """The passages that could match: each one's ``text``, its hash, and its file's ``content``."""
 
     def has_key_term(text: Column) -> Column:
@@ -135,6 +141,7 @@ def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
         F.flatten(F.transform(lines, with_sentences)),
         F.split("text", PARAGRAPH_BREAK),
         F.regexp_extract_all("text", F.lit(COMMENT_LINES), 0),
+        _paragraph_runs(wordings),
         whole,
     )
     passages = files.where(has_key_term(F.col("text"))).select(
@@ -144,6 +151,37 @@ def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
     return passages.withColumn("passage", F.unhex(F.md5("text")))
 
 
+def _paragraph_runs(wordings: list[str]) -> Column:
+    """The passages of a ``text`` that may reach across blank lines.
+
+    A stretch consists of lines whose terms mostly occur in the templates. It passes over blank
+    lines and single other ones, such as a holder's name. Each stretch is a passage, however long.
+    As it may hold several licences, so is each run of up to as many paragraphs as a template has.
+    """
+    vocabulary = sorted(set(re.findall(r"[^\W_]+", " ".join(wordings).lower())))
+    longest = max(len(re.split(PARAGRAPH_BREAK, text)) for text in wordings)
+
+    def mark(terms: Column) -> Column:
+        known = F.size(F.filter(terms, lambda term: term.isin(vocabulary)))
+        return F.when(F.size(terms) == 0, "b").when(2 * known > F.size(terms), "w").otherwise("o")
+
+    def runs_of(paragraphs: Column) -> Column:
+        def starting_at(_: Column, place: Column) -> Column:
+            runs = (F.slice(paragraphs, place + 1, size) for size in range(1, longest + 1))
+            return F.array(*(F.array_join(run, "\n\n") for run in runs))
+
+        return F.flatten(F.transform(paragraphs, starting_at))
+
+    def with_runs(stretch: Column) -> Column:
+        paragraphs = F.filter(F.split(stretch, PARAGRAPH_BREAK), lambda text: text.rlike(TERM))
+        return F.array_append(let(paragraphs, runs_of), stretch)
+
+    lines = F.transform(F.split("text", "\n"), lambda line: F.concat(let(_terms(line), mark), line))
+    marked = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(WORDED_LINES), 0)
+    stretches = F.transform(marked, lambda stretch: F.regexp_replace(stretch, "(?md)^.", ""))
+    return F.flatten(F.transform(stretches, with_runs))
+
+
 def _matches(
     passages: DataFrame, idf: DataFrame, vectors: DataFrame, min_cosine: float
 ) -> DataFrame:

@@ -80,6 +80,26 @@ def test_notices_among_other_text_and_licences_of_one_family(spark):
     assert_same_rows(found.select("license", "expected"), [(one, one) for one in notices.values()])
 
 
+def test_headers_reach_across_bare_blank_lines(spark):
+    code, bsd_2 = prose(9, 300), texts.BSD_TEXT.format(third_clause="")
+    wordings = {"MIT": texts.MIT_TEXT, "BSD-2-Clause": bsd_2, "BSD-3-Clause": BSD_3}
+    forms = ['"""{}\n"""\n{code}', "{code}\n/*\n{}\n*/\n{code}", "{code}\n\n{}\n\n{code}"]
+    headers = {
+        form.format(OWNER + layout, code=code): identifier
+        for identifier, text in wordings.items()
+        for layout in (text, text.replace("\n", "\r\n"), text.replace("\n", "\n\n"))
+        for form in forms
+    }
+    named = BSD_3.replace("the copyright holder", "\nQuillfeather Lantern Holdings\n")
+    headers[f"{named}\n{code}"] = "BSD-3-Clause"
+    catalogue = " ".join(name for names in texts.NAMES.values() for name in names)
+    headers[f"{catalogue}\n\n{BSD_3}\n\n{catalogue}"] = "BSD-3-Clause"
+    headers["spdx\n\n" * 20_000] = None
+    rows = [("file", text, expected) for text, expected in headers.items()]
+    found = scan_licenses(frame(spark, f"{FILES}, expected string", rows))
+    assert_same_rows(found.select("license", "expected"), [(one, one) for one in headers.values()])
+
+
 def test_cosines_are_those_of_dense_vectors_and_no_match_is_skipped(spark):
     templates = [("one", "red red green blue"), ("two", "green amber violet")]
     colours = ["red", "green", "blue", "amber", "violet", "red", "grey"]
