@@ -46,6 +46,7 @@ OVERLAP = pa.struct(
         "remainder": pa.string(),
     }
 )
+RECHECKED_OVERLAP = pa.struct([*OVERLAP, pa.field("remainder_is_hit", pa.bool_())])
 
 
 @dataclass(frozen=True)
@@ -98,12 +99,13 @@ def decontaminate(
     matchers = _share_matchers(benchmark, limits, automaton_bytes)
     first, second = free_name(docs, "overlap"), free_name(docs, "overlap_of_remainder")
     overlap = F.col(first)
-    scanned = _scan(docs, F.col("text"), matchers, first)
-    mendable = scanned.where(100 * overlap.n_hit <= max_hit_percent * overlap.n_words)
-    if len(matchers) > 1:
+    scanned = _scan(docs, F.col("text"), matchers, first, recheck=True)
+    is_mendable = 100 * overlap.n_hit <= max_hit_percent * overlap.n_words
+    clean = scanned.where(is_mendable & ~overlap.remainder_is_hit)
+    if others := matchers[:-1]:
         # Stored once, the remainders can be checked without reading any other text again.
-        mendable = materialize(mendable, "mendable")
-    clean = _scan(mendable, overlap.remainder, matchers, second).where(F.col(second).n_hit == 0)
+        mendable = materialize(clean, "mendable")
+        clean = _scan(mendable, overlap.remainder, others, second).where(F.col(second).n_hit == 0)
     return with_text(clean, overlap.remainder).drop(first, second)
 
 
@@ -154,6 +156,12 @@ class BenchmarkMatcher:
             )
         return pa.array(rows, OVERLAP)
 
+    def rechecked(self, overlaps: pa.StructArray) -> pa.Array:
+        """The overlaps, each with whether its remainder has a match with these items."""
+        found = self._hits(split_words(utf8_texts(overlaps.field("remainder")), NOT_ALPHANUMERIC))
+        is_hit = pa.array([number in found for number in range(len(overlaps))], pa.bool_())
+        return pa.StructArray.from_arrays([*overlaps.flatten(), is_hit], fields=RECHECKED_OVERLAP)
+
     def _hits(self, words: Words) -> defaultdict[int, _Hits]:
         known = pc.index_in(words.vocabulary, value_set=self.vocabulary).fill_null(UNKNOWN_WORD)
         # An unknown word resets the automaton, so one after each text keeps the texts apart.
@@ -217,9 +225,9 @@ def _store_matchers(benchmark: DataFrame, limits: MatchLimits, max_bytes: int) -
 
 
 def _share_matchers(benchmark: DataFrame, limits: MatchLimits, max_bytes: int) -> list:
-    """For each group of items, a column function of a text and of what is known about it."""
+    """For each group of items, a matcher that the scanning tasks can load."""
     locations = _store_matchers(benchmark, limits, max_bytes) or [None]
-    return [_scanner(benchmark.sparkSession, location) for location in locations]
+    return [_StoredMatcher(benchmark.sparkSession, location) for location in locations]
 
 
 class _StoredMatcher:
@@ -242,21 +250,27 @@ class _StoredMatcher:
             return pickle.loads(file.read(use_threads=False)["matcher"][0].as_buffer())
 
 
-def _scanner(spark: SparkSession, location: str | None):
-    shared = _StoredMatcher(spark, location)
+def _scanner(spark: SparkSession, shared: _StoredMatcher, recheck: bool = False):
+    """A column function of a text and of what is known about it."""
 
     def scan_for_items(texts: list[bytes], earlier: pa.Array) -> pa.Array:
-        return shared.value.overlaps(texts, earlier)
+        overlaps = shared.value.overlaps(texts, earlier)
+        return shared.value.rechecked(overlaps) if recheck else overlaps
 
-    return text_udf(spark, scan_for_items, OVERLAP)
+    return text_udf(spark, scan_for_items, RECHECKED_OVERLAP if recheck else OVERLAP)
 
 
-def _scan(docs: DataFrame, text: Column, matchers: list, name: str) -> DataFrame:
+def _scan(
+    docs: DataFrame, text: Column, matchers: list, name: str, recheck: bool = False
+) -> DataFrame:
     """Add the overlap of ``text``, in one pass for each automaton, so a worker holds only one.
 
-    All passes but the last store just their hits, which that one merges with its own.
+    All passes but the last store just their hits, which that one merges with its own. With
+    ``recheck`` it also scans the remainders, in the same call: a second function in the task would
+    take a second Python worker with its own automaton, and executors keep their workers.
     """
-    *earlier, last = matchers
+    earlier = [_scanner(docs.sparkSession, matcher) for matcher in matchers[:-1]]
+    last = _scanner(docs.sparkSession, matchers[-1], recheck)
     nothing = F.lit(None).cast(from_arrow_type(OVERLAP))
     if not earlier:
         return docs.withColumn(name, last(text, nothing))

@@ -12,7 +12,7 @@ from crustline.llm.suffix_automaton import SuffixAutomaton
 from crustline.llm.workers import prepare_workers
 from crustline.operators import joins
 from crustline.sources import files, scratch
-from tests.llm.support import ODD_ROWS, documents, prose, words_of
+from tests.llm.support import ODD_ROWS, PYTHON_STEPS, documents, prose, words_of
 from tests.support import assert_same_rows, frame, physical_plan
 
 ITEMS = "item_id bigint, text string"
@@ -106,6 +106,27 @@ def test_spans_are_cut_and_hopeless_documents_go(
     assert_same_rows(clean, [(1, mended, "overlap", len(mended)), *untouched])
 
 
+def test_cutting_and_checking_the_cuts_take_one_python_worker(spark):
+    docs = documents(spark, [(1, f"{prose(1)} {QUESTION}")])
+    clean = decontaminate(docs, frame(spark, ITEMS, [(1, QUESTION)]))
+    assert PYTHON_STEPS.findall(physical_plan(clean)) == ["Python"]
+    assert_same_rows(clean, [(1, f"{prose(1)} ")])
+
+
+@pytest.mark.parametrize("automaton_bytes", [10**6, 200], ids=["one pass", "several passes"])
+def test_a_match_that_a_cut_forms_is_found_in_any_automaton(spark, automaton_bytes):
+    items = [(n, prose(n, 10)) for n in range(8)]
+    rows = [
+        (n, f"{prose(100)} {outer.replace(' ', f' {inner} ', 1)}")
+        for n, outer in items
+        for other, inner in items
+        if other != n
+    ]
+    docs = documents(spark, [*rows, *((n, f"{prose(100)} {text}") for n, text in items)])
+    clean = decontaminate(docs, frame(spark, ITEMS, items), automaton_bytes=automaton_bytes)
+    assert_same_rows(clean, [(n, f"{prose(100)} .") for n, _ in items])
+
+
 def test_further_automata_store_hits_and_no_texts(spark, monkeypatch):
     stored = []
 
